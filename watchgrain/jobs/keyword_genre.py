@@ -1,17 +1,24 @@
 """Monthly top-keyword CSVs -> the same rows with the genre that a classifier gives each keyword."""
 
 import logging
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from watchgrain.functions.genres import listed_or_other
 from watchgrain.jobs import top_keyword
-from watchgrain.operators.search import classifiers
-from watchgrain.operators.search.classifiers import BATCH_SIZE, MAX_CONCURRENT_CALLS, Classifier
+from watchgrain.jobs.incremental import GenreCache
+from watchgrain.operators.search.classifiers import (
+    BATCH_SIZE,
+    MAX_CONCURRENT_CALLS,
+    Classifier,
+    distinct_keywords,
+    keyword_requests,
+)
 from watchgrain.operators.search.genres import with_genre
-from watchgrain.operators.search.replies import ANSWERED
+from watchgrain.operators.search.replies import answered_keywords
 from watchgrain.sources.csv_files import read_monthly_csv, write_monthly_csv
 from watchgrain.sources.scratch import materialize_counted
 
@@ -23,12 +30,12 @@ HEADER = {**top_keyword.HEADER, "genre": "Genre"}
 
 @dataclass(frozen=True)
 class Report:
-    """What a run wrote. ``defaulted_keywords`` became Other for want of a usable answer."""
+    """All the output, and what the run read. Unanswered keywords became Other by default."""
 
     output: DataFrame
     rows: int
     keywords: int
-    defaulted_keywords: int
+    unanswered_keywords: int
 
 
 def run(
@@ -40,22 +47,32 @@ def run(
     max_concurrent_calls: int = MAX_CONCURRENT_CALLS,
     *,
     months: Collection[str] | None = None,
+    cache: GenreCache | None = None,
     listed_genres_only: bool = False,
     single_file: bool = False,
 ) -> Report:
     """Classify the given months (default: all found). A keyword is sent once for all of them.
 
-    With ``listed_genres_only``, an answer outside the listed genres becomes Other.
+    With a ``cache``, keywords that an earlier run had answered are not sent again. With
+    ``listed_genres_only``, an answer outside the listed genres becomes Other.
     """
     top = read_monthly_csv(spark, input_folder, top_keyword.HEADER, months)
     top, rows = materialize_counted(top, "top-keywords")
-    decoded = classifiers.classify_keywords(
-        classifiers.distinct_keywords(top), classifier, batch_size, max_concurrent_calls
-    )
-    genre = F.col("checked_genre" if listed_genres_only else "genre").alias("genre")
-    genres, keywords = materialize_counted(decoded.select("keyword", "status", genre), "genres")
-    defaulted = genres.where(F.col("status") != ANSWERED).count()
-    log.info("%d rows, %d distinct keywords, %d without an answer", rows, keywords, defaulted)
+    keywords, wanted = materialize_counted(distinct_keywords(top), "keywords")
+    log.info("%d rows hold %d distinct keywords", rows, wanted)
+
+    def ask(unknown: DataFrame) -> DataFrame:
+        return classifier.answer(keyword_requests(unknown, batch_size), max_concurrent_calls)
+
+    if cache is None:
+        answers = answered_keywords(ask(keywords))
+    else:
+        cache.load(uuid.uuid4().hex, ask(keywords.join(cache.read(), "keyword", "left_anti")))
+        answers = cache.read().join(keywords, "keyword", "left_semi")
+    genre = listed_or_other().alias("genre") if listed_genres_only else "genre"
+    genres, answered = materialize_counted(answers.select("keyword", genre), "genres")
+    if answered < wanted:
+        log.warning("%d keywords got no answer and become Other", wanted - answered)
 
     write_monthly_csv(with_genre(top, genres, "most_search"), output_folder, HEADER, single_file)
-    return Report(read_monthly_csv(spark, output_folder, HEADER), rows, keywords, defaulted)
+    return Report(read_monthly_csv(spark, output_folder, HEADER), rows, wanted, wanted - answered)

@@ -27,6 +27,8 @@ def run(
     database: Database | None = None,
     *,
     table: str = interest_trend.TABLE,
+    mode: str = "overwrite",
+    single_file: bool = False,
 ) -> DataFrame:
     """Publish and return the trend of ``months``, with genres from the recorded ``calls``.
 
@@ -40,7 +42,8 @@ def run(
     trend = _stage(compare_months(with_genre(top, genres, "most_search"), months), f"{folder}/trend")
 
     destination = interest_trend.period_folder(output_folder, months)
-    return publish(trend, interest_trend.header(months), destination, database, table)
+    header = interest_trend.header(months)
+    return publish(trend, header, destination, database, table, mode, single_file)
 
 
 def _stage(rows: DataFrame, folder: str) -> DataFrame:

@@ -49,7 +49,9 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     """
     text, gap = F.col("text"), F.col("gap")
     is_long = F.length(text) > _LONG_TEXT
-    hopeful = texts.where(~is_long).select(text).union(_sharing_a_half(texts.where(is_long)))
+    # A long text's neighbour may be one character short of long.
+    with_twin = _sharing_a_half(texts.where(F.length(text) >= _LONG_TEXT))
+    hopeful = texts.where(~is_long).select(text).union(with_twin.where(is_long))
 
     # The last gap lies behind the text and deletes nothing, so there a text is its own rest.
     gaps = fan_out(hopeful, "text").withColumn(

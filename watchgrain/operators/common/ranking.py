@@ -59,7 +59,7 @@ def with_running_totals(
 
     in_range = Window.partitionBy(*keys, _RANGE).orderBy(*order)
     running = {name: F.col(name) + F.sum(value).over(in_range) for name, value in totals.items()}
-    return ranged.join(carried, [*keys, _RANGE]).withColumns(running).drop(_RANGE)
+    return ranged.join(carried, [*keys, _RANGE]).withColumns(running).select(*rows.columns, *totals)
 
 
 def with_position(

@@ -33,7 +33,7 @@ def with_group_totals(
     merged = slices.withColumns(
         {name: aggregate(name).over(group) for name, (aggregate, _) in totals.items()}
     )
-    return salted.join(merged, [*keys, SALT]).drop(SALT)
+    return salted.join(merged, [*keys, SALT]).select(*rows.columns, *totals)
 
 
 def join_lookup(

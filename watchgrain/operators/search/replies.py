@@ -67,9 +67,14 @@ def daily_failures(calls: DataFrame) -> DataFrame:
     return days.withColumn("defaulted_share", F.try_divide("defaulted", "keywords"))
 
 
+def answered_keywords(calls: DataFrame) -> DataFrame:
+    """The decoded replies that really hold an answer."""
+    return decode_replies(calls).where(F.col("status") == ANSWERED)
+
+
 def answer_tallies(calls: DataFrame) -> DataFrame:
     """How often, and when last, each keyword was given each genre."""
-    answered = decode_replies(calls).where(F.col("status") == ANSWERED)
+    answered = answered_keywords(calls)
     when = F.struct("requested_at", "request_id").alias("latest")
     return merge_tallies(answered.select("keyword", "genre", when, F.lit(1).alias("answers")))
 

@@ -17,21 +17,23 @@ from watchgrain.sources.tables import flatten_viewing
 _SEARCH_ENTRY_NAME = r"([0-9]{8})(?:\.parquet)?"
 
 
-def read_viewing_lines(spark: SparkSession, folder: str, days: DayRange | None = None) -> DataFrame:
+def read_viewing_lines(
+    spark: SparkSession, folder: str, days: DayRange | None = None, missing_ok: bool = False
+) -> DataFrame:
     """The raw lines of daily ``yyyyMMdd.json`` entries, as ``file_name`` and ``line_text``.
 
-    With ``days``, every day of the range must have its entry. Without, all entries are read,
-    stray ones included, which is what an audit or a quarantine needs.
+    With ``days``, every day of the range must have its entry unless ``missing_ok``. Without, all
+    entries are read, stray ones included, which is what an audit or a quarantine needs.
     """
-    names = [name for name in filesystem.list_names(spark, folder) if name[0] not in "._"]
-    if days is not None:
-        wanted = [f"{day:%Y%m%d}.json" for day in days.days()]
-        if missing := sorted(set(wanted) - set(names)):
-            raise MissingInputError(f"{folder} lacks {', '.join(missing)}")
-        names = wanted
-    if not names:
-        raise MissingInputError(f"{folder} holds no viewing files")
-    text = spark.read.text([f"{folder}/{name}" for name in names], recursiveFileLookup=True)
+    names = {name for name in filesystem.list_names(spark, folder) if name[0] not in "._"}
+    wanted = names if days is None else {f"{day:%Y%m%d}.json" for day in days.days()}
+    if not missing_ok and (wanted - names or not names):
+        lacking = ", ".join(sorted(wanted - names)) or "viewing files"
+        raise MissingInputError(f"{folder} lacks {lacking}")
+    if not wanted & names:
+        return spark.createDataFrame([], "file_name string, line_text string")
+    paths = [f"{folder}/{name}" for name in sorted(wanted & names)]
+    text = spark.read.text(paths, recursiveFileLookup=True)
     return _named_lines(text, filesystem.entry_name(spark, folder))
 
 

@@ -20,22 +20,21 @@ class StreamingJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def start(self, source: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Look for arrivals ``every`` so often (``"10 minutes"``), or stop once caught up."""
+    def run(self, source: DataFrame, every: str | None = None) -> None:
+        """Process what has arrived since the last stop.
+
+        With ``every`` (such as ``"10 minutes"``), keep looking for arrivals until a query is stopped
+        or fails. Otherwise return once caught up.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-            .trigger(**trigger)
-            .start()
-            for name, writer in self._writers(source).items()
-        ]
-
-    def catch_up(self, source: DataFrame) -> None:
-        """Process everything that has arrived since the last stop, then return."""
-        queries = self.start(source)
+        queries: list[StreamingQuery] = []
         try:
-            for query in queries:
-                query.awaitTermination()
+            for name, writer in self._writers(source).items():
+                checkpoint = f"{self.folder}/checkpoints/{name}"
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+            # Waiting for the queries in turn lets a failure of any of them surface.
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(timeout=5)]
         finally:
             for query in queries:
                 query.stop()
