@@ -76,6 +76,10 @@ def dictionary_frame(spark: SparkSession, genres: dict[str, str | None]) -> Data
     return spark.createDataFrame(list(genres.items()), schemas.GENRE_DICTIONARY)
 
 
+def data_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("part-*"))
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan. After the frame was collected it is the one that really ran."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
