@@ -1,12 +1,13 @@
 import itertools
 import uuid
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import write_odd_tables
 from tests.support import tables_folder
+from watchgrain.session import settings
 from watchgrain.sources import filesystem
 from watchgrain.sources.database import Database
 
@@ -16,6 +17,8 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -45,16 +48,8 @@ def folder(request) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as after_test:
+        yield lambda values: after_test.enter_context(settings(spark, values))
 
 
 @pytest.fixture
@@ -76,20 +71,20 @@ def database() -> Database:
 
 @pytest.fixture
 def stop_at_commit(monkeypatch):
-    """Make the enclosed job fail once it has written its n-th table but not marked it finished."""
-    mark_finished = filesystem.mark_finished
+    """Make the enclosed job fail once it has written its n-th table but not yet recorded that."""
+    write_text = filesystem.write_text
 
     @contextmanager
     def stopping(number: int):
         commits = itertools.count(1)
 
-        def mark_or_stop(spark: SparkSession, folder: str) -> None:
+        def write_or_stop(spark: SparkSession, path: str, text: str) -> None:
             if next(commits) == number:
                 raise RuntimeError("stopped by the test")
-            mark_finished(spark, folder)
+            write_text(spark, path, text)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(filesystem, "mark_finished", mark_or_stop)
+            patch.setattr(filesystem, "write_text", write_or_stop)
             yield
 
     return stopping

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import write_tables
-from tests.support import assert_rows, data_files, search_frame, tables_folder
+from tests.support import assert_rows, data_files, dictionary_frame, search_frame, tables_folder
 from watchgrain import cli
 from watchgrain.jobs import ingest, keyword_genre, search_to_trend
 from watchgrain.jobs.incremental import GenreCache, ProfileTable
+from watchgrain.learning.keyword_genre import KeywordGenreModel
 from watchgrain.operators.search.classifiers import RemoteClassifier
 from watchgrain.sources import schemas
 
@@ -98,6 +99,8 @@ class TestContentProfile:
         assert run(f"{command} --start 20220402 --load-id second") == 0
         stored = ProfileTable(spark, f"{tmp_path}/out").read()
         assert_rows(stored.select("contract", "active_days", "taste"), [("007", 1, "Phim Truyện")])
+        assert run("export --input @out/profiles --parquet @plain") == 0
+        assert_rows(spark.read.parquet(f"{tmp_path}/plain"), stored.collect())
 
 
 def test_ingesting_a_day_again_replaces_that_day_only(spark, run, viewing_files, tmp_path):
@@ -165,6 +168,20 @@ def test_the_genre_job_reports_its_counts_and_asks_a_cache_first(spark, tmp_path
     assert_rows(cache.read().select("keyword", "genre", "answers"), [("a", "Saga", 1), ("b", "News", 1)])
 
 
+def test_the_genre_job_can_use_the_newest_saved_model(spark, run, tmp_path, stop_at_commit):
+    def train(genre):
+        examples = dictionary_frame(spark, {"haunted house": genre, "evening bulletin": "News"})
+        KeywordGenreModel.train(examples, features=1024).save(f"{tmp_path}/model")
+
+    train("Comedy")
+    train("Horror")
+    with stop_at_commit(1):
+        train("Drama")
+    (tmp_path / "202206.csv").write_text("user_id,Most_Search\n1,HAUNTED huose\n2,\n")
+    assert run("keyword-genres --input @ --output @out --trained-model @model") == 0
+    assert read_csv(tmp_path / "out")[1] == [["1", "HAUNTED huose", "Horror"], ["2", "", "Other"]]
+
+
 @pytest.mark.parametrize("failing_stage", [2, 3])
 def test_a_stopped_search_flow_publishes_nothing_and_resumes(
     spark, tmp_path, stop_at_commit, failing_stage

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_rows
-from watchgrain.operators.common import edit_distance, ranking, skew, timeline
-from watchgrain.operators.common.components import with_component
+from watchgrain.operators.common import components, edit_distance, ranking, skew, timeline
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -72,10 +71,10 @@ def test_an_as_of_join_takes_the_latest_change_up_to_the_same_instant(spark):
             for _ in range(count)
         ]
 
-    events = moments("uvw", 300)
+    events, unplaced = moments("uvw", 300), [("u", None), (None, MIDNIGHT)]
     changes = [(*moment, n) for n, moment in enumerate(dict.fromkeys(moments("uvx", 30)))]
     joined = timeline.as_of_join(
-        spark.createDataFrame(events, "user string, at timestamp_ntz"),
+        spark.createDataFrame(events + unplaced, "user string, at timestamp_ntz"),
         spark.createDataFrame(changes, "user string, since timestamp_ntz, value int"),
         key="user",
         event_time="at",
@@ -86,7 +85,7 @@ def test_an_as_of_join_takes_the_latest_change_up_to_the_same_instant(spark):
         (user, at, max((c for c in changes if c[0] == user and c[1] <= at), default=[None])[-1])
         for user, at in events
     ]
-    assert_rows(joined, expected)
+    assert_rows(joined, expected + [(*event, None) for event in unplaced])
 
 
 @pytest.mark.parametrize("most", [0, 1, 2, 3])
@@ -108,16 +107,24 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
         for place in (0, length // 2, length - 1):
             long = "".join(chance.choices("abc", k=length))
             texts |= {long, long[:place] + chance.choice(["", "x"]) + long[place + 1 :]}
-    links = edit_distance.one_edit_links(spark.createDataFrame(list(zip(texts)), "text string"))
+    frame = spark.createDataFrame(list(zip(texts)), "text string")
+    text_of = dict(frame.select(edit_distance.signature(F.col("text")), "text").collect())
+    links = [(text_of[a], text_of[b]) for a, b in edit_distance.one_edit_links(frame).collect()]
     pairs = [pair for pair in itertools.combinations(texts, 2) if brute_force.edits(*pair, 1)]
-    assert brute_force.components(texts, links.collect()) == brute_force.components(texts, pairs)
+    assert brute_force.components(texts, links) == brute_force.components(texts, pairs)
 
 
-def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
+@pytest.mark.parametrize("edges_per_patch", [1, 40, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_random_graph(
+    spark, configure, monkeypatch, edges_per_patch
+):
+    monkeypatch.setattr(components, "_BATCHES_PER_PATCH", 1)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_patch)})
     chance = random.Random(5)
     links = [(n, n + 1) for n in range(300)] + [(400, n) for n in range(400, 700)]
     links += [(chance.randrange(700, 1000), chance.randrange(700, 1000)) for _ in range(150)]
-    labelled = with_component(spark.range(1000), "id", spark.createDataFrame(links, "a long, b long"))
+    edges = spark.createDataFrame(links, "a long, b long")
+    labelled = components.with_component(spark.range(1000), "id", edges)
     expected = brute_force.components(range(1000), links)
     members = labelled.groupBy("component").agg(F.collect_set("id")).collect()
     assert {frozenset(ids) for _, ids in members} == set(expected.values())

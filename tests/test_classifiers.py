@@ -82,6 +82,13 @@ def test_a_dictionary_answers_what_it_knows(spark, fuzzy, genres):
     assert decoded.count() == 4
 
 
+def test_the_worked_examples_fill_gaps_in_the_dictionary_but_never_overrule_it(spark):
+    keywords = spark.createDataFrame(list(zip(["bigfoot", "Cặp đôi"])), ["keyword"])
+    classifier = DictionaryClassifier(dictionary_frame(spark, {"bigfoot": "Comedy"}), fuzzy=True)
+    decoded = classify_keywords(keywords, classifier).select("keyword", "genre")
+    assert_rows(decoded, [("bigfoot", "Comedy"), ("Cặp đôi", "Romance")])
+
+
 class TestChatModel:
     # The address, the key and all completions are made up for the test.
     URL, KEY = "https://model.invalid/v1/chat/completions", "made-up-key"

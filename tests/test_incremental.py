@@ -29,23 +29,35 @@ def test_a_reexported_day_replaces_the_stored_one(spark, tmp_path, stop_at_commi
     assert_rows(table.read(), contract_profiles(viewing_frame(spark, kept + corrected)).collect())
 
 
-def test_records_merge_in_any_order_and_only_touched_ranges_are_rewritten(
+def records(spark, *rows):
+    """Viewing records from (record_id, day of April, total_duration)."""
+    nested = [(n, date(2022, 4, day), ("c", "VOD", time, None)) for n, day, time in rows]
+    return flatten_viewing(spark.createDataFrame(nested, schemas.CONTENT_LOG))
+
+
+def test_records_merge_in_any_order_and_only_touched_days_are_rewritten(
     spark, tmp_path, stop_at_commit
 ):
-    def records(*rows):
-        nested = [(n, date(2022, 4, day), ("c", "VOD", time, None)) for n, day, time in rows]
-        return flatten_viewing(spark.createDataFrame(nested, schemas.CONTENT_LOG))
-
-    table = incremental.RecordTable(spark, str(tmp_path), range_bits=4)
-    table.load("later", records((1, 9, None), (1, 9, 5), (40, 9, 1), (-3, 9, 1)))
+    table = incremental.RecordTable(spark, str(tmp_path))
+    table.load("later", records(spark, (1, 9, None), (1, 9, 5), (40, 9, 1), (-3, 20, 1)))
+    earlier = records(spark, (1, 2, 99), (2, 2, 1))
     with stop_at_commit(1):
-        table.load("earlier", records((1, 2, 99), (2, 2, 1)))
+        table.load("earlier", earlier)
     for _ in range(2):
-        table.load("earlier", records((1, 2, 99), (2, 2, 1)))
+        table.load("earlier", earlier)
 
     stored = table.read().selectExpr("record_id", "total_duration", "day(first_day)", "deliveries")
-    assert_rows(stored, [(1, 5, 2, 3), (2, 1, 2, 1), (40, 1, 9, 1), (-3, 1, 9, 1)])
-    assert {path.name for path in tmp_path.glob("*-earlier/partition=*")} == {"partition=0"}
+    assert_rows(stored, [(1, 5, 2, 3), (2, 1, 2, 1), (40, 1, 9, 1), (-3, 1, 20, 1)])
+    rewritten = {path.name[-2:] for path in tmp_path.glob("load-00000002-*/partition=*")}
+    assert rewritten == {"02", "09"}
+
+
+def test_a_resent_record_leaves_its_old_day_and_joins_those_of_its_new_one(spark, tmp_path):
+    table = incremental.RecordTable(spark, str(tmp_path))
+    table.load("first", records(spark, (1, 1, 7), (2, 5, 1)))
+    table.load("second", records(spark, (1, 5, 3)))
+    stored = table.read().selectExpr("record_id", "day(log_date)", "total_duration", "deliveries")
+    assert_rows(stored, [(1, 5, 3, 2), (2, 5, 1, 1)])
 
 
 def test_history_extends_closes_and_opens_runs(spark, tmp_path):

@@ -8,10 +8,10 @@ import pytest
 from tests.odd_tables import AWKWARD_TEXTS
 from tests.support import assert_rows, data_files
 from watchgrain.functions.dates import DayRange
-from watchgrain.sources import csv_files, daily_files, scratch
-from watchgrain.sources.database import Database
+from watchgrain.sources import csv_files, daily_files, filesystem, scratch
+from watchgrain.sources.database import Database, RowCountError
 from watchgrain.sources.filesystem import MissingInputError
-from watchgrain.sources.parquet_tables import MergedTable
+from watchgrain.sources.merged_table import MergedTable
 
 HEADER = {"user_id": "user_id", "keyword": "Most_Search"}
 
@@ -102,6 +102,22 @@ def test_a_database_table_is_overwritten_unless_told_otherwise(spark, database):
     assert_rows(database.read(spark, "profiles"), rows * 2)
 
 
+@pytest.mark.parametrize("faulty_writes", [1, 3])
+def test_rows_that_a_repeated_task_doubled_are_noticed(spark, database, monkeypatch, faulty_writes):
+    write, faults = Database.write, iter(range(faulty_writes))
+
+    def write_a_part_twice(self, rows, table):
+        write(self, rows if next(faults, None) is None else rows.union(rows.limit(2)), table)
+
+    monkeypatch.setattr(Database, "write", write_a_part_twice)
+    if faulty_writes == 3:
+        with pytest.raises(RowCountError, match="7 rows instead of 5"):
+            database.replace(spark.range(5), "numbers", 5)
+    else:
+        database.replace(spark.range(5), "numbers", 5)
+        assert_rows(database.read(spark, "numbers"), zip(range(5)))
+
+
 def test_a_database_does_not_show_its_secrets():
     # The password is made up for the test.
     assert "hunter2" not in repr(Database("jdbc:x?password=hunter2", {"password": "hunter2"}))
@@ -113,6 +129,25 @@ def test_scratch_tables_go_to_the_checkpoint_folder(spark):
     assert all(configured.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    before = scratch.materialize(spark.range(1), "before")
+    with scratch.scratch_scope(spark):
+        outer = scratch.materialize(spark.range(2), "outer")
+        with pytest.raises(ZeroDivisionError), scratch.scratch_scope(spark):
+            inner = scratch.materialize(spark.range(3), "inner")
+            raise ZeroDivisionError
+        assert outer.count() == 2
+    assert not any(filesystem.exists(spark, t.inputFiles()[0]) for t in (inner, outer))
+    assert before.count() == 1
+
+
+def test_a_marker_file_is_never_replaced(spark, tmp_path):
+    filesystem.write_text(spark, f"{tmp_path}/marker", "đầu")
+    with pytest.raises(FileExistsError):
+        filesystem.write_text(spark, f"{tmp_path}/marker", "second")
+    assert filesystem.read_text(spark, f"{tmp_path}/marker") == "đầu"
+
+
 class TestMergedTable:
     SCHEMA = "month string, value int"
 
@@ -129,7 +164,8 @@ class TestMergedTable:
         assert [path[-2:] for path in table.superseded()] == ["05", "06"]
 
     def test_a_repeated_load_is_skipped(self, spark, table):
-        table.commit("a/1", spark.createDataFrame([("04", 99)], self.SCHEMA))
+        replaced = table.commit("a/1", spark.createDataFrame([("04", 99)], self.SCHEMA))
+        assert replaced == ["04", "05", "06"]
         assert_rows(table.read(["04"]), [("04", 1)])
         assert table.loads() == ["a/1"]
 
@@ -140,3 +176,10 @@ class TestMergedTable:
         assert_rows(table.read(["04"]), [("04", 1)])
         table.commit("b", rows)
         assert_rows(table.read(["04"]), [("04", 10)])
+
+    def test_a_reader_needs_only_the_folder_and_keeps_the_state_that_it_opened(self, spark, table):
+        opened = MergedTable.open(spark, table.folder).read()
+        table.commit("b", spark.createDataFrame([("04", 10)], self.SCHEMA))
+        assert_rows(opened, [("04", 1), ("05", 2), ("06", 3)])
+        with pytest.raises(MissingInputError):
+            MergedTable.open(spark, f"{table.folder}/elsewhere")

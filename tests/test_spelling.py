@@ -1,13 +1,14 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.odd_tables import KEYWORDS
 from tests.support import assert_rows, dictionary_frame, keyword_frame, tables_folder
-from watchgrain.functions.genres import GENRE_HINTS, GENRES
+from watchgrain.functions.genres import GENRE_EXAMPLES, GENRE_HINTS, GENRES
 from watchgrain.functions.text import match_key, plain_words
 from watchgrain.operators.search.name_repair import repair_names
 from watchgrain.plans import genres, spelling
@@ -38,27 +39,39 @@ def test_nearest_titles_equal_brute_force(spark, folder):
     assert_rows(spelling.keyword_nearest_title(spark, folder), expected)
 
 
-def test_the_cascade_equals_brute_force(spark, folder):
-    entries = listed_entries(folder)
+def cascade(keywords: Iterable[str], entries: dict[str, str]) -> Iterator[tuple[str, str, str]]:
+    """Each keyword with the step that settles it and its genre."""
     keys = {title: brute_force.match_key(title) for title in entries}
-
-    def classified(keyword: str) -> tuple[str, str]:
-        if keyword in entries:
-            return "exact", entries[keyword]
+    for keyword in keywords:
         distance, title = brute_force.nearest_title(keyword, keys) or (None, None)
-        if distance == 0:
-            return "key", entries[title]
-        for genre, words in GENRE_HINTS.items():
-            if any(word in keyword.lower() for word in words):
-                return "hint", genre
-        return ("near", entries[title]) if distance else ("default", "Other")
+        hinted = [g for g, words in GENRE_HINTS.items() if any(w in keyword.lower() for w in words)]
+        if keyword in entries:
+            yield keyword, "exact", entries[keyword]
+        elif distance == 0:
+            yield keyword, "key", entries[title]
+        elif hinted:
+            yield keyword, "hint", hinted[0]
+        else:
+            yield (keyword, "near", entries[title]) if distance else (keyword, "default", "Other")
+
 
+def test_the_cascade_equals_brute_force(spark, folder):
     counts = brute_force.keyword_counts(folder)
-    expected = [(keyword, *classified(keyword), searches) for keyword, searches in counts.items()]
+    expected = [(*row, counts[row[0]]) for row in cascade(counts, listed_entries(folder))]
     assert {row[1] for row in expected} == {"exact", "key", "hint", "near", "default"}
     assert_rows(genres.genre_cascade(spark, folder), expected)
 
 
+def test_batches_of_top_keywords_are_answered_like_brute_force(spark, folder):
+    keywords = sorted(row[0] for row in brute_force.table(folder, genres.GENRE_UNIQUE_KEYWORDS_SQL))
+    classified = cascade(keywords, GENRE_EXAMPLES | listed_entries(folder))
+    expected = [
+        (keyword, n // 50, "unanswered" if step == "default" else "answered", genre)
+        for n, (keyword, step, genre) in enumerate(classified)
+    ]
+    assert_rows(genres.genre_batched(spark, folder), expected)
+
+
 def test_variant_clusters_equal_brute_force(spark, folder):
     searches = Counter()
     for keyword, count in brute_force.keyword_counts(folder).items():

@@ -5,6 +5,7 @@ All texts here are made up, and corrupted on purpose.
 
 import json
 import random
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -42,6 +43,8 @@ TRICKY_LINES = [
     '{"_source":{}} // note',
     '\t {"_source": {"Contract": ""}} ',
     "\xa0",
+    '{"_source":{"a\\":12":34,"b":"c\\":56",":78":"\\u00e9x","d": 90.50,"e":"x\\"}}',
+    '{"_source":{"a\\":12":34,"b":"c\\":56",":78":"\\u00e9x","d": 90.50,"e":10e1}}',
     *(
         '{"_source":{"TotalDuration":%s}}' % value
         for value in ("1e3", "-0", "01", "true", '""', "[]", '{"a":1,"a":2}', 2**63 - 1, 2**63, -(2**63))
@@ -109,6 +112,14 @@ def test_members_and_their_types_are_those_of_a_strict_parser(spark, lines):
     assert_rows(members, expected)
 
 
+def test_counting_lines_by_shape_changes_no_name_type_or_verdict(spark, lines):
+    sources = [(strict_object(line) or {}).get("_source") for line in lines]
+    sources = [source for source in sources if isinstance(source, dict)]
+    members = Counter((name, JSON_TYPES[type(s[name])]) for s in sources for name in s)
+    expected = [(*member, count, count / len(sources), 1) for member, count in members.items()]
+    assert_rows(schema_drift(line_frame(spark, lines)).drop("file_name"), expected)
+
+
 def test_only_files_named_after_a_real_day_count(spark):
     strays = ["20220431.json", "20220401.json.tmp", "x20220401.json", "20220401.JSON", "20220401.json\n"]
     rows = [(name, SOUND_LINES[0]) for name in [*strays, "20240229.json"]]

@@ -19,6 +19,7 @@ from watchgrain.jobs import (
     search_to_trend,
     top_keyword,
 )
+from watchgrain.learning.keyword_genre import KeywordGenreModel
 from watchgrain.operators.search import classifiers
 from watchgrain.operators.viewing.raw_lines import day_coverage, usable_viewing
 from watchgrain.plans.catalog import QUERIES
@@ -28,7 +29,9 @@ from watchgrain.sources.csv_files import write_csv
 from watchgrain.sources.database import Database
 from watchgrain.sources.filesystem import MissingInputError
 from watchgrain.sources.hosted_model import ChatModel
+from watchgrain.sources.merged_table import MergedTable
 from watchgrain.sources.parquet_tables import replace_table
+from watchgrain.sources.scratch import scratch_scope
 from watchgrain.sources.tables import flatten_viewing
 from watchgrain.streaming.event_time import HourlyGenres, SearchSessions, TrendingKeywords
 from watchgrain.streaming.searches import DistinctSearches, InterestTrend
@@ -54,8 +57,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("watchgrain").setLevel(logging.INFO)
+    spark = spark or start_session(f"watchgrain {args.command}", args.web_ui)
     try:
-        args.run(spark or start_session(f"watchgrain {args.command}"), args)
+        with scratch_scope(spark):
+            args.run(spark, args)
     except (MissingInputError, ValueError) as error:
         print(f"watchgrain: {error}", file=sys.stderr)
         return 2
@@ -76,15 +81,11 @@ def _top_keywords(spark: SparkSession, args: Namespace) -> None:
 
 def _keyword_genres(spark: SparkSession, args: Namespace) -> None:
     """Monthly top-keyword CSVs -> the same rows with a genre, from a model or a dictionary."""
-    if args.dictionary:
-        classifier = classifiers.DictionaryClassifier(_dictionary(spark, args), args.fuzzy)
-    else:
-        classifier = classifiers.RemoteClassifier(_model(args))
     keyword_genre.run(
         spark,
         args.input,
         args.output,
-        classifier,
+        _classifier(spark, args),
         args.batch_size,
         args.max_calls,
         months=args.months,
@@ -164,7 +165,16 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     given = {name: getattr(args, name, None) for name in _options_of(query)}
     if "model" in given:
         given["model"] = _model(args)
-    result = query(spark, args.tables, **{name: value for name, value in given.items() if value})
+    options = {name: value for name, value in given.items() if value}
+    _deliver(query(spark, args.tables, **options), args)
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Show or save the current rows of a table that loads or a stream are merged into."""
+    _deliver(MergedTable.open(spark, args.input).read(), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.parquet:
         replace_table(result, args.parquet)
     elif args.csv:
@@ -175,6 +185,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="watchgrain", description=__doc__)
+    parser.add_argument("--web-ui", action="store_true", help="serve Spark's web page meanwhile")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def command(name: str, run: Callable, *folders: str) -> ArgumentParser:
@@ -187,6 +198,7 @@ def _parser() -> ArgumentParser:
     _add_batch_commands(command)
     _add_incremental_commands(command)
     _add_query_command(command("query", _query))
+    _add_delivery(command("export", _export, "input"))
     return parser
 
 
@@ -203,7 +215,9 @@ def _add_batch_commands(command: Callable[..., ArgumentParser]) -> None:
     _add_months(job)
     _add_single_file(job)
     _add_model(job)
-    job.add_argument("--dictionary", metavar="PATH", help="answer from this table, not a model")
+    offline = job.add_mutually_exclusive_group()
+    offline.add_argument("--trained-model", metavar="PATH", help="answer from this saved model")
+    offline.add_argument("--dictionary", metavar="PATH", help="answer from this table")
     job.add_argument("--fuzzy", action="store_true", help="let the dictionary forgive spelling")
     job.add_argument("--cache", metavar="PATH", help="keep answers here and never ask twice")
     job.add_argument("--batch-size", type=int, default=classifiers.BATCH_SIZE)
@@ -240,7 +254,7 @@ def _add_incremental_commands(command: Callable[..., ArgumentParser]) -> None:
     job = command("stream", _stream, "input", "output")
     job.add_argument("name", choices=_STREAMS)
     job.add_argument("--dictionary", metavar="PATH", help="for the streams that report genres")
-    job.add_argument("--every", help='keep running, e.g. "10 minutes"; default: stop when caught up')
+    job.add_argument("--every", help='keep running, e.g. "10 minutes"; else stop when caught up')
 
 
 def _add_query_command(parser: ArgumentParser) -> None:
@@ -249,9 +263,7 @@ def _add_query_command(parser: ArgumentParser) -> None:
         purpose = inspect.getdoc(query)
         one = names.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         one.add_argument("--tables", required=True, metavar="PATH")
-        target = one.add_mutually_exclusive_group()
-        target.add_argument("--parquet", metavar="PATH", help="replace this folder by the result")
-        target.add_argument("--csv", metavar="PATH", help="replace this folder by the result")
+        _add_delivery(one)
         for option in _options_of(query):
             if option == "model":
                 _add_model(one)
@@ -261,6 +273,12 @@ def _add_query_command(parser: ArgumentParser) -> None:
                 one.add_argument(f"--{option.replace('_', '-')}")
 
 
+def _add_delivery(parser: ArgumentParser) -> None:
+    target = parser.add_mutually_exclusive_group()
+    target.add_argument("--parquet", metavar="PATH", help="replace this folder by the result")
+    target.add_argument("--csv", metavar="PATH", help="replace this folder by the result")
+
+
 def _add_days(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--start", required=required, metavar="yyyyMMdd")
     parser.add_argument("--end", required=required, metavar="yyyyMMdd", help="included")
@@ -301,6 +319,14 @@ def _publishing(args: Namespace) -> dict:
     }
 
 
+def _classifier(spark: SparkSession, args: Namespace) -> classifiers.Classifier:
+    if args.trained_model:
+        return KeywordGenreModel.load(args.trained_model)
+    if args.dictionary:
+        return classifiers.DictionaryClassifier(_dictionary(spark, args), args.fuzzy)
+    return classifiers.RemoteClassifier(_model(args))
+
+
 def _model(args: Namespace) -> ChatModel:
     if not (args.model_url and args.model and _MODEL_KEY in os.environ):
         raise ValueError(f"a hosted model needs --model-url, --model and {_MODEL_KEY}")

@@ -90,6 +90,11 @@ def year_month(day: Column | str = "log_date") -> Column:
     return F.lpad(number.cast("string"), 6, "0").alias("year_month")
 
 
+def month_of(day: Column | str = "log_date") -> Column:
+    """The first day of a date's month, named ``month``: a cheaper key than :func:`year_month`."""
+    return F.trunc(day, "month").alias("month")
+
+
 def month_start(month: Column | str = "year_month") -> Column:
     """The first day of a ``yyyyMM`` month."""
     year, number = F.substring(month, 1, 4), F.substring(month, 5, 2)

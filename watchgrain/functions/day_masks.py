@@ -1,13 +1,19 @@
-"""The days of one month as the bits of one integer.
+"""Sets of days as the bits of one integer.
 
 ``bit_or`` over these masks gives exact distinct days in an ordinary map-side aggregate. Unlike
 ``count_distinct`` it needs no shuffle of its own, and partial results merge, which is what lets
 the incremental and streaming profiles share the batch profile's code.
+
+A *day mask* holds one calendar month. For windows that cross months the calendar is cut into
+*blocks* of 32 days instead. A *history* holds a block in its upper half and the block before in its
+lower half, so every trailing window that ends in the block can be read off it.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BLOCK_DAYS = 32
+
 
 def bit(position: Column) -> Column:
     """A ``bigint`` with only the bit at ``position`` set."""
@@ -23,3 +29,21 @@ def days_in_mask(mask: Column | str = "day_mask") -> Column:
     """The mask's days as an ascending array of offsets from the first of the month."""
     offsets = F.sequence(F.lit(0), F.lit(30))
     return F.filter(offsets, lambda offset: F.getbit(mask, offset) == 1)
+
+
+def place_in_block(day: Column | str) -> Column:
+    return F.pmod(F.unix_date(day), F.lit(BLOCK_DAYS))
+
+
+def block_start(day: Column | str) -> Column:
+    """The first day of a date's block, named ``block``."""
+    return F.date_sub(day, place_in_block(day)).alias("block")
+
+
+def trailing_days(place: Column, window_days: int, history: str = "history") -> Column:
+    """How many days of the history lie in the window that ends at ``place`` in its block."""
+    if not 1 <= window_days <= BLOCK_DAYS:
+        raise ValueError(f"a trailing window has 1 to {BLOCK_DAYS} days, not {window_days}")
+    first_bit = place + (BLOCK_DAYS - window_days + 1)
+    window = F.call_function("shiftrightunsigned", F.col(history), first_bit)
+    return F.bit_count(window.bitwiseAND(F.lit(2**window_days - 1).cast("long")))

@@ -34,7 +34,7 @@ GENRE_HINTS: Hints = {
     "Drama": ("potter", "hogwarts"),
 }
 
-# Worked examples of keywords with their agreed genres, shown to a language model.
+# Worked examples of keywords with their agreed genres. Classifiers start from them.
 GENRE_EXAMPLES = {
     "thuyếtminh": "Other",
     "bigfoot": "Horror",

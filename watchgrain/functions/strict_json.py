@@ -11,6 +11,9 @@ STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _STRING_MARK = "~"
+# A member's string up to its first special character, or its run of digits. The letter before the
+# quote proves that the quote is not escaped, and so that the colon does not lie inside a string.
+_PLAIN_VALUE = r':(?<=[A-Za-z]":)( ?["1-9])(?:(?<=")[^"\\\x00-\x1f]*+|[0-9]*+)'
 
 
 def is_json_object(text: Column) -> Column:
@@ -30,30 +33,43 @@ def outermost_braces(text: Column) -> Column:
     return F.regexp_extract(text, r"(?s)^[^{]*+(\{.*\})", 1)
 
 
+def shape(text: Column) -> Column:
+    """The text with its plain values cut down, so that texts built alike become equal.
+
+    Its names, the types of its values, and whether it is valid JSON all stay as they are.
+    """
+    return F.regexp_replace(text, _PLAIN_VALUE, ":$1")
+
+
 def raw_members(json_object: Column, inside: str | None = None) -> Column:
     """The members of a valid JSON object, or of the object that its member ``inside`` holds.
 
-    Null where there is no such object. Every string literal gets a mark before parsing so that
-    :func:`typed_members` can tell strings from other values. Keep the result in a column of its
-    own: it is read several times, and should be parsed once.
+    They come last first, since of a repeated name the last counts; null where there is no such
+    object. Every string literal gets a mark before parsing, by which :func:`string_member` and
+    :func:`typed_members` tell strings from other values. Keep the result in a column of its own:
+    it is read several times, and should be parsed once.
     """
     marked = F.regexp_replace(json_object, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
     if inside is None:
-        return F.map_entries(F.from_json(marked, "map<string, string>", STRICT_OPTIONS))
-    name = _STRING_MARK + inside
-    parsed = F.from_json(marked, f"`{name}` map<string, string>", STRICT_OPTIONS)
-    return F.map_entries(parsed[name])
+        members = F.from_json(marked, "map<string, string>", STRICT_OPTIONS)
+    else:
+        name = _STRING_MARK + inside
+        members = F.from_json(marked, f"`{name}` map<string, string>", STRICT_OPTIONS)[name]
+    return F.reverse(F.map_entries(members))
+
+
+def string_member(raw: Column, name: Column) -> Column:
+    """The decoded text that :func:`raw_members` hold under exactly ``name``; null if no string."""
+    place = F.array_position(raw["key"], F.concat(F.lit(_STRING_MARK), name))
+    return _unmarked(F.get(raw, (place - 1).cast("int"))["value"])
 
 
 def typed_members(raw: Column) -> Column:
-    """Turn :func:`raw_members` into ``array<struct<name, json_type, text>>``.
+    """Turn :func:`raw_members` into ``array<struct<name, json_type, text>>``, each name once.
 
-    ``text`` is the decoded value of a string member and null for any other. Of a repeated name
-    only the last member is kept.
+    ``text`` is the decoded value of a string member and null for any other.
     """
-    last_first = F.reverse(raw)
-    names = last_first["key"]
-    kept = F.filter(last_first, lambda member, i: F.array_position(names, member["key"]) == i + 1)
+    kept = F.filter(raw, lambda member, i: F.array_position(raw["key"], member["key"]) == i + 1)
     return F.transform(
         kept,
         lambda member: F.struct(

@@ -15,13 +15,14 @@ from watchgrain.functions.dates import DayRange, in_months
 from watchgrain.operators.search import replies
 from watchgrain.operators.search.keywords import top_keywords
 from watchgrain.operators.viewing import history, profile, quality
+from watchgrain.sources.merged_table import MergedTable
 from watchgrain.sources.parquet_tables import (
-    MergedTable,
     clear_partition,
     partition_values,
     read_or_empty,
     replace_partitions,
 )
+from watchgrain.sources.scratch import materialize
 
 
 class ProfileTable:
@@ -40,13 +41,13 @@ class ProfileTable:
 
     def load(self, load_id: str, viewing: DataFrame, days: Iterable[date] = ()) -> None:
         """Replace the days that occur in ``viewing``, and ``days`` even if they have no rows."""
-        days = {*days, *partition_values(viewing, "log_date")}
-        summaries = profile.summarise(viewing, "log_date", rules=self._rules)
-        self._days.commit(load_id, summaries, cleared=days)
+        daily = profile.summarise(viewing, "log_date", rules=self._rules)
+        replaced = self._days.commit(load_id, daily.hint("rebalance", "log_date"), cleared=days)
 
-        months = {f"{day:%Y%m}" for day in days}
+        months = {f"{date.fromisoformat(day):%Y%m}" for day in replaced}
         of_months = self._days.read(day for m in months for day in DayRange.of_month(m).days())
-        self._months.commit(load_id, profile.merge_summaries(of_months, self._rules), cleared=months)
+        monthly = profile.merge_summaries(of_months, self._rules)
+        self._months.commit(load_id, monthly, cleared=months)
         self._profiles.commit(load_id, profile.label_whole_span(self._months.read(), self._rules))
 
     def read(self) -> DataFrame:
@@ -54,40 +55,43 @@ class ProfileTable:
 
 
 class RecordTable:
-    """The latest version of every viewing record.
+    """The latest version of every viewing record, stored by the day of that version.
 
-    Records are stored in ranges of their id. Ids rise with time, so a load rewrites only the few
-    ranges that hold its new and re-sent records. Ranges wrap around after ``partitions``, which
-    bounds the number of folders whatever the ids look like. Keep both numbers fixed for a table.
+    A load rewrites its own days and those that hold a record which it sends again. To find them it
+    reads only ids, and only from the files whose id range overlaps its own.
     """
 
     _SCHEMA = (
         "record_id bigint, log_date date, contract string, app_name string, total_duration bigint, "
-        "device string, first_day date, deliveries bigint, id_range bigint"
+        "device string, first_day date, deliveries bigint"
     )
 
-    def __init__(
-        self, spark: SparkSession, folder: str, range_bits: int = 28, partitions: int = 4096
-    ):
-        self._table = MergedTable(spark, folder, self._SCHEMA, "id_range")
-        self._id_range = F.pmod(F.shiftright("record_id", range_bits), F.lit(partitions))
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = MergedTable(spark, folder, self._SCHEMA, "log_date")
 
     def load(self, load_id: str, viewing: DataFrame) -> None:
         """Insert the new records of ``viewing`` and update those that were sent again."""
-        touched = partition_values(viewing.withColumn("id_range", self._id_range), "id_range")
-        stored = self._table.read(touched).drop("id_range")
-        merged = quality.latest_versions(stored.unionByName(quality.as_deliveries(viewing)))
-        self._table.commit(load_id, merged.withColumn("id_range", self._id_range))
+        if load_id in self._table.loads():
+            return
+        extent = viewing.agg(F.min("record_id"), F.max("record_id"), F.collect_set("log_date"))
+        lowest, highest, own_days = extent.first()
+        arrived = quality.as_deliveries(viewing)
+        nearby = self._table.read().where(F.col("record_id").between(lowest, highest))
+        repeats = materialize(quality.repeated_records(nearby, arrived), "repeated-records")
+
+        days = {*own_days, *partition_values(repeats, "stored_day")}
+        merged = quality.merge_repeats(self._table.read(days).unionByName(arrived), repeats)
+        self._table.commit(load_id, merged.hint("rebalance", "log_date"), cleared=days)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("id_range")
+        return self._table.read()
 
 
 class ProfileHistory:
     """How long each contract kept its activity level and most watched category.
 
-    A merge reads and rewrites the current runs only. Runs that it closes go to a partition of their
-    own and are never touched again.
+    A merge reads and rewrites the current runs only. Runs that it closes go to a partition of
+    their own and are never touched again.
     """
 
     _CURRENT = "current"
@@ -112,7 +116,7 @@ class ProfileHistory:
 
 
 class GenreCache:
-    """The latest answer for every keyword. Calls that failed or left a keyword out erase nothing."""
+    """The latest answer for every keyword. A call that failed or left one out erases nothing."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._tallies = MergedTable(spark, f"{folder}/tallies", replies.TALLY_SCHEMA)
@@ -131,7 +135,9 @@ class GenreCache:
 class TopKeywordTable:
     """Top keywords in a plain Parquet table by ``year_month``, refreshed a month at a time."""
 
-    _SCHEMA = "year_month string, user_id string, most_search string, total_search bigint, run_no int"
+    _SCHEMA = (
+        "year_month string, user_id string, most_search string, total_search bigint, run_no int"
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder

@@ -31,6 +31,9 @@ def publish(
     write_csv(published, folder, single_file)
     log.info("wrote %d rows to %s", rows, folder)
     if database is not None:
-        database.write(published, table, mode)
+        if mode == "overwrite":
+            database.replace(published, table, rows)
+        else:
+            database.write(published, table, mode)
         log.info("wrote %d rows to the table %s (%s)", rows, table, mode)
     return stored

@@ -7,18 +7,20 @@ accents and words run together, and training is a single aggregation without any
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchgrain.functions.genres import is_listed
+from watchgrain.operators.search.classifiers import as_calls, asked_keywords
 from watchgrain.operators.search.replies import majority_genres
 from watchgrain.operators.search.spelling import with_match_key
+from watchgrain.sources import filesystem
 from watchgrain.sources.scratch import materialize_counted
 
 _GRAM_LENGTHS = (4, 6, 8)
@@ -26,6 +28,8 @@ _GRAM_LENGTHS = (4, 6, 8)
 
 @dataclass(frozen=True)
 class KeywordGenreModel:
+    """A trained model. It is also a ``Classifier``, so the genre job can use it."""
+
     stages: PipelineModel
 
     @classmethod
@@ -48,11 +52,21 @@ class KeywordGenreModel:
 
     @classmethod
     def load(cls, folder: str) -> KeywordGenreModel:
-        return cls(PipelineModel.load(folder))
+        """The newest model that was saved whole under ``folder``."""
+        spark = SparkSession.active()
+        for name in reversed(filesystem.list_names(spark, folder)):
+            if filesystem.is_finished(spark, f"{folder}/{name}"):
+                return cls(PipelineModel.load(f"{folder}/{name}"))
+        raise filesystem.MissingInputError(f"{folder} holds no trained model")
 
     def save(self, folder: str) -> None:
-        """Save the model to a folder that does not exist yet."""
-        self.stages.save(folder)
+        """Save the model under ``folder``, next to the earlier ones."""
+        version = f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        self.stages.save(version)
+        filesystem.mark_finished(SparkSession.active(), version)
+
+    def answer(self, requests: DataFrame, max_concurrent_calls: int) -> DataFrame:
+        return as_calls(self.classify(asked_keywords(requests)), F.lit(True))
 
     def classify(self, keywords: DataFrame) -> DataFrame:
         """Add ``genre`` and a ``confidence`` between 0 and 1 to rows with a non-null keyword."""
@@ -78,7 +92,8 @@ def split_examples(
     is_early = F.to_date("labelled_at") <= last_day
     training = usable.where(is_early).select("keyword", "genre")
     training = training.union(dictionary.where(is_listed()).select("keyword", "genre"))
-    test = usable.where(~is_early).join(training.select("keyword").distinct(), "keyword", "left_anti")
+    trained_on = training.select("keyword").distinct()
+    test = usable.where(~is_early).join(trained_on, "keyword", "left_anti")
     return training, test.select("keyword", "genre")
 
 

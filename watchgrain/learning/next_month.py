@@ -51,11 +51,11 @@ def predict_interest_change(searches: DataFrame, dictionary: DataFrame, month: s
     genre that was. ``changed`` is null for users who do not search in the following month.
     """
     counts = with_genre(keyword_counts(signed_in(_around(searches, month))), dictionary)
-    genres = counts.groupBy("year_month", "user_id", "genre").agg(
+    genres = counts.groupBy("user_id", "year_month", "genre").agg(
         F.min(contender("keyword", "total_search")).alias("leader"),
         F.sum("total_search").alias("genre_searches"),
     )
-    users = genres.groupBy("year_month", "user_id").agg(
+    users = genres.groupBy("user_id", "year_month").agg(
         F.min(F.struct("leader", "genre", "genre_searches")).alias("top"),
         F.sum("genre_searches").alias("searches"),
     )

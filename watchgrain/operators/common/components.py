@@ -1,10 +1,18 @@
 """Connected components of a graph given as a table of links."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchgrain.sources.scratch import materialize
 
+# Half a million edges at Spark's default batch size. This bounds the memory of a task.
+_BATCHES_PER_PATCH = 50
+
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``component``: one node that stands for all those connected by ``links`` (a, b).
@@ -39,13 +47,45 @@ def _simple_edges(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with the one of least hash among itself and its neighbours."""
-    ends = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name"))
-        for end in ("a", "b")
+    """Each node with the one of least hash among itself and its neighbours.
+
+    A task takes its edges a *patch* at a time, and all nodes that one patch connects count as
+    neighbours. That costs no shuffle, and it saves the many last passes over a small remainder.
+    """
+    hashes = (F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in ("a", "b"))
+    kind = edges.schema["a"].dataType.simpleString()
+    offers = edges.select("a", "b", *hashes).mapInArrow(
+        _patch_leaders(_BATCHES_PER_PATCH), f"node {kind}, hash bigint, leader {kind}"
     )
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("end"))
-    return offers.groupBy("node").agg(F.min("end")["name"].alias("merged_into"))
+    least = F.min(F.struct("hash", "leader"))["leader"]
+    return offers.groupBy("node").agg(least.alias("merged_into"))
+
+
+def _patch_leaders(batches_per_patch: int):
+    def least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+        """For nodes numbered from 0: the least number that the edges connect each one to."""
+        root = np.arange(nodes)
+        while (apart := root[a] != root[b]).any():
+            a, b = root[a[apart]], root[b[apart]]
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while not np.array_equal(root, root[root]):
+                root = root[root]
+        return root
+
+    def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for patch in map(pa.concat_batches, batched(batches, batches_per_patch)):
+            ends = pa.concat_arrays([patch["a"], patch["b"]]).dictionary_encode()
+            names, indices = ends.dictionary, ends.indices.to_numpy()
+            hashes = np.empty(len(names), np.int64)
+            hashes[indices] = np.concatenate([patch["hash_a"], patch["hash_b"]])
+
+            by_hash = np.argsort(hashes)
+            number = np.argsort(by_hash)
+            leader = by_hash[least_connected(*number[indices].reshape(2, -1), len(names))[number]]
+            columns = {"node": names, "hash": hashes[leader], "leader": names.take(leader)}
+            yield pa.record_batch(columns)
+
+    return leaders
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from watchgrain.operators.common.skew import fan_out, with_group_totals
 
 _LONG_TEXT = 100
-_LONGEST_PLAIN_SIGNATURE = 64
+_DIGEST_LENGTH = 64
 
 
 def near_pairs(texts: DataFrame, targets: DataFrame, max_distance: int) -> DataFrame:
@@ -40,12 +40,13 @@ def near_pairs(texts: DataFrame, targets: DataFrame, max_distance: int) -> DataF
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` that connect the same texts as all pairs at distance 1 would.
+    """Links ``(a, b)`` between signatures that connect what all pairs at distance 1 would.
 
     ``texts`` has a column ``text`` without repeats. Two texts are one edit apart exactly if
     deleting a character from one gives the other, or deleting one at the same place from both
     leaves the same rest. The texts that share a rest are linked to one hub, not to each other, and
-    there can be no more of them than letters in the alphabet for each place.
+    there can be no more of them than letters in the alphabet for each place. A text is shuffled
+    once per character, so it travels as its :func:`signature`.
     """
     text, gap = F.col("text"), F.col("gap")
     is_long = F.length(text) > _LONG_TEXT
@@ -58,14 +59,24 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
         "gap", F.explode(F.sequence(F.lit(0), F.length(text)))
     )
     rest = F.concat(F.left(text, gap), F.substr(text, gap + 2))
-    rests = gaps.select(text, gap, _signature(rest).alias("rest")).repartition("rest")
-
-    shorter_twin = F.max(F.when(gap == F.length(text), text)).over(Window.partitionBy("rest"))
-    first_variant = F.min(text).over(Window.partitionBy("rest", "gap"))
-    links = rests.select(text.alias("a"), F.coalesce(shorter_twin, first_variant).alias("b"))
+    rests = gaps.select(
+        signature(text).alias("a"),
+        signature(rest).alias("rest"),
+        F.nullif(gap, F.length(text)).alias("gap"),
+    )
+    first_variant = F.min("a").over(Window.partitionBy("rest", "gap"))
+    shorter_twin = F.max(F.when(gap.isNull(), F.col("a"))).over(Window.partitionBy("rest"))
+    variants = rests.repartition("rest").withColumn("b", first_variant)
+    links = variants.select("a", F.coalesce(shorter_twin, "b").alias("b"))
     return links.where(F.col("a") != F.col("b"))
 
 
+def signature(text: Column) -> Column:
+    """The text, or a digest of all of it where that is shorter."""
+    short = F.octet_length(text) < _DIGEST_LENGTH
+    return F.when(short, text).otherwise(F.sha2(text, 256))
+
+
 def _sharing_a_half(texts: DataFrame) -> DataFrame:
     """The texts that may have a neighbour: one edit leaves the first or the last half intact.
 
@@ -90,9 +101,3 @@ def _segment(
     end = F.floor(length * (number + 1) / segments).cast("int")
     piece = F.substr(text, start + shift + 1, end - start)
     return F.struct(length.alias("length"), number.alias("number"), piece.alias("segment"))
-
-
-def _signature(text: Column) -> Column:
-    """The text, or a digest of all of it where that is shorter."""
-    short = F.octet_length(text) < _LONGEST_PLAIN_SIGNATURE
-    return F.when(short, text).otherwise(F.sha2(text, 256))

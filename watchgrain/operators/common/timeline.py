@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchgrain.functions.dates import MICROS_PER_SECOND, clock_micros
+from watchgrain.operators.common.skew import join_lookup
 
 _SLICE_MICROS = 3600 * MICROS_PER_SECOND
 _CARRIED, _CHANGE, _EVENT = range(3)
@@ -52,10 +53,29 @@ def as_of_join(
 ) -> DataFrame:
     """Add to every event the ``value`` of its key's latest change at or before it, else null.
 
-    Events and changes are sorted together instead of being paired, so the work stays linear when a
-    key has many of both. Keys, times and values are not null, and a key changes at most once at
-    any moment.
+    Most events come after their key's last change or before its first, and one row per key settles
+    those. Only the rest are shuffled into time order. Changes hold no nulls, and a key changes at
+    most once at any moment.
     """
+    spans = changes.groupBy(key).agg(
+        F.min(change_time).alias("_first"),
+        F.max(change_time).alias("_last"),
+        F.max_by(value, change_time).alias(value),
+    )
+    placed = join_lookup(events, spans, key)
+    is_after = F.col(event_time) >= F.col("_last")
+    is_between = F.coalesce((F.col(event_time) >= F.col("_first")) & ~is_after, F.lit(False))
+
+    settled = placed.where(~is_between).withColumn(value, F.when(is_after, F.col(value)))
+    between = placed.where(is_between).select(*events.columns)
+    looked_up = _sorted_together(between, changes, key, event_time, change_time, value)
+    return settled.select(*looked_up.columns).union(looked_up)
+
+
+def _sorted_together(
+    events: DataFrame, changes: DataFrame, key: str, event_time: str, change_time: str, value: str
+) -> DataFrame:
+    """An as-of join without pairs, so its work stays linear when a key has many rows of both."""
 
     def timed(rows: DataFrame, time: str, kind: int) -> DataFrame:
         at = clock_micros(time)

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchgrain.functions.changes import known_trending_type
 from watchgrain.functions.dates import clock_micros, in_months, year_month
+from watchgrain.functions.day_masks import block_start, place_in_block, trailing_days
 from watchgrain.operators.common import measures
 from watchgrain.operators.common.components import with_component
 from watchgrain.operators.common.skew import join_lookup, with_group_totals
@@ -14,6 +15,7 @@ from watchgrain.operators.common.timeline import as_of_join
 from watchgrain.operators.search.genres import with_genre
 from watchgrain.operators.search.keywords import keyword_counts, most_searched, signed_in
 from watchgrain.operators.search.trends import month_suffixes
+from watchgrain.operators.viewing.habits import viewing_histories
 from watchgrain.operators.viewing.profile import known_contracts
 from watchgrain.sources.scratch import materialize
 
@@ -92,29 +94,26 @@ def search_to_view_conversion(
 
     The viewing is that of the contract which the user belonged to at the moment of the search.
     """
-    events = with_genre(searches, dictionary).select(year_month(), "genre", "user_id", "searched_at")
+    events = searches.select(year_month(), "keyword", "user_id", "searched_at")
+    events = with_genre(events, dictionary).drop("keyword")
     moves = links.dropna().groupBy("user_id", "linked_at").agg(F.min("contract").alias("contract"))
-    placed = as_of_join(events.dropna(), moves, "user_id", "searched_at", "linked_at", "contract")
-    linked = known_contracts(placed).groupBy(
-        "year_month", "genre", "contract", F.to_date("searched_at").alias("day")
+    placed = as_of_join(events, moves, "user_id", "searched_at", "linked_at", "contract")
+
+    # Counting first leaves a contract with many searches only a few rows for each day.
+    next_day = F.date_add(F.to_date("searched_at"), 1).alias("next_day")
+    per_day = placed.groupBy("contract", next_day, "year_month", "genre")
+    days = per_day.agg(F.count("*").alias("rows")).select("*", block_start("next_day"))
+    histories = viewing_histories(viewing.where(F.col("total_duration") > 0))
+    outcomes = days.join(histories, ["contract", "block"], "left")
+
+    def searches_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
+    report = outcomes.groupBy("year_month", "genre").agg(
+        F.sum("rows").alias("searches"),
+        searches_where(F.col("contract").isNotNull()).alias("linked"),
+        searches_where(trailing_days(place_in_block("next_day"), 2) > 0).alias("followed"),
     )
-
-    watched = known_contracts(viewing).where(F.col("total_duration") > 0)
-    search_days = F.array("log_date", F.date_sub("log_date", 1))
-    followed_days = watched.select(
-        "contract", F.explode(search_days).alias("day"), F.lit(True).alias("is_followed")
-    )
-    outcomes = (
-        linked.agg(F.count("*").alias("rows"))
-        .join(followed_days.distinct(), ["contract", "day"], "left")
-        .groupBy("year_month", "genre")
-        .agg(
-            F.sum("rows").alias("linked"),
-            F.sum(F.when(F.col("is_followed"), F.col("rows"))).alias("followed"),
-        )
-    )
-    totals = events.groupBy("year_month", "genre").agg(F.count("*").alias("searches"))
-    report = totals.join(outcomes, ["year_month", "genre"], "left").fillna(0, ["linked", "followed"])
     return report.withColumn("followed_share", F.try_divide("followed", "linked"))
 
 
@@ -143,7 +142,8 @@ def households(viewing: DataFrame, links: DataFrame) -> DataFrame:
         F.count_if(F.col("kind") == "device").alias("own_devices"),
         F.count_if(F.col("kind") == "user_id").alias("own_users"),
     )
-    connected = with_component(contracts, "contract", shared.select("contract", "first").toDF("a", "b"))
+    links_to_first = shared.select("contract", "first").toDF("a", "b")
+    connected = with_component(contracts, "contract", links_to_first)
     totals = with_group_totals(
         materialize(connected, "connected-contracts"),
         ["component"],

@@ -1,28 +1,33 @@
 """The months of the search log: their size, their faults and who comes and goes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchgrain.functions.dates import month_start, year_month
 from watchgrain.functions.day_masks import day_mask
+from watchgrain.operators.common import measures
 from watchgrain.operators.common.months import month_before
 
 
+def days_late() -> Column:
+    """Days from a search's clock to its daily file: negative if the clock is ahead."""
+    return F.datediff("log_date", F.to_date("searched_at")).alias("days_late")
+
+
 def month_inventory(searches: DataFrame) -> DataFrame:
     """Each month's coverage, size, distinct users and keywords, and faulty rows.
 
     The distinct counts each scan their one column. In a single aggregate Spark would copy every
     row once per distinct count and shuffle all the other counters along with each value.
     """
-    clock_day = F.to_date("searched_at")
     days_present = F.bit_count(day_mask())
     months = searches.groupBy(year_month()).agg(
         days_present.alias("days_present"),
         F.count("*").alias("searches"),
         F.count_if(F.col("user_id").isNull()).alias("null_users"),
         F.count_if(F.col("keyword").isNull()).alias("null_keywords"),
-        F.count_if(clock_day < F.col("log_date")).alias("late_rows"),
-        F.count_if(clock_day.isNull() | (clock_day > F.col("log_date"))).alias("bad_clock_rows"),
+        F.count_if(days_late() > 0).alias("late_rows"),
+        F.count_if(days_late().isNull() | (days_late() < 0)).alias("bad_clock_rows"),
     )
     distinct_counts = {"distinct_events": "event_id", "users": "user_id", "keywords": "keyword"}
     for name, column in distinct_counts.items():
@@ -41,6 +46,18 @@ def month_inventory(searches: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(searches: DataFrame) -> DataFrame:
+    """Each month's searches by ``days_late``, which is null for a missing clock or one ahead.
+
+    ``share_in_time`` is the part of the month that a stream keeps if it waits that many days.
+    """
+    delay = F.when(days_late() >= 0, days_late()).alias("days_late")
+    counts = searches.groupBy(year_month(), delay).agg(F.count("*").alias("searches"))
+    soonest_first = Window.partitionBy("year_month").orderBy(F.asc_nulls_last("days_late"))
+    share = F.sum("searches").over(soonest_first) / measures.total("searches", "year_month")
+    return counts.withColumn("share_in_time", F.when(F.col("days_late").isNotNull(), share))
+
+
 def user_turnover(searches: DataFrame) -> DataFrame:
     """Each month's new, retained and returned users, and those lost since the month before."""
     presence = searches.select(year_month(), "user_id").distinct()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchgrain.operators.common.ranking import with_position
-from watchgrain.operators.search.genres import cascade_genres
+from watchgrain.operators.search.genres import cascade_genres, with_examples
 from watchgrain.operators.search.replies import decode_replies
 from watchgrain.sources import schemas
 from watchgrain.sources.parquet_tables import read_or_empty
@@ -31,6 +31,14 @@ def distinct_keywords(rows: DataFrame, column: str = "most_search") -> DataFrame
     return rows.select(F.col(column).alias("keyword")).dropna().distinct()
 
 
+def workload(top: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Per month of top keywords: its rows, its distinct keywords and the calls that they take."""
+    months = top.groupBy("year_month").agg(
+        F.count("*").alias("row_count"), F.count_distinct("most_search").alias("keywords")
+    )
+    return months.withColumn("calls", F.ceil(F.col("keywords") / batch_size))
+
+
 def with_batch_number(keywords: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Add ``batch_no`` to distinct keywords, from 0 without gaps. Only the last batch is short."""
     if batch_size < 1:
@@ -45,6 +53,21 @@ def keyword_requests(keywords: DataFrame, batch_size: int = BATCH_SIZE) -> DataF
     return batches.agg(F.sort_array(F.collect_list("keyword")).alias("keywords"))
 
 
+def asked_keywords(requests: DataFrame) -> DataFrame:
+    """One row per request and keyword, for classifiers that work on tables."""
+    return requests.select("request_id", F.explode("keywords").alias("keyword"))
+
+
+def as_calls(asked: DataFrame, is_answered: Column) -> DataFrame:
+    """Pack :func:`asked_keywords` that have been given a ``genre`` into one call per request."""
+    members = F.collect_list(F.when(is_answered, F.struct("keyword", "genre")))
+    return asked.groupBy("request_id").agg(
+        _utc_now().alias("requested_at"),
+        F.sort_array(F.collect_list("keyword")).alias("keywords"),
+        F.to_json(F.map_from_entries(members)).alias("reply"),
+    )
+
+
 class Classifier(Protocol):
     def answer(self, requests: DataFrame, max_concurrent_calls: int) -> DataFrame:
         """Return one call for each request, making at most so many outside calls at once."""
@@ -65,27 +88,20 @@ def classify_keywords(
 class DictionaryClassifier:
     """Answers from a dictionary table by a join, and leaves out what it does not know.
 
-    With ``fuzzy`` it also tries other spellings, word hints and the nearest title.
+    With ``fuzzy`` it follows the guidance that a model is given: the worked examples, other
+    spellings, the word hints and the nearest title.
     """
 
     dictionary: DataFrame
     fuzzy: bool = False
 
     def answer(self, requests: DataFrame, max_concurrent_calls: int) -> DataFrame:
-        asked = requests.select("request_id", F.explode("keywords").alias("keyword"))
+        asked = asked_keywords(requests)
         if self.fuzzy:
-            looked_up = cascade_genres(asked, self.dictionary)
-            is_known = F.col("matched_by") != "default"
-        else:
-            entries = self.dictionary.select("keyword", "genre", F.lit(True).alias("known"))
-            looked_up = asked.join(entries, "keyword", "left")
-            is_known = F.col("known")
-        members = F.collect_list(F.when(is_known, F.struct("keyword", "genre")))
-        return looked_up.groupBy("request_id").agg(
-            _utc_now().alias("requested_at"),
-            F.sort_array(F.collect_list("keyword")).alias("keywords"),
-            F.to_json(F.map_from_entries(members)).alias("reply"),
-        )
+            guessed = cascade_genres(asked, with_examples(self.dictionary))
+            return as_calls(guessed, F.col("matched_by") != "default")
+        entries = self.dictionary.select("keyword", "genre", F.lit(True).alias("known"))
+        return as_calls(asked.join(entries, "keyword", "left"), F.col("known"))
 
 
 @dataclass(frozen=True)

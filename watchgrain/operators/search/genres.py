@@ -5,7 +5,15 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchgrain.functions.genres import GENRE_HINTS, OTHER, Hints, first_hint, is_listed, or_other
+from watchgrain.functions.genres import (
+    GENRE_EXAMPLES,
+    GENRE_HINTS,
+    OTHER,
+    Hints,
+    first_hint,
+    is_listed,
+    or_other,
+)
 from watchgrain.operators.common.ranking import most_frequent
 from watchgrain.operators.common.skew import join_lookup
 from watchgrain.operators.search import spelling
@@ -28,6 +36,15 @@ def with_genre(
     return joined.withColumn("genre", stored if keep_null_genre else or_other()).drop("_entry")
 
 
+def with_examples(dictionary: DataFrame) -> DataFrame:
+    """The dictionary, and the worked examples that it has no entry for."""
+    pairs = F.map_from_arrays(F.lit(list(GENRE_EXAMPLES)), F.lit(list(GENRE_EXAMPLES.values())))
+    examples = dictionary.sparkSession.tvf.explode(pairs).toDF("keyword", "genre")
+    overridden = dictionary.where(F.col("keyword").isin(*GENRE_EXAMPLES))
+    entries = dictionary.select("keyword", "genre")
+    return entries.union(examples.join(overridden, "keyword", "left_anti"))
+
+
 def monthly_interests(
     searches: DataFrame, dictionary: DataFrame, keep_null_genre: bool = False
 ) -> DataFrame:
@@ -84,10 +101,13 @@ def spread_genres(keywords: DataFrame, rewrites: DataFrame, dictionary: DataFram
         F.struct(F.col("from_keyword").alias("source"), F.col("to_keyword").alias("keyword")),
         F.struct(F.col("to_keyword").alias("source"), F.col("from_keyword").alias("keyword")),
     )
-    edges = materialize(rewrites.select(F.inline(directions), "rewrites"), "rewrite-edges")
+    seeds = dictionary.where(is_listed())
+    edges = rewrites.select(F.inline(directions), "rewrites").join(seeds, "keyword", "left_anti")
+    edges = materialize(edges, "rewrite-edges")
+    keywords = materialize(keywords.select("keyword"), "keywords")
     folder = scratch_folder(spark, "spread-genres")
 
-    newly = keywords.join(dictionary.where(is_listed()), "keyword").select("keyword", "genre")
+    newly = keywords.join(seeds, "keyword").select("keyword", "genre")
     for step in count():
         newly.write.parquet(f"{folder}/round_no={step}")
         labelled = spark.read.schema("keyword string, genre string, round_no int").parquet(folder)

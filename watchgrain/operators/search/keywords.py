@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchgrain.functions.dates import add_months, year_month
+from watchgrain.functions.dates import month_of, year_month
 from watchgrain.functions.text import match_key
 from watchgrain.operators.common.months import month_before
 from watchgrain.operators.common.projection import with_column_once
@@ -24,32 +24,45 @@ def keyword_counts(searches: DataFrame, period: Column | None = None) -> DataFra
 
 
 def most_searched(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The leading keyword of each group of counts, as ``most_search`` with its ``total_search``."""
+    """The leading keyword of each group of counts, as ``most_search`` with its ``total_search``.
+
+    Spark sorts by the keys to do this, which is fastest with the most varied key first.
+    """
     return counts.groupBy(*keys).agg(
         most_frequent("keyword", "total_search").alias("most_search"),
         F.max("total_search").alias("total_search"),
     )
 
 
-def top_keywords(searches: DataFrame, period: Column | None = None) -> DataFrame:
-    """Each user's most searched keyword per period (default: month).
+def top_keywords(searches: DataFrame) -> DataFrame:
+    """Each user's most searched keyword per month.
 
     Anonymous searches count as one user, and the null keyword competes like any other.
     """
+    return _named_months(top_keywords_per(searches, month_of()))
+
+
+def top_keywords_per(searches: DataFrame, period: Column) -> DataFrame:
+    """:func:`top_keywords` for any period, such as the week or the year of a search."""
     counts = keyword_counts(searches, period)
-    return most_searched(counts, counts.columns[:2])
+    period_name = counts.columns[0]
+    leaders = most_searched(counts, ["user_id", period_name])
+    return leaders.select(period_name, "user_id", "most_search", "total_search")
 
 
 def ranked_keywords(searches: DataFrame, limit: int = 3) -> DataFrame:
     """Each user's leading keywords per month, with their share of that user's searches."""
-    keys = ["year_month", "user_id"]
-    counts = keyword_counts(searches)
+    keys = ["user_id", "month"]
+    counts = keyword_counts(searches, month_of())
     order = [F.desc("total_search"), F.asc_nulls_first("keyword")]
     leaders = top_per_group(counts, keys, order, limit, "keyword_rank")
-    totals = counts.groupBy(F.struct(*keys).alias("group")).agg(F.sum("total_search").alias("all"))
-    # Structs compare their null fields as equal, which keeps the anonymous user in the join.
-    return leaders.join(totals, F.struct(*keys) == F.col("group")).select(
-        *keys,
+    totals = counts.groupBy(*(F.col(key).alias(f"its_{key}") for key in keys)).agg(
+        F.sum("total_search").alias("all")
+    )
+    same_group = [F.col(key).eqNullSafe(F.col(f"its_{key}")) for key in keys]
+    return leaders.join(totals, same_group).select(
+        year_month("month"),
+        "user_id",
         "keyword_rank",
         "keyword",
         "total_search",
@@ -59,11 +72,11 @@ def ranked_keywords(searches: DataFrame, limit: int = 3) -> DataFrame:
 
 def top_names(searches: DataFrame) -> DataFrame:
     """Like :func:`top_keywords`, but spellings with the same match key count together."""
-    counts = keyword_counts(typed(searches))
+    counts = keyword_counts(typed(searches), month_of())
     keyed = with_column_once(counts, "match_key", match_key("keyword"))
     names = (
         keyed.where(F.col("match_key") != "")
-        .groupBy("year_month", "user_id", "match_key")
+        .groupBy("user_id", "month", "match_key")
         .agg(
             most_frequent("keyword", "total_search").alias("most_search"),
             F.count("*").alias("spellings"),
@@ -71,10 +84,10 @@ def top_names(searches: DataFrame) -> DataFrame:
         )
     )
     name = F.struct("match_key", "total_search", "spellings", "most_search")
-    leaders = names.groupBy("year_month", "user_id").agg(
+    leaders = names.groupBy("user_id", "month").agg(
         F.min(contender(name, "total_search")).alias("leader")
     )
-    return leaders.select("year_month", "user_id", "leader.value.*")
+    return leaders.select(year_month("month"), "user_id", "leader.value.*")
 
 
 def typed(searches: DataFrame) -> DataFrame:
@@ -95,12 +108,12 @@ def vocabulary(searches: DataFrame) -> DataFrame:
 def rising_keywords(searches: DataFrame, limit: int = 20) -> DataFrame:
     """The keywords that gained the most users over the month before, where that month is known."""
     attributed = signed_in(typed(searches))
-    audiences = attributed.groupBy(year_month(), "keyword").agg(
-        F.count_distinct("user_id").alias("users")
-    )
+    per_keyword = attributed.groupBy(month_of(), "keyword")
+    audiences = _named_months(per_keyword.agg(F.count_distinct("user_id").alias("users")))
     before = F.coalesce(month_before("users", "keyword"), F.lit(0))
     gains = audiences.withColumns({"users_before": before, "gain": F.col("users") - before})
-    comparable = attributed.select(year_month()).distinct().select(add_months("year_month", 1))
+    months = attributed.select(month_of()).distinct()
+    comparable = months.select(year_month(F.add_months("month", 1)))
     rising = gains.where(F.col("gain") > 0)
     leaders = top_per_group(rising, ["year_month"], [F.desc("gain"), "keyword"], limit, "gain_rank")
     return leaders.join(comparable, "year_month", "left_semi").select(
@@ -131,3 +144,7 @@ def frequent_keywords(
     leaders = months.select("*", F.inline("leaders").alias("keyword", "searches"))
     frequent = F.col("searches") >= F.col("month_searches") * (min_share - error / 2)
     return leaders.where(frequent).select("year_month", "keyword", "searches", "month_searches")
+
+
+def _named_months(rows: DataFrame) -> DataFrame:
+    return rows.select(year_month("month"), "*").drop("month")

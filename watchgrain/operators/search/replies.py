@@ -5,6 +5,8 @@
 its last ``}``, it is exactly one strict JSON object.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,41 +32,39 @@ def decode_replies(calls: DataFrame) -> DataFrame:
     under exactly that name) or ``answered``. All but the last give Other. ``checked_genre`` also
     turns answers outside the listed genres into Other.
     """
-    answer = F.try_element_at("answers", F.col("keyword"))
     status = (
         F.when(F.col("failed"), "failed")
         .when(F.col("answers").isNull(), "invalid")
-        .when(answer.isNull(), "unanswered")
+        .when(F.col("answer").isNull(), "unanswered")
         .otherwise(ANSWERED)
     )
-    asked = _with_answers(calls).withColumn("keyword", F.explode("keywords"))
-    decoded = asked.withColumns({"status": status, "genre": or_other(answer)})
+    decoded = (
+        _with_answers(calls)
+        .select("*", F.posexplode("keywords").alias("place", "keyword"))
+        .withColumn("answer", F.get("answers", "place"))
+        .withColumns({"status": status, "genre": or_other("answer")})
+    )
     checked = listed_or_other().alias("checked_genre")
     return decoded.select("request_id", "requested_at", "keyword", "status", "genre", checked)
 
 
 def daily_failures(calls: DataFrame) -> DataFrame:
     """Per day: the calls that were lost, and the keywords that became Other only for that."""
-    given = F.transform("keywords", lambda keyword: F.try_element_at("answers", keyword))
 
-    def keywords_with(condition) -> Column:
-        return F.sum(F.size(F.filter("given", condition)))
+    def answers_with(condition: Callable[[Column], Column]) -> Column:
+        return F.sum(F.coalesce(F.array_size(F.filter("answers", condition)), F.lit(0)))
 
-    days = (
-        _with_answers(calls)
-        .withColumn("given", given)
-        .groupBy(F.to_date("requested_at").alias("request_day"))
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if("failed").alias("failed_requests"),
-            F.count_if(~F.col("failed") & F.col("answers").isNull()).alias("invalid_requests"),
-            F.sum(F.size("given")).alias("keywords"),
-            keywords_with(lambda genre: genre.isNull()).alias("defaulted"),
-            keywords_with(lambda genre: genre == OTHER).alias("answered_other"),
-            keywords_with(lambda genre: ~genre.isin(*GENRES)).alias("off_list"),
-        )
-    )
-    return days.withColumn("defaulted_share", F.try_divide("defaulted", "keywords"))
+    keywords = F.sum(F.array_size("keywords"))
+    days = _with_answers(calls).groupBy(F.to_date("requested_at").alias("request_day"))
+    return days.agg(
+        F.count("*").alias("requests"),
+        F.count_if("failed").alias("failed_requests"),
+        F.count_if(~F.col("failed") & F.col("answers").isNull()).alias("invalid_requests"),
+        keywords.alias("keywords"),
+        (keywords - answers_with(lambda genre: genre.isNotNull())).alias("defaulted"),
+        answers_with(lambda genre: genre == OTHER).alias("answered_other"),
+        answers_with(lambda genre: ~genre.isin(*GENRES)).alias("off_list"),
+    ).withColumn("defaulted_share", F.try_divide("defaulted", "keywords"))
 
 
 def answered_keywords(calls: DataFrame) -> DataFrame:
@@ -128,7 +128,8 @@ def precision_and_recall(answers: DataFrame, labels: DataFrame) -> DataFrame:
     involved = F.explode(F.array_distinct(F.array("verdict", "prediction")))
     is_verdict = F.col("genre") == F.col("verdict")
     is_prediction = F.col("genre") == F.col("prediction")
-    cells = {"labelled": is_verdict, "predicted": is_prediction, "agreed": is_verdict & is_prediction}
+    is_both = is_verdict & is_prediction
+    cells = {"labelled": is_verdict, "predicted": is_prediction, "agreed": is_both}
     scores = confusion.withColumn("genre", involved).groupBy("genre").agg(
         *(F.sum(F.when(cell, F.col("count"))).alias(name) for name, cell in cells.items())
     )
@@ -144,19 +145,16 @@ def precision_and_recall(answers: DataFrame, labels: DataFrame) -> DataFrame:
 def _with_answers(calls: DataFrame) -> DataFrame:
     """Each call with its distinct ``keywords``, whether it ``failed``, and its ``answers``.
 
-    The answers map a member's name to its text; they are null if there is no usable reply.
+    There is one answer for each keyword, null if it got none. Without a usable reply the whole
+    array is null.
     """
-    cut = F.col("cut")
+    cut, raw = F.col("cut"), F.col("raw")
     parsed = with_column_once(calls, "cut", strict_json.outermost_braces(F.col("reply")))
     parsed = with_column_once(
         parsed, "raw", F.when(strict_json.is_json_object(cut), strict_json.raw_members(cut))
     )
-    members = strict_json.typed_members(F.col("raw"))
-    answers = F.map_from_entries(F.transform(members, lambda member: member.dropFields("json_type")))
-    return with_column_once(parsed, "answers", answers).select(
-        "request_id",
-        "requested_at",
-        F.array_distinct(F.array_compact("keywords")).alias("keywords"),
-        F.col("reply").isNull().alias("failed"),
-        "answers",
-    )
+    parsed = parsed.withColumn("keywords", F.array_distinct(F.array_compact("keywords")))
+    answers = F.transform("keywords", lambda keyword: strict_json.string_member(raw, keyword))
+    answered = with_column_once(parsed, "answers", F.when(raw.isNotNull(), answers))
+    failed = F.col("reply").isNull().alias("failed")
+    return answered.select("request_id", "requested_at", "keywords", failed, "answers")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from watchgrain.functions.text import match_key
 from watchgrain.operators.common.components import with_component
-from watchgrain.operators.common.edit_distance import near_pairs, one_edit_links
+from watchgrain.operators.common.edit_distance import near_pairs, one_edit_links, signature
 from watchgrain.operators.common.projection import with_column_once
 from watchgrain.operators.common.ranking import contender
 from watchgrain.operators.common.skew import join_lookup, with_group_totals
@@ -30,6 +30,12 @@ def keyed_vocabulary(searches: DataFrame) -> DataFrame:
     return materialize(with_match_key(vocabulary(searches)), "vocabulary")
 
 
+def searches_per_key(searches: DataFrame) -> DataFrame:
+    """The ``searches`` of every non-empty ``match_key``."""
+    keyed = with_match_key(vocabulary(searches)).where(F.col("match_key") != "")
+    return keyed.groupBy("match_key").agg(F.sum("searches").alias("searches"))
+
+
 def first_title_per_key(dictionary: DataFrame) -> DataFrame:
     """For each non-empty ``match_key`` of the dictionary, its first ``title`` and that genre."""
     entry = F.struct(F.col("keyword").alias("title"), "genre")
@@ -56,6 +62,21 @@ def canonical_spellings(searches: DataFrame) -> DataFrame:
     return grouped.select("keyword", "match_key", "searches", canonical, "group_searches")
 
 
+def genre_conflicts(searches: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The titles whose spellings the dictionary gives different genres, with their searches.
+
+    Such a title changes genre with the way it is typed, which then looks like a change of interest.
+    """
+    entries = with_match_key(dictionary.dropna()).where(F.col("match_key") != "")
+    titles = entries.groupBy("match_key").agg(
+        F.min("keyword").alias("title"),
+        F.count("*").alias("spellings"),
+        F.sort_array(F.collect_set("genre")).alias("genres"),
+    )
+    conflicts = titles.where(F.size("genres") > 1).withColumn("genres", F.array_join("genres", ","))
+    return conflicts.join(searches_per_key(searches), "match_key", "left").fillna(0, ["searches"])
+
+
 def nearest_title_per_key(keywords: DataFrame, titles: DataFrame) -> DataFrame:
     """The nearest of ``titles`` for each ``match_key`` that has one. No candidate is missed.
 
@@ -123,17 +144,12 @@ def title_completions(searches: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def variant_clusters(searches: DataFrame) -> DataFrame:
     """Cluster match keys that chains of single edits connect, under their most searched key."""
-    keys = (
-        with_match_key(vocabulary(searches))
-        .where(F.col("match_key") != "")
-        .groupBy("match_key")
-        .agg(F.sum("searches").alias("searches"))
-    )
-    keys = materialize(keys, "match-keys")
+    keys = materialize(searches_per_key(searches), "match-keys")
     long_enough = keys.where(F.length("match_key") >= SHORTEST_CLUSTERED_KEY)
     links = one_edit_links(long_enough.select(F.col("match_key").alias("text")))
+    nodes = keys.withColumn("node", signature(F.col("match_key")))
     clusters = with_group_totals(
-        materialize(with_component(keys, "match_key", links), "clustered-keys"),
+        materialize(with_component(nodes, "node", links).drop("node"), "clustered-keys"),
         ["component"],
         spread_by="match_key",
         leader=(F.min, contender("match_key", "searches")),

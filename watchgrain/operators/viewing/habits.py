@@ -4,23 +4,41 @@ Each operator first packs a contract's days into bit masks in a map-side aggrega
 shuffled, and what any window holds, is then bounded by the calendar rather than by the log.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchgrain.functions.categories import DEFAULT_RULES, HIGH_ACTIVITY_DAYS, ProfileRules
 from watchgrain.functions.dates import month_start, week_start, year_month
-from watchgrain.functions.day_masks import bit, day_mask, days_in_mask
-from watchgrain.operators.common.ranking import most_frequent
+from watchgrain.functions.day_masks import (
+    BLOCK_DAYS,
+    bit,
+    block_start,
+    day_mask,
+    days_in_mask,
+    place_in_block,
+    trailing_days,
+)
 from watchgrain.operators.viewing.profile import known_contracts, with_category
 
-_BLOCK_DAYS = 32
-
 
 def monthly_day_masks(viewing: DataFrame) -> DataFrame:
     """The ``day_mask`` of every month and known contract."""
     return known_contracts(viewing).groupBy(year_month(), "contract").agg(day_mask())
 
 
+def viewing_histories(viewing: DataFrame, *keys: str) -> DataFrame:
+    """The ``history`` of each known contract, ``keys`` and ``block``, where it is not empty."""
+    blocks = (
+        known_contracts(viewing)
+        .groupBy("contract", *keys, block_start("log_date"))
+        .agg(F.bit_or(bit(place_in_block("log_date"))).alias("days"))
+    )
+    as_own = F.struct("block", F.shiftleft("days", BLOCK_DAYS).alias("days"))
+    as_past = F.struct(F.date_add("block", BLOCK_DAYS).alias("block"), "days")
+    halves = blocks.select("contract", *keys, F.inline(F.array(as_own, as_past)))
+    return halves.groupBy("contract", *keys, "block").agg(F.bit_or("days").alias("history"))
+
+
 def high_activity_dates(masks: DataFrame, high_days: int = HIGH_ACTIVITY_DAYS) -> DataFrame:
     """The day on which each monthly mask reached ``high_days`` days, where it did."""
     reached_on = F.date_add(month_start(), F.element_at(days_in_mask(), high_days))
@@ -31,35 +49,35 @@ def high_activity_dates(masks: DataFrame, high_days: int = HIGH_ACTIVITY_DAYS) -
 def activity_streaks(viewing: DataFrame) -> DataFrame:
     """Each contract's longest run of viewing days, longest pause and days since it last watched.
 
-    The earliest streak wins a tie, and idle days are counted up to the last day of the log.
+    The earliest streak wins a tie, and idle days are counted up to the last day of the log. Each
+    contract's masks are laid end to end as a ``calendar`` of ones and zeros, a character a day, in
+    which streaks and pauses are the runs of either.
     """
-    # Masks are moved to their contract's task before they are unpacked into days.
-    masks = monthly_day_masks(viewing).repartition("contract")
-    offsets = masks.select("contract", month_start().alias("first"), F.explode(days_in_mask()))
-    days = offsets.select("contract", F.date_add("first", "col").alias("day"))
-
-    in_order = Window.partitionBy("contract").orderBy("day")
-    numbered = days.withColumns(
-        {
-            "streak": F.date_sub("day", F.row_number().over(in_order)),
-            "pause": F.datediff("day", F.lag("day").over(in_order)) - 1,
-        }
-    )
-    streaks = numbered.groupBy("contract", "streak").agg(
-        F.count("*").cast("int").alias("days"),
-        F.min("day").alias("start"),
-        F.max("day").alias("end"),
-        F.max("pause").alias("pause"),
-    )
-    contracts = streaks.groupBy("contract").agg(
-        F.sum("days").cast("int").alias("active_days"),
-        F.max("days").alias("longest_streak"),
-        most_frequent("start", "days").alias("streak_start"),
-        F.coalesce(F.max("pause"), F.lit(0)).alias("longest_gap"),
-        F.max("end").alias("last_day"),
+    month = F.struct(month_start().alias("start"), F.reverse(F.bin("day_mask")).alias("days"))
+    masks = monthly_day_masks(viewing).groupBy("contract")
+    contracts = masks.agg(F.sort_array(F.collect_list(month)).alias("months"))
+
+    first_day = F.col("months")[0]["start"]
+    calendar = F.aggregate(
+        "months",
+        F.lit(""),
+        lambda so_far, month: F.concat(
+            F.rpad(so_far, F.datediff(month["start"], first_day), "0"), month["days"]
+        ),
     )
+    # Of texts that repeat one character, the greatest is the longest.
+    streak = F.array_max(F.split("calendar", "0+"))
+    pause = F.array_max(F.split(F.btrim("calendar", F.lit("0")), "1+"))
+    last_day = F.date_add(first_day, F.length("calendar") - 1)
     end_of_log = viewing.agg(F.max("log_date")).scalar()
-    return contracts.withColumn("days_idle", F.datediff(end_of_log, "last_day")).drop("last_day")
+    return contracts.withColumn("calendar", calendar).select(
+        "contract",
+        F.length(F.replace("calendar", F.lit("0"))).alias("active_days"),
+        F.length(streak).alias("longest_streak"),
+        F.date_add(first_day, F.instr("calendar", streak) - 1).alias("streak_start"),
+        F.length(pause).alias("longest_gap"),
+        F.datediff(end_of_log, last_day).alias("days_idle"),
+    )
 
 
 def rolling_activity(
@@ -115,36 +133,15 @@ def _trailing_days(viewing: DataFrame, keys: list[str], window_days: int) -> Dat
     """Per known contract, ``keys`` and day ``as_of``: its viewing days in the trailing window.
 
     ``days_now`` is for the window that ends on ``as_of``, ``days_before`` for the one that ends a
-    day earlier, and ``watched`` tells whether ``as_of`` itself is a viewing day. The calendar is
-    cut into blocks of 32 days. A block and the one before it fit in one 64-bit mask, from which all
-    its windows are counted without sorting anything. Days far from any viewing have no row.
+    day earlier, and ``watched`` tells whether ``as_of`` itself is a viewing day. Nothing is sorted,
+    and days far from any viewing have no row.
     """
-    if not 1 <= window_days <= _BLOCK_DAYS:
-        raise ValueError(f"a trailing window has 1 to {_BLOCK_DAYS} days, not {window_days}")
-    place = F.pmod(F.unix_date("log_date"), F.lit(_BLOCK_DAYS))
-    blocks = (
-        known_contracts(viewing)
-        .groupBy("contract", *keys, F.date_sub("log_date", place).alias("block"))
-        .agg(F.bit_or(bit(place)).alias("mask"))
-    )
-    as_own = F.struct("block", F.shiftleft("mask", _BLOCK_DAYS).alias("mask"))
-    as_history = F.struct(F.date_add("block", _BLOCK_DAYS).alias("block"), "mask")
-    with_history = (
-        blocks.select("contract", *keys, F.inline(F.array(as_own, as_history)))
-        .groupBy("contract", *keys, "block")
-        .agg(F.bit_or("mask").alias("mask"))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))))
-    )
-
-    def days_up_to(last_bit: Column) -> Column:
-        shifted = F.call_function("shiftrightunsigned", F.col("mask"), last_bit - window_days + 1)
-        return F.bit_count(shifted.bitwiseAND(F.lit(2**window_days - 1).cast("long")))
-
-    today = F.col("place") + _BLOCK_DAYS
-    return with_history.select(
+    place = F.col("place")
+    places = F.explode(F.sequence(F.lit(0), F.lit(BLOCK_DAYS - 1)))
+    return viewing_histories(viewing, *keys).withColumn("place", places).select(
         *keys,
-        F.date_add("block", "place").alias("as_of"),
-        days_up_to(today).alias("days_now"),
-        days_up_to(today - 1).alias("days_before"),
-        (F.getbit("mask", today) == 1).alias("watched"),
+        F.date_add("block", place).alias("as_of"),
+        trailing_days(place, window_days).alias("days_now"),
+        trailing_days(place - 1, window_days).alias("days_before"),
+        (trailing_days(place, 1) == 1).alias("watched"),
     )

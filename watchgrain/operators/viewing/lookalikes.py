@@ -29,8 +29,8 @@ def nearest_mixes(
         raise ValueError(f"neighbours <= reach <= {_BLOCK_ROWS} must hold, from 1 upwards")
     copies = mixes.withColumn("curve", F.explode(F.sequence(F.lit(0), F.lit(curves - 1))))
     # The last share follows from the others, so it would add nothing to the order.
-    place = _z_order(F.col("mix"), dimensions - 1, shift=F.col("curve") / (curves | 1))
-    lined_up = with_position(copies.withColumn("z", place), ["z", "contract"], "position", ["curve"])
+    placed = _with_z_order(copies, max(dimensions - 1, 1), shift=F.col("curve") / (curves | 1))
+    lined_up = with_position(placed, ["z", "contract"], "position", ["curve"])
 
     # A row near the edge of its block is also lent to the adjoining block, as a candidate only.
     blocks = [F.floor((F.col("position") + step) / _BLOCK_ROWS) for step in (0, -reach, reach)]
@@ -51,21 +51,19 @@ def nearest_mixes(
     )
 
 
-def _z_order(mix: Column, axes: int, shift: Column) -> Column:
-    """Interleave the bits of the mix's first shares, each moved by ``shift`` into [0, 2)."""
-    axes = max(axes, 1)
+def _with_z_order(mixes: DataFrame, axes: int, shift: Column) -> DataFrame:
+    """Add ``z``: the interleaved bits of the first shares, each moved by ``shift`` into [0, 2)."""
     bits = min(_CURVE_BITS // axes, 30)
-    cells = F.transform(
-        F.slice(mix, 1, axes), lambda share: ((share + shift) * 2 ** (bits - 1)).cast("long")
-    )
-    return F.aggregate(
-        F.sequence(F.lit(bits - 1), F.lit(0)),
-        F.struct(F.lit(0).cast("long").alias("z"), cells.alias("cells")),
-        lambda state, level: state.withField(
-            "z", F.aggregate(state["cells"], state["z"], lambda z, c: z * 2 + F.getbit(c, level))
-        ),
-        lambda state: state["z"],
+    cells = {
+        f"cell_{axis}": ((F.col("mix")[axis] + shift) * 2 ** (bits - 1)).cast("long")
+        for axis in range(axes)
+    }
+    moved_bits = (
+        f"shiftleft({cell} & {1 << level}, {level * (axes - 1) + axis})"
+        for level in range(bits)
+        for axis, cell in enumerate(cells)
     )
+    return mixes.withColumns(cells).withColumn("z", F.expr(" | ".join(moved_bits))).drop(*cells)
 
 
 def _block_search(neighbours: int, reach: int):

@@ -51,7 +51,8 @@ def unmapped_apps(viewing: DataFrame, rules: ProfileRules = DEFAULT_RULES) -> Da
 
 def as_deliveries(viewing: DataFrame) -> DataFrame:
     """Each row as a record that was delivered once, ready for :func:`latest_versions`."""
-    return viewing.withColumns({"first_day": F.col("log_date"), "deliveries": F.lit(1)})
+    once = F.lit(1).cast("long")
+    return viewing.withColumns({"first_day": F.col("log_date"), "deliveries": once})
 
 
 def latest_versions(records: DataFrame) -> DataFrame:
@@ -65,3 +66,23 @@ def latest_versions(records: DataFrame) -> DataFrame:
         F.sum("deliveries").alias("deliveries"),
     )
     return merged.select("record_id", "winner.*", "first_day", "deliveries")
+
+
+def repeated_records(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The ids with several rows in the two together, and the ``stored_day`` of the stored row."""
+    ids = stored.select("record_id", F.col("log_date").alias("stored_day")).unionByName(
+        arrived.select("record_id"), allowMissingColumns=True
+    )
+    counted = ids.groupBy("record_id").agg(
+        F.count("*").alias("rows"), F.max("stored_day").alias("stored_day")
+    )
+    return counted.where(F.col("rows") > 1).drop("rows")
+
+
+def merge_repeats(records: DataFrame, repeats: DataFrame) -> DataFrame:
+    """:func:`latest_versions` where the ids that repeat are known.
+
+    Nearly all records come once, and those pass through without their versions being compared.
+    """
+    single = records.join(repeats, "record_id", "left_anti")
+    return single.unionByName(latest_versions(records.join(repeats, "record_id", "left_semi")))

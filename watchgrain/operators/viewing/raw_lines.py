@@ -14,6 +14,13 @@ OK = "ok"
 VIEWING_COLUMNS = ("log_date", "contract", "app_name", "total_duration")
 
 
+def file_day() -> Column:
+    """The day of a ``file_name`` that is exactly ``yyyyMMdd.json``; null for a stray file."""
+    name = F.col("file_name")
+    is_daily = name.rlike(r"\A[0-9]{8}\.json\z")
+    return F.when(is_daily, F.try_to_date(F.substring(name, 1, 8), DAY_FORMAT))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` and the typed viewing columns to every line. No line raises an error.
 
@@ -24,8 +31,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     options = {**strict_json.STRICT_OPTIONS, "columnNameOfCorruptRecord": "_misfit"}
     record = F.from_json(line, f"{schemas.VIEWING_LINE}, _misfit string", options)
-    day = F.regexp_extract("file_name", r"\A([0-9]{8})\.json\z", 1)
-    parsed = F.struct(record.alias("record"), F.try_to_date(day, DAY_FORMAT).alias("day"))
+    parsed = F.struct(record.alias("record"), file_day().alias("day"))
     judged = with_column_once(lines, "_parsed", parsed)
     judged = with_column_once(judged, "status", _status(line, F.col("_parsed")))
 
@@ -64,22 +70,28 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     """Count the members of ``_source`` by file, name and JSON type.
 
     ``share`` is over the file's lines that have a ``_source`` object, and ``files_with`` says how
-    widespread the member is, so a new or retyped member stands out with a small number.
+    widespread the member is, so a new or retyped member stands out with a small number. A file's
+    lines have few different shapes, so these are counted first and only they are parsed.
     """
-    line = F.col("line_text")
-    raw = F.when(strict_json.is_json_object(line), strict_json.raw_members(line, inside="_source"))
-    sources = with_column_once(lines, "raw", raw).where(F.col("raw").isNotNull())
+    shape = F.col("shape")
+    shapes = lines.groupBy("file_name", strict_json.shape(F.col("line_text")).alias("shape")).agg(
+        F.count("*").alias("lines")
+    )
+    raw = F.when(strict_json.is_json_object(shape), strict_json.raw_members(shape, "_source"))
+    sources = with_column_once(shapes, "raw", raw).where(F.col("raw").isNotNull())
     members = sources.select(
         "file_name",
+        "lines",
         F.posexplode_outer(strict_json.typed_members(F.col("raw"))).alias("position", "member"),
     )
-    # Every line, even one without members, has exactly one first row. Counting those gives the
-    # file's lines without parsing it a second time.
+    # Every shape, even one without members, has exactly one first row. Summing those gives the
+    # file's lines without a second pass over it.
+    is_first = F.coalesce("position", F.lit(0)) == 0
     counts = members.groupBy(
         "file_name", F.col("member.name").alias("member_name"), "member.json_type"
     ).agg(
-        F.count("*").alias("line_count"),
-        F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("first_rows"),
+        F.sum("lines").alias("line_count"),
+        F.sum(F.when(is_first, F.col("lines"))).alias("first_rows"),
     )
     counts = materialize(counts, "member-counts")
     with_totals = with_group_totals(
@@ -104,8 +116,7 @@ def _status(line: Column, parsed: Column) -> Column:
     duration_type = F.coalesce(F.schema_of_variant(source["TotalDuration"]), F.lit("VOID"))
     return (
         F.when(parsed["day"].isNull(), "stray_file")
-        .when(line.rlike(r"\A[ \t]*\z"), "blank")
-        .when(~well_formed, "malformed")
+        .when(~well_formed, F.when(line.rlike(r"\A[ \t]*\z"), "blank").otherwise("malformed"))
         .when(source.isNull(), "no_source")
         .when(fits & duration_type.isin("BIGINT", "VOID"), OK)
         .otherwise("bad_duration")

@@ -28,6 +28,18 @@ SELECT DISTINCT most_search AS keyword FROM top_keywords WHERE most_search IS NO
 """
 
 
+def genre_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """What classifying each month would take: rows, distinct keywords and model calls."""
+    return classifiers.workload(top_keywords(Tables(spark, folder).searches))
+
+
+GENRE_WORKLOAD_SQL = f"""WITH {TOP_KEYWORDS}
+SELECT year_month, count(*) AS row_count, count(DISTINCT most_search) AS keywords,
+    (keywords + 49) // 50 AS calls
+FROM top_keywords GROUP BY year_month
+"""
+
+
 def genre_dictionary_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's monthly top keyword with its genre from the editors' dictionary."""
     tables = Tables(spark, folder)
@@ -61,6 +73,13 @@ def genre_cascade(spark: SparkSession, folder: str) -> DataFrame:
     return classified.select("keyword", "matched_by", "genre", "searches")
 
 
+def genre_batched(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct top keyword, sent in batches to the classifier that needs no model."""
+    classifier = classifiers.DictionaryClassifier(Tables(spark, folder).dictionary, fuzzy=True)
+    decoded = classifiers.classify_keywords(genre_unique_keywords(spark, folder), classifier)
+    return decoded.select("keyword", "request_id", "status", "genre")
+
+
 def keyword_genre_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Known genres spread to unknown keywords along users' own rewrites, without a model."""
     tables = Tables(spark, folder)
@@ -77,7 +96,7 @@ def hosted_model_genres(spark: SparkSession, folder: str, model: ChatModel) -> D
 
 
 def genre_decode_replies(spark: SparkSession, folder: str) -> DataFrame:
-    """The model's raw replies as one genre per requested keyword, with the reason for each Other."""
+    """The model's raw replies as one genre per requested keyword, and why a keyword is Other."""
     return replies.decode_replies(Tables(spark, folder).classifier_calls).drop("requested_at")
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchgrain.operators.search import audience, keywords, related, rewrites
-from watchgrain.plans.sql_parts import SEARCHES, TOP_KEYWORDS, match_key_of, next_month
+from watchgrain.operators.search import audience, keywords, related, rewrites, sessions
+from watchgrain.plans.sql_parts import SEARCHES, TOP_KEYWORDS, match_key_of, next_month, sessions_of
 from watchgrain.sources.tables import Tables
 
 
@@ -36,7 +36,8 @@ SEARCH_SORTED_SQL = f"{SEARCH_TOP_KEYWORD_SQL} ORDER BY user_id DESC NULLS LAST,
 
 def search_top_keyword_yearly(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's most searched keyword per calendar year."""
-    return keywords.top_keywords(Tables(spark, folder).searches, F.year("log_date").alias("year"))
+    year = F.year("log_date").alias("year")
+    return keywords.top_keywords_per(Tables(spark, folder).searches, year)
 
 
 SEARCH_TOP_KEYWORD_YEARLY_SQL = """
@@ -139,6 +140,14 @@ GROUP BY from_keyword, to_keyword
 """
 
 
+def search_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The search sessions of the whole log, including searches too late for the stream."""
+    return sessions.search_sessions(Tables(spark, folder).searches)
+
+
+SEARCH_SESSIONS_SQL = f"WITH {sessions_of('search_log')} SELECT * FROM sessions"
+
+
 def related_titles(spark: SparkSession, folder: str) -> DataFrame:
     """For each known title, the five titles whose searchers overlap most with its own."""
     tables = Tables(spark, folder)

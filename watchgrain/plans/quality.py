@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchgrain.functions.dates import DayRange
 from watchgrain.jobs import ingest
-from watchgrain.operators.search.audience import month_inventory
+from watchgrain.operators.search.audience import arrival_delays, month_inventory
 from watchgrain.operators.viewing import quality, raw_lines
 from watchgrain.plans.sql_parts import LINE_OBJECTS, PARSED_LINES, SEARCHES, VIEWING, category_of
 from watchgrain.sources.scratch import scratch_folder
@@ -12,7 +12,7 @@ from watchgrain.sources.tables import Tables
 
 
 def content_lines_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Load the raw viewing lines into a typed table and a quarantine, and list what became of each."""
+    """Load the raw viewing lines into a typed table and a quarantine, and list their statuses."""
     output = output or scratch_folder(spark, "ingest")
     ingest.run(Tables(spark, folder).viewing_lines, output)
     return ingest.read_lines(spark, output).select("line_id", "status", *raw_lines.VIEWING_COLUMNS)
@@ -116,3 +116,22 @@ SELECT year_month, count(DISTINCT log_date)::INTEGER AS days_present,
     count(*) FILTER (searched_at IS NULL OR searched_at::DATE > log_date) AS bad_clock_rows
 FROM searches GROUP BY year_month
 """
+
+
+def search_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days late searches arrive, which tells how long a stream should wait for them."""
+    return arrival_delays(Tables(spark, folder).searches)
+
+
+SEARCH_ARRIVAL_DELAYS_SQL = f"""WITH {SEARCHES}, delays AS (
+    SELECT year_month,
+        CASE WHEN searched_at::DATE <= log_date THEN log_date - searched_at::DATE END::INTEGER
+            AS days_late
+    FROM searches
+)
+SELECT year_month, days_late, count(*) AS searches, (
+    SELECT nullif(count(*) FILTER (other.days_late <= delays.days_late), 0) / count(*)
+    FROM delays other WHERE other.year_month = delays.year_month
+) AS share_in_time
+FROM delays GROUP BY year_month, days_late
+"""

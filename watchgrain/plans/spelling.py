@@ -28,6 +28,23 @@ FROM keyed WINDOW letters AS (PARTITION BY match_key, CASE WHEN match_key = '' T
 """
 
 
+def genre_dictionary_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles whose spellings have different genres in the dictionary, for the editors to mend."""
+    tables = Tables(spark, folder)
+    return spelling.genre_conflicts(tables.searches, tables.dictionary)
+
+
+GENRE_DICTIONARY_CONFLICTS_SQL = f"""WITH {_KEYED}, entries AS (
+    SELECT *, {match_key_of("keyword")} AS match_key FROM genre_dictionary WHERE genre IS NOT NULL
+)
+SELECT match_key, min(keyword) AS title, count(*) AS spellings,
+    string_agg(DISTINCT genre, ',' ORDER BY genre) AS genres,
+    (SELECT coalesce(sum(searches), 0) FROM keyed WHERE keyed.match_key = entries.match_key)::BIGINT
+        AS searches
+FROM entries WHERE match_key <> '' GROUP BY match_key HAVING count(DISTINCT genre) > 1
+"""
+
+
 def keyword_nearest_title(spark: SparkSession, folder: str) -> DataFrame:
     """Every keyword with the dictionary title that is at most two typos away, if there is one."""
     tables = Tables(spark, folder)

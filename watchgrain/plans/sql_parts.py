@@ -182,3 +182,22 @@ CURRENT_CONTRACTS = """current_contracts AS (
     QUALIFY row_number() OVER (
         PARTITION BY user_id ORDER BY linked_at DESC NULLS LAST, contract) = 1
 )"""
+
+
+def sessions_of(searches: str) -> str:
+    """``sessions``: the sessions in the table ``searches``."""
+    return f"""paused AS (
+    SELECT *,
+        searched_at - lag(searched_at) OVER (PARTITION BY user_id ORDER BY searched_at) AS pause
+    FROM {searches} WHERE user_id IS NOT NULL AND searched_at IS NOT NULL
+), numbered AS (
+    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE)
+        OVER (PARTITION BY user_id ORDER BY searched_at) AS session
+    FROM paused
+), sessions AS (
+    SELECT user_id, min(searched_at) AS session_start, max(searched_at) AS session_end,
+        count(*) AS searches, count(DISTINCT keyword) AS keywords,
+        first(keyword ORDER BY searched_at, event_id, keyword NULLS FIRST) AS first_keyword,
+        last(keyword ORDER BY searched_at, event_id, keyword NULLS FIRST) AS last_keyword
+    FROM numbered GROUP BY user_id, session
+)"""

@@ -1,5 +1,8 @@
 """The Spark session of the command line. The library itself uses whichever session it is given."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -13,11 +16,24 @@ _DEFAULTS = {
 }
 
 
-def start_session(name: str) -> SparkSession:
+def start_session(name: str, web_ui: bool = False) -> SparkSession:
     """Start or join a session. What the launcher or the cluster sets wins over the defaults."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
+    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", web_ui).getOrCreate()
     launched_with = spark.sparkContext.getConf()
     for key, value in _DEFAULTS.items():
         if not launched_with.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

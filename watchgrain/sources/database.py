@@ -1,10 +1,19 @@
 """Tables in a JDBC database, such as the MySQL instance behind a dashboard."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
+_OVERWRITE_ATTEMPTS = 3
+
+
+class RowCountError(RuntimeError):
+    """A table does not hold the number of rows that were written to it."""
+
 
 @dataclass(frozen=True)
 class Database:
@@ -24,6 +33,24 @@ class Database:
         options = {"batchsize": "10000", "numPartitions": str(self.max_connections)}
         rows.write.jdbc(self.url, table, mode, {**options, **self.properties})
 
+    def replace(self, rows: DataFrame, table: str, expected_rows: int) -> None:
+        """Overwrite the table, and make sure that it then holds each row once.
+
+        If an executor is lost just after it committed, Spark runs its task again and the rows go
+        in twice. The database's own count shows that, and the table is then written afresh.
+        """
+        for _ in range(_OVERWRITE_ATTEMPTS):
+            self.write(rows, table)
+            if (found := self.count(rows.sparkSession, table)) == expected_rows:
+                return
+            log.warning("%s holds %d rows instead of %d", table, found, expected_rows)
+        raise RowCountError(f"{table} holds {found} rows instead of {expected_rows}")
+
+    def count(self, spark: SparkSession, table: str) -> int:
+        """The rows of a table, counted by the database."""
+        counted = self.read(spark, f"(SELECT COUNT(*) AS row_count FROM {table}) counted")
+        return int(counted.first()[0])
+
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Read a table over one connection, for spot checks of what was published."""
         return spark.read.jdbc(self.url, table, properties=dict(self.properties))

@@ -1,4 +1,7 @@
-"""Listing and marking folders on any file system that Spark can read (local, HDFS, S3, ...)."""
+"""Listings and small marker files on any file system that Spark can read (local, HDFS, S3, ...)."""
+
+import uuid
+from contextlib import closing
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +16,7 @@ class MissingInputError(FileNotFoundError):
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``(FileSystem, Path)`` of a path."""
     context = spark.sparkContext
-    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -40,15 +43,25 @@ def entry_name(spark: SparkSession, folder: str) -> Column:
     return F.substring_index(F.substring_index("_metadata.file_path", "/", depth + 1), "/", -1)
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    filesystem, hadoop_path = resolve(spark, folder)
-    filesystem.mkdirs(hadoop_path)
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, hadoop_path = resolve(spark, path)
+    with closing(filesystem.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. An existing one is never replaced."""
+    filesystem, target = resolve(spark, path)
+    draft = target.suffix(f".{uuid.uuid4().hex}.tmp")
+    with closing(filesystem.create(draft)) as stream:
+        stream.write(text.encode())
+    if filesystem.exists(target) or not filesystem.rename(draft, target):
+        raise FileExistsError(f"{path} was written by another run")
 
 
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that a folder is complete. Clusters may switch Spark's own ``_SUCCESS`` off."""
-    filesystem, marker = resolve(spark, f"{folder}/{_FINISHED}")
-    filesystem.create(marker).close()
+    write_text(spark, f"{folder}/{_FINISHED}", "finished\n")
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:

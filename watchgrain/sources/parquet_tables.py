@@ -1,21 +1,10 @@
-"""Parquet tables that jobs update a few partitions at a time."""
-
-from __future__ import annotations
-
-import re
-from collections.abc import Iterable
-from dataclasses import dataclass
-from urllib.parse import quote, unquote
+"""Plain Parquet tables, replaced as a whole or a few partitions at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchgrain.sources import filesystem
 
-_PARTITION = "partition"
-_VERSION_NAME = re.compile(r"v([0-9]{8})-(.*)")
-
 
 def replace_table(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the table in ``folder`` and return what is now stored."""
@@ -30,7 +19,7 @@ def replace_partitions(rows: DataFrame, folder: str, *columns: str) -> None:
 
 
 def clear_partition(like: DataFrame, folder: str) -> None:
-    """Replace the partition in ``folder``, if there is one, by no rows of the columns of ``like``."""
+    """Overwrite the partition in ``folder``, if there is one, with an empty result."""
     if filesystem.exists(like.sparkSession, folder):
         like.limit(0).write.mode("overwrite").parquet(folder)
 
@@ -44,89 +33,10 @@ def read_or_empty(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table that the optimiser knows to be empty, and so removes from unions and joins."""
+    """An empty table that the optimiser knows to be empty, and so drops from unions and joins."""
     return spark.createDataFrame([], schema).limit(0)
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
     """The sorted non-null values of a partition column: days, months or ranges, never keys."""
     return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
-
-
-@dataclass(frozen=True)
-class MergedTable:
-    """A partitioned table that loads are merged into exactly once.
-
-    A merge reads the table that it changes, which plain Parquet cannot do safely in place. So each
-    load writes the partitions it changes into a folder of its own, ``v<number>-<load id>``, and
-    marks that folder finished last. The table is every partition's newest finished copy. A load
-    that stops halfway is therefore never seen, and a load that is repeated is recognised by its id.
-
-    One writer at a time is assumed. Nothing is ever removed; see :meth:`superseded`.
-    """
-
-    spark: SparkSession
-    folder: str
-    schema: StructType | str
-    partition_by: str | None = None
-
-    def loads(self) -> list[str]:
-        """The ids of the finished loads, oldest first."""
-        return [unquote(match[2]) for match in self._versions(finished_only=True)]
-
-    def partitions(self) -> list[str]:
-        """The partition values that have been written, as text."""
-        return sorted(self._copies())
-
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The whole table, or only the given partitions of it."""
-        copies = self._copies()
-        wanted = copies.keys() if partitions is None else copies.keys() & map(str, partitions)
-        if not wanted:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(copies[value][-1] for value in sorted(wanted)))
-
-    def commit(self, load_id: str | int, rows: DataFrame, cleared: Iterable = ()) -> None:
-        """Make ``rows`` the new content of the partitions they fall in, unless the load is in.
-
-        The partitions in ``cleared`` are replaced too, even if no row falls in them.
-        """
-        if str(load_id) in self.loads():
-            return
-        started = self._versions(finished_only=False)
-        number = int(started[-1][1]) + 1 if started else 1
-        version = f"{self.folder}/v{number:08d}-{quote(str(load_id), safe='')}"
-        typed = rows.to(no_rows(self.spark, self.schema).schema)
-        if self.partition_by is None:
-            typed.write.parquet(f"{version}/{_PARTITION}=all")
-        else:
-            placed = typed.withColumn(_PARTITION, F.col(self.partition_by))
-            placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(version)
-        for value in cleared:
-            filesystem.make_folder(self.spark, f"{version}/{_PARTITION}={value}")
-        filesystem.mark_finished(self.spark, version)
-
-    def superseded(self) -> list[str]:
-        """The partition folders that newer loads have replaced, for a retention job to expire."""
-        return sorted(path for paths in self._copies().values() for path in paths[:-1])
-
-    def _versions(self, finished_only: bool) -> list[re.Match]:
-        names = filesystem.list_names(self.spark, self.folder)
-        return [
-            match
-            for name in names
-            if (match := _VERSION_NAME.fullmatch(name))
-            and (not finished_only or filesystem.is_finished(self.spark, f"{self.folder}/{name}"))
-        ]
-
-    def _copies(self) -> dict[str, list[str]]:
-        """Every partition's finished folders, oldest first."""
-        copies: dict[str, list[str]] = {}
-        for match in self._versions(finished_only=True):
-            version = f"{self.folder}/{match[0]}"
-            for name in filesystem.list_names(self.spark, version):
-                key, _, value = name.partition("=")
-                if key == _PARTITION:
-                    copies.setdefault(value, []).append(f"{version}/{name}")
-        return copies

@@ -1,14 +1,21 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-Like Spark's own checkpoints they outlive lost executors, and are left to the retention policy of
-that folder.
+Like Spark's own checkpoints they outlive lost executors. Those made inside a :func:`scratch_scope`
+are removed when it ends; any others are left to the retention policy of that folder.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchgrain.sources import filesystem
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch folders")
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the session's own JVM (``local[n]``) rather than on a cluster."""
@@ -18,7 +25,26 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A path that nothing has used yet, under ``spark.checkpoint.dir``."""
-    return f"{_checkpoint_root(spark)}/watchgrain/{name}-{uuid.uuid4().hex}"
+    folder = f"{_checkpoint_root(spark)}/watchgrain/{name}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that :func:`scratch_folder` made inside, and nothing else.
+
+    Results may read from those folders, so write them out before the scope ends.
+    """
+    made: list[str] = []
+    outer_scope = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer_scope)
+        for folder in made:
+            hadoop, path = filesystem.resolve(spark, folder)
+            hadoop.delete(path, True)
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from watchgrain.functions.dates import clock_from_micros, clock_micros
+from watchgrain.functions.dates import clock_from_micros, clock_micros, month_of
 from watchgrain.operators.common.ranking import top_per_group
 from watchgrain.operators.search import sessions
+from watchgrain.operators.search.audience import days_late
 from watchgrain.operators.search.genres import with_genre
 from watchgrain.operators.search.keywords import signed_in, typed
 from watchgrain.sources import schemas
@@ -22,8 +23,7 @@ LATENESS_DAYS = 3
 
 
 def is_timely() -> Column:
-    days_late = F.datediff("log_date", F.to_date("searched_at"))
-    return F.coalesce(days_late.between(0, LATENESS_DAYS), F.lit(False))
+    return F.coalesce(days_late().between(0, LATENESS_DAYS), F.lit(False))
 
 
 class HourlyGenres(StreamingJob):
@@ -32,11 +32,11 @@ class HourlyGenres(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, dictionary: DataFrame):
         super().__init__(spark, folder)
         self._dictionary = dictionary
-        schema = "hour_start timestamp_ntz, genre string, searches bigint, users bigint, day date"
-        self._hours = self._table("hours", schema, "day")
+        schema = "hour_start timestamp_ntz, genre string, searches bigint, users bigint"
+        self._hours = self._table("hours", f"{schema}, month date", "month")
 
     def read(self) -> DataFrame:
-        return self._hours.read().drop("day")
+        return self._hours.read().drop("month")
 
     def read_untimely(self) -> DataFrame:
         return read_or_empty(self.spark, f"{self.folder}/untimely", schemas.SEARCH_LOG)
@@ -50,7 +50,8 @@ class HourlyGenres(StreamingJob):
 
     def _transform(self, source: DataFrame) -> DataFrame:
         hour = F.window("moment", "1 hour").alias("hour")
-        searches = with_genre(_watermarked(source), self._dictionary).select(hour, "genre", "user_id")
+        classified = with_genre(_watermarked(source), self._dictionary)
+        searches = classified.select(hour, "genre", "user_id")
         # A stream has no count_distinct. A user's first search of an hour and genre stands for it.
         first_searches = signed_in(searches).distinct()
         counted = searches.drop("user_id").unionByName(first_searches, allowMissingColumns=True)
@@ -62,7 +63,7 @@ class HourlyGenres(StreamingJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         updated = self._hold(batch)
-        stored = self._hours.read(partition_values(updated, "day"))
+        stored = self._hours.read(partition_values(updated, "month"))
         unchanged = stored.join(updated, ["hour_start", "genre"], "left_anti")
         self._hours.commit(batch_id, updated.unionByName(unchanged))
 
@@ -73,26 +74,26 @@ class TrendingKeywords(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, limit: int = 5):
         super().__init__(spark, folder)
         self._limit = limit
-        schema = (
-            "period_start timestamp_ntz, keyword_rank int, keyword string, searches bigint, day date"
-        )
-        self._leaders = self._table("leaders", schema, "day")
+        schema = "period_start timestamp_ntz, keyword_rank int, keyword string, searches bigint"
+        self._leaders = self._table("leaders", f"{schema}, month date", "month")
 
     def read(self) -> DataFrame:
-        return self._leaders.read().drop("day")
+        return self._leaders.read().drop("month")
 
     def _transform(self, source: DataFrame) -> DataFrame:
         period = F.window("moment", "24 hours", "6 hours").alias("period")
         groups = _watermarked(typed(source)).groupBy(period, "keyword")
-        return _with_window_start(groups.agg(F.count("*").alias("searches")), "period", "period_start")
+        counts = groups.agg(F.count("*").alias("searches"))
+        return _with_window_start(counts, "period", "period_start")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         # Counts only grow, so the new leaders are among the old ones and the counts that changed.
         updated = self._hold(batch)
-        stored = self._leaders.read(partition_values(updated, "day")).drop("keyword_rank")
+        stored = self._leaders.read(partition_values(updated, "month")).drop("keyword_rank")
         contenders = self._leading(updated).drop("keyword_rank").unionByName(stored)
-        latest = contenders.groupBy("day", "period_start", "keyword")
-        self._leaders.commit(batch_id, self._leading(latest.agg(F.max("searches").alias("searches"))))
+        per_keyword = contenders.groupBy("month", "period_start", "keyword")
+        latest = per_keyword.agg(F.max("searches").alias("searches"))
+        self._leaders.commit(batch_id, self._leading(latest))
 
     def _leading(self, counts: DataFrame) -> DataFrame:
         order = [F.desc("searches"), "keyword"]
@@ -117,23 +118,21 @@ class SearchSessions(StreamingJob):
         return self._sessions.read().drop("day")
 
     def _transform(self, source: DataFrame) -> DataFrame:
-        return sessions.as_pieces(source.where(is_timely()))
+        return source.where(is_timely()).select("user_id", "searched_at", "event_id", "keyword")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._hold(batch)
         pause = F.make_dt_interval(secs=F.lit(sessions.PAUSE_SECONDS))
-        (earliest,) = arrived.agg(F.to_date(F.min("first.searched_at") - pause)).first()
+        (earliest,) = batch.agg(F.to_date(F.min("searched_at") - pause)).first()
         if earliest is None:
             return
+        open_days = [day for day in self._pieces.partitions() if day >= earliest.isoformat()]
+        reopened = self._pieces.read(open_days).drop("end_day")
+        pieces = sessions.merge_pieces(sessions.as_pieces(batch).unionByName(reopened))
+        days = self._pieces.commit(batch_id, pieces.hint("rebalance", "end_day"), cleared=open_days)
 
-        def open_days() -> list[str]:
-            return [day for day in self._pieces.partitions() if day >= earliest.isoformat()]
-
-        reopened = arrived.unionByName(self._pieces.read(open_days()).drop("end_day"))
-        self._pieces.commit(batch_id, sessions.merge_pieces(reopened), cleared=open_days())
-        described = sessions.describe_sessions(self._pieces.read(open_days()))
-        by_day = described.withColumn("day", F.to_date("session_end"))
-        self._sessions.commit(batch_id, by_day, cleared=open_days())
+        described = sessions.describe_sessions(self._pieces.read(days))
+        by_day = described.withColumn("day", F.to_date("session_end")).hint("rebalance", "day")
+        self._sessions.commit(batch_id, by_day, cleared=days)
 
 
 def _watermarked(source: DataFrame) -> DataFrame:
@@ -148,6 +147,6 @@ def _watermarked(source: DataFrame) -> DataFrame:
 
 
 def _with_window_start(rows: DataFrame, window: str, name: str) -> DataFrame:
-    """Replace a window column by its start as a wall clock, and add that clock's ``day``."""
+    """Replace a window column by its start as a wall clock, and add that clock's ``month``."""
     start = clock_from_micros(F.unix_micros(F.col(window)["start"]))
-    return rows.withColumns({name: start, "day": F.to_date(start)}).drop(window)
+    return rows.withColumns({name: start, "month": month_of(start)}).drop(window)

@@ -1,12 +1,17 @@
 """What all streaming jobs have in common: one folder, a checkpoint, and batches applied once."""
 
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from watchgrain.sources.parquet_tables import MergedTable
-from watchgrain.sources.scratch import scratch_folder
+from watchgrain.session import settings
+from watchgrain.sources.merged_table import MergedTable
+from watchgrain.sources.scratch import scratch_folder, scratch_scope
+
+# In update mode a batch without data emits nothing, and old state is dropped by the next arrival.
+_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 class StreamingJob(ABC):
@@ -23,21 +28,19 @@ class StreamingJob(ABC):
     def run(self, source: DataFrame, every: str | None = None) -> None:
         """Process what has arrived since the last stop.
 
-        With ``every`` (such as ``"10 minutes"``), keep looking for arrivals until a query is stopped
-        or fails. Otherwise return once caught up.
+        With ``every`` (such as ``"10 minutes"``), keep looking for arrivals until a query is
+        stopped or fails. Otherwise return once caught up.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        queries: list[StreamingQuery] = []
-        try:
+        with settings(self.spark, _STREAM_SETTINGS), ExitStack() as on_exit:
+            queries: list[StreamingQuery] = []
             for name, writer in self._writers(source).items():
                 checkpoint = f"{self.folder}/checkpoints/{name}"
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+                on_exit.callback(queries[-1].stop)
             # Waiting for the queries in turn lets a failure of any of them surface.
             while queries:
                 queries = [query for query in queries if not query.awaitTermination(timeout=5)]
-        finally:
-            for query in queries:
-                query.stop()
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -51,8 +54,12 @@ class StreamingJob(ABC):
         return source
 
     def _writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                self._apply(batch, batch_id)
+
         updates = self._transform(source).writeStream.outputMode("update")
-        return {"table": updates.foreachBatch(self._apply)}
+        return {"table": updates.foreachBatch(apply_and_tidy)}
 
     def _table(self, name: str, schema: str, partition_by: str) -> MergedTable:
         return MergedTable(self.spark, f"{self.folder}/{name}", schema, partition_by)

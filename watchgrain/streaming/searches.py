@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchgrain.functions.dates import shift_month
+from watchgrain.functions.dates import shift_month, year_month
 from watchgrain.operators.search.audience import first_deliveries
 from watchgrain.operators.search.genres import with_genre
-from watchgrain.operators.search.keywords import keyword_counts, most_searched, signed_in
+from watchgrain.operators.search.keywords import most_searched, signed_in
 from watchgrain.operators.search.trends import month_over_month
 from watchgrain.sources import schemas
 from watchgrain.sources.parquet_tables import partition_values, read_or_empty, replace_partitions
@@ -24,14 +24,13 @@ class DistinctSearches(StreamingJob):
         return self._stored().drop("batch_id")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._hold(first_deliveries(batch))
-        lowest, highest = arrived.agg(F.min("event_id"), F.max("event_id")).first()
+        lowest, highest = batch.agg(F.min("event_id"), F.max("event_id")).first()
         # A batch that is delivered again ignores, and then replaces, what it wrote the first time.
         earlier = self._stored().where(
             (F.col("batch_id") < batch_id) & F.col("event_id").between(lowest, highest)
         )
-        new = arrived.join(earlier, "event_id", "left_anti").withColumn("batch_id", F.lit(batch_id))
-        by_day = new.hint("rebalance", "log_date")
+        new = first_deliveries(batch).join(earlier, "event_id", "left_anti")
+        by_day = new.hint("rebalance", "log_date").withColumn("batch_id", F.lit(batch_id))
         replace_partitions(by_day, f"{self.folder}/searches", "log_date", "batch_id")
 
     def _stored(self) -> DataFrame:
@@ -60,19 +59,19 @@ class InterestTrend(StreamingJob):
         return self._trend.read()
 
     def _transform(self, source: DataFrame) -> DataFrame:
-        return signed_in(source).select("log_date", "user_id", "keyword")
+        once = F.lit(1).alias("total_search")
+        return signed_in(source).select(year_month(), "user_id", "keyword", once)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._hold(keyword_counts(batch))
-        touched = set(partition_values(arrived, "year_month"))
-        counts = arrived.unionByName(self._counts.read(touched))
+        touched = set(partition_values(batch, "year_month"))
+        counts = batch.unionByName(self._counts.read(touched))
         totals = counts.groupBy("year_month", "user_id", "keyword")
         self._counts.commit(batch_id, totals.agg(F.sum("total_search").alias("total_search")))
 
         # A month's rows are compared with the month before, so the following month changes too.
         rewritten = touched | {shift_month(month, 1) for month in touched}
         neighbours = (rewritten | {shift_month(month, -1) for month in touched}) - touched
-        top = most_searched(self._counts.read(touched), ["year_month", "user_id"])
+        top = most_searched(self._counts.read(touched), ["user_id", "year_month"])
         fresh = with_genre(top, self._dictionary, "most_search")
         kept = self._trend.read(neighbours).withColumnRenamed("category", "genre")
         trend = month_over_month(fresh.union(kept.select(*fresh.columns)))

@@ -29,7 +29,8 @@ class MonthlyProfiles(StreamingJob):
         # A stored profile keeps its day mask, which makes it a summary that can be merged again.
         arrived = self._hold(profile.summarise(batch, rules=self._rules))
         stored = self._profiles.read(partition_values(arrived, "year_month"))
-        merged = profile.merge_summaries(arrived.union(stored.select(*arrived.columns)), self._rules)
+        summaries = arrived.union(stored.select(*arrived.columns))
+        merged = profile.merge_summaries(summaries, self._rules)
         self._profiles.commit(batch_id, profile.with_month_labels(merged, self._rules))
 
 
