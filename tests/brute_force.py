@@ -22,7 +22,9 @@ def keyword_counts(folder: str) -> Counter:
 
 
 def viewing_mixes(folder: str) -> dict[str, np.ndarray]:
-    positive = viewing_of("SELECT log_date, _source.* FROM content_log WHERE _source.total_duration > 0")
+    positive = viewing_of(
+        "SELECT log_date, _source.* FROM content_log WHERE _source.total_duration > 0"
+    )
     times = f"""WITH {positive}, {profiles_by("contract")}
         SELECT contract, [coalesce(t, 0) FOR t IN [television, movies, sports, kids, entertainment]]
         FROM profiles WHERE contract NOT NULL AND taste <> ''"""

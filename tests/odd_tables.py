@@ -43,7 +43,9 @@ KEYWORDS = [
     "dài " * 60 + "x",
     None,
 ]
-APPS = ["CHANNEL", "KPlus", "VOD", "BHD", "SPORT", "CHILD", "RELAX", "Kplus", " vod", "ſport", "", None]
+APPS = [
+    "CHANNEL", "KPlus", "VOD", "BHD", "SPORT", "CHILD", "RELAX", "Kplus", " vod", "ſport", "", None
+]
 DURATIONS = [None, 0, -5, 1, 1, 2, 2, 5, 2**33]
 CONTRACTS = [None, "", " c1", "c1", *(f"C{n}" for n in range(30))]
 USERS = [None, "", "007", "7", *(f"{n}0" for n in range(1, 25))]
@@ -62,7 +64,9 @@ _CLOCK = pa.timestamp("us")
 _TEXT = pa.string()
 _SOURCE = {"contract": _TEXT, "app_name": _TEXT, "total_duration": pa.int64(), "device": _TEXT}
 SCHEMAS = {
-    "content_log": {"record_id": pa.int64(), "log_date": pa.date32(), "_source": pa.struct(_SOURCE)},
+    "content_log": {
+        "record_id": pa.int64(), "log_date": pa.date32(), "_source": pa.struct(_SOURCE)
+    },
     "content_lines": {"line_id": pa.int64(), "file_name": _TEXT, "line_text": _TEXT},
     "search_log": {
         "event_id": pa.int64(),
@@ -136,7 +140,9 @@ def _lines(chance: random.Random) -> list[tuple]:
     lines = []
     for name in [*names, "20220431.json", "20220402.json.tmp", "copy_20220403.json"]:
         for _ in range(8):
-            values = _skewed(chance, "BULK", CONTRACTS), chance.choice(APPS), chance.choice(DURATIONS)
+            values = _skewed(
+                chance, "BULK", CONTRACTS
+            ), chance.choice(APPS), chance.choice(DURATIONS)
             source = dict(zip(["Contract", "AppName", "TotalDuration"], values))
             lines.append((name, json.dumps({"_source": source})))
         lines += [(name, line) for line in chance.sample(BROKEN_LINES, 3)]

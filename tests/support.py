@@ -34,7 +34,9 @@ def rows_of(frame: DataFrame) -> Counter:
 
 def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     """The frame holds exactly these rows in any order. Floats may differ in their last digits."""
-    actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (frame.collect(), expected))
+    actual, expected = (
+        sorted(map(tuple, rows), key=_order) for rows in (frame.collect(), expected)
+    )
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:

@@ -18,9 +18,11 @@ from watchgrain.learning.keyword_genre import KeywordGenreModel
 from watchgrain.operators.search.classifiers import RemoteClassifier
 from watchgrain.sources import schemas
 
-TREND_HEADER = (
-    "user_id Most_Searched_t6 Category_t6 Most_Searched_t7 Category_t7 Trending_type Previous".split()
-)
+TREND_HEADER = [
+    "user_id",
+    *("Most_Searched_t6", "Category_t6", "Most_Searched_t7", "Category_t7"),
+    *("Trending_type", "Previous"),
+]
 
 
 def line(contract, app_name, duration):
@@ -65,8 +67,9 @@ class TestContentProfile:
             ("007", None, None, 5, None, 9, None, "Low", "Thể Thao", "Phim Truyện-Thể Thao"),
             ("8", 1, None, None, None, None, None, "Low", None, ""),
         ]
+        command = f"{self.COMMAND} --end 20220402 --single-file --jdbc-url {database.url}"
         for _ in range(2):
-            assert run(f"{self.COMMAND} --end 20220402 --single-file --jdbc-url {database.url}") == 0
+            assert run(command) == 0
             assert read_csv(tmp_path / "out") == (
                 ["Contract", *labels, "Active", "MostWatch", "Taste"],
                 [["" if value is None else str(value) for value in row] for row in rows],
@@ -76,7 +79,11 @@ class TestContentProfile:
 
     @pytest.mark.parametrize(
         ("end", "message"),
-        [("20220403", "lacks 20220403.json"), ("20220331", "before the start"), ("20220431", "not a valid")],
+        [
+            ("20220403", "lacks 20220403.json"),
+            ("20220331", "before the start"),
+            ("20220431", "not a valid"),
+        ],
     )
     def test_a_bad_range_fails_before_anything_is_written(
         self, run, viewing_files, tmp_path, capsys, end, message
@@ -139,13 +146,14 @@ def test_the_search_flow_from_daily_logs_to_the_published_trend(spark, run, tmp_
         ("8", "b", "News", None, "Other", "Changed", "News - Other"),
     ]
 
+    classifier = "--dictionary @genre_dictionary.parquet"
     for months in ("", "--months 202207"):
         assert run(f"top-keywords --input @logs --output @top {months}") == 0
-        assert run(f"keyword-genres --input @top --output @genres --dictionary @genre_dictionary.parquet {months}") == 0
+        assert run(f"keyword-genres --input @top --output @genres {classifier} {months}") == 0
         assert run(f"interest-trend --input @genres --output @trend --jdbc-url {database.url}") == 0
 
         june = [["", "b"], ["007", odd], ["7", "b"], ["8", "b"]]
-        assert read_csv(tmp_path / "top" / "year_month=202206") == (["user_id", "Most_Search"], june)
+        assert read_csv(tmp_path / "top/year_month=202206") == (["user_id", "Most_Search"], june)
         assert read_csv(tmp_path / "genres")[0] == ["user_id", "Most_Search", "Genre"]
         published = [[value or "" for value in row] for row in trend]
         assert read_csv(tmp_path / "trend" / "202206_202207") == (TREND_HEADER, published)
@@ -157,7 +165,9 @@ def test_the_genre_job_reports_its_counts_and_asks_a_cache_first(spark, tmp_path
     folders = str(tmp_path), f"{tmp_path}/out"
     cache = GenreCache(spark, f"{tmp_path}/cache")
 
-    first = keyword_genre.run(spark, *folders, RemoteClassifier(lambda _: '{"a": "Saga"}'), cache=cache)
+    first = keyword_genre.run(
+        spark, *folders, RemoteClassifier(lambda _: '{"a": "Saga"}'), cache=cache
+    )
     assert (first.rows, first.keywords, first.unanswered_keywords) == (4, 2, 1)
     assert_rows(first.output.select("genre"), zip(["Saga", "Saga", "Other", "Other"]))
 
@@ -165,7 +175,9 @@ def test_the_genre_job_reports_its_counts_and_asks_a_cache_first(spark, tmp_path
     second = keyword_genre.run(spark, *folders, all_news, cache=cache, listed_genres_only=True)
     assert second.unanswered_keywords == 0
     assert_rows(second.output.where("genre <> 'Other'").select("user_id", "genre"), [("3", "News")])
-    assert_rows(cache.read().select("keyword", "genre", "answers"), [("a", "Saga", 1), ("b", "News", 1)])
+    assert_rows(
+        cache.read().select("keyword", "genre", "answers"), [("a", "Saga", 1), ("b", "News", 1)]
+    )
 
 
 def test_the_genre_job_can_use_the_newest_saved_model(spark, run, tmp_path, stop_at_commit):

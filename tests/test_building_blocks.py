@@ -23,9 +23,13 @@ def texts_over(alphabet: str, longest: int) -> list[str]:
 
 def test_running_totals_include_ties_and_carry_across_ranges(spark):
     chance = random.Random(1)
-    rows = [(chance.choice("aab"), chance.randrange(60), chance.randrange(-5, 9)) for _ in range(500)]
+    rows = [
+        (chance.choice("aab"), chance.randrange(60), chance.randrange(-5, 9)) for _ in range(500)
+    ]
     frame = spark.createDataFrame(rows, "group string, place int, value int")
-    totals = ranking.with_running_totals(frame, ["group"], [F.desc("place")], so_far="value")
+    totals = ranking.with_running_totals(
+        frame, ["group"], [F.desc("place")], so_far=(F.sum, "value")
+    )
     expected = [(*row, sum(v for g, p, v in rows if g == row[0] and p >= row[1])) for row in rows]
     assert_rows(totals, expected)
 
@@ -42,24 +46,44 @@ def test_a_limit_that_spark_cannot_apply_before_the_shuffle_is_refused(spark):
 
 def test_group_totals_reach_every_row_while_a_hot_group_is_split(spark):
     rows = spark.range(6000).withColumn("group", F.greatest(F.col("id") - 5997, F.lit(0)))
-    totals = skew.with_group_totals(rows, ["group"], "id", size=(F.sum, F.lit(1)), top=(F.max, "id"))
-    assert_rows(totals, [(n, 0, 5998, 5997) for n in range(5998)] + [(5998, 1, 1, 5998), (5999, 2, 1, 5999)])
+    totals = skew.with_group_totals(
+        rows, ["group"], "id", size=(F.sum, F.lit(1)), top=(F.max, "id")
+    )
+    assert_rows(
+        totals, [(n, 0, 5998, 5997) for n in range(5998)] + [(5998, 1, 1, 5998), (5999, 2, 1, 5999)]
+    )
     per_task = totals.groupBy(F.spark_partition_id()).count()
     assert per_task.agg(F.max("count")).first()[0] < 6000 / 4
 
 
-def test_the_previous_event_is_found_across_time_slices(spark):
+def test_a_group_is_hot_only_if_it_would_fill_more_than_a_task(spark):
+    rows = spark.range(300_000)
+    assert skew.has_hot_group(rows, F.least("id", F.lit(200_000)))
+    assert not skew.has_hot_group(rows, F.col("id") % 100)
+    assert not skew.has_hot_group(rows.limit(0), "id")
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_the_previous_event_is_found_across_slices_and_ranges(spark, monkeypatch, crowded):
+    monkeypatch.setattr(timeline, "has_hot_group", lambda *_: crowded)
     chance = random.Random(2)
     seconds = [3600 * chance.randrange(-2, 3) + 20 * chance.randrange(-15, 15) for _ in range(150)]
-    events = [(chance.choice("uv"), MIDNIGHT + timedelta(seconds=s), n) for n, s in enumerate(seconds)]
+    events = [
+        (chance.choice("uv"), MIDNIGHT + timedelta(seconds=s), n) for n, s in enumerate(seconds)
+    ]
     frame = spark.createDataFrame(events, "user string, at timestamp_ntz, id int")
 
     ordered = sorted(events)
     expected = [
-        (*event, before[2] if before[0] == event[0] and (event[1] - before[1]).seconds <= 120 else None)
+        (
+            *event,
+            before[2] if before[0] == event[0] and (event[1] - before[1]).seconds <= 120 else None,
+        )
         for before, event in zip([(None,) * 3, *ordered], ordered)
     ]
-    assert_rows(timeline.with_previous(frame, "user", "at", ["id"], "id", 120, "previous"), expected)
+    assert_rows(
+        timeline.with_previous(frame, "user", "at", ["id"], "id", 120, "previous"), expected
+    )
 
 
 def test_an_as_of_join_takes_the_latest_change_up_to_the_same_instant(spark):
@@ -88,6 +112,17 @@ def test_an_as_of_join_takes_the_latest_change_up_to_the_same_instant(spark):
     assert_rows(joined, expected + [(*event, None) for event in unplaced])
 
 
+def test_copies_of_one_event_are_spread_over_tasks(spark):
+    instant = F.lit(MIDNIGHT.isoformat()).cast("timestamp_ntz")
+    copies = spark.range(40_000, numPartitions=8).select(
+        F.lit("u").alias("user"), instant.alias("at"), F.lit(7).alias("id")
+    )
+    paired = timeline.with_previous(copies, "user", "at", ["id"], "id", 120, "previous")
+    tasks = paired.groupBy(F.spark_partition_id()).agg(F.count("previous")).collect()
+    assert sum(count for _, count in tasks) == 39_999
+    assert max(count for _, count in tasks) <= 20_000
+
+
 @pytest.mark.parametrize("most", [0, 1, 2, 3])
 def test_no_near_pair_is_missed(spark, most):
     texts = texts_over("a😀", 7)

@@ -39,7 +39,9 @@ def recorded(folder):
     return [json.loads(note.read_text()) for note in folder.iterdir()]
 
 
-def test_each_keyword_is_sent_once_in_full_batches_however_often_the_result_is_read(spark, tmp_path):
+def test_each_keyword_is_sent_once_in_full_batches_however_often_the_result_is_read(
+    spark, tmp_path
+):
     classifier = recording_classifier(tmp_path, calls_per_wave=2)
     decoded = classify_keywords(numbered_keywords(spark, 120), classifier)
     assert decoded.count() == decoded.where("genre = 'Drama'").count() == 120
@@ -73,7 +75,9 @@ def test_a_bad_call_costs_only_its_own_batch(spark):
     assert_rows(decoded.select("status", "genre"), expected)
 
 
-@pytest.mark.parametrize(("fuzzy", "genres"), [(False, ["Horror"]), (True, ["Horror"] * 2 + ["Drama"])])
+@pytest.mark.parametrize(
+    ("fuzzy", "genres"), [(False, ["Horror"]), (True, ["Horror"] * 2 + ["Drama"])]
+)
 def test_a_dictionary_answers_what_it_knows(spark, fuzzy, genres):
     keywords = spark.createDataFrame(list(zip(["bigfoot", "bigfot", "NHAT KY", "?"])), ["keyword"])
     classifier = DictionaryClassifier(dictionary_frame(spark, GENRE_EXAMPLES), fuzzy)
@@ -134,7 +138,9 @@ class TestChatModel:
             return json.dumps({"choices": [{"message": {"content": json.dumps(answers)}}]}).encode()
 
         folder = tables_folder("sf0.001")
-        result = hosted_model_genres(spark, folder, ChatModel(self.URL, "small", self.KEY, send=send))
+        result = hosted_model_genres(
+            spark, folder, ChatModel(self.URL, "small", self.KEY, send=send)
+        )
         expected = [
             (keyword, "Drama" if "a" in keyword else "Other", "answered", "small")
             for (keyword,) in genre_unique_keywords(spark, folder).collect()

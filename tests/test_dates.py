@@ -21,7 +21,9 @@ def test_a_reversed_range_is_refused():
         DayRange.parse("20220502", "20220429")
 
 
-@pytest.mark.parametrize("text", ["20220431", "2022041", "2022-04-01", "20220401\n", "２０２２０４０１", ""])
+@pytest.mark.parametrize(
+    "text", ["20220431", "2022041", "2022-04-01", "20220401\n", "２０２２０４０１", ""]
+)
 def test_anything_but_a_real_day_is_refused(text):
     with pytest.raises(ValueError, match="not a valid"):
         dates.parse_day(text)
@@ -34,7 +36,8 @@ def test_anything_but_a_real_month_is_refused(text):
 
 
 def test_months_shift_across_years(spark):
-    assert [dates.shift_month("202201", step) for step in (-1, 11, 12)] == ["202112", "202212", "202301"]
+    shifted = [dates.shift_month("202201", step) for step in (-1, 11, 12)]
+    assert shifted == ["202112", "202212", "202301"]
     months = spark.createDataFrame([("202112",)], "year_month string")
     assert_rows(months.select(dates.add_months("year_month", 1)), [("202201",)])
 
@@ -42,7 +45,9 @@ def test_months_shift_across_years(spark):
 def test_wall_clocks_ignore_the_session_time_zone(spark, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
     skipped_by_daylight_saving = datetime(2022, 3, 13, 2, 30, 0, 1)
-    clocks = [skipped_by_daylight_saving, datetime(1969, 12, 31, 23, 59, 59, 5), datetime(9999, 1, 1)]
+    clocks = [
+        skipped_by_daylight_saving, datetime(1969, 12, 31, 23, 59, 59, 5), datetime(9999, 1, 1)
+    ]
     frame = spark.createDataFrame(list(zip(clocks)), "at timestamp_ntz")
     micros = dates.clock_micros("at")
     expected = [((at - datetime(1970, 1, 1)) // datetime.resolution, at) for at in clocks]

@@ -22,11 +22,12 @@ def folder(request, odd_folder):
 
 
 def test_audience_rollup(spark, folder):
-    days = "SELECT log_date, category, list(contract) FROM viewing WHERE contract NOT NULL GROUP BY ALL"
+    days = """SELECT log_date, category, list(contract) FROM viewing
+        WHERE contract NOT NULL GROUP BY ALL"""
     exact = defaultdict(list)
     for day, category, contracts in table(folder, f"WITH {VIEWING} {days}"):
-        monday = day - timedelta(days=day.weekday())
-        for period in (("day", day), ("week", monday), ("month", day.replace(day=1)), ("all", None)):
+        monday, first = day - timedelta(days=day.weekday()), day.replace(day=1)
+        for period in (("day", day), ("week", monday), ("month", first), ("all", None)):
             exact[*period, category] += contracts
             exact[*period, "ALL"] += contracts
 

@@ -82,12 +82,16 @@ def test_history_extends_closes_and_opens_runs(spark, tmp_path):
     ]
     assert_rows(history.read().drop("active", "most_watch"), expected)
     history.merge_month("202204", viewing)
-    assert_rows(history.read().drop("active", "most_watch"), [(*run[:4], False) for run in expected])
+    assert_rows(
+        history.read().drop("active", "most_watch"), [(*run[:4], False) for run in expected]
+    )
     with pytest.raises(ValueError, match="cannot be merged after"):
         history.merge_month("202203", viewing)
 
 
-def test_failed_calls_and_late_loads_never_displace_the_latest_answer(spark, tmp_path, stop_at_commit):
+def test_failed_calls_and_late_loads_never_displace_the_latest_answer(
+    spark, tmp_path, stop_at_commit
+):
     def calls(request_id, month, reply):
         row = (request_id, datetime(2022, month, 1), ["a"], reply)
         return spark.createDataFrame([row], schemas.CLASSIFIER_REPLIES)

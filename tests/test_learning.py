@@ -45,10 +45,12 @@ def test_keyword_genres_of_unseen_keywords_and_the_saved_model(spark, tmp_path):
     assert all(row.genre in GENRES and 0 < row.confidence <= 1 for row in rows)
 
     guesses = {row.keyword: row.genre for row in rows}
-    unseen = f"""WITH usable AS (FROM keyword_labels WHERE keyword NOT NULL AND genre IN {LISTED_GENRES})
+    unseen = f"""WITH usable AS (
+            FROM keyword_labels WHERE keyword NOT NULL AND genre IN {LISTED_GENRES}
+        ), entries AS (FROM genre_dictionary WHERE genre IN {LISTED_GENRES})
         SELECT keyword, genre FROM usable WHERE keyword IN (SELECT keyword FROM search_log)
             AND keyword NOT IN (SELECT keyword FROM usable WHERE labelled_at < DATE '2022-07-16')
-            AND keyword NOT IN (SELECT keyword FROM genre_dictionary WHERE genre IN {LISTED_GENRES})"""
+            AND keyword NOT IN (SELECT keyword FROM entries)"""
     test = table(folder, unseen)
     accuracy = sum(guesses[keyword] == genre for keyword, genre in test) / len(test)
     commonest = max(Counter(genre for _, genre in test).values()) / len(test)
@@ -92,7 +94,8 @@ def test_activity_drops_are_foreseen(spark, large_folder):
 def test_activity_drops_have_the_right_outcomes_and_ignore_the_future(spark, folder):
     predicted = predictions.learned_activity_drop(spark, folder)
     outcomes = f"""WITH {MONTHLY_PROFILES}, high AS (FROM profiles WHERE active = 'High')
-        SELECT contract, active_days, contract NOT IN (SELECT contract FROM high WHERE year_month = '202206')
+        SELECT contract, active_days,
+            contract NOT IN (SELECT contract FROM high WHERE year_month = '202206')
         FROM high WHERE year_month = '202205'"""
     assert_rows(predicted.drop("drop_probability"), table(folder, outcomes))
     past = Tables(spark, folder).viewing.where("log_date < '2022-06-01'")
@@ -144,11 +147,14 @@ def test_recommendations_equal_scoring_every_title_for_every_user(spark, folder)
     expected = []
     for user, own in history.items():
         taste = Counter(genres[title] for title in own)
-        chance = {g: (taste[g] + 4 * n / users.total()) / (len(own) + 4) for g, n in genre_users.items()}
+        chance = {
+            g: (taste[g] + 4 * n / users.total()) / (len(own) + 4) for g, n in genre_users.items()
+        }
         scores = [chance[genres[t]] * users[t] / genre_users[genres[t]] for t in users.keys() - own]
         expected += [(user, *ranked) for ranked in enumerate(sorted(scores, reverse=True)[:10], 1)]
 
     recommended = predictions.learned_title_recommendations(spark, folder)
     assert_rows(recommended.drop("title"), expected)
     offers = {(row.user_id, row.title) for row in recommended.collect()}
-    assert len(offers) == len(expected) and all(title not in history[user] for user, title in offers)
+    assert len(offers) == len(expected)
+    assert all(title not in history[user] for user, title in offers)

@@ -30,12 +30,15 @@ def profiles(spark):
         *april("15 with unknown", "zzz", 1, *range(1, 15)),
         *april("15 with unknown", "BHD", 2, 15),
     ]
-    return {row.contract: row for row in profile.contract_profiles(viewing_frame(spark, rows)).collect()}
+    return {
+        row.contract: row for row in profile.contract_profiles(viewing_frame(spark, rows)).collect()
+    }
 
 
 def test_ties_and_tastes_each_have_their_own_order(profiles):
-    assert (profiles["tie"].most_watch, profiles["tie"].taste) == (TV, f"{FILMS}-{SPORT}-{TV}")
-    assert (profiles["low tie"].most_watch, profiles["low tie"].taste) == (CHILDREN, f"{FUN}-{CHILDREN}")
+    tie, low_tie = profiles["tie"], profiles["low tie"]
+    assert (tie.most_watch, tie.taste) == (TV, f"{FILMS}-{SPORT}-{TV}")
+    assert (low_tie.most_watch, low_tie.taste) == (CHILDREN, f"{FUN}-{CHILDREN}")
 
 
 def test_unknown_applications_are_summed_but_never_a_favourite(profiles):
@@ -66,7 +69,9 @@ def test_the_same_day_of_two_months_is_two_days(spark):
 
 def test_the_rules_can_be_replaced(spark):
     radio = Category("radio", "Radio", ("RADIO",))
-    rules = ProfileRules((radio, MOVIES), (MOVIES, radio), taste_separator="+", high_activity_days=2)
+    rules = ProfileRules(
+        (radio, MOVIES), (MOVIES, radio), taste_separator="+", high_activity_days=2
+    )
     rows = april("c", "RADIO", 1, 1) + april("c", "VOD", 1, 2) + april("c", "SPORT", 9, 2)
     expected = ("c", 2, 1, 1, 9, "High", "Radio", f"{FILMS}+Radio")
     assert_rows(profile.contract_profiles(viewing_frame(spark, rows), rules), [expected])

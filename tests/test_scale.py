@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, plan_of, tables_folder
+from tests.support import assert_matches_sql, dictionary_frame, plan_of, tables_folder
 from watchgrain.operators.common.skew import join_lookup
 from watchgrain.operators.search import related
 from watchgrain.operators.search.genres import with_genre
@@ -48,7 +48,9 @@ def test_top_keywords_are_aggregated_before_each_shuffle(plan):
 
 
 def test_a_comparison_reads_only_its_months(plan):
-    assert re.search(r"PushedFilters: \[Or\(And\(GreaterThanOrEqual\(log_date", plan("trend_classify"))
+    assert re.search(
+        r"PushedFilters: \[Or\(And\(GreaterThanOrEqual\(log_date", plan("trend_classify")
+    )
 
 
 @pytest.mark.parametrize("name", ["search_top_keywords_ranked", "search_rising_keywords"])
@@ -74,6 +76,13 @@ def test_a_hot_keyword_is_split_when_the_dictionary_is_too_large_to_broadcast(sp
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_hot_title_is_split_when_audiences_are_gathered(spark, hot_rows):
+    searches = hot_rows.toDF("keyword", "user_id")
+    audiences = related.title_audiences(searches, dictionary_frame(spark, {"hot": "Drama"}))
+    assert len(audiences.collect()) == 10_000
+    assert "skew=true" in plan_of(audiences)
+
+
 def test_related_titles_are_the_same_when_cut_into_many_blocks(spark, folder, monkeypatch):
     monkeypatch.setattr(related, "_COUNTERS_PER_TASK", 50)
     tables = Tables(spark, folder)

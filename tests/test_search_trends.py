@@ -18,7 +18,9 @@ def interest_frame(spark, months: dict[str, dict]):
 
 def test_top_keywords_break_ties_and_treat_null_as_a_value(spark):
     typed = {"1": "aab", "2": "ba", "3": [None, None, "a"], "4": ["", None], None: "z", "5": "😀ｚ"}
-    rows = [(user, keyword, "2022-06-01") for user, keywords in typed.items() for keyword in keywords]
+    rows = [
+        (user, keyword, "2022-06-01") for user, keywords in typed.items() for keyword in keywords
+    ]
     top = top_keywords(search_frame(spark, rows)).select("user_id", "most_search")
     assert_rows(top, [("1", "a"), ("2", "a"), ("3", None), ("4", None), (None, "z"), ("5", "ｚ")])
 
@@ -43,8 +45,12 @@ def test_the_first_hint_in_the_list_wins_wherever_it_stands(spark):
 
 
 def test_two_months_are_compared_by_category_for_returning_users_only(spark):
-    june = {"1": "Drama", "2": "Drama", "3": None, "4": "News", "5": None, None: "News", "6": "Music"}
-    july = {"1": "Drama", "2": "Romance", "3": "News", "4": None, "5": None, None: "News", "7": None}
+    june = {
+        "1": "Drama", "2": "Drama", "3": None, "4": "News", "5": None, None: "News", "6": "Music"
+    }
+    july = {
+        "1": "Drama", "2": "Romance", "3": "News", "4": None, "5": None, None: "News", "7": None
+    }
     interests = interest_frame(spark, {"202206": june, "202207": july})
     trend = trends.compare_months(interests, ["202206", "202207"])
     expected = [
@@ -58,7 +64,9 @@ def test_two_months_are_compared_by_category_for_returning_users_only(spark):
 
 
 def test_the_same_month_of_two_years_gets_columns_of_its_own(spark):
-    months = {"202106": {"1": "News"}, "202205": {"1": "Drama", "2": "Drama"}, "202206": {"1": "Drama"}}
+    months = {
+        "202106": {"1": "News"}, "202205": {"1": "Drama", "2": "Drama"}, "202206": {"1": "Drama"}
+    }
     trend = trends.compare_months(interest_frame(spark, months), list(months))
     categories = trend.select("category_t202106", "category_t202206", "trending_type")
     assert_rows(categories, [("News", "Drama", "Unchanged")])

@@ -34,8 +34,12 @@ def test_viewing_entries_may_be_files_or_folders_and_only_the_range_is_read(spar
     (inbox / "20220402.json" / "part-12345678.txt").write_text("three")
     (inbox / "20220403.json").write_text("later")
     (inbox / "20220401.json.tmp").write_text("stray")
-    lines = daily_files.read_viewing_lines(spark, f"{inbox}/", DayRange.parse("20220401", "20220402"))
-    assert_rows(lines, [("20220401.json", "one"), ("20220401.json", "two"), ("20220402.json", "three")])
+    lines = daily_files.read_viewing_lines(
+        spark, f"{inbox}/", DayRange.parse("20220401", "20220402")
+    )
+    assert_rows(
+        lines, [("20220401.json", "one"), ("20220401.json", "two"), ("20220402.json", "three")]
+    )
     assert daily_files.read_viewing_lines(spark, str(inbox)).count() == 5
 
 
@@ -48,7 +52,9 @@ def test_every_missing_viewing_day_is_named(spark, inbox):
 def test_search_entries_are_read_by_column_name_and_dated_by_their_own(spark, inbox):
     (inbox / "20220701").mkdir()
     pq.write_table(pa.table({"user_id": ["007"], "keyword": ["a"]}), inbox / "20220630.parquet")
-    pq.write_table(pa.table({"keyword": ["b"], "x": [1], "user_id": ["8"]}), inbox / "20220701" / "p")
+    pq.write_table(
+        pa.table({"keyword": ["b"], "x": [1], "user_id": ["8"]}), inbox / "20220701" / "p"
+    )
     for stray in ("20220631", "20220702.tmp", "notes"):
         (inbox / stray).write_text("not parquet")
 
@@ -64,7 +70,9 @@ def test_search_entries_are_read_by_column_name_and_dated_by_their_own(spark, in
 @pytest.mark.parametrize("single_file", [False, True])
 def test_any_text_survives_the_monthly_csv_files(spark, tmp_path, single_file):
     chance = random.Random(1)
-    noise = ["".join(chance.choices('a ,"\\\n\r\t#\'', k=chance.randint(1, 6))) for _ in range(3000)]
+    noise = [
+        "".join(chance.choices('a ,"\\\n\r\t#\'', k=chance.randint(1, 6))) for _ in range(3000)
+    ]
     texts = [None, *AWKWARD_TEXTS, "đ" * 50_000, *noise]
     rows = [("202206", text, text) for text in texts] + [("202207", None, text) for text in texts]
     csv_files.write_monthly_csv(monthly_frame(spark, rows), str(tmp_path), HEADER, single_file)
@@ -124,7 +132,8 @@ def test_a_database_does_not_show_its_secrets():
 
 
 def test_scratch_tables_go_to_the_checkpoint_folder(spark):
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     stored = scratch.materialize(spark.range(3), "numbers")
     assert all(configured.removeprefix("file:") in path for path in stored.inputFiles())
 
@@ -169,7 +178,9 @@ class TestMergedTable:
         assert_rows(table.read(["04"]), [("04", 1)])
         assert table.loads() == ["a/1"]
 
-    def test_a_load_that_stopped_is_not_seen_and_can_be_run_again(self, spark, table, stop_at_commit):
+    def test_a_load_that_stopped_is_not_seen_and_can_be_run_again(
+        self, spark, table, stop_at_commit
+    ):
         rows = spark.createDataFrame([("04", 10)], self.SCHEMA)
         with stop_at_commit(1):
             table.commit("b", rows)

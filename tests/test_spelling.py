@@ -82,7 +82,9 @@ def test_variant_clusters_equal_brute_force(spark, folder):
     expected = []
     for key, cluster in clusters.items():
         counts = {member: searches[member] for member in cluster}
-        expected.append((key, searches[key], brute_force.leader(counts), len(counts), sum(counts.values())))
+        expected.append(
+            (key, searches[key], brute_force.leader(counts), len(counts), sum(counts.values()))
+        )
     assert_rows(spelling.keyword_variant_clusters(spark, folder), expected)
 
 
@@ -117,7 +119,9 @@ def test_each_kind_of_slip_is_repaired_and_named(spark):
     searches = keyword_frame(spark, [title, title, *slips, "something else", "", None])
     repaired = repair_names(searches, dictionary).select("keyword", "title", "method")
     hopeless = [("something else", None, "none"), ("", None, "none")]
-    assert_rows(repaired, [(keyword, title, method) for keyword, method in slips.items()] + hopeless)
+    assert_rows(
+        repaired, [(keyword, title, method) for keyword, method in slips.items()] + hopeless
+    )
 
 
 def test_garbled_titles_are_mostly_repaired_to_the_right_one(spark):

@@ -62,7 +62,8 @@ def test_profiles_take_files_in_any_order_and_pass_over_bad_ones(spark, inbox, o
 
     def feed():
         cli.main(["stream", "profiles", "--input", str(inbox.folder), "--output", out], spark)
-        return viewing.MonthlyProfiles(spark, out).read().select("year_month", "active_days", "movies")
+        profiles = viewing.MonthlyProfiles(spark, out).read()
+        return profiles.select("year_month", "active_days", "movies")
 
     land("20220502.json", 1)
     land("20220431.json", 100)
@@ -143,7 +144,9 @@ def test_hours_keep_the_latest_timely_search_despite_a_clock_in_the_future(
     assert job.read().count() == 2
 
     on_time = [(user, "a", june("01 00:00")) for user in "12"]
-    inbox.land("20220604", *on_time, ("1", "late", datetime(2022, 5, 31, 23, 59)), ("1", "no clock"))
+    inbox.land(
+        "20220604", *on_time, ("1", "late", datetime(2022, 5, 31, 23, 59)), ("1", "no clock")
+    )
     with stop_at_commit(1):
         inbox.feed(job)
     inbox.feed(job)
@@ -151,7 +154,9 @@ def test_hours_keep_the_latest_timely_search_despite_a_clock_in_the_future(
     assert_rows(job.read_untimely().select("keyword"), zip(["ahead", "late", "no clock"]))
 
 
-def test_a_keyword_outside_the_list_can_overtake_with_late_searches(spark, inbox, out, stop_at_commit):
+def test_a_keyword_outside_the_list_can_overtake_with_late_searches(
+    spark, inbox, out, stop_at_commit
+):
     job = event_time.TrendingKeywords(spark, out, limit=2)
     inbox.land("20220602", *((None, k, june("02 18:00")) for k in [*"aaabbcc", None]))
     inbox.feed(job)
@@ -169,7 +174,9 @@ def test_a_late_search_unites_two_sessions_across_midnight(
 ):
     job = event_time.SearchSessions(spark, out)
     apart = june("02 01:10:00.000001")
-    inbox.land("20220602", ("1", None, june("01 23:40")), ("1", "a", june("02 00:40")), ("1", "b", apart))
+    inbox.land(
+        "20220602", ("1", None, june("01 23:40")), ("1", "a", june("02 00:40")), ("1", "b", apart)
+    )
     inbox.feed(job)
     assert job.read().count() == 3
 

@@ -47,7 +47,9 @@ TRICKY_LINES = [
     '{"_source":{"a\\":12":34,"b":"c\\":56",":78":"\\u00e9x","d": 90.50,"e":10e1}}',
     *(
         '{"_source":{"TotalDuration":%s}}' % value
-        for value in ("1e3", "-0", "01", "true", '""', "[]", '{"a":1,"a":2}', 2**63 - 1, 2**63, -(2**63))
+        for value in (
+            "1e3", "-0", "01", "true", '""', "[]", '{"a":1,"a":2}', 2**63 - 1, 2**63, -(2**63)
+        )
     ),
 ]
 JSON_TYPES = {
@@ -69,7 +71,8 @@ def lines() -> list[str]:
         text = chance.choice(SOUND_LINES)
         for _ in range(chance.randint(1, 2)):
             at = chance.randrange(len(text) + 1)
-            text = text[:at] + chance.choice([*'{}[]",:\\ 0e.-x', ""]) + text[at + chance.randint(0, 2) :]
+            stray = chance.choice([*'{}[]",:\\ 0e.-x', ""])
+            text = text[:at] + stray + text[at + chance.randint(0, 2) :]
         corrupted.append(text)
     return sorted({*SOUND_LINES, *TRICKY_LINES, *BROKEN_LINES, *corrupted})
 
@@ -91,7 +94,9 @@ def judged(line: str) -> tuple:
 
 
 def line_frame(spark, lines, file_name="20220401.json"):
-    return spark.createDataFrame([(file_name, line) for line in lines], "file_name string, line_text string")
+    return spark.createDataFrame(
+        [(file_name, line) for line in lines], "file_name string, line_text string"
+    )
 
 
 def test_lines_are_parsed_like_a_strict_parser_does(spark, lines):
@@ -121,10 +126,14 @@ def test_counting_lines_by_shape_changes_no_name_type_or_verdict(spark, lines):
 
 
 def test_only_files_named_after_a_real_day_count(spark):
-    strays = ["20220431.json", "20220401.json.tmp", "x20220401.json", "20220401.JSON", "20220401.json\n"]
+    strays = [
+        "20220431.json", "20220401.json.tmp", "x20220401.json", "20220401.JSON", "20220401.json\n"
+    ]
     rows = [(name, SOUND_LINES[0]) for name in [*strays, "20240229.json"]]
     parsed = parse_lines(spark.createDataFrame(rows, "file_name string, line_text string"))
-    expected = [("20240229.json", "ok", date(2024, 2, 29)), *((n, "stray_file", None) for n in strays)]
+    expected = [
+        ("20240229.json", "ok", date(2024, 2, 29)), *((n, "stray_file", None) for n in strays)
+    ]
     assert_rows(parsed.select("file_name", "status", "log_date"), expected)
 
 

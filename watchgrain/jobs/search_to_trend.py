@@ -39,7 +39,8 @@ def run(
     chosen = searches.where(in_months("log_date", months))
     top = _stage(top_keywords(chosen), f"{folder}/top_keywords")
     genres = _stage(latest_answers(answer_tallies(calls)), f"{folder}/genres")
-    trend = _stage(compare_months(with_genre(top, genres, "most_search"), months), f"{folder}/trend")
+    interests = with_genre(top, genres, "most_search")
+    trend = _stage(compare_months(interests, months), f"{folder}/trend")
 
     destination = interest_trend.period_folder(output_folder, months)
     header = interest_trend.header(months)

@@ -33,7 +33,8 @@ def predict_activity_drop(
     masks = monthly_day_masks(_around(viewing, month))
     days = masks.withColumn("active_days", F.bit_count("day_mask"))
     next_days = F.coalesce(month_after("active_days", "contract"), F.lit(0))
-    high = days.withColumn("dropped", next_days < high_days).where(F.col("active_days") >= high_days)
+    outcomes = days.withColumn("dropped", next_days < high_days)
+    high = outcomes.where(F.col("active_days") >= high_days)
 
     month_length = F.dayofmonth(F.last_day(month_start()))
     features = [F.col("active_days") / month_length] + [

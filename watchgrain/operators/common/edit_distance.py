@@ -54,18 +54,16 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     with_twin = _sharing_a_half(texts.where(F.length(text) >= _LONG_TEXT))
     hopeful = texts.where(~is_long).select(text).union(with_twin.where(is_long))
 
-    # The last gap lies behind the text and deletes nothing, so there a text is its own rest.
-    gaps = fan_out(hopeful, "text").withColumn(
-        "gap", F.explode(F.sequence(F.lit(0), F.length(text)))
-    )
-    rest = F.concat(F.left(text, gap), F.substr(text, gap + 2))
-    rests = gaps.select(
-        signature(text).alias("a"),
-        signature(rest).alias("rest"),
-        F.nullif(gap, F.length(text)).alias("gap"),
+    # Gap 0 lies before the text and deletes nothing, so there a text is its own rest.
+    gaps = F.sequence(F.lit(0), F.length(text))
+    rest = F.concat(F.left(text, gap - 1), F.substr(text, gap + 1))
+    rests = (
+        fan_out(hopeful.withColumn("a", signature(text)), "a")
+        .withColumn("gap", F.explode(gaps))
+        .select("a", signature(rest).alias("rest"), gap)
     )
     first_variant = F.min("a").over(Window.partitionBy("rest", "gap"))
-    shorter_twin = F.max(F.when(gap.isNull(), F.col("a"))).over(Window.partitionBy("rest"))
+    shorter_twin = F.max(F.when(gap == 0, F.col("a"))).over(Window.partitionBy("rest"))
     variants = rests.repartition("rest").withColumn("b", first_variant)
     links = variants.select("a", F.coalesce(shorter_twin, "b").alias("b"))
     return links.where(F.col("a") != F.col("b"))

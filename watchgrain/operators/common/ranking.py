@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from watchgrain.operators.common.skew import Total
 from watchgrain.sources.scratch import materialize
 
-_RANGE = "_range"
+_RANGE, _IS_OWN = "_range", "_is_own"
 
 
 def contender(value: Column | str, count: str) -> Column:
     """A ``struct<lead, value>`` whose minimum has the greatest count, then the least value."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.struct((-F.col(count)).alias("lead"), value.alias("value"))
+    return F.struct((-F.col(count)).alias("lead"), _as_column(value).alias("value"))
 
 
 def most_frequent(value: Column | str, count: str) -> Column:
@@ -37,34 +37,54 @@ def top_per_group(
 
 
 def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column | str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    *,
+    earlier_only: bool = False,
+    **totals: Total,
 ) -> DataFrame:
-    """Add ``name=value`` sums over the group's rows up to the current row and those tied with it.
+    """Add totals over the group's rows up to the current row and those tied with it.
+
+    A total is ``name=(aggregate, value)`` with ``F.sum``, ``F.min`` or ``F.max``. With
+    ``earlier_only`` it ends at the row before, and is null for a group's first row.
 
     A plain window would sort each group in one task. Here the rows are cut into ranges of equal
-    size, every range is summed on its own, and only one subtotal per range meets in a window. The
-    ranges are stored, since their bounds come from a sample and must be the same for both uses.
-    Keys and values are not null.
+    size, and only one subtotal per range meets in a window. Each range then starts from one extra
+    row that carries the total of those before it. The ranges are stored, since their bounds come
+    from a sample and must be the same for both uses.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
-    ranged = materialize(ranged, "ranges")
 
+    def merged(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumns({name: by(name).over(window) for name, (by, _) in totals.items()})
+
+    ranged = rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
+    ranged = materialize(ranged, "ranges").withColumns(
+        {name: _as_column(value) for name, (_, value) in totals.items()}
+    )
     subtotals = ranged.groupBy(*keys, _RANGE).agg(
-        *(F.sum(value).alias(name) for name, value in totals.items())
+        *(by(name).alias(name) for name, (by, _) in totals.items())
     )
-    across_ranges = Window.partitionBy(*keys).orderBy(_RANGE)
-    carried = subtotals.withColumns(
-        {name: F.sum(name).over(across_ranges) - F.col(name) for name in totals}
+    carried = merged(subtotals, _before_row(Window.partitionBy(*keys).orderBy(_RANGE)))
+    together = ranged.withColumn(_IS_OWN, F.lit(True)).unionByName(
+        carried.dropna("all", subset=list(totals)), allowMissingColumns=True
     )
-
-    in_range = Window.partitionBy(*keys, _RANGE).orderBy(*order)
-    running = {name: F.col(name) + F.sum(value).over(in_range) for name, value in totals.items()}
-    return ranged.join(carried, [*keys, _RANGE]).withColumns(running).select(*rows.columns, *totals)
+    in_range = Window.partitionBy(*keys, _RANGE).orderBy(F.asc_nulls_first(_IS_OWN), *order)
+    running = merged(together, _before_row(in_range) if earlier_only else in_range)
+    return running.where(F.col(_IS_OWN)).select(*rows.columns, *totals)
 
 
 def with_position(
     rows: DataFrame, order: Sequence[Column | str], name: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Number each group's rows from 0 without gaps. ``order`` must not have ties."""
-    counted = with_running_totals(rows, keys, order, **{name: F.lit(1)})
+    counted = with_running_totals(rows, keys, order, **{name: (F.sum, F.lit(1))})
     return counted.withColumn(name, F.col(name) - 1)
+
+
+def _before_row(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

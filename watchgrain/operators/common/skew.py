@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 SALTS = 1024
+_PROBED_SHARE = 0.001
+_FEWEST_HOT_ROWS = 10_000
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -16,6 +18,16 @@ def with_salt(rows: DataFrame, *spread_by: str) -> DataFrame:
     return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
 
 
+def has_hot_group(rows: DataFrame, *keys: Column | str) -> bool:
+    """Whether some group is larger than one task's share of the rows.
+
+    This is an estimate. Use it only to choose between two plans that give the same result.
+    """
+    sizes = rows.sample(_PROBED_SHARE, seed=0).groupBy(*keys).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).fillna(0).first()
+    return largest > max(_FEWEST_HOT_ROWS * _PROBED_SHARE, total / _shuffle_tasks(rows))
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Total
 ) -> DataFrame:
@@ -53,6 +65,9 @@ def fan_out(rows: DataFrame, *spread_by: str) -> DataFrame:
 
     Adaptive execution sizes tasks by the bytes they read, and would give such a step too few.
     """
-    spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(tasks, 4 * spark.sparkContext.defaultParallelism), *spread_by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(_shuffle_tasks(rows), 4 * cores), *spread_by)
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

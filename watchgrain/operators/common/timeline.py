@@ -1,7 +1,7 @@
 """Operators over each key's events in time order.
 
-Both cut a key's timeline into slices of an hour and give every slice its own window partition, so
-that a shared account with a third of all events is spread over as many tasks as there are hours.
+Neither sorts a key's events in one task, not even if a shared account with a stuck clock puts a
+third of all events on the same instant.
 """
 
 from collections.abc import Sequence
@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchgrain.functions.dates import MICROS_PER_SECOND, clock_micros
-from watchgrain.operators.common.skew import join_lookup
+from watchgrain.operators.common.ranking import with_running_totals
+from watchgrain.operators.common.skew import has_hot_group, join_lookup
+from watchgrain.sources.scratch import materialize
 
 _SLICE_MICROS = 3600 * MICROS_PER_SECOND
-_CARRIED, _CHANGE, _EVENT = range(3)
 
 
 def time_slice(micros: Column, width: int) -> Column:
@@ -32,20 +33,31 @@ def with_previous(
 ) -> DataFrame:
     """Add ``name``: the ``value`` of the key's preceding event, if that was recent enough.
 
-    Events near the end of a slice are also shown to the next slice, which is all it needs to know.
-    Times are not null.
+    Each hour of a key gets a window of its own, and is shown the last events of the hour before.
+    If even an hour is too much for a task, the events are cut into ranges of equal size instead,
+    which costs a second shuffle. Times are not null.
     """
     reach = within_seconds * MICROS_PER_SECOND
     width = max(_SLICE_MICROS, reach)
-    at = F.col("_at")
+    timed = events.withColumn("_at", clock_micros(time))
+    at, order = F.col("_at"), ["_at", *tie_breakers]
     own_slice = time_slice(at, width)
-    slices = F.array_distinct(F.array(own_slice, time_slice(at + reach, width)))
-    sliced = events.withColumn("_at", clock_micros(time)).withColumn("_slice", F.explode(slices))
 
-    in_order = Window.partitionBy(key, "_slice").orderBy(at, *tie_breakers)
-    previous = F.when(at - F.lag(at).over(in_order) <= reach, F.lag(value).over(in_order))
-    with_neighbour = sliced.withColumn(name, previous)
-    return with_neighbour.where(F.col("_slice") == own_slice).drop("_at", "_slice")
+    if has_hot_group(timed, key, own_slice):
+        event = F.struct(*order, F.col(value).alias("_value"))
+        paired = with_running_totals(
+            _with_origin(timed), [key], [*order, "_origin"], earlier_only=True, _last=(F.max, event)
+        )
+    else:
+        slices = F.array_distinct(F.array(own_slice, time_slice(at + reach, width)))
+        in_order = Window.partitionBy(key, "_slice").orderBy(*order)
+        paired = (
+            timed.withColumn("_slice", F.explode(slices))
+            .withColumn("_last", F.lag(F.struct(at, F.col(value).alias("_value"))).over(in_order))
+            .where(F.col("_slice") == own_slice)
+        )
+    previous = F.when(at - F.col("_last._at") <= reach, F.col("_last._value"))
+    return paired.select(*events.columns, previous.alias(name))
 
 
 def as_of_join(
@@ -54,60 +66,32 @@ def as_of_join(
     """Add to every event the ``value`` of its key's latest change at or before it, else null.
 
     Most events come after their key's last change or before its first, and one row per key settles
-    those. Only the rest are shuffled into time order. Changes hold no nulls, and a key changes at
-    most once at any moment.
+    those. The rest are sorted together with the changes instead of being paired with them, so the
+    work stays linear when a key has many of both. Changes hold no nulls, and a key changes at most
+    once at any moment.
     """
+    change = F.struct(F.col(change_time).alias("at"), F.col(value).alias("value"))
+    changes = materialize(changes.select(key, change.alias("_change")), "changes")
     spans = changes.groupBy(key).agg(
-        F.min(change_time).alias("_first"),
-        F.max(change_time).alias("_last"),
-        F.max_by(value, change_time).alias(value),
+        F.min("_change.at").alias("_first_at"), F.max("_change").alias("_latest")
     )
-    placed = join_lookup(events, spans, key)
-    is_after = F.col(event_time) >= F.col("_last")
-    is_between = F.coalesce((F.col(event_time) >= F.col("_first")) & ~is_after, F.lit(False))
-
-    settled = placed.where(~is_between).withColumn(value, F.when(is_after, F.col(value)))
-    between = placed.where(is_between).select(*events.columns)
-    looked_up = _sorted_together(between, changes, key, event_time, change_time, value)
-    return settled.select(*looked_up.columns).union(looked_up)
-
-
-def _sorted_together(
-    events: DataFrame, changes: DataFrame, key: str, event_time: str, change_time: str, value: str
-) -> DataFrame:
-    """An as-of join without pairs, so its work stays linear when a key has many rows of both."""
-
-    def timed(rows: DataFrame, time: str, kind: int) -> DataFrame:
-        at = clock_micros(time)
-        columns = {"_slice": time_slice(at, _SLICE_MICROS), "_at": at, "_kind": F.lit(kind)}
-        return rows.withColumns(columns)
-
-    timed_changes = timed(changes, change_time, _CHANGE)
-    timeline = timed(events, event_time, _EVENT).unionByName(
-        timed_changes.select(key, value, "_slice", "_at", "_kind"), allowMissingColumns=True
-    )
-    carried = _values_at_slice_start(timeline, key, value)
-
-    in_order = Window.partitionBy(key, "_slice").orderBy("_at", "_kind")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        timeline.unionByName(carried, allowMissingColumns=True)
-        .withColumn(value, F.last(value, ignorenulls=True).over(so_far))
-        .where(F.col("_kind") == _EVENT)
-        .select(*events.columns, value)
+    is_after = F.col(event_time) >= F.col("_latest.at")
+    is_between = (F.col(event_time) >= F.col("_first_at")) & ~is_after
+    settled = join_lookup(events, spans, key).where(~is_between.eqNullSafe(True))
+
+    changing = spans.where(F.col("_first_at") < F.col("_latest.at"))
+    between = join_lookup(events, changing, key, "inner").where(is_between).select(*events.columns)
+    # Changes have no origin, which puts them ahead of the events of the same instant.
+    timeline = _with_origin(between).unionByName(
+        changes.withColumn(event_time, F.col("_change.at")), allowMissingColumns=True
     )
+    order = [event_time, F.asc_nulls_first("_origin")]
+    looked_up = with_running_totals(timeline, [key], order, _latest=(F.max, "_change"))
 
+    result = [*events.columns, F.when(is_after, F.col("_latest.value")).alias(value)]
+    return settled.select(result).union(looked_up.dropna(subset="_origin").select(result))
 
-def _values_at_slice_start(timeline: DataFrame, key: str, value: str) -> DataFrame:
-    """For each slice with an event: the value that earlier slices left in force."""
-    changed_at = F.when(F.col("_kind") == _CHANGE, F.col("_at"))
-    slices = timeline.groupBy(key, "_slice").agg(
-        F.max_by(value, changed_at).alias(value),
-        F.bool_or(F.col("_kind") == _EVENT).alias("_needed"),
-    )
-    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        slices.withColumn(value, F.last(value, ignorenulls=True).over(earlier))
-        .where(F.col("_needed") & F.col(value).isNotNull())
-        .select(key, value, "_slice", F.col("_slice").alias("_at"), F.lit(_CARRIED).alias("_kind"))
-    )
+
+def _with_origin(events: DataFrame) -> DataFrame:
+    """Add the partition that each row comes from, by which even exact copies can be split up."""
+    return events.withColumn("_origin", F.spark_partition_id())

@@ -55,7 +55,8 @@ def monthly_interests(
 def hinted_genres(searches: DataFrame, hints: Hints = GENRE_HINTS) -> DataFrame:
     """Every searched keyword with the first hint that it contains and that hint's genre."""
     hinted = vocabulary(searches).withColumn("found", first_hint("keyword", hints))
-    return hinted.select("keyword", "found.hint", or_other("found.genre").alias("genre"), "searches")
+    genre = or_other("found.genre").alias("genre")
+    return hinted.select("keyword", "found.hint", genre, "searches")
 
 
 def cascade_genres(

@@ -16,6 +16,8 @@ from watchgrain.operators.common.months import month_before
 from watchgrain.operators.common.projection import with_column_once
 from watchgrain.operators.common.ranking import contender, most_frequent, top_per_group
 
+_MERGE_LANES = 256
+
 
 def keyword_counts(searches: DataFrame, period: Column | None = None) -> DataFrame:
     """``total_search`` per period (default: month), user and keyword. Nulls are values too."""
@@ -127,7 +129,8 @@ def frequent_keywords(
     """Each month's keywords with at least ``min_share`` of its searches, from a bounded sketch.
 
     Counts are within ``error`` times the month's searches. No keyword at ``min_share`` is missed,
-    and none below ``min_share - error`` is reported. One sketch per task and month is shuffled.
+    and none below ``min_share - error`` is reported. One sketch per task and month is shuffled,
+    and they are merged in two steps so that no task receives all of a month's.
     """
     if not 0 < error < min_share <= 1:
         raise ValueError("0 < error < min_share <= 1 must hold")
@@ -135,11 +138,17 @@ def frequent_keywords(
     # of the allowed error; the other half is the margin below min_share that is reported.
     counters = math.ceil(3.5 / (error / 2))
     most_reported = min(math.ceil(1 / (min_share - error)), counters)
-    sketch = F.call_function(
-        "approx_top_k", F.col("keyword"), F.lit(most_reported), F.lit(counters)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("keyword"), F.lit(counters))
+    lanes = (
+        typed(searches)
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy(month_of(), "lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("searches"))
     )
-    months = typed(searches).groupBy(year_month()).agg(
-        sketch.alias("leaders"), F.count("*").alias("month_searches")
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    months = lanes.groupBy(year_month("month")).agg(
+        F.call_function("approx_top_k_estimate", merged, F.lit(most_reported)).alias("leaders"),
+        F.sum("searches").alias("month_searches"),
     )
     leaders = months.select("*", F.inline("leaders").alias("keyword", "searches"))
     frequent = F.col("searches") >= F.col("month_searches") * (min_share - error / 2)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from watchgrain.operators.common.ranking import with_position
 from watchgrain.operators.common.skew import fan_out
 from watchgrain.operators.search.keywords import signed_in
-from watchgrain.sources.scratch import materialize, materialize_counted
+from watchgrain.sources.scratch import materialize_counted
 
 _COUNTERS_PER_TASK = 4_000_000
 _COUNT_SCHEMA = "id int, partners array<int>, shared array<bigint>, audience_sums array<bigint>"
@@ -31,8 +31,10 @@ _RANK_SCHEMA = "id int, related_rank int, partner int, shared_users bigint, simi
 
 def title_audiences(searches: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The distinct ``(user_id, title)`` of searches spelled exactly like a dictionary entry."""
-    of_titles = signed_in(searches).join(dictionary, "keyword", "left_semi")
-    return of_titles.select("user_id", F.col("keyword").alias("title")).distinct()
+    # With the join last, nothing depends on its partitioning, so Spark may split a hot title.
+    searched = signed_in(searches).select("user_id", "keyword").distinct()
+    of_titles = searched.join(dictionary, "keyword", "left_semi")
+    return of_titles.select("user_id", F.col("keyword").alias("title"))
 
 
 def related_titles(

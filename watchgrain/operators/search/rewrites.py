@@ -14,9 +14,10 @@ def rewrite_counts(searches: DataFrame, within_seconds: int = REWRITE_SECONDS) -
     """How often, and by how many users, one keyword was directly followed by another.
 
     Searches are ordered by ``searched_at``, then ``event_id`` and keyword. One that was delivered
-    several times counts once, and one without user, time or keyword is ignored.
+    several times counts once, as its copies adjoin and repeat the keyword. One without user, time
+    or keyword is ignored.
     """
-    events = searches.select("user_id", "searched_at", "event_id", "keyword").dropna().distinct()
+    events = searches.select("user_id", "searched_at", "event_id", "keyword").dropna()
     steps = with_previous(
         events,
         key="user_id",

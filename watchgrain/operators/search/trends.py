@@ -61,26 +61,24 @@ def compare_months(interests: DataFrame, months: Sequence[str]) -> DataFrame:
 
 def month_over_month(interests: DataFrame) -> DataFrame:
     """Each interest with the user's category of the calendar month before, if there is one."""
-    compared = signed_in(interests).withColumn("previous_category", month_before("genre", "user_id"))
-    return compared.withColumnRenamed("genre", "category").withColumn(
-        "trending_type", known_trending_type("previous_category", "category")
+    return (
+        signed_in(interests)
+        .withColumnRenamed("genre", "category")
+        .withColumn("previous_category", month_before("category", "user_id"))
+        .withColumn("trending_type", known_trending_type("previous_category", "category"))
     )
 
 
 def returning_users(interests: DataFrame, months: Sequence[str]) -> DataFrame:
     """The interests of users who searched in all the months, each set against the one before."""
     whole_user = Window.partitionBy("user_id")
+    changes = F.count_if(F.col("trending_type") == CHANGED).over(whole_user)
     chosen = signed_in(interests).where(F.col("year_month").isin(*months))
     return (
         chosen.select("user_id", "year_month", "most_search", F.col("genre").alias("category"))
         .withColumn("previous_category", F.lag("category").over(whole_user.orderBy("year_month")))
         .withColumn("trending_type", known_trending_type("previous_category", "category"))
-        .withColumns(
-            {
-                "changes": F.count_if(F.col("trending_type") == CHANGED).over(whole_user).cast("int"),
-                "months": F.count("*").over(whole_user),
-            }
-        )
+        .withColumns({"changes": changes.cast("int"), "months": F.count("*").over(whole_user)})
         .where(F.col("months") == len(months))
         .drop("months")
     )
@@ -158,4 +156,4 @@ def _move_chances(counts: DataFrame) -> DataFrame:
     pooled = moves.union(stays).toDF("genre", "to_genre", "users").groupBy("genre", "to_genre")
     # A genre that nobody has left has only its row for staying, and keeps its whole share.
     chance = F.coalesce(measures.share("users", "genre"), F.lit(1.0))
-    return pooled.agg(F.sum("users").alias("users")).select("genre", "to_genre", chance.alias("chance"))
+    return pooled.agg(F.sum("users").alias("users")).withColumn("chance", chance).drop("users")

@@ -55,7 +55,7 @@ def merge_summaries(summaries: DataFrame, rules: ProfileRules = DEFAULT_RULES) -
 
 
 def with_month_labels(summaries: DataFrame, rules: ProfileRules = DEFAULT_RULES) -> DataFrame:
-    """The profile of every monthly summary. It keeps its ``day_mask``, so it can still be merged."""
+    """The profile of every monthly summary. It keeps its ``day_mask``, so it still merges."""
     counted = summaries.withColumn("active_days", F.bit_count("day_mask"))
     return _labelled(counted, ["year_month", "contract", "day_mask"], rules)
 

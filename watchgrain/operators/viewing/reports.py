@@ -104,8 +104,8 @@ def viewer_ranking(viewing: DataFrame) -> DataFrame:
         histogram.withColumn("tied", tied),
         ["year_month"],
         [F.desc("total_duration")],
-        viewers_so_far="viewers",
-        time_so_far="time",
+        viewers_so_far=(F.sum, "viewers"),
+        time_so_far=(F.sum, "time"),
     )
     months = totals.groupBy("year_month").agg(
         F.count("*").alias("month_viewers"), F.sum("total_duration").alias("month_time")

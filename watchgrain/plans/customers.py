@@ -47,7 +47,8 @@ leaders AS (
 ), contracts AS (
     SELECT contract, active, most_watch, taste, coalesce(users, 0) AS users
     FROM (FROM profiles WHERE year_month = '202204' AND contract IS NOT NULL)
-    FULL JOIN (SELECT contract, count(*) AS users FROM current_contracts GROUP BY 1) USING (contract)
+    FULL JOIN (SELECT contract, count(*) AS users FROM current_contracts GROUP BY 1)
+        USING (contract)
 )
 SELECT c.*, a.keyword AS most_searched_t6, a.category AS category_t6,
     b.keyword AS most_searched_t7, b.category AS category_t7,
@@ -67,7 +68,8 @@ def taste_by_search_genre(spark: SparkSession, folder: str) -> DataFrame:
     return customers.taste_by_search_genre(profiles, interests, tables.links)
 
 
-TASTE_BY_SEARCH_GENRE_SQL = f"""WITH {MONTHLY_PROFILES}, {INTERESTS}, {CURRENT_CONTRACTS}, cells AS (
+TASTE_BY_SEARCH_GENRE_SQL = f"""WITH {MONTHLY_PROFILES}, {INTERESTS}, {CURRENT_CONTRACTS},
+cells AS (
     SELECT year_month, most_watch, genre, count(*) AS users
     FROM interests JOIN current_contracts USING (user_id) JOIN profiles USING (year_month, contract)
     WHERE most_watch IS NOT NULL GROUP BY ALL
@@ -80,7 +82,7 @@ FROM cells
 
 
 def search_to_view_conversion(spark: SparkSession, folder: str) -> DataFrame:
-    """Per genre, how often a search is followed by viewing on the user's contract of that moment."""
+    """Per genre, how often a search is followed by viewing on the user's contract at the time."""
     tables = Tables(spark, folder)
     return customers.search_to_view_conversion(
         tables.searches, tables.links, tables.viewing, tables.dictionary

@@ -1,4 +1,4 @@
-"""Approximate answers with stated error bounds, for when exact ones cost more than they are worth."""
+"""Approximate answers with stated error bounds, for when exact ones cost too much."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,9 @@ from watchgrain.sources.scratch import scratch_folder
 from watchgrain.sources.tables import Tables
 
 
-def approx_audience_rollup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def approx_audience_rollup(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Distinct contracts per category for any period, from daily sketches stored in ``output``."""
     daily = sketches.daily_audience_sketches(Tables(spark, folder).viewing)
     stored = replace_table(daily, output or scratch_folder(spark, "audience-sketches"))
@@ -20,7 +22,7 @@ def approx_audience_rollup(spark: SparkSession, folder: str, output: str | None
 
 
 def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Percentiles of contracts' monthly time per category, for light and heavy viewer thresholds."""
+    """Percentiles of contracts' monthly time per category, to tell light from heavy viewers."""
     return sketches.duration_quantiles(Tables(spark, folder).viewing)
 
 

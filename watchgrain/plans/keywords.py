@@ -27,7 +27,7 @@ SEARCH_TOP_KEYWORD_SQL = f"WITH {TOP_KEYWORDS} SELECT * FROM top_keywords"
 
 
 def search_sorted(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly top keywords ordered for export, by descending user. Only the result is sorted."""
+    """The monthly top keywords by descending user, for export. Only the result is sorted."""
     return search_top_keyword(spark, folder).orderBy(F.desc("user_id"), "year_month")
 
 
@@ -107,7 +107,8 @@ SEARCH_USER_TURNOVER_SQL = f"""WITH {SEARCHES}, presence AS (
     SELECT DISTINCT year_month, {next_month("year_month")} AS following, user_id FROM searches
 ), kinds AS (
     SELECT *, year_month = min(year_month) OVER (PARTITION BY user_id) AS is_new,
-        EXISTS (FROM presence a WHERE a.user_id = b.user_id AND a.following = b.year_month) AS stayed
+        EXISTS (FROM presence a WHERE a.user_id = b.user_id AND a.following = b.year_month)
+            AS stayed
     FROM presence b
 )
 SELECT year_month, count(user_id) AS users, count(user_id) FILTER (is_new) AS new_users,

@@ -61,7 +61,7 @@ def learned_interest_change(spark: SparkSession, folder: str, month: str = "2022
 def learned_title_recommendations(
     spark: SparkSession, folder: str, end_day: str = "20220630"
 ) -> DataFrame:
-    """The ten titles that each user is likely to look for next, given the searches to ``end_day``."""
+    """The ten titles that each user is likely to look for next, from searches up to ``end_day``."""
     tables = Tables(spark, folder)
     past = tables.searches.where(F.col("log_date") <= parse_day(end_day))
     return recommend_titles(title_audiences(past, tables.dictionary), tables.dictionary)

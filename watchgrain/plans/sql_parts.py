@@ -165,7 +165,7 @@ VOCABULARY = """vocabulary AS (
 
 
 def match_key_of(text: str) -> str:
-    """DuckDB has no NFD. Without accents only Hangul still decomposes, and it does so by formula."""
+    """DuckDB has no NFD. Without accents only Hangul still decomposes, which follows a formula."""
     return rf"""array_to_string([
         CASE WHEN unicode(c) BETWEEN 44032 AND 55203
             THEN chr(4352 + (unicode(c) - 44032) // 588)

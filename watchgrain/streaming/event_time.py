@@ -14,7 +14,7 @@ from watchgrain.operators.common.ranking import top_per_group
 from watchgrain.operators.search import sessions
 from watchgrain.operators.search.audience import days_late
 from watchgrain.operators.search.genres import with_genre
-from watchgrain.operators.search.keywords import signed_in, typed
+from watchgrain.operators.search.keywords import typed
 from watchgrain.sources import schemas
 from watchgrain.sources.parquet_tables import partition_values, read_or_empty
 from watchgrain.streaming.job import StreamingJob
@@ -49,23 +49,23 @@ class HourlyGenres(StreamingJob):
         }
 
     def _transform(self, source: DataFrame) -> DataFrame:
-        hour = F.window("moment", "1 hour").alias("hour")
-        classified = with_genre(_watermarked(source), self._dictionary)
-        searches = classified.select(hour, "genre", "user_id")
-        # A stream has no count_distinct. A user's first search of an hour and genre stands for it.
-        first_searches = signed_in(searches).distinct()
-        counted = searches.drop("user_id").unionByName(first_searches, allowMissingColumns=True)
-        totals = counted.groupBy("hour", "genre").agg(
-            F.count_if(F.col("user_id").isNull()).alias("searches"),
-            F.count("user_id").alias("users"),
+        # Every search counts under null, which stands for everybody, and under its user.
+        whose = F.explode(F.array_distinct(F.array(F.lit(None), "user_id")))
+        searches = with_genre(_watermarked(source), self._dictionary).withColumn("whose", whose)
+        # A stream has no count_distinct, so a user is counted by the batch that first sees them.
+        # The current time of a stream is fixed per batch, also when the batch is run again.
+        stamped = searches.withColumn("batch_time", F.current_timestamp())
+        is_new_user = F.col("whose").isNotNull() & (F.min("batch_time") == F.max("batch_time"))
+        return stamped.groupBy(F.window("moment", "1 hour").alias("hour"), "genre", "whose").agg(
+            F.count("*").alias("searches"), is_new_user.cast("long").alias("users")
         )
-        return _with_window_start(totals, "hour", "hour_start")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        updated = self._hold(batch)
-        stored = self._hours.read(partition_values(updated, "month"))
-        unchanged = stored.join(updated, ["hour_start", "genre"], "left_anti")
-        self._hours.commit(batch_id, updated.unionByName(unchanged))
+        totals = F.max("searches").alias("searches"), F.sum("users").alias("users")
+        hours = batch.groupBy("hour", "genre").agg(*totals)
+        updated = self._hold(_with_window_start(hours, "hour", "hour_start"))
+        both = updated.unionByName(self._hours.read(partition_values(updated, "month")))
+        self._hours.commit(batch_id, both.groupBy("month", "hour_start", "genre").agg(*totals))
 
 
 class TrendingKeywords(StreamingJob):
