@@ -70,9 +70,8 @@ def test_search_entries_are_read_by_column_name_and_dated_by_their_own(spark, in
 @pytest.mark.parametrize("single_file", [False, True])
 def test_any_text_survives_the_monthly_csv_files(spark, tmp_path, single_file):
     chance = random.Random(1)
-    noise = [
-        "".join(chance.choices('a ,"\\\n\r\t#\'', k=chance.randint(1, 6))) for _ in range(3000)
-    ]
+    characters = 'a ,"\\\n\r\t#\'\x00\x1a\x85\u2028\ufeff'
+    noise = ["".join(chance.choices(characters, k=chance.randint(1, 6))) for _ in range(8000)]
     texts = [None, *AWKWARD_TEXTS, "đ" * 50_000, *noise]
     rows = [("202206", text, text) for text in texts] + [("202207", None, text) for text in texts]
     csv_files.write_monthly_csv(monthly_frame(spark, rows), str(tmp_path), HEADER, single_file)

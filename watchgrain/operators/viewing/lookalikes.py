@@ -8,7 +8,7 @@ number of others, also where millions of contracts have the very same mix.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchgrain.operators.common.ranking import with_position
@@ -38,16 +38,15 @@ def nearest_mixes(
         "curve", "block", "position", "contract", "mix", (F.col("block") == blocks[0]).alias("own")
     )
     found = blocked.groupBy("curve", "block").applyInArrow(
-        _block_search(neighbours, reach), "contract string, lookalike string, distance double"
+        _block_search(neighbours, reach),
+        "contract string, nearest array<struct<distance: double, lookalike: string>>",
     )
 
-    # Several curves may find the same lookalike; a dense rank gives those rows the same number.
-    nearest_first = Window.partitionBy("contract").orderBy("distance", "lookalike")
-    return (
-        found.withColumn("lookalike_rank", F.dense_rank().over(nearest_first))
-        .where(F.col("lookalike_rank") <= neighbours)
-        .select("contract", "lookalike_rank", "lookalike", "distance")
-        .distinct()
+    # A contract has one short list per curve, and several of them may hold the same lookalike.
+    offers = F.sort_array(F.array_distinct(F.flatten(F.collect_list("nearest"))))
+    best = found.groupBy("contract").agg(F.slice(offers, 1, neighbours).alias("nearest"))
+    return best.select("contract", F.posexplode("nearest")).select(
+        "contract", (F.col("pos") + 1).alias("lookalike_rank"), "col.lookalike", "col.distance"
     )
 
 
@@ -82,12 +81,13 @@ def _block_search(neighbours: int, reach: int):
         best = np.argsort(distances, axis=1, kind="stable")[:, :neighbours]
         best_distances = np.take_along_axis(distances, best, axis=1)
         exists = np.isfinite(best_distances)
-        return pa.table(
-            {
-                "contract": block["contract"].take(own.repeat(exists.sum(axis=1))),
-                "lookalike": block["contract"].take(np.take_along_axis(others, best, 1)[exists]),
-                "distance": best_distances[exists],
-            }
+        names = block["contract"].combine_chunks()
+        lookalikes = names.take(np.take_along_axis(others, best, axis=1)[exists])
+        offers = pa.StructArray.from_arrays(
+            [best_distances[exists], lookalikes], ["distance", "lookalike"]
         )
+        ends = np.r_[0, exists.sum(axis=1).cumsum()].astype(np.int32)
+        nearest = pa.ListArray.from_arrays(ends, offers)
+        return pa.table({"contract": names.take(own), "nearest": nearest})
 
     return search

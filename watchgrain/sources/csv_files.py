@@ -19,6 +19,8 @@ from watchgrain.sources.filesystem import MissingInputError
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which then vanishes from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
