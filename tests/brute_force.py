@@ -38,6 +38,9 @@ def match_key(text: str) -> str:
 
 def edits(a: str, b: str, most: int) -> int | None:
     """The Levenshtein distance if it is at most ``most``."""
+    # Each surplus character, and each one that the other text lacks, takes an edit of its own.
+    if abs(len(a) - len(b)) > most or len(set(a).difference(b)) > most:
+        return None
     return next((n for n in range(most + 1) if _within(a, b, n)), None)
 
 

@@ -129,6 +129,15 @@ def test_ingesting_a_day_again_replaces_that_day_only(spark, run, viewing_files,
     assert untouched and untouched <= data_files(out)
 
 
+def test_a_mended_file_loses_its_quarantine_without_naming_its_day(
+    spark, run, viewing_files, tmp_path
+):
+    assert run("ingest --input @viewing --output @out") == 0
+    (viewing_files / "20220401.json").write_text(line("007", "VOD", 5))
+    assert run("ingest --input @viewing --output @out") == 0
+    assert_rows(ingest.read_lines(spark, f"{tmp_path}/out").select("status"), [("ok",)] * 3)
+
+
 def test_the_search_flow_from_daily_logs_to_the_published_trend(spark, run, tmp_path, database):
     odd = ' say "hi",\nplease '
     days = {
@@ -160,6 +169,17 @@ def test_the_search_flow_from_daily_logs_to_the_published_trend(spark, run, tmp_
         assert_rows(database.read(spark, "user_behavior_trending"), trend)
 
 
+def test_a_month_whose_searches_were_withdrawn_keeps_no_old_output(run, tmp_path):
+    (tmp_path / "logs").mkdir()
+    search = pa.table({"user_id": ["1"], "keyword": ["a"]})
+    pq.write_table(search, tmp_path / "logs/20220601")
+    for july, expected in ((search, [["1", "a"]]), (search.slice(0, 0), [])):
+        pq.write_table(july, tmp_path / "logs/20220701")
+        assert run("top-keywords --input @logs --output @top") == 0
+        assert read_csv(tmp_path / "top/year_month=202207")[1] == expected
+        assert read_csv(tmp_path / "top/year_month=202206")[1] == [["1", "a"]]
+
+
 def test_the_genre_job_reports_its_counts_and_asks_a_cache_first(spark, tmp_path):
     (tmp_path / "202206.csv").write_text("user_id,Most_Search\n1,a\n2,a\n3,b\n4,\n")
     folders = str(tmp_path), f"{tmp_path}/out"
@@ -220,6 +240,11 @@ def test_a_ready_made_query_takes_its_options_from_the_command_line(run, tmp_pat
     assert "category_t5" in header and rows
 
 
+def test_a_missing_table_is_named_in_a_short_message(run, capsys):
+    assert run("query kpi_contracts --tables @nowhere") == 2
+    assert "content_log.parquet" in capsys.readouterr().err
+
+
 def test_a_hosted_model_is_not_called_without_its_settings(run, capsys):
     assert run("keyword-genres --input @top --output @out") == 2
     assert "--model-url" in capsys.readouterr().err

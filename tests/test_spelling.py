@@ -10,6 +10,7 @@ from tests.odd_tables import KEYWORDS
 from tests.support import assert_rows, dictionary_frame, keyword_frame, tables_folder
 from watchgrain.functions.genres import GENRE_EXAMPLES, GENRE_HINTS, GENRES
 from watchgrain.functions.text import match_key, plain_words
+from watchgrain.operators.search.genres import spread_genres
 from watchgrain.operators.search.name_repair import repair_names
 from watchgrain.plans import genres, spelling
 from watchgrain.plans.keywords import SEARCH_REFORMULATIONS_SQL
@@ -105,6 +106,18 @@ def test_spread_genres_equal_brute_force(spark, folder):
     assert_rows(genres.keyword_genre_spread(spark, folder), expected)
 
 
+def test_a_genre_spreads_along_a_chain_and_around_its_loops(spark):
+    pairs = [*itertools.pairwise("abcdef"), ("d", "x"), ("x", "e"), ("y", "z")]
+    rewrites = spark.createDataFrame(pairs, "from_keyword string, to_keyword string")
+    spread = spread_genres(
+        keyword_frame(spark, "abcdefxyz"),
+        rewrites.withColumn("rewrites", F.lit(1)),
+        dictionary_frame(spark, {"a": "News", "y": "Fantasy"}),
+    )
+    reached = [(keyword, "News", step) for step, keyword in [*enumerate("abcdef"), (4, "x")]]
+    assert_rows(spread, [*reached, ("y", "Other", None), ("z", "Other", None)])
+
+
 def test_each_kind_of_slip_is_repaired_and_named(spark):
     title = "mùa gió chướng về"
     dictionary = dictionary_frame(spark, {title: "Drama", "mùa gió lạnh": "Horror"})

@@ -7,6 +7,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from watchgrain.functions.dates import DayRange
@@ -61,7 +62,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         with scratch_scope(spark):
             args.run(spark, args)
-    except (MissingInputError, ValueError) as error:
+    except (MissingInputError, ValueError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
         print(f"watchgrain: {error}", file=sys.stderr)
         return 2
     return 0
@@ -120,7 +123,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
         raise ValueError("give both --start and --end, or neither")
     days = DayRange.parse(args.start, args.end) if args.start else None
     lines = daily_files.read_viewing_lines(spark, args.input, days)
-    ingest.run(lines, args.output, days.days() if days else ())
+    ingest.run(lines, args.output, days.days() if days else None)
 
 
 def _load_profiles(spark: SparkSession, args: Namespace) -> None:

@@ -16,12 +16,8 @@ from watchgrain.operators.search import replies
 from watchgrain.operators.search.keywords import top_keywords
 from watchgrain.operators.viewing import history, profile, quality
 from watchgrain.sources.merged_table import MergedTable
-from watchgrain.sources.parquet_tables import (
-    clear_partition,
-    partition_values,
-    read_or_empty,
-    replace_partitions,
-)
+from watchgrain.sources.parquet_tables import read_or_empty
+from watchgrain.sources.partitions import partition_values, replace_partitions
 from watchgrain.sources.scratch import materialize
 
 
@@ -148,10 +144,7 @@ class TopKeywordTable:
         """Replace ``months`` (default: those in ``searches``). Other months' files stay."""
         chosen = searches if months is None else searches.where(in_months("log_date", months))
         top = top_keywords(chosen).withColumn("run_no", F.lit(run_no))
-        replace_partitions(top, self._folder, "year_month")
-        for month in months or ():
-            if searches.where(in_months("log_date", [month])).isEmpty():
-                clear_partition(top.drop("year_month"), f"{self._folder}/year_month={month}")
+        replace_partitions(top, self._folder, ["year_month"], covered=zip(months or ()))
 
     def read(self) -> DataFrame:
         return read_or_empty(self._spark, self._folder, self._SCHEMA)

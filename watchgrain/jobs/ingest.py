@@ -4,48 +4,48 @@ Both live under one folder, as ``table=viewing`` and ``table=quarantine``. One p
 each line once and writes it to the right one, without a shuffle.
 """
 
-import uuid
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchgrain.operators.viewing.raw_lines import OK, VIEWING_COLUMNS, parse_lines
+from watchgrain.operators.viewing.raw_lines import OK, VIEWING_COLUMNS, file_day, parse_lines
 from watchgrain.sources import filesystem
-from watchgrain.sources.parquet_tables import (
-    clear_partition,
-    partition_values,
-    read_or_empty,
-    replace_partitions,
-)
+from watchgrain.sources.daily_files import viewing_file_name
+from watchgrain.sources.parquet_tables import read_or_empty
+from watchgrain.sources.partitions import partition_values, replace_partitions
 
 VIEWING, QUARANTINE = "viewing", "quarantine"
 _SCHEMA = (
     "table string, log_date date, file_name string, line_id bigint, status string, "
-    "contract string, app_name string, total_duration bigint, line_text string, load_id string"
+    "contract string, app_name string, total_duration bigint, line_text string"
 )
 
 
-def run(lines: DataFrame, folder: str, days: Iterable[date] = ()) -> None:
+def run(lines: DataFrame, folder: str, days: Iterable[date] | None = None) -> None:
     """Load whole files of ``lines`` (file_name, line_text and, if there is one, line_id).
 
-    A file that was loaded before is replaced in both tables, and other files stay. ``days`` names
-    days that the load covers even if their files have no lines.
+    A file that was loaded before is replaced in both tables, so a mended file also loses its old
+    quarantine, and other files stay. ``days`` are the days that the load covers, even those without
+    lines; by default they are looked up in ``lines``.
     """
-    spark, load_id = lines.sparkSession, uuid.uuid4().hex
-    is_first_load = not filesystem.exists(spark, folder)
+    if days is None and filesystem.exists(lines.sparkSession, folder):
+        names = lines.select("file_name").distinct()
+        days = partition_values(names.select(file_day().alias("day")), "day")
+    covered = [
+        (table, day, viewing_file_name(day))
+        for day in days or ()
+        for table in (VIEWING, QUARANTINE)
+    ]
     is_ok = F.col("status") == OK
     routed = parse_lines(lines).withColumns(
         {
             "table": F.when(is_ok, VIEWING).otherwise(QUARANTINE),
             "line_text": F.when(~is_ok, F.col("line_text")),
-            "load_id": F.lit(load_id),
         }
     )
-    replace_partitions(routed, folder, "table", "log_date", "file_name")
-    if not is_first_load:
-        _clear_leftovers(spark, folder, load_id, days)
+    replace_partitions(routed, folder, ["table", "log_date", "file_name"], covered)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,16 +60,3 @@ def read_viewing(spark: SparkSession, folder: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     set_aside = read_lines(spark, folder).where(F.col("table") == QUARANTINE)
     return set_aside.select("file_name", "line_id", "line_text", "status")
-
-
-def _clear_leftovers(spark: SparkSession, folder: str, load_id: str, days: Iterable[date]) -> None:
-    """Empty what earlier loads stored for this load's days.
-
-    A mended file has nothing to put in the place of its old quarantine, so that is still there.
-    """
-    stored = read_lines(spark, folder)
-    loaded = partition_values(stored.where(F.col("load_id") == load_id), "log_date")
-    older = stored.where(F.col("log_date").isin(*loaded, *days) & (F.col("load_id") != load_id))
-    for table, day, name in older.select("table", "log_date", "file_name").distinct().collect():
-        partition = f"{folder}/table={table}/log_date={day}/file_name={name}"
-        clear_partition(stored.select("load_id"), partition)

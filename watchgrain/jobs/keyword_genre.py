@@ -19,7 +19,7 @@ from watchgrain.operators.search.classifiers import (
 )
 from watchgrain.operators.search.genres import with_genre
 from watchgrain.operators.search.replies import answered_keywords
-from watchgrain.sources.csv_files import read_monthly_csv, write_monthly_csv
+from watchgrain.sources.csv_files import csv_months, read_monthly_csv, write_monthly_csv
 from watchgrain.sources.scratch import materialize_counted
 
 log = logging.getLogger(__name__)
@@ -56,6 +56,7 @@ def run(
     With a ``cache``, keywords that an earlier run had answered are not sent again. With
     ``listed_genres_only``, an answer outside the listed genres becomes Other.
     """
+    months = list(months or csv_months(spark, input_folder))
     top = read_monthly_csv(spark, input_folder, top_keyword.HEADER, months)
     top, rows = materialize_counted(top, "top-keywords")
     keywords, wanted = materialize_counted(distinct_keywords(top), "keywords")
@@ -74,5 +75,6 @@ def run(
     if answered < wanted:
         log.warning("%d keywords got no answer and become Other", wanted - answered)
 
-    write_monthly_csv(with_genre(top, genres, "most_search"), output_folder, HEADER, single_file)
+    classified = with_genre(top, genres, "most_search")
+    write_monthly_csv(classified, output_folder, HEADER, single_file, months)
     return Report(read_monthly_csv(spark, output_folder, HEADER), rows, wanted, wanted - answered)

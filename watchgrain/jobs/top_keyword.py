@@ -1,12 +1,15 @@
 """Daily Parquet search logs -> each user's most searched keyword, one CSV folder per month."""
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from watchgrain.operators.search.keywords import top_keywords
 from watchgrain.sources.csv_files import read_monthly_csv, write_monthly_csv
-from watchgrain.sources.daily_files import read_searches
+from watchgrain.sources.daily_files import read_searches, search_entries
+
+log = logging.getLogger(__name__)
 
 # The columns of the monthly files and their published names.
 HEADER = {"user_id": "user_id", "most_search": "Most_Search"}
@@ -21,6 +24,8 @@ def run(
     single_file: bool = False,
 ) -> DataFrame:
     """Replace the output of the given months (default: all found), and return all the output."""
+    months = list(months or search_entries(spark, input_folder))
     top = top_keywords(read_searches(spark, input_folder, months))
-    write_monthly_csv(top, output_folder, HEADER, single_file)
+    write_monthly_csv(top, output_folder, HEADER, single_file, months)
+    log.info("wrote the top keywords of %s to %s", ", ".join(months), output_folder)
     return read_monthly_csv(spark, output_folder, HEADER)

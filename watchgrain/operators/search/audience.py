@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchgrain.functions.dates import month_start, year_month
+from watchgrain.functions.dates import month_of, month_start, year_month
 from watchgrain.functions.day_masks import day_mask
 from watchgrain.operators.common import measures
-from watchgrain.operators.common.months import month_before
 
 
 def days_late() -> Column:
@@ -60,26 +59,31 @@ def arrival_delays(searches: DataFrame) -> DataFrame:
 
 def user_turnover(searches: DataFrame) -> DataFrame:
     """Each month's new, retained and returned users, and those lost since the month before."""
-    presence = searches.select(year_month(), "user_id").distinct()
-    first_month = F.min("year_month").over(Window.partitionBy("user_id").orderBy("year_month"))
-    known = F.col("user_id").isNotNull()
-    kinds = presence.withColumns(
-        {
-            "is_new": known & (F.col("year_month") == first_month),
-            "is_retained": known & month_before("year_month", "user_id").isNotNull(),
-        }
-    )
-    months = kinds.groupBy("year_month").agg(
-        F.count("user_id").alias("users"),
-        F.count_if("is_new").alias("new_users"),
-        F.count_if("is_retained").alias("retained"),
+    # Each month of a user is repeated under the next month, to show who was there before.
+    present = searches.select("user_id", month_of()).distinct()
+    own = F.struct("month", F.lit(True).alias("is_own"))
+    following = F.struct(F.add_months("month", 1).alias("month"), F.lit(False).alias("is_own"))
+    first_month = F.min("month").over(Window.partitionBy("user_id"))
+    users = (
+        present.withColumn("first_month", first_month)
+        .select("user_id", "first_month", F.inline(F.array(own, following)))
+        .groupBy("user_id", "first_month", "month")
+        .agg(F.bool_or("is_own").alias("now"), F.bool_or(~F.col("is_own")).alias("before"))
     )
-    return months.withColumns(
-        {
-            "returned": F.col("users") - F.col("new_users") - F.col("retained"),
-            "lost": F.coalesce(month_before("users"), F.lit(0)) - F.col("retained"),
-        }
+    now, before, is_first = F.col("now"), F.col("before"), F.col("month") == F.col("first_month")
+    kinds = {
+        "users": now,
+        "new_users": is_first,
+        "retained": now & before,
+        "returned": now & ~before & ~is_first,
+        "lost": ~now,
+    }
+    known = F.col("user_id").isNotNull()
+    months = users.groupBy(year_month("month")).agg(
+        F.bool_or(now).alias("in_log"),
+        *(F.count_if(known & kind).alias(name) for name, kind in kinds.items()),
     )
+    return months.where("in_log").drop("in_log")
 
 
 def first_deliveries(searches: DataFrame) -> DataFrame:

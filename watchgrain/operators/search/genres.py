@@ -18,6 +18,7 @@ from watchgrain.operators.common.ranking import most_frequent
 from watchgrain.operators.common.skew import join_lookup
 from watchgrain.operators.search import spelling
 from watchgrain.operators.search.keywords import top_keywords, vocabulary
+from watchgrain.sources.parquet_tables import replace_table
 from watchgrain.sources.scratch import materialize, scratch_folder
 
 
@@ -108,20 +109,23 @@ def spread_genres(keywords: DataFrame, rewrites: DataFrame, dictionary: DataFram
     keywords = materialize(keywords.select("keyword"), "keywords")
     folder = scratch_folder(spark, "spread-genres")
 
-    newly = keywords.join(seeds, "keyword").select("keyword", "genre")
-    for step in count():
-        newly.write.parquet(f"{folder}/round_no={step}")
-        labelled = spark.read.schema("keyword string, genre string, round_no int").parquet(folder)
-        # Neighbours of earlier steps are all labelled by now, so only the last step can vote.
-        voters = labelled.where(F.col("round_no") == step).withColumnRenamed("keyword", "source")
-        if voters.isEmpty():
+    def store(labelled: DataFrame, step: int) -> DataFrame:
+        return replace_table(labelled.select("keyword", "genre"), f"{folder}/round_no={step}")
+
+    # Rewrites link both ways, so a step's labelled neighbours are all in it or in the step before.
+    before_last = last = store(keywords.join(seeds, "keyword"), 0)
+    for step in count(1):
+        if last.isEmpty():
             break
-        votes = edges.join(voters, "source").groupBy("keyword", "genre")
-        newly = (
-            votes.agg(F.sum("rewrites").alias("weight"))
+        votes = edges.join(last.withColumnRenamed("keyword", "source"), "source")
+        elected = (
+            votes.groupBy("keyword", "genre")
+            .agg(F.sum("rewrites").alias("weight"))
             .groupBy("keyword")
             .agg(most_frequent("genre", "weight").alias("genre"))
-            .join(labelled, "keyword", "left_anti")
+            .join(last.union(before_last), "keyword", "left_anti")
         )
+        before_last, last = last, store(elected, step)
+    labelled = spark.read.schema("keyword string, genre string, round_no int").parquet(folder)
     reached = keywords.join(labelled, "keyword", "left")
     return reached.select("keyword", or_other().alias("genre"), "round_no")

@@ -25,6 +25,7 @@ from watchgrain.operators.search.keywords import signed_in
 from watchgrain.sources.scratch import materialize_counted
 
 _COUNTERS_PER_TASK = 4_000_000
+_FEWEST_BLOCKS = 16
 _COUNT_SCHEMA = "id int, partners array<int>, shared array<bigint>, audience_sums array<bigint>"
 _RANK_SCHEMA = "id int, related_rank int, partner int, shared_users bigint, similarity double"
 
@@ -48,8 +49,8 @@ def related_titles(
     titles, title_count = materialize_counted(
         numbered.withColumn("id", F.col("id").cast("int")), "titles"
     )
-    stripes = max(1, math.ceil(title_count**2 / _COUNTERS_PER_TASK))
     shards = max(1, math.ceil(rows / rows_per_shard))
+    stripes = math.ceil(max(title_count**2 / _COUNTERS_PER_TASK, _FEWEST_BLOCKS / shards))
 
     baskets = (
         audiences.join(titles, "title")

@@ -98,27 +98,38 @@ def transition_matrix(interests: DataFrame) -> DataFrame:
 def project_shares(interests: DataFrame, months_ahead: int = 12) -> DataFrame:
     """Carry the latest month's genre shares forward as a Markov chain of all observed moves.
 
-    The log is reduced once to counts by month and pair of genres, and each month ahead is one
-    product of that small matrix with the shares.
+    The log is reduced once to counts by month and pair of genres. What is left has a cell per pair
+    of genres whatever the size of the log, and each month ahead is one product with that matrix.
     """
     cells = month_over_month(interests).groupBy("year_month", "previous_category", "category")
     counts = materialize(cells.agg(F.count("*").alias("users")), "genre-moves")
-    chances = materialize(_move_chances(counts), "move-chances")
 
     latest = counts.agg(F.max("year_month")).scalar()
     in_latest = F.when(F.col("year_month") == latest, F.col("users")).otherwise(0)
-    present = counts.select(F.col("category").alias("genre"), in_latest.alias("users"))
-    genres = present.groupBy("genre").agg(F.sum("users").alias("users"))
-    everyone = genres.agg(F.sum("users")).scalar()
-    paths = genres.select("genre", F.array(F.col("users") / everyone).alias("shares"))
+    present = counts.select(F.col("category").alias("to_genre"), in_latest.alias("users"))
+    inflow = F.when(F.col("chance") > 0, F.struct("genre", "chance"))
+    chain = (
+        present.unionByName(_move_chances(counts), allowMissingColumns=True)
+        .groupBy("to_genre")
+        .agg(F.sum("users").alias("users"), F.sort_array(F.collect_list(inflow)).alias("inflows"))
+        .agg(_by_genre("users"), _by_genre("inflows"), F.sum("users").alias("everyone"))
+    )
+
+    def month_later(shares: Column) -> Column:
+        def add_inflow(so_far: Column, inflow: Column) -> Column:
+            return so_far + shares[inflow["genre"]] * inflow["chance"]
+
+        return F.transform_values(
+            "inflows", lambda _, inflows: F.aggregate(inflows, F.lit(0.0), add_inflow)
+        )
 
-    for _ in range(months_ahead):
-        own_past = F.max(F.when(F.col("genre") == F.col("to_genre"), F.col("shares")))
-        inflow = F.sum(F.element_at("shares", -1) * F.col("chance"))
-        arrivals = paths.join(chances, "genre").groupBy("to_genre")
-        paths = arrivals.agg(F.array_append(own_past, inflow)).toDF("genre", "shares")
-    steps = paths.select("genre", F.posexplode("shares").alias("months_ahead", "share"))
-    return steps.select("months_ahead", "genre", "share")
+    path = F.aggregate(
+        F.array_repeat(F.lit(None), months_ahead),
+        F.array(F.transform_values("users", lambda _, users: users / F.col("everyone"))),
+        lambda months, _: F.array_append(months, month_later(F.element_at(months, -1))),
+    )
+    steps = chain.select(F.posexplode(path).alias("months_ahead", "shares"))
+    return steps.select("months_ahead", F.explode("shares").alias("genre", "share"))
 
 
 def mix_drift(searches: DataFrame, dictionary: DataFrame, before: str, after: str) -> DataFrame:
@@ -148,6 +159,11 @@ def mix_drift(searches: DataFrame, dictionary: DataFrame, before: str, after: st
     )
 
 
+def _by_genre(value: str) -> Column:
+    """Aggregate: the ``value`` of every ``to_genre`` as one map."""
+    return F.map_from_entries(F.collect_list(F.struct("to_genre", value))).alias(value)
+
+
 def _move_chances(counts: DataFrame) -> DataFrame:
     """The ``chance`` of going from ``genre`` to ``to_genre``; always with a row for staying."""
     moves = counts.where(F.col("previous_category").isNotNull())

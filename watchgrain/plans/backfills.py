@@ -17,7 +17,7 @@ from watchgrain.plans.sql_parts import (
     TOP_KEYWORDS,
     VIEWING,
 )
-from watchgrain.sources.parquet_tables import partition_values
+from watchgrain.sources.partitions import partition_values
 from watchgrain.sources.scratch import scratch_folder
 from watchgrain.sources.tables import Tables
 

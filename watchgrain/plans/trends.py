@@ -20,7 +20,7 @@ from watchgrain.plans.sql_parts import (
     next_month,
     trend_by,
 )
-from watchgrain.sources.parquet_tables import partition_values
+from watchgrain.sources.partitions import partition_values
 from watchgrain.sources.scratch import materialize, scratch_folder
 from watchgrain.sources.tables import Tables
 

@@ -9,12 +9,13 @@ import re
 import uuid
 from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from watchgrain.sources import filesystem
 from watchgrain.sources.filesystem import MissingInputError
+from watchgrain.sources.partitions import replace_partitions
 
 _DIALECT = {
     "header": True,
@@ -32,21 +33,26 @@ def write_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
 
     ``single_file`` passes all rows through one task, so it is for small exports only.
     """
-    _writer(rows.repartition(1) if single_file else rows).csv(folder)
+    parts = rows.repartition(1) if single_file else rows
+    parts.write.mode("overwrite").options(**_DIALECT).csv(folder)
 
 
 def write_monthly_csv(
-    rows: DataFrame, folder: str, header: Mapping[str, str], single_file: bool = False
+    rows: DataFrame,
+    folder: str,
+    header: Mapping[str, str],
+    single_file: bool = False,
+    months: Iterable[str] = (),
 ) -> None:
     """Write one ``year_month=yyyyMM`` CSV folder per month of the rows, all in one job.
 
     ``header`` maps the columns to write to their names in the files. The months of the rows are
-    replaced and any other month in ``folder`` stays. ``single_file`` passes each month through one
-    task, so it is for small exports only.
+    replaced, and so are ``months`` even without rows; any other month in ``folder`` stays.
+    ``single_file`` passes each month through one task, so it is for small exports only.
     """
     named = rows.select("year_month", *header).toDF("year_month", *header.values())
-    writer = _writer(named.repartition("year_month") if single_file else named)
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy("year_month").csv(folder)
+    parts = named.repartition("year_month") if single_file else named
+    replace_partitions(parts, folder, ["year_month"], zip(months), "csv", **_DIALECT)
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
@@ -96,7 +102,3 @@ def read_monthly_csv(
 
 def _text_schema(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
-
-
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").options(**_DIALECT)

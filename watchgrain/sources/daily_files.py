@@ -5,6 +5,7 @@ However many days are asked for, they are read by one scan, and only those days
 
 import re
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,10 @@ from watchgrain.sources.tables import flatten_viewing
 _SEARCH_ENTRY_NAME = r"([0-9]{8})(?:\.parquet)?"
 
 
+def viewing_file_name(day: date) -> str:
+    return f"{day:%Y%m%d}.json"
+
+
 def read_viewing_lines(
     spark: SparkSession, folder: str, days: DayRange | None = None, missing_ok: bool = False
 ) -> DataFrame:
@@ -26,7 +31,7 @@ def read_viewing_lines(
     entries are read, stray ones included, which is what an audit or a quarantine needs.
     """
     names = {name for name in filesystem.list_names(spark, folder) if name[0] not in "._"}
-    wanted = names if days is None else {f"{day:%Y%m%d}.json" for day in days.days()}
+    wanted = names if days is None else set(map(viewing_file_name, days.days()))
     if not missing_ok and (wanted - names or not names):
         lacking = ", ".join(sorted(wanted - names)) or "viewing files"
         raise MissingInputError(f"{folder} lacks {lacking}")

@@ -1,4 +1,4 @@
-"""Plain Parquet tables, replaced as a whole or a few partitions at a time."""
+"""Plain Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,18 +12,6 @@ def replace_table(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def replace_partitions(rows: DataFrame, folder: str, *columns: str) -> None:
-    """Replace the partitions that occur in ``rows``, and leave the files of all others alone."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*columns).parquet(folder)
-
-
-def clear_partition(like: DataFrame, folder: str) -> None:
-    """Overwrite the partition in ``folder``, if there is one, with an empty result."""
-    if filesystem.exists(like.sparkSession, folder):
-        like.limit(0).write.mode("overwrite").parquet(folder)
-
-
 def read_or_empty(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """A table with its columns in the schema's order; no rows if it was never written."""
     empty = no_rows(spark, schema)
@@ -35,8 +23,3 @@ def read_or_empty(spark: SparkSession, folder: str, schema: StructType | str) ->
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimiser knows to be empty, and so drops from unions and joins."""
     return spark.createDataFrame([], schema).limit(0)
-
-
-def partition_values(rows: DataFrame, column: str) -> list:
-    """The sorted non-null values of a partition column: days, months or ranges, never keys."""
-    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())

@@ -16,7 +16,8 @@ from watchgrain.operators.search.audience import days_late
 from watchgrain.operators.search.genres import with_genre
 from watchgrain.operators.search.keywords import typed
 from watchgrain.sources import schemas
-from watchgrain.sources.parquet_tables import partition_values, read_or_empty
+from watchgrain.sources.parquet_tables import read_or_empty
+from watchgrain.sources.partitions import partition_values
 from watchgrain.streaming.job import StreamingJob
 
 LATENESS_DAYS = 3

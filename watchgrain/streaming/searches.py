@@ -9,7 +9,8 @@ from watchgrain.operators.search.genres import with_genre
 from watchgrain.operators.search.keywords import most_searched, signed_in
 from watchgrain.operators.search.trends import month_over_month
 from watchgrain.sources import schemas
-from watchgrain.sources.parquet_tables import partition_values, read_or_empty, replace_partitions
+from watchgrain.sources.parquet_tables import read_or_empty
+from watchgrain.sources.partitions import partition_values, replace_partitions
 from watchgrain.streaming.job import StreamingJob
 
 
@@ -31,7 +32,7 @@ class DistinctSearches(StreamingJob):
         )
         new = first_deliveries(batch).join(earlier, "event_id", "left_anti")
         by_day = new.hint("rebalance", "log_date").withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(by_day, f"{self.folder}/searches", "log_date", "batch_id")
+        replace_partitions(by_day, f"{self.folder}/searches", ["log_date", "batch_id"])
 
     def _stored(self) -> DataFrame:
         schema = f"{schemas.SEARCH_LOG}, batch_id bigint"

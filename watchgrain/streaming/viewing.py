@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from watchgrain.functions.categories import DEFAULT_RULES, HIGH_ACTIVITY_DAYS, ProfileRules
 from watchgrain.operators.viewing import habits, profile
 from watchgrain.operators.viewing.raw_lines import usable_viewing
-from watchgrain.sources.parquet_tables import partition_values
+from watchgrain.sources.partitions import partition_values
 from watchgrain.streaming.job import StreamingJob
 
 
