@@ -200,6 +200,22 @@ def test_the_genre_job_reports_its_counts_and_asks_a_cache_first(spark, tmp_path
     )
 
 
+def test_a_stopped_genre_job_keeps_the_answers_it_paid_for(
+    spark, tmp_path, monkeypatch, stop_at_commit
+):
+    monkeypatch.setattr(keyword_genre, "CALLS_PER_WAVE", 1)
+    (tmp_path / "202206.csv").write_text("user_id,Most_Search\n1,a\n2,b\n")
+    folders, cache = (str(tmp_path), f"{tmp_path}/out"), GenreCache(spark, f"{tmp_path}/cache")
+
+    def classify_as(genre):
+        model = RemoteClassifier(lambda keywords: json.dumps(dict.fromkeys(keywords, genre)))
+        return keyword_genre.run(spark, *folders, model, batch_size=1, cache=cache).output
+
+    with stop_at_commit(3):
+        classify_as("Drama")
+    assert_rows(classify_as("News").select("most_search", "genre"), [("a", "Drama"), ("b", "News")])
+
+
 def test_the_genre_job_can_use_the_newest_saved_model(spark, run, tmp_path, stop_at_commit):
     def train(genre):
         examples = dictionary_frame(spark, {"haunted house": genre, "evening bulletin": "News"})
@@ -209,6 +225,7 @@ def test_the_genre_job_can_use_the_newest_saved_model(spark, run, tmp_path, stop
     train("Horror")
     with stop_at_commit(1):
         train("Drama")
+    # The misspelled search is made up for the test.
     (tmp_path / "202206.csv").write_text("user_id,Most_Search\n1,HAUNTED huose\n2,\n")
     assert run("keyword-genres --input @ --output @out --trained-model @model") == 0
     assert read_csv(tmp_path / "out")[1] == [["1", "HAUNTED huose", "Horror"], ["2", "", "Other"]]

@@ -64,6 +64,10 @@ def test_a_viewing_line_is_parsed_once_and_inside_the_jvm(spark):
     assert "Python" not in text
 
 
+def test_a_reply_is_parsed_once_even_where_its_answers_are_filtered(plan):
+    assert plan("genre_reply_accuracy").count("from_json(MapType") == 1
+
+
 def test_a_hot_key_is_split_in_a_join_to_a_computed_lookup(hot_rows):
     joined = join_lookup(hot_rows, hot_rows.groupBy("keyword").count(), "keyword")
     assert len(joined.collect()) == 30_000

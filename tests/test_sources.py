@@ -34,13 +34,14 @@ def test_viewing_entries_may_be_files_or_folders_and_only_the_range_is_read(spar
     (inbox / "20220402.json" / "part-12345678.txt").write_text("three")
     (inbox / "20220403.json").write_text("later")
     (inbox / "20220401.json.tmp").write_text("stray")
+    (inbox / "20220401 [copy].json").write_text("stray")
     lines = daily_files.read_viewing_lines(
         spark, f"{inbox}/", DayRange.parse("20220401", "20220402")
     )
     assert_rows(
         lines, [("20220401.json", "one"), ("20220401.json", "two"), ("20220402.json", "three")]
     )
-    assert daily_files.read_viewing_lines(spark, str(inbox)).count() == 5
+    assert daily_files.read_viewing_lines(spark, str(inbox)).count() == 6
 
 
 def test_every_missing_viewing_day_is_named(spark, inbox):
@@ -70,6 +71,7 @@ def test_search_entries_are_read_by_column_name_and_dated_by_their_own(spark, in
 @pytest.mark.parametrize("single_file", [False, True])
 def test_any_text_survives_the_monthly_csv_files(spark, tmp_path, single_file):
     chance = random.Random(1)
+    # Made-up texts of the characters that CSV readers and writers stumble over.
     characters = 'a ,"\\\n\r\t#\'\x00\x1a\x85\u2028\ufeff'
     noise = ["".join(chance.choices(characters, k=chance.randint(1, 6))) for _ in range(8000)]
     texts = [None, *AWKWARD_TEXTS, "đ" * 50_000, *noise]

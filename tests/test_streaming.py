@@ -24,7 +24,7 @@ def write_rows(path, table: str, rows: list[dict]) -> None:
 
 
 class Inbox:
-    """A folder that daily search entries land in."""
+    """A folder that daily entries land in."""
 
     def __init__(self, spark, folder):
         folder.mkdir()
@@ -67,6 +67,8 @@ def test_profiles_take_files_in_any_order_and_pass_over_bad_ones(spark, inbox, o
 
     land("20220502.json", 1)
     land("20220431.json", 100)
+    # The bad line above and this broken archive are made up for the test.
+    (inbox.folder / "20220503.json.gz").write_text("not an archive")
     assert_rows(feed(), [("202205", 1, 1)])
     land("20220401.json", 2)
     land("20220501.json", 4)
@@ -96,6 +98,8 @@ def test_an_alert_comes_with_the_completing_day_and_moves_with_a_late_one(
 
 def test_a_repeated_search_is_dropped_however_late_it_comes(spark, inbox, out, monkeypatch):
     job = searches.DistinctSearches(spark, out)
+    # This half-written file is made up for the test.
+    (inbox.folder / "20220602.tmp").write_text("not parquet")
     inbox.land("20220601", ("1", "b", None, 1), ("1", "a", None, 1), (None, None, None, 2))
     inbox.feed(job)
     inbox.land("20240101", ("1", "again", None, 1), ("1", "new", None, 3))

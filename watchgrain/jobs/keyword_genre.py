@@ -12,10 +12,12 @@ from watchgrain.jobs import top_keyword
 from watchgrain.jobs.incremental import GenreCache
 from watchgrain.operators.search.classifiers import (
     BATCH_SIZE,
+    CALLS_PER_WAVE,
     MAX_CONCURRENT_CALLS,
     Classifier,
     distinct_keywords,
     keyword_requests,
+    waves,
 )
 from watchgrain.operators.search.genres import with_genre
 from watchgrain.operators.search.replies import answered_keywords
@@ -53,8 +55,8 @@ def run(
 ) -> Report:
     """Classify the given months (default: all found). A keyword is sent once for all of them.
 
-    With a ``cache``, keywords that an earlier run had answered are not sent again. With
-    ``listed_genres_only``, an answer outside the listed genres becomes Other.
+    A ``cache`` takes the answers after every wave of calls, and the keywords in it are never sent
+    again. With ``listed_genres_only``, an answer outside the listed genres becomes Other.
     """
     months = list(months or csv_months(spark, input_folder))
     top = read_monthly_csv(spark, input_folder, top_keyword.HEADER, months)
@@ -62,13 +64,13 @@ def run(
     keywords, wanted = materialize_counted(distinct_keywords(top), "keywords")
     log.info("%d rows hold %d distinct keywords", rows, wanted)
 
-    def ask(unknown: DataFrame) -> DataFrame:
-        return classifier.answer(keyword_requests(unknown, batch_size), max_concurrent_calls)
-
     if cache is None:
-        answers = answered_keywords(ask(keywords))
+        requests = keyword_requests(keywords, batch_size)
+        answers = answered_keywords(classifier.answer(requests, max_concurrent_calls))
     else:
-        cache.load(uuid.uuid4().hex, ask(keywords.join(cache.read(), "keyword", "left_anti")))
+        requests = keyword_requests(keywords.join(cache.read(), "keyword", "left_anti"), batch_size)
+        for wave in waves(requests, CALLS_PER_WAVE):
+            cache.load(uuid.uuid4().hex, classifier.answer(wave, max_concurrent_calls))
         answers = cache.read().join(keywords, "keyword", "left_semi")
     genre = listed_or_other().alias("genre") if listed_genres_only else "genre"
     genres, answered = materialize_counted(answers.select("keyword", genre), "genres")

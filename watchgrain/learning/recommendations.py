@@ -28,32 +28,43 @@ def recommend_titles(
     history, picks = materialize_counted(history, "history")
     shelves = materialize(_shelves(history, dictionary), "shelves")
 
-    seen = history.join(shelves, "title").groupBy("user_id", "shelf").agg(
-        F.collect_list("place").alias("places"), F.count("*").alias("own_titles")
-    )
-    unseen = F.array_except(F.sequence(F.lit(0), F.col("own_titles") + limit - 1), "places")
-    offers = seen.select(
-        "user_id", "shelf", "own_titles", F.explode(F.slice(unseen, 1, limit)).alias("place")
-    ).join(shelves, ["shelf", "place"])
-
-    own_genre = F.when(F.col("shelf") != _ALL_TITLES, F.col("own_titles")).otherwise(0)
-    weight = F.col("users") * (own_genre / F.col("shelf_users") + smoothing / max(picks, 1))
-    candidates = offers.repartition("user_id").groupBy("user_id", "title").agg(
-        F.max(weight).alias("weight"), F.max("own_titles").alias("own_titles")
+    own_titles = F.col("own_titles")
+    unseen = F.array_except(F.sequence(F.lit(0), own_titles + limit - 1), "places")
+    offers = (
+        _tastes(history, shelves)
+        .withColumn("place", F.explode(F.slice(unseen, 1, limit)))
+        .join(shelves, ["shelf", "place"])
     )
-    # The shelf of all titles offers something to every user here, and counts their whole history.
-    history_size = F.max("own_titles").over(Window.partitionBy("user_id"))
-    scored = candidates.withColumn("score", F.col("weight") / (history_size + smoothing))
+    # A title of one of the user's genres is offered by that genre's shelf, with its full weight.
+    from_own_genre = F.col("shelf") != _ALL_TITLES
+    candidates = offers.where(from_own_genre | ~F.array_contains("own_shelves", F.col("home")))
+
+    taste = F.when(from_own_genre, own_titles).otherwise(0) / F.col("shelf_users")
+    weight = F.col("users") * (taste + smoothing / max(picks, 1))
+    scored = candidates.withColumn("score", weight / (F.col("history_size") + smoothing))
     ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "title"], limit, "title_rank")
     return ranked.select("user_id", "title_rank", "title", "score")
 
 
+def _tastes(history: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Per user and shelf that they picked from: the ``places`` picked, at most the dictionary."""
+    picked = history.join(shelves, "title").groupBy("user_id", "shelf")
+    whole_user = Window.partitionBy("user_id")
+    return picked.agg(
+        F.collect_list("place").alias("places"), F.count("*").alias("own_titles")
+    ).withColumns(
+        {
+            "history_size": F.max("own_titles").over(whole_user),
+            "own_shelves": F.collect_list("shelf").over(whole_user),
+        }
+    )
+
+
 def _shelves(history: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Every title twice: with its ``place`` by users in its genre, and among all titles."""
+    """Every title twice, with its ``place`` by users: on its genre's ``home`` shelf, and on all."""
     titles = history.groupBy("title").agg(F.count("*").alias("users"))
-    names = F.array(F.concat(F.lit("genre "), "genre"), F.lit(_ALL_TITLES))
-    shelved = with_genre(titles, dictionary, "title").select(
-        F.explode(names).alias("shelf"), "title", "users"
-    )
+    home = F.concat(F.lit("genre "), "genre").alias("home")
+    homed = with_genre(titles, dictionary, "title").select("title", "users", home)
+    shelved = homed.withColumn("shelf", F.explode(F.array("home", F.lit(_ALL_TITLES))))
     placed = with_position(shelved, [F.desc("users"), "title"], "place", ["shelf"])
     return with_group_totals(placed, ["shelf"], "title", shelf_users=(F.sum, "users"))

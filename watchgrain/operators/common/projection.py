@@ -8,6 +8,7 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value, such as a JSON parse, that later steps filter on.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, once
-    for every mention. It does not push one below a generator.
+    for every mention. It does not push one below a generator. The value is computed ahead of that
+    generator, because inside one Spark may interpret it instead of compiling it.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

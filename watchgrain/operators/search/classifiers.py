@@ -20,10 +20,11 @@ from watchgrain.operators.search.genres import cascade_genres, with_examples
 from watchgrain.operators.search.replies import decode_replies
 from watchgrain.sources import schemas
 from watchgrain.sources.parquet_tables import read_or_empty
-from watchgrain.sources.scratch import materialize_counted, scratch_folder
+from watchgrain.sources.scratch import materialize, scratch_folder
 
 BATCH_SIZE = 50
 MAX_CONCURRENT_CALLS = 30
+CALLS_PER_WAVE = 10_000
 
 
 def distinct_keywords(rows: DataFrame, column: str = "most_search") -> DataFrame:
@@ -53,6 +54,15 @@ def keyword_requests(keywords: DataFrame, batch_size: int = BATCH_SIZE) -> DataF
     return batches.agg(F.sort_array(F.collect_list("keyword")).alias("keywords"))
 
 
+def waves(requests: DataFrame, calls_per_wave: int) -> Iterator[DataFrame]:
+    """Numbered requests in consecutive parts, so that paid answers can be stored in between."""
+    stored = materialize(requests.select("request_id", "keywords"), "requests")
+    lowest, highest = stored.agg(F.min("request_id"), F.max("request_id")).first()
+    if lowest is not None:
+        for first in range(lowest, highest + 1, calls_per_wave):
+            yield stored.where(F.col("request_id").between(first, first + calls_per_wave - 1))
+
+
 def asked_keywords(requests: DataFrame) -> DataFrame:
     """One row per request and keyword, for classifiers that work on tables."""
     return requests.select("request_id", F.explode("keywords").alias("keyword"))
@@ -114,7 +124,7 @@ class RemoteClassifier:
     """
 
     ask: Callable[[list[str]], str]
-    calls_per_wave: int = 10_000
+    calls_per_wave: int = CALLS_PER_WAVE
 
     def answer(self, requests: DataFrame, max_concurrent_calls: int) -> DataFrame:
         if max_concurrent_calls < 1:
@@ -125,12 +135,10 @@ class RemoteClassifier:
         tasks = max(n for n in range(1, cores + 1) if max_concurrent_calls % n == 0)
         make_calls = _call_maker(self.ask, threads=max_concurrent_calls // tasks)
 
-        requests, total = materialize_counted(requests.select("request_id", "keywords"), "requests")
         folder = scratch_folder(spark, "calls")
-        for first in range(0, total, self.calls_per_wave):
-            in_wave = F.col("request_id").between(first, first + self.calls_per_wave - 1)
-            wave = requests.where(in_wave).repartition(tasks)
-            calls = wave.mapInArrow(make_calls, f"{wave.schema.toDDL()}, reply string")
+        for wave in waves(requests, self.calls_per_wave):
+            schema = f"{wave.schema.toDDL()}, reply string"
+            calls = wave.repartition(tasks).mapInArrow(make_calls, schema)
             calls.withColumn("requested_at", _utc_now()).write.mode("append").parquet(folder)
         return read_or_empty(spark, folder, schemas.CLASSIFIER_REPLIES)
 

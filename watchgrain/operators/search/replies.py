@@ -149,11 +149,11 @@ def _with_answers(calls: DataFrame) -> DataFrame:
     array is null.
     """
     cut, raw = F.col("cut"), F.col("raw")
-    parsed = with_column_once(calls, "cut", strict_json.outermost_braces(F.col("reply")))
-    parsed = with_column_once(
-        parsed, "raw", F.when(strict_json.is_json_object(cut), strict_json.raw_members(cut))
+    parsed = (
+        calls.withColumn("cut", strict_json.outermost_braces(F.col("reply")))
+        .withColumn("raw", F.when(strict_json.is_json_object(cut), strict_json.raw_members(cut)))
+        .withColumn("keywords", F.array_distinct(F.array_compact("keywords")))
     )
-    parsed = parsed.withColumn("keywords", F.array_distinct(F.array_compact("keywords")))
     answers = F.transform("keywords", lambda keyword: strict_json.string_member(raw, keyword))
     answered = with_column_once(parsed, "answers", F.when(raw.isNotNull(), answers))
     failed = F.col("reply").isNull().alias("failed")

@@ -31,19 +31,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     options = {**strict_json.STRICT_OPTIONS, "columnNameOfCorruptRecord": "_misfit"}
     record = F.from_json(line, f"{schemas.VIEWING_LINE}, _misfit string", options)
-    parsed = F.struct(record.alias("record"), file_day().alias("day"))
-    judged = with_column_once(lines, "_parsed", parsed)
-    judged = with_column_once(judged, "status", _status(line, F.col("_parsed")))
-
-    source = F.when(F.col("status") == OK, F.col("_parsed.record._source"))
-    return judged.select(
-        *lines.columns,
-        "status",
-        F.col("_parsed.day").alias("log_date"),
-        source["Contract"].alias("contract"),
-        source["AppName"].alias("app_name"),
-        source["TotalDuration"].cast("bigint").alias("total_duration"),
-    )
+    source = F.col("_record._source")
+    values = {
+        "contract": source["Contract"],
+        "app_name": source["AppName"],
+        "total_duration": source["TotalDuration"].try_cast("bigint"),
+    }
+    parsed = lines.withColumns({"_record": record, "log_date": file_day()}).withColumns(values)
+    judged = with_column_once(parsed, "status", _status(line, F.col("_record")))
+    if_ok = (F.when(F.col("status") == OK, F.col(name)).alias(name) for name in values)
+    return judged.select(*lines.columns, "status", "log_date", *if_ok)
 
 
 def usable_viewing(lines: DataFrame) -> DataFrame:
@@ -107,15 +104,15 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def _status(line: Column, parsed: Column) -> Column:
-    source, fits = parsed["record"]["_source"], parsed["record"]["_misfit"].isNull()
+def _status(line: Column, record: Column) -> Column:
+    source, fits = record["_source"], record["_misfit"].isNull()
     # A line that fits the schema closes two objects. If its second closing brace is also its last
     # character nothing can follow them, which spares nearly all lines the second parse.
     ends_there = F.octet_length(F.substring_index(line, "}", 2)) == F.octet_length(line) - 1
     well_formed = (fits & source.isNotNull() & ends_there) | strict_json.is_json_object(line)
     duration_type = F.coalesce(F.schema_of_variant(source["TotalDuration"]), F.lit("VOID"))
     return (
-        F.when(parsed["day"].isNull(), "stray_file")
+        F.when(F.col("log_date").isNull(), "stray_file")
         .when(~well_formed, F.when(line.rlike(r"\A[ \t]*\z"), "blank").otherwise("malformed"))
         .when(source.isNull(), "no_source")
         .when(fits & duration_type.isin("BIGINT", "VOID"), OK)

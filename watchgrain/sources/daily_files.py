@@ -37,15 +37,20 @@ def read_viewing_lines(
         raise MissingInputError(f"{folder} lacks {lacking}")
     if not wanted & names:
         return spark.createDataFrame([], "file_name string, line_text string")
-    paths = [f"{folder}/{name}" for name in sorted(wanted & names)]
+    # A stray name may hold characters that Spark would take for a pattern, so none is passed on.
+    paths = [f"{folder}/{name}" for name in sorted(wanted & names)] if days else [folder]
     text = spark.read.text(paths, recursiveFileLookup=True)
     return _named_lines(text, filesystem.entry_name(spark, folder))
 
 
 def stream_viewing_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """:func:`read_viewing_lines` as a stream of the entries that land in ``folder``."""
+    """:func:`read_viewing_lines` as a stream of the ``.json`` entries that land in ``folder``.
+
+    Other files are never opened, so one that is half-written or about to be renamed does no harm.
+    """
     text = spark.readStream.options(**options).text(folder, recursiveFileLookup=True)
-    return _named_lines(text, filesystem.entry_name(spark, folder))
+    lines = _named_lines(text, filesystem.entry_name(spark, folder))
+    return lines.where(F.col("file_name").endswith(".json"))
 
 
 def stream_viewing_records(spark: SparkSession, folder: str, **options: str) -> DataFrame:
