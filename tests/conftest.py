@@ -71,8 +71,10 @@ def like_a_cluster(configure):
 
 
 @pytest.fixture
-def database() -> Database:
+def database(spark, tmp_path_factory) -> Database:
     """An empty Derby database inside the test session's JVM. It needs no server and no port."""
+    log_file = tmp_path_factory.getbasetemp() / "derby.log"
+    spark._jvm.System.setProperty("derby.stream.error.file", str(log_file))
     return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
 
 

@@ -29,7 +29,7 @@ def near_pairs(texts: DataFrame, targets: DataFrame, max_distance: int) -> DataF
         for shift in range(-n, n + 1)
         if abs(surplus - shift) <= max_distance - n
     ]
-    aligned = fan_out(texts, *texts.columns).select("*", F.inline(F.array(*alignments)))
+    aligned = fan_out(texts).select("*", F.inline(F.array(*alignments)))
     target_length = F.length("text") - F.col("surplus")
     probe = _segment(F.col("text"), target_length, F.col("n"), segments, F.col("shift"))
     probes = aligned.withColumn("probe", probe).select(*texts.columns, "probe.*")
@@ -58,7 +58,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     gaps = F.sequence(F.lit(0), F.length(text))
     rest = F.concat(F.left(text, gap - 1), F.substr(text, gap + 1))
     rests = (
-        fan_out(hopeful.withColumn("a", signature(text)), "a")
+        fan_out(hopeful.withColumn("a", signature(text)))
         .withColumn("gap", F.explode(gaps))
         .select("a", signature(rest).alias("rest"), gap)
     )

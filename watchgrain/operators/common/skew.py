@@ -64,6 +64,7 @@ def fan_out(rows: DataFrame, *spread_by: str) -> DataFrame:
     """Spread rows over all tasks ahead of a step that multiplies them or is slow per row.
 
     Adaptive execution sizes tasks by the bytes they read, and would give such a step too few.
+    ``spread_by`` keeps equal rows together; Spark skips the step if they are already grouped so.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(min(_shuffle_tasks(rows), 4 * cores), *spread_by)

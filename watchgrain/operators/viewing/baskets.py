@@ -73,7 +73,7 @@ def _itemset_counts(viewing: DataFrame, codes: list[str]) -> DataFrame:
         F.array(F.lit(0).cast("long")),
         lambda sets, member: F.concat(sets, F.transform(sets, lambda one: one + bit(member))),
     )
-    held = fan_out(distinct, "basket").select(F.explode(subsets).alias("itemset"), "baskets")
+    held = fan_out(distinct).select(F.explode(subsets).alias("itemset"), "baskets")
     return held.groupBy("itemset").agg(F.sum("baskets").alias("baskets"))
 
 
