@@ -142,6 +142,10 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
         for place in (0, length // 2, length - 1):
             long = "".join(chance.choices("abc", k=length))
             texts |= {long, long[:place] + chance.choice(["", "x"]) + long[place + 1 :]}
+    for place in range(122):
+        for removed in (0, 1):
+            long = "".join(chance.choices("abc", k=121))
+            texts |= {long, long[:place] + "x" + long[place + removed :]}
     frame = spark.createDataFrame(list(zip(texts)), "text string")
     text_of = dict(frame.select(edit_distance.signature(F.col("text")), "text").collect())
     links = [(text_of[a], text_of[b]) for a, b in edit_distance.one_edit_links(frame).collect()]

@@ -12,6 +12,7 @@ from watchgrain.functions.genres import GENRE_EXAMPLES, GENRE_HINTS, GENRES
 from watchgrain.functions.text import match_key, plain_words
 from watchgrain.operators.search.genres import spread_genres
 from watchgrain.operators.search.name_repair import repair_names
+from watchgrain.operators.search.spelling import variant_clusters
 from watchgrain.plans import genres, spelling
 from watchgrain.plans.keywords import SEARCH_REFORMULATIONS_SQL
 from watchgrain.sources.tables import Tables
@@ -89,6 +90,15 @@ def test_variant_clusters_equal_brute_force(spark, folder):
     assert_rows(spelling.keyword_variant_clusters(spark, folder), expected)
 
 
+def test_pasted_texts_are_compared_in_full(spark):
+    # Made-up pastes: a long text, a twin with a typo near its end, and one with two typos.
+    text = "".join(random.Random(8).choices("abcdef", k=100_000))
+    pastes = [text, f"{text[:-9]}x{text[-8:]}", f"y{text[:-1]}y"]
+    clusters = variant_clusters(keyword_frame(spark, pastes))
+    sizes = dict(clusters.select("match_key", "cluster_size").collect())
+    assert [sizes[paste] for paste in pastes] == [2, 2, 1]
+
+
 def test_spread_genres_equal_brute_force(spark, folder):
     keywords = brute_force.keyword_counts(folder)
     labelled = {k: (genre, 0) for k, genre in listed_entries(folder).items() if k in keywords}

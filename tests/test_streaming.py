@@ -172,6 +172,15 @@ def test_a_keyword_outside_the_list_can_overtake_with_late_searches(
     assert_rows(job.read(), [(at, *row) for at in starts for row in [(1, "c", 4), (2, "a", 3)]])
 
 
+def test_a_day_that_comes_out_of_order_is_not_lost_silently(spark, inbox, out, caplog):
+    job = event_time.TrendingKeywords(spark, out)
+    for day in ("20", "21", "01"):
+        assert "out of order" not in caplog.text
+        inbox.land(f"202206{day}", ("1", "a", june(f"{day} 12:00")))
+        inbox.feed(job)
+    assert "batch 2 lost rows" in caplog.text
+
+
 @pytest.mark.parametrize("failing_commit", [1, 2])
 def test_a_late_search_unites_two_sessions_across_midnight(
     spark, inbox, out, stop_at_commit, failing_commit

@@ -49,19 +49,15 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     once per character, so it travels as its :func:`signature`.
     """
     text, gap = F.col("text"), F.col("gap")
-    is_long = F.length(text) > _LONG_TEXT
-    # A long text's neighbour may be one character short of long.
-    with_twin = _sharing_a_half(texts.where(F.length(text) >= _LONG_TEXT))
-    hopeful = texts.where(~is_long).select(text).union(with_twin.where(is_long))
+    named = texts.select(signature(text).alias("a"), text)
+    # Texts right at the limit go both ways, since their neighbours may be on either side of it.
+    short = fan_out(named.where(F.length(text) <= _LONG_TEXT))
+    all_gaps = short.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
+    gaps = all_gaps.unionByName(_hopeful_gaps(named.where(F.length(text) >= _LONG_TEXT)))
 
     # Gap 0 lies before the text and deletes nothing, so there a text is its own rest.
-    gaps = F.sequence(F.lit(0), F.length(text))
     rest = F.concat(F.left(text, gap - 1), F.substr(text, gap + 1))
-    rests = (
-        fan_out(hopeful.withColumn("a", signature(text)))
-        .withColumn("gap", F.explode(gaps))
-        .select("a", signature(rest).alias("rest"), gap)
-    )
+    rests = gaps.select("a", signature(rest).alias("rest"), gap)
     first_variant = F.min("a").over(Window.partitionBy("rest", "gap"))
     shorter_twin = F.max(F.when(gap == 0, F.col("a"))).over(Window.partitionBy("rest"))
     variants = rests.repartition("rest").withColumn("b", first_variant)
@@ -75,20 +71,26 @@ def signature(text: Column) -> Column:
     return F.when(short, text).otherwise(F.sha2(text, 256))
 
 
-def _sharing_a_half(texts: DataFrame) -> DataFrame:
-    """The texts that may have a neighbour: one edit leaves the first or the last half intact.
+def _hopeful_gaps(named: DataFrame) -> DataFrame:
+    """Each long text with only the gaps at which it may differ from a neighbour.
 
-    Listing a text's deletions takes time quadratic in its length, which this spares the pasted
-    texts that resemble no other.
+    Trying every gap takes time quadratic in the text's length. But one edit leaves everything
+    outside one block intact, so only the blocks whose outside another text shares need be tried.
     """
-    halves = []
-    for surplus in (0, 1):
-        shorter_length = F.length("text") - surplus
-        half = F.floor(shorter_length / 2).cast("int")
-        halves += [F.xxhash64(shorter_length, end("text", half)) for end in (F.left, F.right)]
-    keyed = texts.select("text", F.explode(F.array_distinct(F.array(*halves))).alias("half"))
-    counted = with_group_totals(keyed, ["half"], "text", holders=(F.sum, F.lit(1)))
-    return counted.where(F.col("holders") > 1).select("text").distinct()
+    length, shorter, start = F.length("text"), F.col("shorter"), F.col("start")
+    width = F.ceil(F.sqrt(shorter)).cast("int")
+    outside = F.xxhash64(shorter, F.left("text", start), F.right("text", shorter - start - width))
+    blocks = (
+        fan_out(named)
+        # Blocks are cut by the length of a pair's shorter text, which may be this one or the other.
+        .withColumn("shorter", F.explode(F.array(length, length - 1)))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), shorter - 1, width)))
+        .select("a", start, (start + width + 1).alias("end"), outside.alias("outside"))
+    )
+    counted = with_group_totals(blocks, ["outside"], "a", holders=(F.sum, F.lit(1)))
+    in_block = F.array_prepend(F.sequence(start + 1, F.least("end", length)), F.lit(0))
+    shared = counted.where(F.col("holders") > 1).join(named, "a")
+    return shared.select("a", "text", F.explode(in_block).alias("gap"))
 
 
 def _segment(

@@ -62,6 +62,7 @@ class HourlyGenres(StreamingJob):
         )
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Searches are running totals, and everybody's newest is the greatest. New users add up.
         totals = F.max("searches").alias("searches"), F.sum("users").alias("users")
         hours = batch.groupBy("hour", "genre").agg(*totals)
         updated = self._hold(_with_window_start(hours, "hour", "hour_start"))

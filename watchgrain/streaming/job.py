@@ -1,5 +1,6 @@
 """What all streaming jobs have in common: one folder, a checkpoint, and batches applied once."""
 
+import logging
 from abc import ABC, abstractmethod
 from contextlib import ExitStack
 
@@ -10,6 +11,8 @@ from watchgrain.session import settings
 from watchgrain.sources.merged_table import MergedTable
 from watchgrain.sources.scratch import scratch_folder, scratch_scope
 
+log = logging.getLogger(__name__)
+
 # In update mode a batch without data emits nothing, and old state is dropped by the next arrival.
 _STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -38,9 +41,7 @@ class StreamingJob(ABC):
                 checkpoint = f"{self.folder}/checkpoints/{name}"
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
                 on_exit.callback(queries[-1].stop)
-            # Waiting for the queries in turn lets a failure of any of them surface.
-            while queries:
-                queries = [query for query in queries if not query.awaitTermination(timeout=5)]
+            _watch(queries)
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -72,3 +73,21 @@ class StreamingJob(ABC):
         folder = scratch_folder(self.spark, "arrival")
         arrival.write.parquet(folder)
         return self.spark.read.schema(arrival.schema).parquet(folder)
+
+
+def _watch(queries: list[StreamingQuery]) -> None:
+    """Wait for the queries in turn, so that a failure of any of them surfaces.
+
+    Spark drops rows behind a watermark silently, so each look at a query also checks its last batch
+    for them.
+    """
+    running, warned = list(queries), set()
+    while running:
+        query = running.pop(0)
+        if not query.awaitTermination(timeout=5):
+            running.append(query)
+        last = query.lastProgress
+        if last and last.batchId not in warned:
+            if any(state.numRowsDroppedByWatermark for state in last.stateOperators):
+                warned.add(last.batchId)
+                log.warning("batch %d lost rows because their day came out of order", last.batchId)
