@@ -13,7 +13,6 @@ from watchgrain.sources.database import Database
 
 _FOR_MANY_TINY_JOBS = {
     "spark.buffer.pageSize": "1m",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
