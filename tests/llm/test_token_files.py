@@ -1,5 +1,6 @@
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,14 @@ from tests.llm.corpus import (
 from tests.support import assert_rows, tables_folder
 from watchgrain.llm import queries, tokens
 from watchgrain.llm.token_files import read_token_files, write_token_files
-from watchgrain.llm.tokens import TextEncoder, read_tokenizer, tokenizer_file
+from watchgrain.llm.tokens import TextEncoder, tokenizer_file
 
 BYTES = "byte_bpe_50k.json"
 ENCODERS = {
-    name: TextEncoder.of_definition(read_tokenizer(tokenizer_file(name)))
+    name: TextEncoder.of_definition(Path(tokenizer_file(name)).read_text("utf-8"))
     for name in (BYTES, "word_bpe_49k.json")
 }
-FRAGMENTS = [*"ae's 1.\n\t  Σé\u0301\u00a0\u2003\x1c\x85日😀", "<|endoftext|>", "'ll"]
+FRAGMENTS = [*"ae's 1.,!\n\n\t  Σé\u0301\u00a0\u2003\x1c\x85日😀", "<|endoftext|>", "'ll"]
 
 
 def encoded(encoder: TextEncoder, texts: list[str], end_id: int | None = None) -> list[list[int]]:

@@ -22,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from watchgrain.llm.arrays import map_texts, utf8_of
-from watchgrain.llm.tokens import ID_TYPE, TextEncoder, packed_ids, unpacked_ids
+from watchgrain.llm.tokens import ID_TYPE, TextEncoder, once_per_worker, packed_ids, unpacked_ids
 
 # The pieces of text that GPT-2's vocabulary encodes separately.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,10 +50,11 @@ class ByteBpe:
 
     def encode(self, text: Column | str = "text") -> Column:
         """The ids of the whole text, as binary. Null is empty, and there are no special tokens."""
+        by_word = self.pattern == GPT2_PATTERN
+        encoder = once_per_worker(lambda: TextEncoder(TreeCodec(self).encode_all, by_word))
 
         def encoded(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = TextEncoder(TreeCodec(self).encode_all, self.pattern == GPT2_PATTERN)
-            return (packed_ids(*encoder.encode(texts)) for texts in chunks)
+            return (packed_ids(*encoder().encode(texts)) for texts in chunks)
 
         return map_texts(text, "binary", encoded)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from watchgrain.llm.arrays import chunked, offsets_of, owners_of, whole_text
 from watchgrain.llm.tables import store
-from watchgrain.llm.tokens import TextEncoder, packed_ids, read_tokenizer
+from watchgrain.llm.tokens import library_encoder, packed_ids
 from watchgrain.operators.common.ranking import with_position
 
 _RUN_COLUMNS = ["length", "first", "pieces", "per_sequence", "first_sequence", "first_offset"]
@@ -32,12 +32,11 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
     Returns doc_id, piece, start (within the document), length and ids. A null text is empty, and
     so a piece of length 1. Every row counts, even if its id is null or repeated.
     """
-    definition = read_tokenizer(tokenizer_path)
+    encoder = library_encoder(tokenizer_path)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder.of_definition(definition)
         for batch in chunked(batches):
-            ids, offsets = encoder.encode(batch["text"], end_id)
+            ids, offsets = encoder().encode(batch["text"], end_id)
             first_pieces = offsets_of((np.diff(offsets) + capacity - 1) // capacity)
             doc = owners_of(first_pieces)
             piece = np.arange(len(doc)) - first_pieces[doc]

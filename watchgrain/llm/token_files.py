@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchgrain.llm.arrays import chunked, list_array, whole_text
-from watchgrain.llm.tokens import TextEncoder, read_tokenizer
+from watchgrain.llm.tokens import library_encoder
 
 _TOKENS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 _SHARDS = "shard int, start bigint"
@@ -38,12 +38,12 @@ def write_token_files(
     first, and rows that share an id follow one another in the order of their texts' hashes. The
     shard table is written last, so a folder whose writing was stopped cannot be read.
     """
-    definition = read_tokenizer(tokenizer_path)
+    encoder = library_encoder(tokenizer_path)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = TextEncoder.of_definition(definition), 0
+        written = 0
         for batch in chunked(batches):
-            ids, offsets = encoder.encode(batch["text"], end_id)
+            ids, offsets = encoder().encode(batch["text"], end_id)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],

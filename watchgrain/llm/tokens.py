@@ -5,24 +5,48 @@ moves that as a block and can hash it, and a trainer reads it with ``numpy.fromb
 """
 
 import os
-from collections.abc import Callable
+import re
+import string
+from array import array
+from collections.abc import Callable, Iterable
+from functools import partial
+from itertools import count, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from watchgrain.llm.arrays import offsets_of, string_array, take_lists, utf8_of
+from watchgrain.llm.arrays import string_array, take_lists, utf8_of
 
 ID_TYPE = np.dtype("<u4")
 
 # Takes words, and returns all their ids and the number of ids of each.
 WordEncoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
-_CACHED_IDS = 1 << 22
-_MAY_END_WHITE_SPACE = np.isin(
-    np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]
-)
+# Together about 100 MB for each Python worker.
+_CACHED_WORDS = 600_000
+_CACHED_IDS = 4_000_000
+
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
+
+
+def _ends_one_of(characters: Iterable[str]) -> np.ndarray:
+    """A table that tells from the last two bytes whether a text may end in such a character."""
+    table = np.zeros((256, 256), bool)
+    for *earlier, last in map(str.encode, characters):
+        table[earlier[-1] if earlier else slice(None), last] = True
+    return table
+
+
+# Letters of up to two bytes, for which the table is exact.
+_LETTER = _ends_one_of(filter(str.isalpha, map(chr, range(0x800))))
+_WHITE_SPACE = _ends_one_of(filter(str.isspace, map(chr, range(0x3001))))
+_BREAK = _ends_one_of(" \n")
+_PUNCTUATION = _ends_one_of(string.punctuation)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,17 +54,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def read_tokenizer(path: str) -> str:
-    """A tokenizer's definition. It travels with the tasks, so executors need not have the file."""
-    return Path(path).read_text(encoding="utf-8")
-
-
 class TextEncoder:
     """Encodes chunks of texts, and remembers the ids of a bounded number of words.
 
-    A text is cut before each space that follows a visible character. That changes no id for a
-    tokenizer whose own splitting ends a piece there and does not look back, as those of the GPT-2
-    and CLIP families do. With ``by_word`` off, texts are passed on whole.
+    Texts are cut only where tokenizers of the GPT-2 and CLIP families end a piece anyway, whatever
+    stands on either side, so no id changes. With ``by_word`` off, texts are passed on whole.
     """
 
     def __init__(self, encode_words: WordEncoder, by_word: bool = True):
@@ -50,58 +68,61 @@ class TextEncoder:
     @classmethod
     def of_definition(cls, definition: str) -> "TextEncoder":
         """For the ``tokenizers`` library. The strings of special tokens are ordinary text."""
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            ids, lengths = [], []
-            # The library keeps a string per token, so it gets a few thousand words at a time.
-            for start in range(0, len(words), 4096):
-                some = words[start : start + 4096]
-                encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-                ids.append(np.array(encoding.ids, ID_TYPE))
-                lengths.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-            return np.concatenate(ids), np.concatenate(lengths)
-
-        return cls(encode_words, _splits_before_spaces(tokenizer))
+        library = _Library(definition)
+        return cls(library.encode_words, library.may_be_cut_into_words())
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id`` if given, and their offsets."""
         data, bounds = utf8_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = True
-        if self._by_word:
-            spaces = np.flatnonzero(data == ord(" "))
-            is_cut[spaces[~_MAY_END_WHITE_SPACE[data[spaces - 1]]]] = True
-        cuts = np.flatnonzero(is_cut)
-
-        entries = self._entries(string_array(data, cuts))
-        ids, word_offsets = take_lists(self._ids, self._offsets, entries)
+        cuts = _word_cuts(data, bounds) if self._by_word else np.unique(bounds)
+        coded = string_array(data, cuts).dictionary_encode()
+        entries = self._entries(coded.dictionary.to_numpy(zero_copy_only=False))
+        of_distinct = take_lists(self._ids, self._offsets, entries)
+        ids, word_offsets = take_lists(*of_distinct, coded.indices.to_numpy())
         offsets = word_offsets[np.searchsorted(cuts, bounds)]
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """The number of each word among those remembered, after encoding the new ones."""
-        if len(self._ids) + self._words.nbytes // ID_TYPE.itemsize > _CACHED_IDS:
+    def _entries(self, words: np.ndarray) -> np.ndarray:
+        """The number of each distinct word among those remembered, after encoding the new ones."""
+        if len(self._entry_of) > _CACHED_WORDS or len(self._ids) > _CACHED_IDS:
             self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        if new_words := self._words[known:].to_numpy(zero_copy_only=False).tolist():
+        entries = np.fromiter(map(self._entry_of.get, words, repeat(-1)), np.int64, len(words))
+        if new_words := words[entries < 0].tolist():
             ids, lengths = self._encode_words(new_words)
+            entries[entries < 0] = len(self._entry_of) + np.arange(len(new_words))
+            self._entry_of.update(zip(new_words, count(len(self._entry_of))))
             self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])
             self._ids = np.concatenate([self._ids, ids])
-        return coded.indices.to_numpy()[known:]
+        return entries
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
+        self._entry_of: dict[str, int] = {}
         self._ids, self._offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
 
 
+def once_per_worker[T](build: Callable[[], T]) -> Callable[[], T]:
+    """A function that gives each Python worker one result of ``build`` for all its tasks.
+
+    A worker keeps a broadcast value for as long as its tasks use it, so the result is kept there.
+    """
+    shared = SparkSession.active().sparkContext.broadcast({"build": cloudpickle.dumps(build)})
+
+    def get() -> T:
+        if "built" not in shared.value:
+            shared.value["built"] = cloudpickle.loads(shared.value["build"])()
+        return shared.value["built"]
+
+    return get
+
+
+def library_encoder(path: str) -> Callable[[], TextEncoder]:
+    """Each worker's encoder for a ``tokenizers`` file, which the executors need not have."""
+    definition = Path(path).read_text(encoding="utf-8")
+    return once_per_worker(partial(TextEncoder.of_definition, definition))
+
+
 def packed_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value for each list of ids."""
     byte_offsets = pa.array(offsets * ID_TYPE.itemsize, pa.int32()).buffers()[1]
@@ -115,14 +136,57 @@ def unpacked_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
 
-def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether a probe falls into the same pieces word by word as it does whole."""
+def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Cut before a break that follows a visible character and before punctuation that follows a
+    letter. Cut after such a line break too, if a letter comes next.
+    """
+    marks = np.flatnonzero(data[2:-1] < ord("A")) + 2
+    before, mark = (data[marks - 2], data[marks - 1]), (0, data[marks])
+    marks = marks[_BREAK[mark] & ~_WHITE_SPACE[before] | _PUNCTUATION[mark] & _LETTER[before]]
+    line_starts = marks[data[marks] == ord("\n")] + 1
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = is_cut[marks] = is_cut[line_starts[_LETTER[0, data[line_starts]]]] = True
+    return np.flatnonzero(is_cut)
+
 
-    def pieces(text: str) -> list[str]:
-        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+class _Library:
+    """A tokenizer of the ``tokenizers`` library, and the shortcuts that probes show to be safe."""
 
-    words = ["\nIt's", " 12", " 345", "  of,", " (the", " \n\tÉnd\nof", " it.", " "]
-    return tokenizer.pre_tokenizer is not None and pieces("".join(words)) == [
-        piece for word in words for piece in pieces(word)
-    ]
+    def __init__(self, definition: str):
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._is_regular = bool(tokenizer.pre_tokenizer) and all(token.special for token in added)
+        self._spelling = self._spelling_of_plain_words() if self._is_regular else None
+
+    def may_be_cut_into_words(self) -> bool:
+        probe = "\nIt's 12 345  of, (the \n\tÉnd\nof it.\nNo!\n\nSo.com "
+        data, bounds = utf8_of(pa.array([probe]))
+        words = string_array(data, _word_cuts(data, bounds)).to_pylist()
+        return self._is_regular and self._pieces(probe) == sum(map(self._pieces, words), [])
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A plain word is one piece, so it goes straight to the model, at a third of the cost."""
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        ids, ends = array("I"), [0]
+        for word in words:
+            if spelling and _PLAIN_WORD.fullmatch(word):
+                ids.extend([token.id for token in tokenize(word.translate(spelling))])
+            else:
+                ids.extend(self._tokenizer.encode(word, add_special_tokens=False).ids)
+            ends.append(len(ids))
+        return np.array(ids, ID_TYPE), np.diff(ends)
+
+    def _spelling_of_plain_words(self) -> dict[int, str] | None:
+        """What the normaliser and the splitter make of each character of a plain word."""
+        spelling = {ord(letter): "".join(self._pieces(letter)) for letter in _PLAIN_LETTERS}
+        spelling[ord(" ")] = "".join(self._pieces(" a"))[:-1]
+        probes = (f" {_PLAIN_LETTERS}", _PLAIN_LETTERS[::-1])
+        return spelling if all(self._pieces(p) == [p.translate(spelling)] for p in probes) else None
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(normal)]
