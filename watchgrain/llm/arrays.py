@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Working arrays are some tens of times larger than the text, so this bounds a task's memory.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def whole_text(text: Column | str) -> Column:

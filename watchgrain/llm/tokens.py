@@ -26,9 +26,9 @@ ID_TYPE = np.dtype("<u4")
 # Takes words, and returns all their ids and the number of ids of each.
 WordEncoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
-# Together about 100 MB for each Python worker.
-_CACHED_WORDS = 600_000
-_CACHED_IDS = 4_000_000
+# Together about 50 MB for each Python worker.
+_CACHED_WORDS = 320_000
+_CACHED_IDS = 2_000_000
 
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
