@@ -9,7 +9,7 @@ encoding, which proves that no token outside the window can change. Until then t
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain, pairwise
@@ -32,7 +32,7 @@ Tokens = tuple[int, ...]
 _LEAF_BYTES = 8
 _LEAF_IDS = 2048
 _LONGEST_REMEMBERED = 64
-_REMEMBERED = 1 << 18
+_REMEMBERED = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -50,8 +50,7 @@ class ByteBpe:
 
     def encode(self, text: Column | str = "text") -> Column:
         """The ids of the whole text, as binary. Null is empty, and there are no special tokens."""
-        by_word = self.pattern == GPT2_PATTERN
-        encoder = once_per_worker(lambda: TextEncoder(TreeCodec(self).encode_all, by_word))
+        encoder = self._encoder()
 
         def encoded(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return (packed_ids(*encoder().encode(texts)) for texts in chunks)
@@ -62,13 +61,26 @@ class ByteBpe:
         """The bytes that the ids stand for. Null gives no bytes; an unknown id is an error."""
 
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = TreeCodec(self)
-            for values, offsets in map(unpacked_ids, batches):
-                texts = [codec.decode(values[start:end]) for start, end in pairwise(offsets)]
-                yield pa.array(texts, pa.binary())
+            return map(TreeCodec(self).decode_all, batches)
 
         return F.arrow_udf(decoded, "binary")(ids)
 
+    def round_trip(self, text: Column | str = "text") -> Column:
+        """``struct<ids, decoded>``: both of the above in one Python worker instead of two."""
+        encoder = self._encoder()
+
+        def there_and_back(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = TreeCodec(self)
+            for texts in chunks:
+                ids = packed_ids(*encoder().encode(texts))
+                yield pa.StructArray.from_arrays([ids, codec.decode_all(ids)], ["ids", "decoded"])
+
+        return map_texts(text, "struct<ids binary, decoded binary>", there_and_back)
+
+    def _encoder(self) -> Callable[[], TextEncoder]:
+        by_word = self.pattern == GPT2_PATTERN
+        return once_per_worker(lambda: TextEncoder(TreeCodec(self).encode_all, by_word))
+
 
 class TreeCodec:
     """Encodes and decodes by tree reduction, within one task."""
@@ -119,6 +131,10 @@ class TreeCodec:
             if right_moved:
                 after *= 2
 
+    def decode_all(self, packed: pa.Array) -> pa.Array:
+        ids, offsets = unpacked_ids(packed)
+        return pa.array([self.decode(ids[a:b]) for a, b in pairwise(offsets)], pa.binary())
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of the first half of the ids, followed by those of the second."""
         if len(ids) > _LEAF_IDS:

@@ -123,12 +123,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and give the hashes of its ids and of the decoded bytes."""
     bpe = ByteBpe.read(tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
-    encoded = Corpus(spark, folder).documents.select("doc_id", bpe.encode().alias("ids"))
-    return encoded.select(
+    coded = Corpus(spark, folder).documents.select("doc_id", bpe.round_trip().alias("trip"))
+    return coded.select(
         "doc_id",
-        (F.length("ids") / ID_TYPE.itemsize).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+        (F.length("trip.ids") / ID_TYPE.itemsize).cast("bigint").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
