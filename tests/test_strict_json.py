@@ -5,6 +5,7 @@ All texts here are made up, and corrupted on purpose.
 
 import json
 import random
+import re
 from collections import Counter
 from datetime import date, datetime
 
@@ -35,6 +36,10 @@ TRICKY_LINES = [
     '{"_source":[{}]}',
     '{"_source":"{}"}',
     '{"_SOURCE":{}}',
+    '{"_source":5,"_source":{"Contract":"C1","TotalDuration":3}}',
+    '{"_source":{"Contract":"C1","TotalDuration":3},"_source":5}',
+    '{"_source":[{}],"_source":{"AppName":"VOD"},"_source":{"Contract":"C1"}}',
+    '{"_source":{"TotalDuration":{"a":1,"a":2},"TotalDuration":4}}',
     '{"_source":{},"_misfit":"x"}',
     '{"_source":{"contract":"C1"}}',
     '{"_source":{"Contract":"tab\there"}}',
@@ -88,9 +93,20 @@ def judged(line: str) -> tuple:
     duration = source.get("TotalDuration")
     if duration is not None and (type(duration) is not int or not -(2**63) <= duration < 2**63):
         return "bad_duration", None, None, None
-    texts = (source.get(name) for name in ("Contract", "AppName"))
-    as_json = json.JSONEncoder(separators=(",", ":")).encode
-    return "ok", *(t if t is None or isinstance(t, str) else as_json(t) for t in texts), duration
+    written = written_members(written_members(line)["_source"])
+    texts = ((source.get(name), written.get(name)) for name in ("Contract", "AppName"))
+    return "ok", *(value if isinstance(value, str | None) else raw for value, raw in texts), duration
+
+
+def written_members(json_object: str) -> dict[str, str]:
+    """The stretch of text of each member's value, without white space outside strings."""
+    text = re.sub(r'("(?:[^"\\]|\\.)*")|\s+', r"\1", json_object)
+    read, members, at = json.JSONDecoder().raw_decode, {}, 0
+    while at < len(text) - 2:
+        name, colon = read(text, at + 1)
+        _, at = read(text, colon + 1)
+        members[name] = text[colon + 1 : at]
+    return members
 
 
 def line_frame(spark, lines, file_name="20220401.json"):
@@ -104,6 +120,21 @@ def test_lines_are_parsed_like_a_strict_parser_does(spark, lines):
     assert_rows(parsed, [(line, *judged(line)) for line in lines])
 
 
+def test_a_value_that_is_no_string_keeps_its_written_text(spark):
+    numbers = ["1.50", "1e3", "1E+3", "-0", "-0.0", "0", "1e999", "-1e999", "true", "7" * 40]
+    numbers += ["12345678901234567890.12", "12345678901234567890.13"]
+    expected = dict(zip(numbers, numbers)) | {
+        '[ 1.50 , "a  b" , null ]': '[1.50,"a  b",null]',
+        r'{"z": "é\/\"\\", "a": "é😀$1", "z": {}}': r'{"z":"é\/\"\\","a":"é😀$1","z":{}}',
+        '"1.50"': "1.50",
+        r'"[ é ]"': "[ é ]",
+    }
+    template = r'{"x":{"Contract":2.0},"_source":{"Contract" : %s,"AppName":%s}}'
+    lines = {template % (value, value): text for value, text in expected.items()}
+    parsed = parse_lines(line_frame(spark, lines)).select("line_text", "contract", "app_name")
+    assert_rows(parsed, [(line, text, text) for line, text in lines.items()])
+
+
 def test_members_and_their_types_are_those_of_a_strict_parser(spark, lines):
     line = F.col("line_text")
     raw = F.when(strict_json.is_json_object(line), strict_json.raw_members(line, inside="_source"))

@@ -7,10 +7,14 @@ value, and it reads ``3`` and ``"3"`` as the same string. These expressions clos
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from watchgrain.functions.binding import let
+
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _STRING_MARK = "~"
+# A string or a number, in a text whose quotes and backslashes have all been escaped once more.
+_ESCAPED_SCALAR = r'\\"(?:[^\\]++|\\\\\\?+.)*+\\"|-?[0-9][0-9.eE+-]*+'
 # A member's string up to its first special character, or its run of digits. The letter before the
 # quote proves that the quote is not escaped, and so that the colon does not lie inside a string.
 _PLAIN_VALUE = r':(?<=[A-Za-z]":)( ?["1-9])(?:(?<=")[^"\\\x00-\x1f]*+|[0-9]*+)'
@@ -49,13 +53,9 @@ def raw_members(json_object: Column, inside: str | None = None) -> Column:
     :func:`typed_members` tell strings from other values. Keep the result in a column of its own:
     it is read several times, and should be parsed once.
     """
-    marked = F.regexp_replace(json_object, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
-    if inside is None:
-        members = F.from_json(marked, "map<string, string>", STRICT_OPTIONS)
-    else:
-        name = _STRING_MARK + inside
-        members = F.from_json(marked, f"`{name}` map<string, string>", STRICT_OPTIONS)[name]
-    return F.reverse(F.map_entries(members))
+    text = json_object if inside is None else written_member(json_object, inside)
+    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
+    return F.reverse(F.map_entries(F.from_json(marked, "map<string, string>", STRICT_OPTIONS)))
 
 
 def string_member(raw: Column, name: Column) -> Column:
@@ -80,6 +80,31 @@ def typed_members(raw: Column) -> Column:
     )
 
 
+def written_member(json_object: Column, name: str) -> Column:
+    """The JSON text of a valid object's last member ``name``; null if it is absent or null.
+
+    Only white space outside strings is dropped. Spark's parser would also respell numbers and
+    escapes, so every string and number first becomes a string that holds its own written form.
+    """
+
+    def unwrapped(value: Column) -> Column:
+        content = F.regexp_replace(value, r'"|(\\.)', "$1")
+        nested = string_or_json(F.concat(F.lit('"'), content, F.lit('"')))
+        return F.when(value.rlike(r"^[\[{]"), nested).otherwise(value)
+
+    escaped = F.regexp_replace(json_object, r'["\\]', r"\\$0")
+    wrapped = F.regexp_replace(escaped, _ESCAPED_SCALAR, '"$0"')
+    values = F.reverse(F.map_values(F.from_json(wrapped, "map<string, string>")))
+    place = F.array_position(F.reverse(F.json_object_keys(json_object)), name)
+    return let(F.get(values, (place - 1).cast("int")), unwrapped)
+
+
+def string_or_json(written: Column) -> Column:
+    """The decoded value of a JSON string, and any other JSON text as it is."""
+    decoded = F.from_json(F.concat(F.lit("["), written, F.lit("]")), "array<string>")[0]
+    return F.when(written.startswith('"'), decoded).otherwise(written)
+
+
 def _unmarked(value: Column) -> Column:
     return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(len(_STRING_MARK) + 1)))
 

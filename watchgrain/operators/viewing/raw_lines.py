@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchgrain.functions import strict_json
+from watchgrain.functions.binding import let
 from watchgrain.functions.dates import DAY_FORMAT, DayRange
 from watchgrain.operators.common.projection import with_column_once
 from watchgrain.operators.common.skew import with_group_totals
@@ -13,6 +14,9 @@ from watchgrain.sources.scratch import materialize
 OK = "ok"
 VIEWING_COLUMNS = ("log_date", "contract", "app_name", "total_duration")
 
+# What Spark's parser may have made of a value that was no string, and not as it was written.
+_MAYBE_RESPELLED = r'\A(?:[\[{"]|-?[0-9]++\.|0\z)'
+
 
 def file_day() -> Column:
     """The day of a ``file_name`` that is exactly ``yyyyMMdd.json``; null for a stray file."""
@@ -27,6 +31,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The status is the first that applies: ``stray_file`` (the file is not named after a real day),
     ``blank``, ``malformed`` (not exactly one JSON object), ``no_source`` (no ``_source`` object),
     ``bad_duration`` (neither null nor a 64-bit integer), else ``ok``. Only ok lines have values.
+    A Contract or AppName that is no string reads as its JSON text, with numbers as written.
     """
     line = F.col("line_text")
     options = {**strict_json.STRICT_OPTIONS, "columnNameOfCorruptRecord": "_misfit"}
@@ -38,9 +43,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "total_duration": source["TotalDuration"].try_cast("bigint"),
     }
     parsed = lines.withColumns({"_record": record, "log_date": file_day()}).withColumns(values)
-    judged = with_column_once(parsed, "status", _status(line, F.col("_record")))
-    if_ok = (F.when(F.col("status") == OK, F.col(name)).alias(name) for name in values)
-    return judged.select(*lines.columns, "status", "log_date", *if_ok)
+    parsed = parsed.withColumn("status", _status(line, F.col("_record")))
+
+    in_doubt = F.col("status").isin("no_source", "bad_duration") | (F.col("status") == OK) & (
+        F.col("contract").rlike(_MAYBE_RESPELLED) | F.col("app_name").rlike(_MAYBE_RESPELLED)
+    )
+    reading = F.when(in_doubt, _read_as_written(line)).otherwise(F.struct("status", *values))
+    judged, status = with_column_once(parsed, "_read", reading), F.col("_read.status")
+    if_ok = (F.when(status == OK, F.col("_read")[name]).alias(name) for name in values)
+    return judged.select(*lines.columns, status, "log_date", *if_ok)
 
 
 def usable_viewing(lines: DataFrame) -> DataFrame:
@@ -118,3 +129,21 @@ def _status(line: Column, record: Column) -> Column:
         .when(fits & duration_type.isin("BIGINT", "VOID"), OK)
         .otherwise("bad_duration")
     )
+
+
+def _read_as_written(line: Column) -> Column:
+    """Status and values of a well-formed line. This is several parses, so few lines get it."""
+
+    def reading(source: Column) -> Column:
+        members = ("Contract", "AppName", "TotalDuration")
+        contract, app_name, duration = (strict_json.written_member(source, m) for m in members)
+        number = F.when(duration.rlike(r"\A-?[0-9]+\z"), duration.try_cast("bigint"))
+        status = F.when(duration.isNull() | number.isNotNull(), OK).otherwise("bad_duration")
+        return F.struct(
+            F.when(source.startswith("{"), status).otherwise("no_source").alias("status"),
+            let(contract, strict_json.string_or_json).alias("contract"),
+            let(app_name, strict_json.string_or_json).alias("app_name"),
+            number.alias("total_duration"),
+        )
+
+    return let(strict_json.written_member(line, "_source"), reading)
