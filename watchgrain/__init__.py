@@ -9,4 +9,4 @@
 ``plans``       ready-made queries over a folder of tables
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

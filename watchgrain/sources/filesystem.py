@@ -1,7 +1,9 @@
 """Listings and small marker files on any file system that Spark can read (local, HDFS, S3, ...)."""
 
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,11 @@ class MissingInputError(FileNotFoundError):
     """A day or month that a job was asked to process has no input."""
 
 
+class Usage(NamedTuple):
+    files: int
+    bytes: int
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``(FileSystem, Path)`` of a path."""
     context = spark.sparkContext
@@ -33,6 +40,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
 
 
+def usage(spark: SparkSession, folders: Iterable[str]) -> Usage:
+    """The files below the folders, and their size. A folder that does not exist has none."""
+    paths = (resolve(spark, folder) for folder in folders)
+    summaries = [hadoop.getContentSummary(path) for hadoop, path in paths if hadoop.exists(path)]
+    return Usage(sum(s.getFileCount() for s in summaries), sum(s.getLength() for s in summaries))
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. This is only for those that the running job has made itself."""
+    filesystem, hadoop_path = resolve(spark, path)
+    filesystem.delete(hadoop_path, True)
+
+
 def entry_name(spark: SparkSession, folder: str) -> Column:
     """For a file scan below ``folder``: the name of the folder's child that a row comes from.
 

@@ -1,13 +1,14 @@
 """Parquet tables that loads are merged into exactly once.
 
 A merge reads the table that it changes, which plain Parquet cannot do safely in place. So a load
-writes the partitions that it changes to a new folder, and then adds one small commit file::
+writes its rows to a new folder, and then adds one small commit file::
 
     load-00000002-<unique>/partition=202206/part-*.parquet
-    commits/00000002.json      the ids of all loads so far, and the folder of every partition
+    commits/00000002.json      the ids of the loads so far, and the folders of every partition
 
 The newest commit is the table. A load that stops halfway is therefore never seen, a repeated one is
-recognised by its id, and opening the table takes one listing and one small read.
+recognised by its id, and opening the table takes one listing and one small read. The ids of a
+stream's batches are rising integers, so of these only the last is kept.
 """
 
 from __future__ import annotations
@@ -27,13 +28,22 @@ from watchgrain.sources.parquet_tables import no_rows
 
 _PARTITION = "partition"
 
+# A name of the caller's choice, the number of a stream's batch, or None for a mere rewrite.
+LoadId = str | int | None
+
 
 @dataclass(frozen=True)
 class _Commit:
+    number: int = 0
     schema: str = ""
+    partition_by: str | None = None
     loads: list[str] = field(default_factory=list)
+    last_batch: int = -1
     replaced: list[str] = field(default_factory=list)
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
+
+    def holds(self, load_id: LoadId) -> bool:
+        return load_id <= self.last_batch if isinstance(load_id, int) else load_id in self.loads
 
 
 @dataclass(frozen=True)
@@ -44,78 +54,132 @@ class MergedTable:
     folder: str
     schema: str
     partition_by: str | None = None
+    _made: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> MergedTable:
-        """An existing table, for reading, with the schema that it was written with."""
+        """An existing table, with the schema and partitioning that it was written with."""
         commit = cls(spark, folder, schema="")._newest()
-        if not commit.loads:
+        if not commit.number:
             raise MissingInputError(f"{folder} holds no stored table")
-        return cls(spark, folder, commit.schema)
+        return cls(spark, folder, commit.schema, commit.partition_by)
 
     def loads(self) -> list[str]:
-        """The ids of the finished loads, oldest first."""
+        """The names of the finished loads, oldest first."""
         return self._newest().loads
 
-    def partitions(self) -> list[str]:
-        """The stored partition values, as text."""
-        return sorted(self._newest().folders)
+    def partitions(self) -> dict[str, list[str]]:
+        """The stored partition values as text, in ascending order, each with its folders."""
+        stored = sorted(self._newest().folders.items())
+        return {value: [f"{self.folder}/{path}" for path in paths] for value, paths in stored}
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The whole table, or only the given partitions of it."""
-        folders = self._newest().folders
+        folders = self.partitions()
         wanted = folders.keys() if partitions is None else folders.keys() & map(str, partitions)
         if not wanted:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.folder}/{folders[value]}" for value in sorted(wanted)))
+        return reader.parquet(*(path for value in sorted(wanted) for path in folders[value]))
 
-    def commit(self, load_id: str | int, rows: DataFrame, cleared: Iterable = ()) -> list[str]:
+    def commit(self, load_id: LoadId, rows: DataFrame, cleared: Iterable = ()) -> list[str]:
         """Make ``rows`` the new content of the partitions they fall in, unless the load is in.
 
         The partitions in ``cleared`` are replaced too, even if no row falls in them. Returns the
-        partitions that the load replaced, whether just now or in an earlier attempt.
+        partitions that the load replaced, whether just now or in an earlier attempt. If other loads
+        have followed it since, it returns all that there are.
         """
-        load_id, before = str(load_id), self._newest()
-        if load_id in before.loads:
-            return self._commit(before.loads.index(load_id) + 1).replaced
-        number = len(before.loads) + 1
-        written = self._write(rows, f"load-{number:08d}-{uuid.uuid4().hex}")
+        before = self._newest()
+        if before.holds(load_id):
+            is_last = load_id in (before.last_batch, *before.loads[-1:])
+            return before.replaced if is_last else sorted({*before.folders, *map(str, cleared)})
+        written = self.stage(rows)
         replaced = {*written, *map(str, cleared)}
-        kept = {value: path for value, path in before.folders.items() if value not in replaced}
-        after = _Commit(self.schema, [*before.loads, load_id], sorted(replaced), kept | written)
-        filesystem.write_text(self.spark, self._commit_path(number), json.dumps(asdict(after)))
-        return after.replaced
-
-    def superseded(self) -> list[str]:
-        """The partition folders that newer loads have replaced, for a retention job to expire."""
-        newest = self._newest()
-        earlier = (self._commit(number) for number in range(1, len(newest.loads)))
-        paths = {path for commit in earlier for path in commit.folders.values()}
-        return [f"{self.folder}/{path}" for path in sorted(paths - set(newest.folders.values()))]
-
-    def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
-        """Write the rows to the new subfolder ``name``, and return the folder of each partition."""
-        folder, prefix = f"{self.folder}/{name}", f"{_PARTITION}="
-        typed = rows.to(StructType.fromDDL(self.schema))
+        kept = {value: paths for value, paths in before.folders.items() if value not in replaced}
+        self._record(before, load_id, sorted(replaced), kept | written)
+        return sorted(replaced)
+
+    def append(self, load_id: LoadId, rows: DataFrame) -> None:
+        """Add ``rows`` to their partitions, unless the load is in. No stored row is read."""
+        before = self._newest()
+        if not before.holds(load_id):
+            written = self.stage(rows).items()
+            grown = {value: before.folders.get(value, []) + paths for value, paths in written}
+            self._record(before, load_id, [], before.folders | grown)
+
+    def stage(self, rows: DataFrame) -> dict[str, list[str]]:
+        """The first half of a load: write the rows where no reader looks yet."""
+        name, prefix = f"load-{self._newest_number() + 1:08d}-{uuid.uuid4().hex}", f"{_PARTITION}="
+        folder, typed = f"{self.folder}/{name}", rows.to(StructType.fromDDL(self.schema))
+        self._made.add(name)
         if self.partition_by is None:
             typed.write.parquet(f"{folder}/{prefix}all")
         else:
             placed = typed.withColumn(_PARTITION, F.col(self.partition_by))
             placed.write.partitionBy(_PARTITION).parquet(folder)
-        return {
-            child.removeprefix(prefix): f"{name}/{child}"
-            for child in filesystem.list_names(self.spark, folder)
-            if child.startswith(prefix)
-        }
+        paths = self._partition_folders(name)
+        self._made.update(paths)
+        return {path.removeprefix(f"{name}/{prefix}"): [path] for path in paths}
 
-    def _newest(self) -> _Commit:
+    def expire(self, keep: int = 1) -> list[str]:
+        """Remove what this object wrote and none of the newest ``keep`` commits needs any more.
+
+        What earlier runs wrote is never removed. Returns those of their paths that are obsolete,
+        for a retention job: replaced folders, folders of stopped loads and old commits.
+        """
+        if keep < 1:
+            raise ValueError(f"at least one commit must be kept, not {keep}")
+        numbers = self._numbers()
+        kept = (self._commit(number).folders.values() for number in numbers[-keep:])
+        used = {path for folders in kept for paths in folders for path in paths}
+        obsolete = list(map(_commit_name, numbers[:-keep]))
+        for name in filesystem.list_names(self.spark, self.folder):
+            if name.startswith("load-"):
+                paths = set(self._partition_folders(name))
+                obsolete += sorted(paths - used) if paths & used else [name]
+
+        own = self._made.intersection(obsolete)
+        for path in own:
+            filesystem.remove(self.spark, f"{self.folder}/{path}")
+        self._made.difference_update(own, [p for p in self._made if p.partition("/")[0] in own])
+        return [f"{self.folder}/{path}" for path in obsolete if path not in own]
+
+    def _record(self, before: _Commit, load_id: LoadId, replaced: list[str], folders: dict) -> None:
+        after = _Commit(
+            before.number + 1,
+            self.schema,
+            self.partition_by,
+            [*before.loads, load_id] if isinstance(load_id, str) else before.loads,
+            load_id if isinstance(load_id, int) else before.last_batch,
+            before.replaced if load_id is None else replaced,
+            folders,
+        )
+        name = _commit_name(after.number)
+        filesystem.write_text(self.spark, f"{self.folder}/{name}", json.dumps(asdict(after)))
+        self._made.add(name)
+
+    def _partition_folders(self, load: str) -> list[str]:
+        children = filesystem.list_names(self.spark, f"{self.folder}/{load}")
+        return [f"{load}/{child}" for child in children if child.startswith(f"{_PARTITION}=")]
+
+    def _numbers(self) -> list[int]:
         names = filesystem.list_names(self.spark, f"{self.folder}/commits")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return self._commit(max(numbers)) if numbers else _Commit()
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
+    def _newest_number(self) -> int:
+        return max(self._numbers(), default=0)
+
+    def _newest(self) -> _Commit:
+        number = self._newest_number()
+        return self._commit(number) if number else _Commit()
 
     def _commit(self, number: int) -> _Commit:
-        return _Commit(**json.loads(filesystem.read_text(self.spark, self._commit_path(number))))
+        path = f"{self.folder}/{_commit_name(number)}"
+        commit = _Commit(**json.loads(filesystem.read_text(self.spark, path)))
+        if commit.number != number:
+            raise ValueError(f"{path} was written by version 0.1; load the table anew")
+        return commit
+
 
-    def _commit_path(self, number: int) -> str:
-        return f"{self.folder}/commits/{number:08d}.json"
+def _commit_name(number: int) -> str:
+    return f"commits/{number:08d}.json"

@@ -4,12 +4,12 @@ Like Spark's own checkpoints they outlive lost executors. Those made inside a :f
 are removed when it ends; any others are left to the retention policy of that folder.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from watchgrain.sources import filesystem
@@ -43,8 +43,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(outer_scope)
         for folder in made:
-            hadoop, path = filesystem.resolve(spark, folder)
-            hadoop.delete(path, True)
+            filesystem.remove(spark, folder)
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
@@ -75,6 +74,6 @@ def _checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not runs_in_one_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="watchgrain-"))
-        root = context.getCheckpointDir()
+        # One process shares everything, and Spark removes this folder when the session ends.
+        root = f"file://{SparkFiles.getRootDirectory()}"
     return root.rstrip("/")
