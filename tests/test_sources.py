@@ -68,6 +68,21 @@ def test_search_entries_are_read_by_column_name_and_dated_by_their_own(spark, in
         daily_files.read_searches(spark, str(inbox), ["202207", "202208"])
 
 
+def test_search_entries_of_any_ending_and_id_type_are_read_and_others_named(spark, inbox, caplog):
+    ids = {
+        "20220602.snappy.parquet": pa.array(["007"]),
+        "20220602_1 [a+b].parquet": pa.array([2**40]),
+        "202206-03.parquet": pa.array([9], pa.int32()),
+        "202206.parquet": pa.array([None], pa.int64()),
+    }
+    strays = ["copy_20220602.parquet", "20220604.parquet.tmp"]
+    for name, user_id in (ids | dict.fromkeys(strays, ["stray"])).items():
+        pq.write_table(pa.table({"user_id": user_id, "keyword": ["a"]}), inbox / name)
+    searches = daily_files.read_searches(spark, str(inbox)).selectExpr("day(log_date)", "user_id")
+    assert_rows(searches, [(2, "007"), (2, str(2**40)), (3, "9"), (1, None)])
+    assert all(name in caplog.text for name in strays)
+
+
 @pytest.mark.parametrize("single_file", [False, True])
 def test_any_text_survives_the_monthly_csv_files(spark, tmp_path, single_file):
     chance = random.Random(1)
@@ -171,7 +186,9 @@ class TestMergedTable:
         table.commit("b", spark.createDataFrame([("05", 20)], self.SCHEMA), cleared=["06"])
         assert_rows(table.read(), [("04", 1), ("05", 20)])
         assert_rows(table.read(["05", "06", "07"]), [("05", 20)])
-        assert [path[-2:] for path in table.superseded()] == ["05", "06"]
+        obsolete = MergedTable.open(spark, table.folder).expire()
+        names = [path.rpartition("/")[2] for path in obsolete]
+        assert names == ["00000001.json", "partition=05", "partition=06"]
 
     def test_a_repeated_load_is_skipped(self, spark, table):
         replaced = table.commit("a/1", spark.createDataFrame([("04", 99)], self.SCHEMA))

@@ -22,10 +22,11 @@ def run(
     *,
     months: Collection[str] | None = None,
     single_file: bool = False,
+    user_id_type: str | None = None,
 ) -> DataFrame:
     """Replace the output of the given months (default: all found), and return all the output."""
     months = list(months or search_entries(spark, input_folder))
-    top = top_keywords(read_searches(spark, input_folder, months))
+    top = top_keywords(read_searches(spark, input_folder, months, user_id_type))
     write_monthly_csv(top, output_folder, HEADER, single_file, months)
     log.info("wrote the top keywords of %s to %s", ", ".join(months), output_folder)
     return read_monthly_csv(spark, output_folder, HEADER)

@@ -3,25 +3,41 @@
 However many days are asked for, they are read by one scan, and only those days are opened.
 """
 
+import logging
 import re
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from watchgrain.functions.dates import DAY_FORMAT, DayRange, parse_day
+from watchgrain.functions.dates import DAY_FORMAT, DayRange, parse_day, parse_month
 from watchgrain.sources import filesystem, schemas
 from watchgrain.sources.filesystem import MissingInputError
+from watchgrain.sources.parquet_tables import no_rows
 from watchgrain.sources.tables import flatten_viewing
 
-_SEARCH_ENTRY_NAME = r"([0-9]{8})(?:\.parquet)?"
+log = logging.getLogger(__name__)
+
+# The name of a search entry starts with its month, and usually goes on with its day.
+_MONTH_AND_DAY = r"^([0-9]{6})(?:[-_]?([0-9]{2}))?"
+_STILL_BEING_WRITTEN = r"\.(?:tmp|partial|_COPYING_)$"
+# By default a stream passes over, without a word, any file a week older than the newest it has seen.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def viewing_file_name(day: date) -> str:
     return f"{day:%Y%m%d}.json"
 
 
+def visible_names(spark: SparkSession, folder: str) -> set[str]:
+    """The folder's entries, without the markers and hidden files that Spark never reads."""
+    return {name for name in filesystem.list_names(spark, folder) if name[0] not in "._"}
+
+
 def read_viewing_lines(
     spark: SparkSession, folder: str, days: DayRange | None = None, missing_ok: bool = False
 ) -> DataFrame:
@@ -30,7 +46,7 @@ def read_viewing_lines(
     With ``days``, every day of the range must have its entry unless ``missing_ok``. Without, all
     entries are read, stray ones included, which is what an audit or a quarantine needs.
     """
-    names = {name for name in filesystem.list_names(spark, folder) if name[0] not in "._"}
+    names = visible_names(spark, folder)
     wanted = names if days is None else set(map(viewing_file_name, days.days()))
     if not missing_ok and (wanted - names or not names):
         lacking = ", ".join(sorted(wanted - names)) or "viewing files"
@@ -48,67 +64,127 @@ def stream_viewing_lines(spark: SparkSession, folder: str, **options: str) -> Da
 
     Other files are never opened, so one that is half-written or about to be renamed does no harm.
     """
-    text = spark.readStream.options(**options).text(folder, recursiveFileLookup=True)
+    text = _arrivals(spark, options).text(folder, recursiveFileLookup=True)
     lines = _named_lines(text, filesystem.entry_name(spark, folder))
     return lines.where(F.col("file_name").endswith(".json"))
 
 
 def stream_viewing_records(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """A stream of the parsed viewing records that land in ``folder`` as Parquet files."""
-    reader = spark.readStream.schema(schemas.CONTENT_LOG).options(**options)
+    reader = _arrivals(spark, options).schema(schemas.CONTENT_LOG)
     return flatten_viewing(reader.parquet(folder, recursiveFileLookup=True))
 
 
-def search_entries(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """The names of the daily search entries by ``yyyyMM`` month, in ascending order.
+def stream_search_records(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """A stream of the searches that land in ``folder`` as Parquet files with a ``log_date``."""
+    reader = _arrivals(spark, options).schema(schemas.SEARCH_LOG)
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
+def search_entries(
+    spark: SparkSession, folder: str, any_ending: bool = False
+) -> dict[str, list[str]]:
+    """The names of the search entries by the ``yyyyMM`` month they start with, in ascending order.
 
-    Names that are not a real ``yyyyMMdd`` day, such as temporary files, are passed over.
+    Unless ``any_ending``, a name that goes on with a day that does not exist, or that marks a file
+    still being written, is no entry either. Every name passed over is logged.
     """
     months: dict[str, list[str]] = {}
-    for name in filter(_is_search_entry, filesystem.list_names(spark, folder)):
-        months.setdefault(name[:6], []).append(name)
+    for name in sorted(visible_names(spark, folder)):
+        if _is_search_entry(name, any_ending):
+            months.setdefault(name[:6], []).append(name)
+        else:
+            log.warning("passing over %s/%s, which is not named like a search entry", folder, name)
     return months
 
 
 def read_searches(
-    spark: SparkSession, folder: str, months: Collection[str] | None = None
+    spark: SparkSession,
+    folder: str,
+    months: Collection[str] | None = None,
+    user_id_type: str | None = None,
 ) -> DataFrame:
-    """The daily Parquet search entries of the given months (default: all), with ``log_date``.
+    """The Parquet search entries of the given months (default: all), with ``log_date``.
 
-    Columns are matched by name, so their order may differ from day to day.
+    That is the day in the entry's name, or the first of its month if the name has none.
     """
     entries = search_entries(spark, folder)
     if missing := sorted(set(months or ()) - set(entries)):
         raise MissingInputError(f"{folder} has no searches for {', '.join(missing)}")
     if not entries:
         raise MissingInputError(f"{folder} holds no daily search entries")
-    paths = [f"{folder}/{name}" for month in set(months or entries) for name in entries[month]]
-    reader = spark.read.schema(schemas.SEARCH_ENTRY).option("recursiveFileLookup", True)
-    return _dated_searches(reader.parquet(*sorted(paths)), filesystem.entry_name(spark, folder))
+    names = sorted(name for month in set(months or entries) for name in entries[month])
+    return _dated_searches(read_search_entries(spark, folder, names, user_id_type))
+
+
+def read_search_entries(
+    spark: SparkSession, folder: str, names: Collection[str], user_id_type: str | None = None
+) -> DataFrame:
+    """The rows of the named entries, each with its ``entry_name`` and its ``user_id`` as text.
+
+    Columns are matched by name, so their order may differ from day to day. So may the type in which
+    user ids are stored, unless it is declared, which saves a look at every entry.
+    """
 
+    def stored_type(name: str) -> str:
+        entry = spark.read.parquet(f"{folder}/{name}", recursiveFileLookup=True)
+        return dict(entry.dtypes).get("user_id", "string")
 
-def stream_searches(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """:func:`read_searches` as a stream of the entries that land in ``folder``."""
-    reader = spark.readStream.schema(schemas.SEARCH_ENTRY).options(**options)
-    entries = reader.parquet(folder, recursiveFileLookup=True)
-    searches = _dated_searches(entries, filesystem.entry_name(spark, folder))
+    # Spark would take some characters of a name for a pattern.
+    names = [re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in names]
+    with ThreadPoolExecutor() as pool:
+        types = [user_id_type] * len(names) if user_id_type else list(pool.map(stored_type, names))
+    scans = [no_rows(spark, f"{schemas.SEARCH_ENTRY}, entry_name string")] if not names else []
+    for kind in sorted(set(types)):
+        paths = [f"{folder}/{name}" for name, its_type in zip(names, types) if its_type == kind]
+        scan = spark.read.schema(_entry_schema(kind)).parquet(*paths, recursiveFileLookup=True)
+        scans.append(_named_searches(scan, folder))
+    return reduce(DataFrame.union, scans)
+
+
+def stream_searches(
+    spark: SparkSession, folder: str, user_id_type: str = "string", **options: str
+) -> DataFrame:
+    """:func:`read_searches` as a stream. Names passed over are logged each time it is opened."""
+    search_entries(spark, folder)
+    reader = _arrivals(spark, options).schema(_entry_schema(user_id_type))
+    entries = _named_searches(reader.parquet(folder, recursiveFileLookup=True), folder)
+    searches = _dated_searches(entries.where(~F.col("entry_name").rlike(_STILL_BEING_WRITTEN)))
     return searches.where(F.col("log_date").isNotNull())
 
 
-def _is_search_entry(name: str) -> bool:
-    match = re.fullmatch(_SEARCH_ENTRY_NAME, name)
+def _arrivals(spark: SparkSession, options: dict[str, str]) -> DataStreamReader:
+    return spark.readStream.options(**_ANY_FILE_AGE | options)
+
+
+def _is_search_entry(name: str, any_ending: bool) -> bool:
     try:
-        return bool(match and parse_day(match[1]))
+        parse_month(name[:6])
+        if not any_ending:
+            parse_day("".join(re.match(_MONTH_AND_DAY, name).groups(default="01")))
     except ValueError:
         return False
+    return any_ending or not re.search(_STILL_BEING_WRITTEN, name)
+
+
+def _entry_schema(user_id_type: str) -> str:
+    return schemas.SEARCH_ENTRY.replace("user_id string", f"user_id {user_id_type}")
 
 
 def _named_lines(text: DataFrame, entry_name: Column) -> DataFrame:
     return text.select(entry_name.alias("file_name"), F.col("value").alias("line_text"))
 
 
-def _dated_searches(entries: DataFrame, entry_name: Column) -> DataFrame:
-    day = F.try_to_date(F.regexp_extract(entry_name, f"^{_SEARCH_ENTRY_NAME}$", 1), DAY_FORMAT)
+def _named_searches(scan: DataFrame, folder: str) -> DataFrame:
+    name = filesystem.entry_name(scan.sparkSession, folder)
+    # The name is a part of a URL, in which a plus sign stands for itself.
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return scan.withColumns({"user_id": F.col("user_id").cast("string"), "entry_name": decoded})
+
+
+def _dated_searches(entries: DataFrame) -> DataFrame:
+    month, day = (F.regexp_extract("entry_name", _MONTH_AND_DAY, group) for group in (1, 2))
+    log_date = F.try_to_date(F.substring(F.concat(month, day, F.lit("01")), 1, 8), DAY_FORMAT)
     return entries.select(
-        "event_id", day.alias("log_date"), "searched_at", "user_id", "keyword", "platform"
+        "event_id", log_date.alias("log_date"), "searched_at", "user_id", "keyword", "platform"
     )
