@@ -87,6 +87,12 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the one scan of a frame without shuffles gave when the frame was collected."""
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if type(value) is not float]
     return exact, [value for value in row if type(value) is float]

@@ -4,10 +4,12 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import assert_rows, data_files, search_frame, viewing_frame
+from tests.support import assert_rows, data_files, rows_scanned, search_frame, viewing_frame
 from watchgrain.jobs import incremental
+from watchgrain.operators.common.id_ranges import near_ids
 from watchgrain.operators.viewing.profile import contract_profiles
 from watchgrain.sources import schemas
+from watchgrain.sources.merged_table import MergedTable
 from watchgrain.sources.tables import flatten_viewing
 
 
@@ -35,21 +37,52 @@ def records(spark, *rows):
     return flatten_viewing(spark.createDataFrame(nested, schemas.CONTENT_LOG))
 
 
-def test_records_merge_in_any_order_and_only_touched_days_are_rewritten(
-    spark, tmp_path, stop_at_commit
+@pytest.mark.parametrize("failing_commit", [1, 2])
+def test_records_merge_in_any_order_and_no_stored_day_is_rewritten(
+    spark, tmp_path, stop_at_commit, failing_commit
 ):
     table = incremental.RecordTable(spark, str(tmp_path))
     table.load("later", records(spark, (1, 9, None), (1, 9, 5), (40, 9, 1), (-3, 20, 1)))
     earlier = records(spark, (1, 2, 99), (2, 2, 1))
-    with stop_at_commit(1):
+    with stop_at_commit(failing_commit):
         table.load("earlier", earlier)
     for _ in range(2):
         table.load("earlier", earlier)
 
     stored = table.read().selectExpr("record_id", "total_duration", "day(first_day)", "deliveries")
     assert_rows(stored, [(1, 5, 2, 3), (2, 1, 2, 1), (40, 1, 9, 1), (-3, 1, 20, 1)])
-    rewritten = {path.name[-2:] for path in tmp_path.glob("load-00000002-*/partition=*")}
-    assert rewritten == {"02", "09"}
+    written = {path.name[-2:] for path in tmp_path.glob("deliveries/load-00000002-*/partition=*")}
+    assert written == {"02"}
+
+
+def test_settling_drops_replaced_versions_and_changes_no_record(spark, tmp_path, stop_at_commit):
+    table = incremental.RecordTable(spark, str(tmp_path))
+    for day, resent in [(1, []), (2, []), (3, [(10, 3, 9)])]:
+        table.load(str(day), records(spark, (10 * day, day, 1), *resent))
+    before = table.read().collect()
+    with stop_at_commit(2):
+        table.settle()
+    assert_rows(table.read(), before)
+    table.settle()
+    deliveries = MergedTable.open(spark, f"{tmp_path}/deliveries")
+    assert_rows(deliveries.read(), before)
+    assert "load-00000002" in deliveries.partitions()["2022-04-02"][0]
+    assert MergedTable.open(spark, f"{tmp_path}/repeats").read().isEmpty()
+
+
+def test_one_old_repeat_does_not_read_the_days_in_between(spark, tmp_path):
+    thirty_days = spark.range(30_000, numPartitions=30)
+    thirty_days.write.parquet(f"{tmp_path}/ids")
+    arrival = spark.range(30_000, 31_000).union(spark.range(5, 6))
+    nearby = spark.read.parquet(f"{tmp_path}/ids").where(near_ids(arrival, "id"))
+    assert_rows(nearby, [(5,)])
+    assert rows_scanned(nearby) <= 1000
+
+
+@pytest.mark.parametrize("ids", ["xxhash64(id)", "id * id * id - 999", "7", "NULL"])
+def test_every_arrived_id_passes_its_filter(spark, ids):
+    arrival = spark.range(500).selectExpr(f"CAST({ids} AS bigint) AS id")
+    assert_rows(arrival.where(near_ids(arrival, "id")), arrival.dropna().collect())
 
 
 def test_a_resent_record_leaves_its_old_day_and_joins_those_of_its_new_one(spark, tmp_path):

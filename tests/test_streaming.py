@@ -1,6 +1,11 @@
-"""Every stream is stopped between arrivals, and once in the middle of one."""
+"""Every stream is stopped between arrivals, and once in the middle of one.
+
+Each file lands with a modification time 30 days before that of the last, as a restored one would.
+"""
 
 import json
+import os
+import time
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -19,8 +24,14 @@ def june(clock: str) -> datetime:
     return datetime.fromisoformat(f"2022-06-{clock}")
 
 
+def back_date(path) -> None:
+    modified = time.time() - len(os.listdir(path.parent)) * 30 * 24 * 3600
+    os.utime(path, (modified, modified))
+
+
 def write_rows(path, table: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, pa.schema(SCHEMAS[table])), path)
+    back_date(path)
 
 
 class Inbox:
@@ -59,6 +70,7 @@ def test_profiles_take_files_in_any_order_and_pass_over_bad_ones(spark, inbox, o
     def land(name, duration):
         source = {"Contract": "c", "AppName": "VOD", "TotalDuration": duration}
         (inbox.folder / name).write_text(json.dumps({"_source": source}) + "\nnot json\n")
+        back_date(inbox.folder / name)
 
     def feed():
         cli.main(["stream", "profiles", "--input", str(inbox.folder), "--output", out], spark)
@@ -138,6 +150,22 @@ def test_a_late_month_corrects_the_trend_of_the_following_one(
     assert_rows(job.read(), expected)
 
 
+def test_an_arrival_stores_only_its_own_counts_until_there_are_many(
+    spark, inbox, out, dictionary, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(searches, "_MOST_DELTAS", 3)
+    job = searches.InterestTrend(spark, out, dictionary)
+    arrivals = [[("1", "a"), ("1", "a"), ("2", "n")], [("1", None)], [("1", None)], [("1", "a")]]
+    leaders = [("a", 2), ("a", 2), (None, 2), ("a", 3)]
+    for day, (rows, leader) in enumerate(zip(arrivals, leaders), 1):
+        inbox.land(f"2022060{day}", *rows)
+        inbox.feed(job)
+        stored = job.read().select("user_id", "most_search", "total_search")
+        assert_rows(stored, [("1", *leader), ("2", "n", 1)])
+    loads = sorted(tmp_path.glob("out/counts/load-*"))
+    assert [pq.read_table(load).num_rows for load in loads] == [2, 1, 1, 3]
+
+
 def test_hours_keep_the_latest_timely_search_despite_a_clock_in_the_future(
     spark, inbox, out, dictionary, stop_at_commit
 ):
@@ -181,6 +209,15 @@ def test_a_day_that_comes_out_of_order_is_not_lost_silently(spark, inbox, out, c
     assert "batch 2 lost rows" in caplog.text
 
 
+def test_a_loss_is_reported_even_if_other_batches_follow_at_once(spark, inbox, out, caplog):
+    for arrival, day in enumerate(("20", "21", "01", "22")):
+        inbox.land(f"202206{day}", ("1", "a", june(f"{day} 12:00")))
+        os.utime(inbox.folder / f"202206{day}", (arrival + 1, arrival + 1))
+    one_by_one = daily_files.stream_searches(spark, str(inbox.folder), maxFilesPerTrigger="1")
+    event_time.TrendingKeywords(spark, out).run(one_by_one)
+    assert caplog.text.count("lost rows") == caplog.text.count("batch 2 lost rows") == 1
+
+
 @pytest.mark.parametrize("failing_commit", [1, 2])
 def test_a_late_search_unites_two_sessions_across_midnight(
     spark, inbox, out, stop_at_commit, failing_commit

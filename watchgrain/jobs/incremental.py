@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from watchgrain.functions.categories import DEFAULT_RULES, ProfileRules
 from watchgrain.functions.dates import DayRange, in_months
+from watchgrain.operators.common.id_ranges import near_ids
 from watchgrain.operators.search import replies
 from watchgrain.operators.search.keywords import top_keywords
 from watchgrain.operators.viewing import history, profile, quality
 from watchgrain.sources.merged_table import MergedTable
 from watchgrain.sources.parquet_tables import read_or_empty
 from watchgrain.sources.partitions import partition_values, replace_partitions
-from watchgrain.sources.scratch import materialize
 
 
 class ProfileTable:
@@ -51,10 +51,11 @@ class ProfileTable:
 
 
 class RecordTable:
-    """The latest version of every viewing record, stored by the day of that version.
+    """The latest version of every viewing record.
 
-    A load rewrites its own days and those that hold a record which it sends again. To find them it
-    reads only ids, and only from the files whose id range overlaps its own.
+    A load appends its rows to ``deliveries``, by day, and the ids that now have several rows to the
+    small table ``repeats``. It reads only the stored ids near its own, and rewrites nothing. The
+    versions of those few records are merged as they are read, until :meth:`settle` does it for good.
     """
 
     _SCHEMA = (
@@ -63,24 +64,30 @@ class RecordTable:
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = MergedTable(spark, folder, self._SCHEMA, "log_date")
+        self._deliveries = MergedTable(spark, f"{folder}/deliveries", self._SCHEMA, "log_date")
+        self._repeats = MergedTable(spark, f"{folder}/repeats", "record_id bigint")
 
     def load(self, load_id: str, viewing: DataFrame) -> None:
         """Insert the new records of ``viewing`` and update those that were sent again."""
-        if load_id in self._table.loads():
+        if load_id in self._deliveries.loads():
             return
-        extent = viewing.agg(F.min("record_id"), F.max("record_id"), F.collect_set("log_date"))
-        lowest, highest, own_days = extent.first()
+        # An id that is listed too early does no harm, so the list is written first.
+        nearby = self._deliveries.read().where(near_ids(viewing, "record_id"))
+        self._repeats.append(load_id, quality.repeated_records(nearby, viewing))
         arrived = quality.as_deliveries(viewing)
-        nearby = self._table.read().where(F.col("record_id").between(lowest, highest))
-        repeats = materialize(quality.repeated_records(nearby, arrived), "repeated-records")
+        self._deliveries.append(load_id, arrived.hint("rebalance", "log_date"))
 
-        days = {*own_days, *partition_values(repeats, "stored_day")}
-        merged = quality.merge_repeats(self._table.read(days).unionByName(arrived), repeats)
-        self._table.commit(load_id, merged.hint("rebalance", "log_date"), cleared=days)
+    def settle(self) -> None:
+        """Rewrite the days that hold several versions of a record, and empty the list of those."""
+        repeats = self._repeats.read()
+        versions = self._deliveries.read().join(repeats, "record_id", "left_semi")
+        if days := partition_values(versions, "log_date"):
+            merged = quality.merge_repeats(self._deliveries.read(days), repeats)
+            self._deliveries.commit(None, merged.hint("rebalance", "log_date"), cleared=days)
+            self._repeats.commit(None, repeats.limit(0))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return quality.merge_repeats(self._deliveries.read(), self._repeats.read())
 
 
 class ProfileHistory:

@@ -69,14 +69,12 @@ def latest_versions(records: DataFrame) -> DataFrame:
 
 
 def repeated_records(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The ids with several rows in the two together, and the ``stored_day`` of the stored row."""
-    ids = stored.select("record_id", F.col("log_date").alias("stored_day")).unionByName(
-        arrived.select("record_id"), allowMissingColumns=True
+    """The ids of the arrived records that have several rows in the two together."""
+    ids = stored.selectExpr("record_id", "false AS arrived").union(
+        arrived.selectExpr("record_id", "true")
     )
-    counted = ids.groupBy("record_id").agg(
-        F.count("*").alias("rows"), F.max("stored_day").alias("stored_day")
-    )
-    return counted.where(F.col("rows") > 1).drop("rows")
+    repeats = ((F.count("*") > 1) & F.bool_or("arrived")).alias("repeats")
+    return ids.groupBy("record_id").agg(repeats).where("repeats").select("record_id")
 
 
 def merge_repeats(records: DataFrame, repeats: DataFrame) -> DataFrame:

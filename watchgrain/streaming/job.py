@@ -15,18 +15,22 @@ log = logging.getLogger(__name__)
 
 # In update mode a batch without data emits nothing, and old state is dropped by the next arrival.
 _STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# A reader can finish with the state that it opened for this many further batches.
+_KEPT_BATCHES = 20
 
 
 class StreamingJob(ABC):
     """A stream whose checkpoint and tables live together under ``folder``.
 
     After a stop Spark delivers the unfinished batch again under the same id. The tables recognise
-    the ids they already hold, so no row is lost or counted twice.
+    the ids they already hold, so no row is lost or counted twice. While it runs, the job removes
+    the older versions of its tables that it wrote itself.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[MergedTable] = []
 
     def run(self, source: DataFrame, every: str | None = None) -> None:
         """Process what has arrived since the last stop.
@@ -58,12 +62,16 @@ class StreamingJob(ABC):
         def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):
                 self._apply(batch, batch_id)
+            if batch_id and batch_id % _KEPT_BATCHES == 0:
+                for table in self._tables:
+                    table.expire(keep=_KEPT_BATCHES)
 
         updates = self._transform(source).writeStream.outputMode("update")
         return {"table": updates.foreachBatch(apply_and_tidy)}
 
     def _table(self, name: str, schema: str, partition_by: str) -> MergedTable:
-        return MergedTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
+        self._tables.append(MergedTable(self.spark, f"{self.folder}/{name}", schema, partition_by))
+        return self._tables[-1]
 
     def _hold(self, arrival: DataFrame) -> DataFrame:
         """Compute what a batch brings once, and hand it to the job's own session.
@@ -78,16 +86,17 @@ class StreamingJob(ABC):
 def _watch(queries: list[StreamingQuery]) -> None:
     """Wait for the queries in turn, so that a failure of any of them surfaces.
 
-    Spark drops rows behind a watermark silently, so each look at a query also checks its last batch
-    for them.
+    Spark drops rows behind a watermark silently, so each look at a query also checks the batches
+    since the last look for them.
     """
-    running, warned = list(queries), set()
+    running = [(query, -1) for query in queries]
     while running:
-        query = running.pop(0)
-        if not query.awaitTermination(timeout=5):
-            running.append(query)
-        last = query.lastProgress
-        if last and last.batchId not in warned:
-            if any(state.numRowsDroppedByWatermark for state in last.stateOperators):
-                warned.add(last.batchId)
-                log.warning("batch %d lost rows because their day came out of order", last.batchId)
+        query, checked = running.pop(0)
+        has_ended = query.awaitTermination(timeout=5)
+        for progress in query.recentProgress:
+            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if dropped and progress.batchId > checked:
+                checked = progress.batchId
+                log.warning("batch %d lost rows because their day came out of order", checked)
+        if not has_ended:
+            running.append((query, checked))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchgrain.functions.dates import shift_month, year_month
+from watchgrain.operators.common.id_ranges import near_ids
 from watchgrain.operators.search.audience import first_deliveries
 from watchgrain.operators.search.genres import with_genre
 from watchgrain.operators.search.keywords import most_searched, signed_in
@@ -13,26 +14,27 @@ from watchgrain.sources.parquet_tables import read_or_empty
 from watchgrain.sources.partitions import partition_values, replace_partitions
 from watchgrain.streaming.job import StreamingJob
 
+# After so many arrivals, the counts that each added to a month are merged into one set.
+_MOST_DELTAS = 32
+
 
 class DistinctSearches(StreamingJob):
     """Every search exactly once, in a Parquet table by ``log_date``. Days arrive in order.
 
     A repeat may come at any time, so an arrival is checked against the table itself. Only the ids
-    are read, and only from the files whose id range overlaps the arrival's.
+    are read, and only from the pages near the arrival's own.
     """
 
     def read(self) -> DataFrame:
         return self._stored().drop("batch_id")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        lowest, highest = batch.agg(F.min("event_id"), F.max("event_id")).first()
         # A batch that is delivered again ignores, and then replaces, what it wrote the first time.
-        earlier = self._stored().where(
-            (F.col("batch_id") < batch_id) & F.col("event_id").between(lowest, highest)
-        )
+        earlier = self._stored().where((F.col("batch_id") < batch_id) & near_ids(batch, "event_id"))
         new = first_deliveries(batch).join(earlier, "event_id", "left_anti")
         by_day = new.hint("rebalance", "log_date").withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(by_day, f"{self.folder}/searches", ["log_date", "batch_id"])
+        in_order = by_day.sortWithinPartitions("log_date", "batch_id", "event_id")
+        replace_partitions(in_order, f"{self.folder}/searches", ["log_date", "batch_id"])
 
     def _stored(self) -> DataFrame:
         schema = f"{schemas.SEARCH_LOG}, batch_id bigint"
@@ -40,7 +42,11 @@ class DistinctSearches(StreamingJob):
 
 
 class InterestTrend(StreamingJob):
-    """Each user's monthly top keyword, its genre and its change. Rows may come in any order."""
+    """Each user's monthly top keyword, its genre and its change. Rows may come in any order.
+
+    An arrival appends its own counts. Counts only grow, so a user's new leader is the stored one or
+    a keyword of the arrival, and only those are added up and ranked.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, dictionary: DataFrame):
         super().__init__(spark, folder)
@@ -60,20 +66,25 @@ class InterestTrend(StreamingJob):
         return self._trend.read()
 
     def _transform(self, source: DataFrame) -> DataFrame:
-        once = F.lit(1).alias("total_search")
-        return signed_in(source).select(year_month(), "user_id", "keyword", once)
+        return signed_in(source).select(year_month(), "user_id", "keyword")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = set(partition_values(batch, "year_month"))
-        counts = batch.unionByName(self._counts.read(touched))
-        totals = counts.groupBy("year_month", "user_id", "keyword")
-        self._counts.commit(batch_id, totals.agg(F.sum("total_search").alias("total_search")))
+        keys, total = batch.columns, F.sum("total_search").alias("total_search")
+        arrived = self._hold(batch.groupBy(keys).agg(F.count("*").alias("total_search")))
+        touched, deltas = set(partition_values(arrived, "year_month")), self._counts.partitions()
+        if any(len(deltas.get(month, ())) >= _MOST_DELTAS for month in touched):
+            merged = arrived.union(self._counts.read(touched)).groupBy(keys).agg(total)
+            self._counts.commit(batch_id, merged)
+        else:
+            self._counts.append(batch_id, arrived)
+        counts = self._counts.read(touched)
+        changed = counts.join(arrived, [counts[k].eqNullSafe(arrived[k]) for k in keys], "left_semi")
 
         # A month's rows are compared with the month before, so the following month changes too.
         rewritten = touched | {shift_month(month, 1) for month in touched}
-        neighbours = (rewritten | {shift_month(month, -1) for month in touched}) - touched
-        top = most_searched(self._counts.read(touched), ["user_id", "year_month"])
-        fresh = with_genre(top, self._dictionary, "most_search")
-        kept = self._trend.read(neighbours).withColumnRenamed("category", "genre")
-        trend = month_over_month(fresh.union(kept.select(*fresh.columns)))
+        stored = self._trend.read(rewritten | {shift_month(month, -1) for month in touched})
+        leaders = stored.select("year_month", "user_id", "most_search", "total_search")
+        contenders = changed.groupBy(keys).agg(total).union(leaders)
+        top = most_searched(contenders, ["user_id", "year_month"])
+        trend = month_over_month(with_genre(top, self._dictionary, "most_search"))
         self._trend.commit(batch_id, trend.where(F.col("year_month").isin(*rewritten)))
