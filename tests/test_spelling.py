@@ -147,6 +147,21 @@ def test_each_kind_of_slip_is_repaired_and_named(spark):
     )
 
 
+def test_slips_combine_and_two_initials_are_enough(spark):
+    slips = {"hp": "initials", "xem harry potter hd": "extra_words"}
+    slips["harry poter tap 12"] = "extra_words"
+    dictionary = dictionary_frame(spark, {"Harry Potter": "Drama"})
+    repaired = repair_names(keyword_frame(spark, slips), dictionary)
+    expected = [(keyword, "Harry Potter", "Drama", how, 1.0, 1) for keyword, how in slips.items()]
+    assert_rows(repaired, expected)
+
+
+def test_confidence_is_shared_among_all_equally_likely_titles(spark):
+    dictionary = dictionary_frame(spark, {f"mùa gió phần{n:02}": "Drama" for n in range(50)})
+    repaired = repair_names(keyword_frame(spark, ["mua gio", "mgp"]), dictionary)
+    assert_rows(repaired.select("method", "confidence"), [("cut_short", 0.02), ("initials", 0.02)])
+
+
 def test_garbled_titles_are_mostly_repaired_to_the_right_one(spark):
     # Made-up searches: titles of the dictionary, each garbled on purpose in one way.
     folder, chance = tables_folder("sf0.001"), random.Random(6)

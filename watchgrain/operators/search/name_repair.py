@@ -2,7 +2,8 @@
 
 This is a noisy-channel model. Every way of garbling a name proposes titles through an equi-join.
 A proposal weighs as much as its title is popular and its slip is likely, and the title with the
-greatest weight wins.
+greatest weight wins. Titles that share a beginning or their initials are proposed through the most
+searched one, and the weight of its rivals counts against its confidence.
 """
 
 from functools import reduce
@@ -26,7 +27,7 @@ _LIKELIHOOD = {
     "typo": 1e-3,
     "initials": 1e-3,
 }
-_FEWEST_INITIALS = 3
+_FEWEST_INITIALS = 2
 
 
 def repair_names(searches: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -34,8 +35,9 @@ def repair_names(searches: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     ``title`` and its ``genre`` are the best guess, and ``confidence`` is that title's part of the
     weight of all proposals. ``method`` names the slip that explains the keyword best: ``spelling``
-    (case, accents, words run together), ``extra_words`` ("... ep 3"), ``cut_short``, ``typo`` or
-    ``initials``. Without any proposal the method is ``none`` and the rest is null.
+    (case, accents, words run together), ``extra_words`` ("watch ... ep 3", with or without typos),
+    ``cut_short``, ``typo`` or ``initials``. Without any proposal the method is ``none`` and the
+    rest is null.
     """
     keywords = materialize(_with_words(vocabulary(searches), "keyword"), "vocabulary")
     titles = materialize(_titles(keywords, dictionary), "titles")
@@ -44,11 +46,13 @@ def repair_names(searches: DataFrame, dictionary: DataFrame) -> DataFrame:
     slips = (_respelled, _with_extra_words, _cut_short, _mistyped, _abbreviated)
     proposals = reduce(DataFrame.unionByName, (slip(unknown, titles) for slip in slips))
     per_title = proposals.groupBy("keyword", "title", "genre").agg(
-        most_frequent("method", "weight").alias("method"), F.sum("weight").alias("title_weight")
+        most_frequent("method", "weight").alias("method"),
+        F.sum("weight").alias("title_weight"),
+        F.sum("with_rivals").alias("with_rivals"),
     )
     best = per_title.groupBy("keyword").agg(
         F.min(contender(F.struct("title", "genre", "method"), "title_weight")).alias("best"),
-        (F.max("title_weight") / F.sum("title_weight")).alias("confidence"),
+        (F.max("title_weight") / F.sum("with_rivals")).alias("confidence"),
     )
     return unknown.join(best, "keyword", "left").select(
         "keyword",
@@ -75,10 +79,15 @@ def _titles(keywords: DataFrame, dictionary: DataFrame) -> DataFrame:
     return _with_words(keys.select("entry.*", "title_searches"), "title")
 
 
-def _proposals(matches: DataFrame, method: str, slips: Column | int = 1) -> DataFrame:
-    weight = (F.col("title_searches") + 1) * F.pow(F.lit(_LIKELIHOOD[method]), slips)
+def _proposals(matches: DataFrame, method: str, likelihood: Column | None = None) -> DataFrame:
+    """Matches that stand for several titles have their number and ``all_searches``."""
+    likelihood = F.lit(_LIKELIHOOD[method]) if likelihood is None else likelihood
+    own = F.col("title_searches") + 1
+    everyone = F.expr("all_searches + candidates") if "candidates" in matches.columns else own
     return matches.select(
-        "keyword", "title", "genre", F.lit(method).alias("method"), weight.alias("weight")
+        *("keyword", "title", "genre", F.lit(method).alias("method")),
+        (own * likelihood).alias("weight"),
+        (everyone * likelihood).alias("with_rivals"),
     )
 
 
@@ -87,16 +96,20 @@ def _respelled(unknown: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def _with_extra_words(unknown: DataFrame, titles: DataFrame) -> DataFrame:
-    """Titles that are the keyword's first or last words and at least half of its letters."""
-    longest_title = titles.agg(F.max(F.length("match_key"))).scalar()
-    words, kept = F.col("words"), F.col("kept")
-    hopeful = unknown.where((F.size(words) > 1) & (F.length("match_key") <= longest_title * 2))
-    cuts = hopeful.withColumn("kept", F.explode(F.sequence(F.lit(1), F.size(words) - 1)))
-    ends = F.array(*(F.array_join(F.slice(words, start, kept), "") for start in (F.lit(1), -kept)))
-    cores = cuts.withColumn("core", F.explode(F.array_distinct(ends)))
-    large = cores.where(F.length("core") * 2 >= F.length("match_key"))
-    matches = large.select("keyword", F.col("core").alias("match_key")).join(titles, "match_key")
-    return _proposals(matches, "extra_words")
+    """Titles that match, but for typos, a run of the keyword's words with half of its letters."""
+    longest_title = titles.agg(F.max(F.length("match_key")) + spelling.MAX_TYPOS).scalar()
+    words, letters = F.col("words"), F.length("match_key")
+    runs = (
+        unknown.where((F.size(words) > 1) & (letters <= longest_title * 2))
+        .withColumn("kept", F.explode(F.sequence(F.lit(1), F.size(words) - 1)))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size(words) - F.col("kept") + 1)))
+        .withColumn("text", F.array_join(F.slice(words, "first", "kept"), ""))
+    )
+    cores = runs.where(F.length("text") * 2 >= letters).select("keyword", "text").distinct()
+    exact = cores.join(titles, F.col("text") == F.col("match_key"))
+    likelihood = _LIKELIHOOD["extra_words"] * _typo_likelihood()
+    mistyped = _proposals(_typo_matches(cores, titles), "extra_words", likelihood)
+    return _proposals(exact, "extra_words").union(mistyped)
 
 
 def _cut_short(unknown: DataFrame, titles: DataFrame) -> DataFrame:
@@ -107,19 +120,28 @@ def _cut_short(unknown: DataFrame, titles: DataFrame) -> DataFrame:
 
 def _mistyped(unknown: DataFrame, titles: DataFrame) -> DataFrame:
     texts = unknown.select("keyword", F.col("match_key").alias("text"))
-    texts = texts.where(F.length("text") >= spelling.SHORTEST_MISTYPED_KEY)
+    return _proposals(_typo_matches(texts, titles), "typo", _typo_likelihood())
+
+
+def _typo_matches(texts: DataFrame, titles: DataFrame) -> DataFrame:
+    long_enough = texts.where(F.length("text") >= spelling.SHORTEST_MISTYPED_KEY)
     targets = titles.withColumnRenamed("match_key", "target")
-    pairs = near_pairs(texts, targets, spelling.MAX_TYPOS).where(F.col("distance") > 0)
-    return _proposals(pairs.distinct().join(targets, "target"), "typo", F.col("distance"))
+    pairs = near_pairs(long_enough, targets, spelling.MAX_TYPOS).where(F.col("distance") > 0)
+    return pairs.distinct().join(targets, "target")
+
+
+def _typo_likelihood() -> Column:
+    return F.pow(F.lit(_LIKELIHOOD["typo"]), "distance")
 
 
 def _abbreviated(unknown: DataFrame, titles: DataFrame) -> DataFrame:
     initials = F.array_join(F.transform("words", lambda word: F.left(word, F.lit(1))), "")
     title = F.struct("title", "genre", "title_searches")
-    leaders = (
-        titles.where(F.size("words") >= _FEWEST_INITIALS)
-        .groupBy(initials.alias("match_key"))
-        .agg(most_frequent(title, "title_searches").alias("leader"))
-        .select("match_key", "leader.*")
+    groups = titles.where(F.size("words") >= _FEWEST_INITIALS).groupBy(initials.alias("match_key"))
+    leaders = groups.agg(
+        F.count("*").alias("candidates"),
+        F.sum("title_searches").alias("all_searches"),
+        most_frequent(title, "title_searches").alias("leader"),
     )
-    return _proposals(join_lookup(unknown, leaders, "match_key", "inner"), "initials")
+    matches = join_lookup(unknown, leaders.select("*", "leader.*"), "match_key", "inner")
+    return _proposals(matches, "initials")

@@ -119,7 +119,7 @@ def completions_per_prefix(titles: DataFrame) -> DataFrame:
     """For each ``prefix`` that is no whole title: its ``candidates`` and the most searched one.
 
     Candidates are settled on the dictionary's side, so a keyword joins one row however many titles
-    start like it.
+    start like it. ``all_searches`` are those of all candidates together.
     """
     key = F.col("match_key")
     lengths = F.sequence(F.lit(SHORTEST_COMPLETED_KEY), F.length(key))
@@ -128,10 +128,12 @@ def completions_per_prefix(titles: DataFrame) -> DataFrame:
     title = F.struct("title", "title_searches", "genre")
     groups = prefixes.groupBy(F.left(key, "length").alias("prefix")).agg(
         F.count("*").alias("candidates"),
+        F.sum("title_searches").alias("all_searches"),
         F.min(contender(title, "title_searches")).alias("leader"),
         F.bool_or(F.length(key) == F.col("length")).alias("is_whole"),
     )
-    return groups.where(~F.col("is_whole")).select("prefix", "candidates", "leader.value.*")
+    open_ended = groups.where(~F.col("is_whole"))
+    return open_ended.select("prefix", "candidates", "all_searches", "leader.value.*")
 
 
 def title_completions(searches: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -139,7 +141,7 @@ def title_completions(searches: DataFrame, dictionary: DataFrame) -> DataFrame:
     keywords = keyed_vocabulary(searches)
     completions = completions_per_prefix(popular_titles(keywords, dictionary))
     cut_short = keywords.select("keyword", F.col("match_key").alias("prefix"))
-    return join_lookup(cut_short, completions, "prefix", "inner").drop("prefix")
+    return join_lookup(cut_short, completions, "prefix", "inner").drop("prefix", "all_searches")
 
 
 def variant_clusters(searches: DataFrame) -> DataFrame:
