@@ -1,19 +1,16 @@
 """Association rules between the applications that a contract uses in the same month."""
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchgrain.functions.categories import DEFAULT_RULES, ProfileRules
 from watchgrain.functions.dates import year_month
-from watchgrain.functions.day_masks import bit
-from watchgrain.operators.common.skew import fan_out
 from watchgrain.operators.viewing.profile import known_contracts
-from watchgrain.sources.scratch import materialize
-
-# All subsets of all distinct baskets number at most 3 to the power of the mapped codes.
-_MOST_CODES = 20
+from watchgrain.sources.scratch import materialize, materialize_counted
 
 
 def association_rules(
@@ -24,62 +21,37 @@ def association_rules(
 ) -> DataFrame:
     """Rules "who uses the antecedent's codes also uses the consequent", of any length.
 
-    A basket is a bit mask over the mapped codes. One pass reduces the log to the counts of distinct
-    baskets, whose number depends on the category map only. The thresholds are fractions so that a
-    rule exactly on one is never lost to floating point.
+    FP-growth finds the frequent sets of codes without ever extending an infrequent one, so the
+    category map may have any size. The thresholds are fractions so that a rule exactly on one is
+    never lost to floating point.
     """
     codes = sorted({code for category in rules.mapped for code in category.app_names})
-    if len(codes) > _MOST_CODES:
-        raise ValueError(f"rules can be mined over {_MOST_CODES} codes, not {len(codes)}")
-    itemsets = materialize(_itemset_counts(viewing, codes), "itemsets")
+    used = known_contracts(viewing).where(
+        F.col("app_name").isin(codes) & F.col("total_duration").isNotNull()
+    )
+    baskets = used.groupBy(year_month(), "contract").agg(F.collect_set("app_name").alias("items"))
+    baskets, total = materialize_counted(baskets.select("items"), "baskets")
 
-    def counted(itemset: str, name: str) -> DataFrame:
-        return itemsets.select(F.col("itemset").alias(itemset), F.col("baskets").alias(name))
+    fewest = max(math.ceil(min_support * total), 1)
+    miner = FPGrowth(minSupport=(fewest - 0.5) / max(total, 1), numPartitions=max(len(codes), 1))
+    frequent = miner.fit(baskets).freqItemsets.withColumn("items", F.sort_array("items"))
+    itemsets = materialize(frequent, "itemsets")
 
-    all_baskets = itemsets.agg(F.max("baskets")).scalar()
     candidates = (
-        itemsets.withColumn("all_baskets", all_baskets)
-        .where(_reaches("baskets", "all_baskets", min_support))
-        .withColumn("code", F.explode(_members("itemset", len(codes))))
-        .withColumn("right", bit(F.col("code")))
-        .withColumn("left", F.col("itemset") - F.col("right"))
-        .where(F.col("left") != 0)
-        .join(counted("left", "left_baskets"), "left")
-        .join(counted("right", "right_baskets"), "right")
+        itemsets.toDF("items", "baskets")
+        .withColumn("consequent", F.explode("items"))
+        .withColumn("left", F.array_remove("items", F.col("consequent")))
+        .withColumn("right", F.array("consequent"))
+        .join(itemsets.toDF("left", "left_baskets"), "left")
+        .join(itemsets.toDF("right", "right_baskets"), "right")
     )
-    names = F.lit(codes)
-    left_names = F.transform(_members("left", len(codes)), lambda code: names[code])
-    confidence = F.col("baskets") / F.col("left_baskets")
-    return candidates.where(_reaches("baskets", "left_baskets", min_confidence)).select(
-        F.array_join(left_names, ",").alias("antecedent"),
-        names[F.col("code")].alias("consequent"),
+    both, left = F.col("baskets"), F.col("left_baskets")
+    confident = both * min_confidence.denominator >= left * min_confidence.numerator
+    return candidates.where(confident).select(
+        F.array_join("left", ",").alias("antecedent"),
+        "consequent",
         "baskets",
-        (F.col("baskets") / F.col("all_baskets")).alias("support"),
-        confidence.alias("confidence"),
-        (confidence / (F.col("right_baskets") / F.col("all_baskets"))).alias("lift"),
-    )
-
-
-def _itemset_counts(viewing: DataFrame, codes: list[str]) -> DataFrame:
-    """The number of baskets that hold each set of codes. The empty set is held by all."""
-    used = known_contracts(viewing).where(
-        F.col("app_name").isin(codes) & F.col("total_duration").isNotNull()
+        (both / total).alias("support"),
+        (both / left).alias("confidence"),
+        (both / left / (F.col("right_baskets") / total)).alias("lift"),
     )
-    code = (F.array_position(F.lit(codes), F.col("app_name")) - 1).cast("int")
-    baskets = used.groupBy(year_month(), "contract").agg(F.bit_or(bit(code)).alias("basket"))
-    distinct = baskets.groupBy("basket").agg(F.count("*").alias("baskets"))
-    subsets = F.aggregate(
-        _members("basket", len(codes)),
-        F.array(F.lit(0).cast("long")),
-        lambda sets, member: F.concat(sets, F.transform(sets, lambda one: one + bit(member))),
-    )
-    held = fan_out(distinct).select(F.explode(subsets).alias("itemset"), "baskets")
-    return held.groupBy("itemset").agg(F.sum("baskets").alias("baskets"))
-
-
-def _members(mask: str, size: int) -> Column:
-    return F.filter(F.sequence(F.lit(0), F.lit(size - 1)), lambda code: F.getbit(mask, code) == 1)
-
-
-def _reaches(part: str, whole: str, threshold: Fraction) -> Column:
-    return F.col(part) * threshold.denominator >= F.col(whole) * threshold.numerator
