@@ -1,14 +1,26 @@
 """Properties of the physical plans that the jobs rely on when the data is large."""
 
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, dictionary_frame, plan_of, tables_folder
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    dictionary_frame,
+    plan_of,
+    tables_folder,
+    viewing_frame,
+)
+from watchgrain.functions.categories import Category, ProfileRules
+from watchgrain.functions.dates import DayRange
 from watchgrain.operators.common.skew import join_lookup
 from watchgrain.operators.search import related
 from watchgrain.operators.search.genres import with_genre
+from watchgrain.operators.viewing.baskets import association_rules
+from watchgrain.operators.viewing.profile import contract_profiles, range_profiles
 from watchgrain.operators.viewing.raw_lines import usable_viewing
 from watchgrain.plans.catalog import QUERIES
 from watchgrain.plans.keywords import RELATED_TITLES_SQL
@@ -47,6 +59,41 @@ def test_top_keywords_are_aggregated_before_each_shuffle(plan):
     assert not re.search("Window|rangepartitioning", text)
 
 
+def test_the_profiles_of_a_known_range_take_one_shuffle(spark):
+    viewing = Tables(spark, tables_folder("sf0.001")).viewing
+    profiles = range_profiles(viewing, DayRange.parse("20220101", "20220630")).drop("rows")
+    assert plan_of(profiles).count("Exchange") == 1
+    assert_rows(profiles, contract_profiles(viewing).collect())
+
+
+def test_a_comparison_takes_two_shuffles(plan):
+    assert plan("trend_classify").count("Exchange hashpartitioning") == 2
+
+
+def test_rules_over_forty_codes_equal_brute_force(spark):
+    codes, chance = [f"A{n:02}" for n in range(40)], random.Random(4)
+    baskets = [{c for n, c in enumerate(codes) if chance.random() < 2 / (n + 3)} for _ in range(99)]
+    baskets.append(set(codes))
+
+    def holding(*wanted: str) -> int:
+        return sum(basket.issuperset(wanted) for basket in baskets)
+
+    expected, frequent = [], list(zip(codes))
+    while frequent := [(*s, c) for s in frequent for c in codes if c > s[-1] and holding(*s, c) >= 5]:
+        splits = (([c for c in s if c != right], right) for s in frequent for right in s)
+        expected += [
+            (",".join(left), right, holding(*left, right))
+            for left, right in splits
+            if 2 * holding(*left, right) >= holding(*left)
+        ]
+    everything = Category("everything", "Everything", tuple(codes))
+    rows = [(str(n), code, 1, "2022-04-01") for n, basket in enumerate(baskets) for code in basket]
+    found = association_rules(
+        viewing_frame(spark, rows), rules=ProfileRules((everything,), (everything,))
+    )
+    assert_rows(found.select("antecedent", "consequent", "baskets"), expected)
+
+
 def test_a_comparison_reads_only_its_months(plan):
     assert re.search(
         r"PushedFilters: \[Or\(And\(GreaterThanOrEqual\(log_date", plan("trend_classify")

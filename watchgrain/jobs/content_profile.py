@@ -3,14 +3,16 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchgrain.functions.categories import DEFAULT_RULES, ProfileRules
 from watchgrain.functions.dates import DayRange
 from watchgrain.jobs.publishing import publish
-from watchgrain.operators.viewing.profile import contract_profiles
-from watchgrain.operators.viewing.raw_lines import usable_viewing
+from watchgrain.operators.viewing.profile import range_profiles
+from watchgrain.operators.viewing.raw_lines import OK, parse_lines
 from watchgrain.sources.daily_files import read_viewing_lines
 from watchgrain.sources.database import Database
+from watchgrain.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -33,13 +35,18 @@ def run(
 ) -> DataFrame:
     """Profile the ``yyyyMMdd`` days from start to end, both included, and return the profiles.
 
-    A reversed range or a day without a file is an error. Lines that cannot be used are passed
-    over; ``jobs.ingest`` lists them with their reasons.
+    A reversed range or a day without a file is an error. Lines that cannot be used are counted
+    by reason in the same pass, and logged; ``jobs.ingest`` lists them one by one.
     """
     days = DayRange.parse(start_day, end_day)
     lines = read_viewing_lines(spark, input_folder, days)
     log.info("profiling %d days, %s to %s", len(days), days.start, days.end)
-    profiles = contract_profiles(usable_viewing(lines), rules).drop("active_days")
+    groups = materialize(range_profiles(parse_lines(lines), days, "status", rules=rules), "result")
+    is_ok = F.col("status") == OK
+    # Unusable lines have no contract, so they make one group for each reason.
+    for status, rows in sorted(groups.where(~is_ok).select("status", "rows").collect()):
+        log.warning("passed over %d lines: %s", rows, status)
+    profiles = groups.where(is_ok).drop("status", "rows", "active_days")
     return publish(profiles, header(rules), output_folder, database, table, mode, single_file)
 
 

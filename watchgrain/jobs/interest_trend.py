@@ -9,6 +9,7 @@ from watchgrain.jobs.publishing import publish
 from watchgrain.operators.search.trends import compare_months, month_suffixes
 from watchgrain.sources.csv_files import csv_months, read_monthly_csv
 from watchgrain.sources.database import Database
+from watchgrain.sources.scratch import materialize
 
 # The database table that the dashboard reads.
 TABLE = "user_behavior_trending"
@@ -32,7 +33,7 @@ def run(
     """
     months = list(months or csv_months(spark, input_folder))
     interests = read_monthly_csv(spark, input_folder, keyword_genre.HEADER, months)
-    trend = compare_months(interests, months)
+    trend = materialize(compare_months(interests, months), "trend")
     folder = period_folder(output_folder, months)
     return publish(trend, header(months), folder, database, table, mode, single_file)
 

@@ -6,6 +6,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchgrain.functions.genres import listed_or_other
 from watchgrain.jobs import top_keyword
@@ -22,7 +23,7 @@ from watchgrain.operators.search.classifiers import (
 from watchgrain.operators.search.genres import with_genre
 from watchgrain.operators.search.replies import answered_keywords
 from watchgrain.sources.csv_files import csv_months, read_monthly_csv, write_monthly_csv
-from watchgrain.sources.scratch import materialize_counted
+from watchgrain.sources.scratch import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,10 @@ log = logging.getLogger(__name__)
 HEADER = {**top_keyword.HEADER, "genre": "Genre"}
 
 
+class NoAnswersError(RuntimeError):
+    """Keywords were sent to the classifier, and it answered none of them."""
+
+
 @dataclass(frozen=True)
 class Report:
     """All the output, and what the run read. Unanswered keywords became Other by default."""
@@ -51,29 +56,35 @@ def run(
     months: Collection[str] | None = None,
     cache: GenreCache | None = None,
     listed_genres_only: bool = False,
+    require_answers: bool = False,
     single_file: bool = False,
 ) -> Report:
     """Classify the given months (default: all found). A keyword is sent once for all of them.
 
     A ``cache`` takes the answers after every wave of calls, and the keywords in it are never sent
-    again. With ``listed_genres_only``, an answer outside the listed genres becomes Other.
+    again. With ``listed_genres_only``, an answer outside the listed genres becomes Other. With
+    ``require_answers``, a run in which every call fails leaves the earlier output as it is.
     """
     months = list(months or csv_months(spark, input_folder))
     top = read_monthly_csv(spark, input_folder, top_keyword.HEADER, months)
-    top, rows = materialize_counted(top, "top-keywords")
-    keywords, wanted = materialize_counted(distinct_keywords(top), "keywords")
+    top = materialize(top, "top-keywords")
+    rows, wanted = top.agg(F.count("*"), F.count_distinct("most_search")).first()
     log.info("%d rows hold %d distinct keywords", rows, wanted)
 
+    keywords, cached = distinct_keywords(top), 0
     if cache is None:
         requests = keyword_requests(keywords, batch_size)
         answers = answered_keywords(classifier.answer(requests, max_concurrent_calls))
     else:
+        cached = keywords.join(cache.read(), "keyword", "left_semi").count()
         requests = keyword_requests(keywords.join(cache.read(), "keyword", "left_anti"), batch_size)
         for wave in waves(requests, CALLS_PER_WAVE):
             cache.load(uuid.uuid4().hex, classifier.answer(wave, max_concurrent_calls))
         answers = cache.read().join(keywords, "keyword", "left_semi")
     genre = listed_or_other().alias("genre") if listed_genres_only else "genre"
     genres, answered = materialize_counted(answers.select("keyword", genre), "genres")
+    if require_answers and answered == cached < wanted:
+        raise NoAnswersError(f"none of {wanted - cached} keywords was answered; nothing is written")
     if answered < wanted:
         log.warning("%d keywords got no answer and become Other", wanted - answered)
 

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 
 from watchgrain.sources.csv_files import write_csv
 from watchgrain.sources.database import Database
-from watchgrain.sources.scratch import materialize_counted
 
 log = logging.getLogger(__name__)
 
 
 def publish(
-    result: DataFrame,
+    stored: DataFrame,
     header: Mapping[str, str],
     folder: str,
     database: Database | None,
@@ -23,14 +22,14 @@ def publish(
 ) -> DataFrame:
     """Write the columns that ``header`` maps to their published names, and return the result.
 
-    The result is computed and stored first. Both outputs then get the same rows from one
+    The result must be stored already. Both outputs then get the same rows from one
     computation, and bad input fails the job while the previous outputs are still intact.
     """
-    stored, rows = materialize_counted(result, "result")
     published = stored.select(*header).toDF(*header.values())
     write_csv(published, folder, single_file)
-    log.info("wrote %d rows to %s", rows, folder)
+    log.info("wrote %s", folder)
     if database is not None:
+        rows = stored.count()
         if mode == "overwrite":
             database.replace(published, table, rows)
         else:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchgrain.functions.genres import is_listed
+from watchgrain.operators.common.skew import join_lookup
 from watchgrain.operators.search.classifiers import as_calls, asked_keywords
 from watchgrain.operators.search.replies import majority_genres
 from watchgrain.operators.search.spelling import with_match_key
@@ -93,7 +94,7 @@ def split_examples(
     training = usable.where(is_early).select("keyword", "genre")
     training = training.union(dictionary.where(is_listed()).select("keyword", "genre"))
     trained_on = training.select("keyword").distinct()
-    test = usable.where(~is_early).join(trained_on, "keyword", "left_anti")
+    test = join_lookup(usable.where(~is_early), trained_on, "keyword", "left_anti")
     return training, test.select("keyword", "genre")
 
 

@@ -13,7 +13,7 @@ from watchgrain.functions.changes import CHANGED, known_trending_type, move_labe
 from watchgrain.functions.dates import add_months, in_months, parse_month
 from watchgrain.operators.common import measures
 from watchgrain.operators.common.months import month_before
-from watchgrain.operators.common.ranking import most_frequent
+from watchgrain.operators.common.ranking import contender, most_frequent
 from watchgrain.operators.search.genres import with_genre
 from watchgrain.operators.search.keywords import signed_in
 from watchgrain.sources.scratch import materialize
@@ -51,10 +51,38 @@ def side_by_side(interests: DataFrame, months: Sequence[str]) -> DataFrame:
 
 def compare_months(interests: DataFrame, months: Sequence[str]) -> DataFrame:
     """:func:`side_by_side`, and whether and how the category changed between the last two."""
+    return with_change(side_by_side(interests, months), months)
+
+
+def compare_searches(
+    searches: DataFrame, dictionary: DataFrame, months: Sequence[str]
+) -> DataFrame:
+    """:func:`compare_months` straight from the searches, in two shuffles instead of three.
+
+    All months' counts share a row, their leaders are picked together, and only the users who
+    remain are looked up. An entry whose genre is null gives a null category.
+    """
+    suffixes = month_suffixes(months)
+    chosen = signed_in(searches.where(in_months("log_date", months)))
+    counts = chosen.groupBy("user_id", "keyword").agg(
+        *(F.count_if(in_months("log_date", [m])).alias(s) for m, s in zip(months, suffixes))
+    )
+    leaders = (F.min(F.when(F.col(s) > 0, contender("keyword", s))).alias(s) for s in suffixes)
+    wide = counts.groupBy("user_id").agg(*leaders).dropna()
+    for suffix in suffixes:
+        keyword = f"most_searched_{suffix}"
+        named = wide.withColumn(keyword, F.col(suffix)["value"]).drop(suffix)
+        looked_up = with_genre(named, dictionary, keyword, keep_null_genre=True)
+        wide = looked_up.withColumnRenamed("genre", f"category_{suffix}")
+    return with_change(wide, months)
+
+
+def with_change(wide: DataFrame, months: Sequence[str]) -> DataFrame:
+    """Set ``trending_type`` and ``previous`` from the categories of the last two months."""
     if len(months) < 2 or list(months) != sorted(months):
         raise ValueError("a comparison needs at least two months, in calendar order")
     before, after = (f"category_{suffix}" for suffix in month_suffixes(months)[-2:])
-    return side_by_side(interests, months).withColumns(
+    return wide.withColumns(
         {"trending_type": trending_type(before, after), "previous": move_label(before, after)}
     )
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from watchgrain.functions.categories import DEFAULT_RULES, ProfileRules
 from watchgrain.functions.changes import move_label, trending_type
-from watchgrain.functions.dates import year_month
-from watchgrain.functions.day_masks import day_mask
+from watchgrain.functions.dates import DayRange, year_month
+from watchgrain.functions.day_masks import bit, day_mask
 from watchgrain.operators.common.months import month_before
 
 
@@ -31,12 +31,8 @@ def summarise(viewing: DataFrame, *keys: str, rules: ProfileRules = DEFAULT_RULE
 
     A category's time is null, not zero, where nothing of it was watched.
     """
-    times = (
-        F.sum(F.when(F.col("category") == c.label, F.col("total_duration"))).alias(c.column)
-        for c in rules.categories
-    )
     groups = with_category(viewing, rules).groupBy(year_month(), "contract", *keys)
-    return groups.agg(day_mask(), *times)
+    return groups.agg(day_mask(), *_category_times(rules))
 
 
 def summary_schema(rules: ProfileRules = DEFAULT_RULES) -> str:
@@ -77,6 +73,24 @@ def contract_profiles(viewing: DataFrame, rules: ProfileRules = DEFAULT_RULES) -
     return label_whole_span(summarise(viewing, rules=rules), rules)
 
 
+def range_profiles(
+    viewing: DataFrame, days: DayRange, *keys: str, rules: ProfileRules = DEFAULT_RULES
+) -> DataFrame:
+    """One profile per contract and further ``keys``, with its ``rows``, for viewing within ``days``.
+
+    With the days known, a few masks side by side hold them all, so one shuffle is enough.
+    """
+    day = F.datediff("log_date", F.lit(days.start))
+    masks = (
+        F.bit_or(F.when(day.between(first, first + 63), bit(day - first)).otherwise(0))
+        for first in range(0, len(days), 64)
+    )
+    active_days = sum(map(F.bit_count, masks)).alias("active_days")
+    groups = with_category(viewing, rules).groupBy("contract", *keys)
+    totals = groups.agg(F.count("*").alias("rows"), active_days, *_category_times(rules))
+    return _labelled(totals, ["contract", *keys, "rows"], rules)
+
+
 def known_contracts(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("contract").isNotNull())
 
@@ -119,6 +133,13 @@ def _time_fields(rules: ProfileRules) -> str:
     return ", ".join(f"`{column}` bigint" for column in rules.columns)
 
 
+def _category_times(rules: ProfileRules) -> list[Column]:
+    return [
+        F.sum(F.when(F.col("category") == c.label, F.col("total_duration"))).alias(c.column)
+        for c in rules.categories
+    ]
+
+
 def _summed_times(rules: ProfileRules) -> list[Column]:
     return [F.sum(column).alias(column) for column in rules.columns]
 

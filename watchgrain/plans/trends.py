@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchgrain.functions.dates import in_months, year_month
+from watchgrain.functions.dates import year_month
+from watchgrain.functions.genres import GENRES
 from watchgrain.jobs import search_to_trend
+from watchgrain.jobs.trend_correction import StoredTrend
 from watchgrain.operators.search import reports, trends
 from watchgrain.operators.search.genres import monthly_interests
 from watchgrain.plans.genres import genre_dictionary_lookup
@@ -36,9 +38,7 @@ def trend_classify(
 ) -> DataFrame:
     """Returning users' top keywords of two months, and whether and how their genre changed."""
     tables = Tables(spark, folder)
-    searches = tables.searches.where(in_months("log_date", months))
-    interests = monthly_interests(searches, tables.dictionary, keep_null_genre=True)
-    return trends.compare_months(interests, months)
+    return trends.compare_searches(tables.searches, tables.dictionary, months)
 
 
 TREND_CLASSIFY_SQL = f"WITH {TREND} SELECT * FROM trend"
@@ -76,6 +76,36 @@ SELECT * FROM trend
 """
 
 
+def trend_correction_job(
+    spark: SparkSession,
+    folder: str,
+    months: Sequence[str] = SEARCH_MONTHS,
+    output: str | None = None,
+) -> DataFrame:
+    """The users whose stored trend the genres given by hand correct, with old and new values."""
+    output = output or scratch_folder(spark, "corrected-trend")
+    stored = StoredTrend(spark, f"{output}/corrected", months)
+    stored.start(search_to_trend_job(spark, folder, months, output))
+    return stored.correct(Tables(spark, folder).labels)
+
+
+TREND_CORRECTION_JOB_SQL = f"""WITH verdicts AS (
+    SELECT keyword, genre FROM keyword_labels WHERE genre IN {GENRES} GROUP BY keyword, genre
+    QUALIFY row_number() OVER (PARTITION BY keyword ORDER BY count(*) DESC, genre) = 1
+), corrected AS (
+    SELECT user_id, t.category_t6 AS old_category_t6, t.category_t7 AS old_category_t7,
+        trending_type AS old_trending_type, coalesce(june.genre, t.category_t6) AS category_t6,
+        coalesce(july.genre, t.category_t7) AS category_t7
+    FROM ({SEARCH_TO_TREND_JOB_SQL}) t
+    LEFT JOIN verdicts june ON june.keyword = most_searched_t6
+    LEFT JOIN verdicts july ON july.keyword = most_searched_t7
+)
+SELECT *, if(category_t6 = category_t7, 'Unchanged', 'Changed') AS trending_type,
+    if(category_t6 = category_t7, 'Unchanged', category_t6 || ' - ' || category_t7) AS previous
+FROM corrected WHERE category_t6 <> old_category_t6 OR category_t7 <> old_category_t7
+"""
+
+
 def trend_returning_users(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The users who search in every month, month by month. A wide copy is written to ``output``."""
     tables = Tables(spark, folder)
