@@ -3,6 +3,7 @@
 import csv
 import json
 from datetime import date, datetime
+from urllib.error import HTTPError
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from tests.odd_tables import write_tables
 from tests.support import assert_rows, data_files, dictionary_frame, search_frame, tables_folder
 from watchgrain import cli
-from watchgrain.jobs import ingest, keyword_genre, search_to_trend
+from watchgrain.jobs import ingest, keyword_genre, search_ingest, search_to_trend
 from watchgrain.jobs.incremental import GenreCache, ProfileTable
+from watchgrain.jobs.trend_correction import StoredTrend
 from watchgrain.learning.keyword_genre import KeywordGenreModel
 from watchgrain.operators.search.classifiers import RemoteClassifier
 from watchgrain.sources import schemas
@@ -92,6 +94,11 @@ class TestContentProfile:
         assert message in capsys.readouterr().err
         assert not (tmp_path / "out").exists()
 
+    def test_unusable_lines_are_counted_by_reason(self, run, viewing_files, caplog):
+        (viewing_files / "20220402.json").write_text(line("007", "VOD", "5") * 3)
+        assert run(f"{self.COMMAND} --end 20220402") == 0
+        assert "3 lines: bad_duration" in caplog.text and "1 lines: malformed" in caplog.text
+
     def test_coverage_shows_the_missing_day(self, run, viewing_files, capsys):
         assert run("coverage --input @viewing --start 20220402 --end 20220403") == 0
         shown = capsys.readouterr().out.replace(" ", "")
@@ -200,6 +207,65 @@ def test_the_genre_job_reports_its_counts_and_asks_a_cache_first(spark, tmp_path
     )
 
 
+@pytest.mark.parametrize("cached", [False, True])
+def test_a_refused_key_can_leave_the_earlier_genres_intact(spark, tmp_path, cached):
+    def refuse(keywords):
+        raise HTTPError("https://model.invalid", 401, "made up for the test", None, None)
+
+    folders = str(tmp_path), f"{tmp_path}/out"
+    cache = GenreCache(spark, f"{tmp_path}/cache") if cached else None
+    options = {"cache": cache, "require_answers": True}
+    (tmp_path / "202206.csv").write_text("user_id,Most_Search\n1,a\n2,b\n")
+    keyword_genre.run(spark, *folders, RemoteClassifier(lambda _: '{"a": "Drama"}'), **options)
+    with pytest.raises(keyword_genre.NoAnswersError):
+        keyword_genre.run(spark, *folders, RemoteClassifier(refuse), **options)
+    assert read_csv(tmp_path / "out")[1] == [["1", "a", "Drama"], ["2", "b", "Other"]]
+
+
+def test_loading_search_files_again_replaces_their_month(spark, run, tmp_path):
+    def land(folder: str, name: str, *user_ids) -> None:
+        (tmp_path / folder).mkdir(exist_ok=True)
+        rows = pa.table({"user_id": user_ids, "keyword": ["a"] * len(user_ids)})
+        pq.write_table(rows, tmp_path / folder / name)
+
+    land("first", "20220531.parquet", "05")
+    land("first", "20220601.parquet", "withdrawn")
+    assert run("ingest-searches --input @first --output @table") == 0
+    land("second", "202206-02.parquet", 7, 7)
+    land("second", "20220699 x.tmp", "007")
+    land("second", "202213.parquet", "no month")
+    expected = [
+        ("202206-02.parquet", "loaded", "202206", "7", 2, 1),
+        ("20220699 x.tmp", "loaded", "202206", "007", 1, 1),
+        ("202213.parquet", "skipped", None, None, None, None),
+    ]
+    assert_rows(search_ingest.run(spark, f"{tmp_path}/second", f"{tmp_path}/table"), expected)
+    stored = search_ingest.read(spark, f"{tmp_path}/table").select("user_id")
+    assert_rows(stored, zip(["05", "7", "7", "007"]))
+
+
+def test_a_trend_correction_can_be_stopped_and_repeated(spark, run, tmp_path, stop_at_commit):
+    trend = [
+        ("1", "a", "Drama", "b", "News", "Changed", "Drama - News"),
+        ("2", None, "Other", "b", "News", "Changed", "Other - News"),
+    ]
+    columns = [name.lower() for name in TREND_HEADER]
+    spark.createDataFrame(trend, columns).write.parquet(f"{tmp_path}/trend")
+    given = [("a", "Sports"), ("a", "News"), ("b", "Fantasy"), (None, "Drama")]
+    write_tables(tmp_path, keyword_labels=[(1, datetime(2022, 8, 1), *label) for label in given])
+
+    command = "correct-trend --input @trend --labels @keyword_labels.parquet --output @out"
+    with stop_at_commit(3):
+        run(f"{command} --months 202206 202207")
+    for _ in range(2):
+        assert run(f"{command} --months 202206 202207") == 0
+        assert run("export --input @out/corrections --csv @csv") == 0
+        corrected = ["1", "Drama", "News", "Changed", "News", "News", "Unchanged", "Unchanged"]
+        assert read_csv(tmp_path / "csv")[1] == [corrected]
+    stored = StoredTrend(spark, f"{tmp_path}/out", ["202206", "202207"]).read()
+    assert_rows(stored, [("1", "a", "News", "b", "News", "Unchanged", "Unchanged"), trend[1]])
+
+
 def test_a_stopped_genre_job_keeps_the_answers_it_paid_for(
     spark, tmp_path, monkeypatch, stop_at_commit
 ):

@@ -17,8 +17,11 @@ from watchgrain.jobs import (
     ingest,
     interest_trend,
     keyword_genre,
+    maintenance,
+    search_ingest,
     search_to_trend,
     top_keyword,
+    trend_correction,
 )
 from watchgrain.learning.keyword_genre import KeywordGenreModel
 from watchgrain.operators.search import classifiers
@@ -42,6 +45,8 @@ from watchgrain.streaming.viewing import HighActivityAlerts, MonthlyProfiles
 _DATABASE_SECRETS = {"user": "WATCHGRAIN_DB_USER", "password": "WATCHGRAIN_DB_PASSWORD"}
 _MODEL_KEY = "WATCHGRAIN_MODEL_KEY"
 
+_USER_ID_TYPES = ("string", "bigint")
+
 _STREAMS = {
     "profiles": (MonthlyProfiles, daily_files.stream_viewing_lines),
     "activity-alerts": (HighActivityAlerts, daily_files.stream_viewing_records),
@@ -67,6 +72,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             raise
         print(f"watchgrain: {error}", file=sys.stderr)
         return 2
+    except keyword_genre.NoAnswersError as error:
+        print(f"watchgrain: {error}", file=sys.stderr)
+        return 1
     return 0
 
 
@@ -77,9 +85,8 @@ def _content_profile(spark: SparkSession, args: Namespace) -> None:
 
 def _top_keywords(spark: SparkSession, args: Namespace) -> None:
     """Daily Parquet search logs -> each user's top keyword, one CSV folder per month."""
-    top_keyword.run(
-        spark, args.input, args.output, months=args.months, single_file=args.single_file
-    )
+    options = {name: getattr(args, name) for name in ("months", "single_file", "user_id_type")}
+    top_keyword.run(spark, args.input, args.output, **options)
 
 
 def _keyword_genres(spark: SparkSession, args: Namespace) -> None:
@@ -94,6 +101,7 @@ def _keyword_genres(spark: SparkSession, args: Namespace) -> None:
         months=args.months,
         cache=incremental.GenreCache(spark, args.cache) if args.cache else None,
         listed_genres_only=args.listed_genres_only,
+        require_answers=args.require_answers,
         single_file=args.single_file,
     )
 
@@ -110,6 +118,13 @@ def _search_to_trend(spark: SparkSession, args: Namespace) -> None:
     search_to_trend.run(searches, calls, args.months, args.stages, args.output, **_publishing(args))
 
 
+def _correct_trend(spark: SparkSession, args: Namespace) -> None:
+    """Apply genres given by hand to a stored trend, and list the users whom that corrects."""
+    trend = trend_correction.StoredTrend(spark, args.output, args.months)
+    trend.start(spark.read.parquet(args.input))
+    trend.correct(spark.read.schema(schemas.KEYWORD_LABELS).parquet(args.labels))
+
+
 def _coverage(spark: SparkSession, args: Namespace) -> None:
     """Show which days of a range have a viewing file, and how many lines."""
     days = DayRange.parse(args.start, args.end)
@@ -126,6 +141,11 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     ingest.run(lines, args.output, days.days() if days else None)
 
 
+def _ingest_searches(spark: SparkSession, args: Namespace) -> None:
+    """Search exports of any naming and user id type -> one typed table by month."""
+    search_ingest.run(spark, args.input, args.output)
+
+
 def _load_profiles(spark: SparkSession, args: Namespace) -> None:
     """Add or replace days of JSON viewing files in a stored profile table."""
     days = DayRange.parse(args.start, args.end)
@@ -135,7 +155,10 @@ def _load_profiles(spark: SparkSession, args: Namespace) -> None:
 
 def _load_records(spark: SparkSession, args: Namespace) -> None:
     """Merge Parquet viewing records into a stored table of their latest versions."""
-    incremental.RecordTable(spark, args.output).load(args.load_id, _records(spark, args))
+    table = incremental.RecordTable(spark, args.output)
+    table.load(args.load_id, _records(spark, args))
+    if args.settle:
+        table.settle()
 
 
 def _load_history(spark: SparkSession, args: Namespace) -> None:
@@ -159,7 +182,15 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current while daily files land in a folder."""
     job_type, source = _STREAMS[args.name]
     lookups = [_dictionary(spark, args)] if job_type in (InterestTrend, HourlyGenres) else []
-    job_type(spark, args.output, *lookups).run(source(spark, args.input), args.every)
+    types = [args.user_id_type] if source is daily_files.stream_searches else []
+    job_type(spark, args.output, *lookups).run(source(spark, args.input, *types), args.every)
+
+
+def _maintain(spark: SparkSession, args: Namespace) -> None:
+    """Combine a stored table's small files, and print the paths that it no longer needs."""
+    report = maintenance.run(MergedTable.open(spark, args.input), args.file_mb << 20, args.keep)
+    for path in report.obsolete:
+        print(path)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -211,6 +242,7 @@ def _add_batch_commands(command: Callable[..., ArgumentParser]) -> None:
     _add_publishing(job, content_profile.TABLE)
 
     job = command("top-keywords", _top_keywords, "input", "output")
+    job.add_argument("--user-id-type", choices=_USER_ID_TYPES, help="as stored; else looked up")
     _add_months(job)
     _add_single_file(job)
 
@@ -226,6 +258,7 @@ def _add_batch_commands(command: Callable[..., ArgumentParser]) -> None:
     job.add_argument("--batch-size", type=int, default=classifiers.BATCH_SIZE)
     job.add_argument("--max-calls", type=int, default=classifiers.MAX_CONCURRENT_CALLS)
     job.add_argument("--listed-genres-only", action="store_true")
+    job.add_argument("--require-answers", action="store_true", help="stop if every call fails")
 
     job = command("interest-trend", _interest_trend, "input", "output")
     _add_months(job)
@@ -235,6 +268,10 @@ def _add_batch_commands(command: Callable[..., ArgumentParser]) -> None:
     _add_months(job, required=True)
     _add_publishing(job, interest_trend.TABLE)
 
+    job = command("correct-trend", _correct_trend, "input", "labels", "output")
+    _add_months(job, required=True)
+
+    command("ingest-searches", _ingest_searches, "input", "output")
     _add_days(command("coverage", _coverage, "input"))
     _add_days(command("ingest", _ingest, "input", "output"), required=False)
 
@@ -243,6 +280,7 @@ def _add_incremental_commands(command: Callable[..., ArgumentParser]) -> None:
     profiles = command("load-profiles", _load_profiles, "input", "output")
     _add_days(profiles)
     records = command("load-records", _load_records, "input", "output")
+    records.add_argument("--settle", action="store_true", help="then drop the replaced versions")
     genres = command("load-genres", _load_genres, "input", "output")
     for job in (profiles, records, genres):
         job.add_argument("--load-id", required=True, help="a load with a known id is skipped")
@@ -258,6 +296,11 @@ def _add_incremental_commands(command: Callable[..., ArgumentParser]) -> None:
     job.add_argument("name", choices=_STREAMS)
     job.add_argument("--dictionary", metavar="PATH", help="for the streams that report genres")
     job.add_argument("--every", help='keep running, e.g. "10 minutes"; else stop when caught up')
+    job.add_argument("--user-id-type", choices=_USER_ID_TYPES, default="string", help="as stored")
+
+    job = command("maintain", _maintain, "input")
+    job.add_argument("--file-mb", type=int, default=maintenance.TARGET_FILE_BYTES >> 20)
+    job.add_argument("--keep", type=int, default=2, help="how many commits readers may still use")
 
 
 def _add_query_command(parser: ArgumentParser) -> None:
