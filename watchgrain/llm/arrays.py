@@ -31,7 +31,8 @@ def map_texts(
     """A column made by ``compute``, which gets a task's texts in chunks and answers each chunk."""
 
     def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return compute(texts[rows] for texts in batches for rows in chunks(texts, chunk_bytes))
+        tidied = _releasing_memory(batches)
+        return compute(texts[rows] for texts in tidied for rows in chunks(texts, chunk_bytes))
 
     return F.arrow_udf(in_chunks, result_type)(whole_text(text))
 
@@ -45,7 +46,19 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
 
 def chunked(batches: Iterator[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES):
     """The batches, cut by the size of their column ``text``."""
-    return (batch[rows] for batch in batches for rows in chunks(batch["text"], chunk_bytes))
+    tidied = _releasing_memory(batches)
+    return (batch[rows] for batch in tidied for rows in chunks(batch["text"], chunk_bytes))
+
+
+def _releasing_memory(batches: Iterator) -> Iterator:
+    """The batches. After each, the memory that its work has freed goes back to the system.
+
+    Python workers outlive their tasks, and would otherwise stay as large as they have ever been.
+    """
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
