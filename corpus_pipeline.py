@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 same columns, extra ones included. An empty table stays empty at every stage.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +14,14 @@ from pyspark.sql import functions as F
 
 from watchgrain.llm.jaccard_join import drop_near_duplicates
 from watchgrain.llm.language_id import fit_languages
-from watchgrain.llm.packing import pack
+from watchgrain.llm.packing import assemble_sequences, pack
 from watchgrain.llm.queries import SEQUENCE_LENGTH, TOXIC_FROM, training_pieces
 from watchgrain.llm.secret_scan import mask_secrets
 from watchgrain.llm.tables import Corpus, store_result
 from watchgrain.llm.toxicity import fit_toxicity
+from watchgrain.session import start_session
+from watchgrain.sources import filesystem
+from watchgrain.sources.scratch import scratch_scope
 
 # Below a half, so that a text in two languages stays even if neither has the upper hand.
 LEAST_LANGUAGE_SCORE = 0.4
@@ -35,23 +40,35 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that a classifier, trained on ``labels``, finds toxic. Without labels, none."""
+    """Drop the texts that a classifier, trained on ``labels``, finds toxic. Without labels, none.
+
+    A null text is scored like an empty one, and repeated rows all stay or all go.
+    """
     model = fit_toxicity(docs, Corpus(spark, sf_dir).labels)
     return docs.where(model.score() < TOXIC_FROM)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates: 5-word shingles, similarity from 0.8."""
+    """Keep the least id of each group of near duplicates: 5-word shingles, similarity from 0.8.
+
+    Of repeated rows one stays. Texts that are null or have no words are in no group, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mask, which differs for widely copied examples. All rows stay."""
+    """Replace credentials by a mask, which differs for widely copied examples.
+
+    All rows stay, and a text without credentials, null and empty ones included, is not changed.
+    """
     return mask_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    """One row per piece of a document, with its token ids and its place in a training sequence.
+
+    Every row is packed. A null or empty text is one piece that holds the end id alone.
+    """
     return pack(training_pieces(docs), SEQUENCE_LENGTH)
 
 
@@ -70,3 +87,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Write one row per training sequence to a new folder, and remove the tables in between."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, metavar="PATH")
+    parser.add_argument("--output", required=True, metavar="PATH", help="must not exist yet")
+    args = parser.parse_args(argv)
+    spark = spark or start_session("corpus pipeline")
+    if filesystem.exists(spark, args.output):
+        parser.error(f"{args.output} exists already")
+    with scratch_scope(spark):
+        assemble_sequences(run(spark, args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,7 +1,7 @@
 """Allows or blocks pages by how their address looks, with built-in Spark expressions only.
 
-Hand-written rules settle some addresses. These become the labels for boosted trees over lexical
-features, which judge all the others.
+Hand-written rules settle some addresses. These, and any that were labelled by hand, train boosted
+trees over lexical features, which judge all the others.
 """
 
 import string
@@ -132,17 +132,24 @@ def fit_url_model(labelled: DataFrame, boosting: Boosting = Boosting()) -> UrlMo
 
 
 def judge_pages(
-    pages: DataFrame, rules: Sequence[Rule], boosting: Boosting = Boosting()
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    boosting: Boosting = Boosting(),
+    labelled: DataFrame | None = None,
 ) -> DataFrame:
     """page_id, host, path, rule, verdict and score for every row of ``pages`` (page_id, url).
 
-    The verdict is that of the fitting rule. Without one, a page is blocked if the model that the
-    rules' verdicts taught gives it a score above 0.5, so nothing is if no rule fits any page. An
-    address that is null or lacks ``://`` has an empty host and path.
+    The verdict is that of the fitting rule. Without one, a page is blocked if the model gives it a
+    score above 0.5. The model learns from the rules' verdicts and from ``labelled`` (url, blocked),
+    so it blocks nothing if there are neither. An address that is null or lacks ``://`` has an empty
+    host and path. Repeated rows each get their verdict, and each counts as an example.
     """
     parsed = pages.select("page_id", "url", host_of("url").alias("host"), path_of("url").alias("path"))
     ruled = parsed.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    model = fit_url_model(ruled.withColumn("blocked", F.col("fit.verdict") == BLOCK), boosting)
+    examples = ruled.select("url", (F.col("fit.verdict") == BLOCK).alias("blocked"))
+    if labelled is not None:
+        examples = examples.union(labelled.select("url", F.col("blocked").cast("boolean")))
+    model = fit_url_model(examples, boosting)
     verdict = F.coalesce("fit.verdict", F.when(F.col("score") > 0.5, BLOCK).otherwise(ALLOW))
     return model.with_score(ruled).select(
         "page_id", "host", "path", "fit.rule", verdict.alias("verdict"), "score"
