@@ -56,7 +56,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Among rows with the same id, the choice goes by their content. Texts without words all stay.
     """
-    leaders = _groups(docs, similarity).where("leads").select("digest")
+    leaders = _groups(docs, similarity).where("leads").select("digest").distinct()
     has_words = ~whole_text("text").rlike(rf"\A(?:{WORD_BREAK})?\z")
     keyed = docs.where(has_words).select(_digest(), F.struct("*").alias("doc"))
     order = [F.asc_nulls_last("doc.doc_id"), F.col("doc").dropFields("text").cast("string")]
