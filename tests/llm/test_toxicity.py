@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, odd_rows, prose, supplied, with_clashing_columns
 from tests.support import assert_rows, tables_folder
 from watchgrain.llm import queries
-from watchgrain.llm.sampling import in_fold, sample_texts
+from watchgrain.llm.sampling import draw_per_label, in_fold, sample_texts
 from watchgrain.llm.toxicity import fit_toxicity
 
 INSULTS = ["zurquaxy", "twyvrust", "sqwurtz"]
@@ -58,6 +58,14 @@ def test_a_sample_is_bounded_and_ignores_copies_and_partitioning(spark):
     assert_rows(sample_texts(documents(spark, rows[::-1]).coalesce(1), "lang", 30), sample.collect())
 
 
+@pytest.mark.parametrize("limit", [1, 40])
+def test_the_least_hashes_are_drawn_from_large_and_small_labels(spark, limit):
+    rows = spark.range(30_000).selectExpr("id", "id < 25 AS rare", "xxhash64(id) AS lot")
+    by_lot = sorted(rows.collect(), key=lambda row: row.lot)
+    common, rare = ([(own, row.id) for row in by_lot if row.rare == own] for own in (False, True))
+    assert_rows(draw_per_label(rows, "rare", "id", limit), common[:limit] + rare[:limit])
+
+
 def test_held_out_documents_are_classified(spark):
     toxic = {row["doc_id"]: row["toxic"] for row in supplied("labels", "sf0.1")}
     result = queries.toxicity_scores(spark, tables_folder("sf0.1")).where("held_out").collect()

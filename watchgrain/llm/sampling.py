@@ -9,6 +9,8 @@ from watchgrain.operators.common.ranking import top_per_group
 
 # The largest top-k that Spark, by default, applies in each task ahead of the shuffle.
 _LARGEST_DRAW = 1000
+# Twice a very small limit would leave too much to chance.
+_SPARE_KEYS = 32
 
 
 def in_fold(identifier: str, folds: int, fold: int) -> Column:
@@ -18,11 +20,20 @@ def in_fold(identifier: str, folds: int, fold: int) -> Column:
 
 
 def draw_per_label(rows: DataFrame, label: str, key: str, limit: int) -> DataFrame:
-    """At most ``limit`` distinct values of ``key`` for each value of ``label``."""
+    """At most ``limit`` distinct values of ``key`` for each non-null ``label``: the least by hash.
+
+    Hashes are uniform, so a label's size tells how far up the drawn ones can lie. Only the keys
+    below twice that are ranked, and a label of any size sends few rows to its task. The caller
+    bounds the number of labels, and with it what is broadcast here.
+    """
     slices = math.ceil(limit / _LARGEST_DRAW)
     lot = F.xxhash64(key)
-    keys = rows.select(label, key).distinct().withColumn("slice", F.pmod(lot, F.lit(slices)))
-    drawn = top_per_group(keys, [label, "slice"], [lot, key], limit // slices, "place")
+    keys = rows.select(label, key).distinct()
+    sized = keys.join(F.broadcast(keys.groupBy(label).count()), label)
+    expected_place = (lot / 2.0**64 + 0.5) * F.col("count")
+    in_reach = sized.where(expected_place <= 2 * limit + _SPARE_KEYS)
+    sliced = in_reach.withColumn("slice", F.pmod(lot, F.lit(slices)))
+    drawn = top_per_group(sliced, [label, "slice"], [lot, key], limit // slices, "place")
     return drawn.select(label, key)
 
 
