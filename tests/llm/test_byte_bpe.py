@@ -1,3 +1,4 @@
+import random
 from hashlib import sha256
 
 import numpy as np
@@ -53,6 +54,21 @@ def test_a_change_may_run_through_a_whole_repetition(unit):
         assert list(CODEC.encode(unit * repeats)) == expected_ids(unit * repeats)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_pieces_of_every_length_encode_together_as_they_do_alone(name):
+    bpe, choose = ByteBpe.read(tokenizer_file(name)), random.Random(0)
+    alphabets = ["a", "ab", "aeth", "etaoinshr", "-=", "01", " \n", "éоста", "日本語"]
+    texts = ["".join(choose.choices(own, k=n)) for own in alphabets * 4 for n in range(80)]
+    ids, counts = TreeCodec(bpe).encode_all(texts)
+    encoded = [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+    assert encoded == list(map(library(bpe).encode_ordinary, texts))
+
+
+def test_no_text_gives_no_ids():
+    assert [part.tolist() for part in CODEC.encode_all([])] == [[], []]
+    assert CODEC.encode("") == ()
+
+
 def test_another_vocabulary_works_too():
     bpe = ByteBpe.read(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     text = "Größenordnung достопримечательность 日本語のテキストです"

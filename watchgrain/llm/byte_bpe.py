@@ -5,14 +5,17 @@ encoding of that pair's bytes (Berglund and van der Merwe, "Formalizing BPE Toke
 So two encodings are joined by encoding a window around their boundary again. Once the window's
 outermost tokens come out unchanged, every adjacent pair of the result is taken from some true
 encoding, which proves that no token outside the window can change. Until then the window grows.
+
+The trees of a chunk's short pieces are reduced together (:mod:`bpe_forest`). A long piece is reduced
+on its own, since its windows may grow wide enough to need a heap. The ids are the same either way.
 """
 
 import base64
 import heapq
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain, pairwise
+from functools import cached_property, lru_cache
+from itertools import chain, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +24,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from watchgrain.llm.arrays import map_texts, utf8_of
+from watchgrain.llm.arrays import map_texts, offsets_of, utf8_of
+from watchgrain.llm.bpe_forest import LEAF_BYTES, NO_TOKEN, Forest
 from watchgrain.llm.tokens import ID_TYPE, TextEncoder, once_per_worker, packed_ids, unpacked_ids
 
 # The pieces of text that GPT-2's vocabulary encodes separately.
@@ -29,7 +33,7 @@ GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 
 Tokens = tuple[int, ...]
 
-_LEAF_BYTES = 8
+_LONGEST_IN_FOREST = 64
 _LEAF_IDS = 2048
 _LONGEST_REMEMBERED = 64
 _REMEMBERED = 1 << 17
@@ -93,23 +97,37 @@ class TreeCodec:
         self._table = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
         self._merge_remembered = lru_cache(_REMEMBERED)(self._merge)
 
+    @cached_property
+    def _forest(self) -> Forest:
+        return Forest(self._ranks)
+
     def encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the number of ids of each."""
-        encoded = list(map(self.encode, texts))
-        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
-        return ids, np.fromiter(map(len, encoded), np.int64)
+        matches = list(map(self._pieces, texts))
+        pieces = list(map(str.encode, chain.from_iterable(matches)))
+        data, bounds = np.frombuffer(b"".join(pieces), np.uint8), _offsets(pieces)
+        starts, ends = bounds[:-1], bounds[1:]
+        ranks = np.fromiter(map(self._ranks.get, pieces, repeat(NO_TOKEN)), np.int32)
+        is_token, is_long = ranks != NO_TOKEN, ends - starts > _LONGEST_IN_FOREST
+
+        placed = np.full(len(data), NO_TOKEN, np.int32)
+        placed[starts[is_token]] = ranks[is_token]
+        short = ~is_token & ~is_long & (starts < ends)
+        self._forest.reduce(data, placed, starts[short], ends[short])
+        for piece in np.flatnonzero(~is_token & is_long):
+            ids = self.reduce(pieces[piece])
+            placed[starts[piece] : starts[piece] + len(ids)] = ids
+
+        taken = placed != NO_TOKEN
+        return placed[taken].astype(ID_TYPE), np.diff(offsets_of(taken)[bounds[_offsets(matches)]])
 
     def encode(self, text: str) -> Tokens:
         """Each match of the pattern on its own. A match that is itself a token stays whole."""
-        ids: list[int] = []
-        for piece in map(str.encode, self._pieces(text)):
-            rank = self._ranks.get(piece)
-            ids += self.reduce(piece) if rank is None else (rank,)
-        return tuple(ids)
+        return tuple(self.encode_all([text])[0].tolist())
 
     def reduce(self, data: bytes) -> Tokens:
         """The encoding of some bytes: that of their first half, joined to that of their second."""
-        if len(data) <= _LEAF_BYTES:
+        if len(data) <= LEAF_BYTES:
             return self._merge_remembered(data)
         middle = len(data) // 2
         return self.join(self.reduce(data[:middle]), self.reduce(data[middle:]))
@@ -166,3 +184,7 @@ class TreeCodec:
             if end < size and (rank := ranks.get(data[start : end_of[end]])) is not None:
                 heapq.heappush(pairs, (rank, start, end, end_of[end]))
         return tuple([ranks[data[start:end]] for start, end in enumerate(end_of) if end])
+
+
+def _offsets(parts: list) -> np.ndarray:
+    return offsets_of(np.fromiter(map(len, parts), np.int64))
