@@ -15,7 +15,7 @@ from watchgrain.llm.fingerprints import (
 )
 
 
-def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark):
+def test_a_sketch_is_every_shingle_hash_below_the_threshold_and_the_least_eight(spark):
     def shingles(text: str | None) -> list[list[str]]:
         words = [word.decode() for word in (text or "").lower().encode().split()]
         return [words[i : i + 5] for i in range(max(len(words) - 4, 1)) if words]
@@ -28,7 +28,10 @@ def test_a_sketch_is_every_shingle_hash_below_the_threshold(spark):
 
     docs = with_clashing_columns(documents(spark, enumerate(ODD_TEXTS)))
     sketches = docs.select("doc_id", sketch(scale=1), sketch(scale=4))
-    expected = [(n, sorted(own), sorted(h for h in own if h < 2**61)) for n, own in enumerate(hashes)]
+    expected = [
+        (n, own, [value for place, value in enumerate(own) if value < 2**61 or place < 8])
+        for n, own in enumerate(map(sorted, hashes))
+    ]
     assert_rows(sketches, expected)
     assert "Python" not in plan_of(sketches) and "Exchange" not in plan_of(sketches)
 
@@ -44,6 +47,38 @@ def test_containment_is_estimated_between_very_unequal_texts(spark):
     assert none == (0.0, 0.0)
 
 
+def sketched(spark, rows: list[tuple[str, ...]], names: str):
+    texts = spark.createDataFrame(rows, names.split())
+    return texts.select(*(sketch(name).alias(name) for name in texts.columns))
+
+
+def test_unrelated_short_texts_have_nothing_in_common(spark):
+    pairs = sketched(spark, [(prose(2 + n % 9, n), prose(2 + n % 7, f"b{n}")) for n in range(200)], "a b")
+    facts = pairs.select(
+        F.col("a") == F.col("b"), containment("a", "b"), jaccard("a", "b"), containment("a", "a")
+    )
+    assert_rows(facts.distinct(), [(False, 0.0, 0.0, 1.0)])
+
+
+def test_the_shortest_texts_are_compared_exactly(spark):
+    pair = sketched(spark, [("a b c d e f g h", "a b c d e f g x y")], "a b")
+    assert pair.select(containment("a", "b"), jaccard("a", "b")).first() == (3 / 4, 3 / 6)
+
+
+@pytest.mark.parametrize("more_words", [3, 20, 500])
+def test_hashes_that_the_longer_text_leaves_out_are_not_held_against_a_quote(spark, more_words):
+    rows = [(prose(16, n), f"{prose(16, n)} {prose(more_words, f'more{n}')}") for n in range(100)]
+    shares = sketched(spark, rows, "quote text").select(containment("quote", "text")).collect()
+    assert set(shares) <= {(0.0,), (1.0,)} and shares.count((1.0,)) >= 90
+
+
+def test_sketches_of_any_length_merge_into_that_of_the_whole(spark):
+    texts = [prose(n, n).split() for n in range(10, 90)]
+    parts = [(words, words[: len(words) // 2 + 4], words[len(words) // 2 :]) for words in texts]
+    sketches = sketched(spark, [tuple(map(" ".join, row)) for row in parts], "whole first second")
+    assert sketches.where(merge("first", "second") != F.col("whole")).isEmpty()
+
+
 def test_sketches_merge_coarsen_and_survive_being_text(spark):
     words = prose(600, "merge").split()
     texts = [" ".join(part) for part in (words, words[:304], words[300:], [])]

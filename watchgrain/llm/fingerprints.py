@@ -5,8 +5,10 @@ sketches, and the share of one sketch found in another estimates containment wit
 unequal the two texts are (Irber et al., "Lightweight compositional analysis of metagenomes with
 FracMinHash", 2022). Everything here is a built-in Spark expression.
 
-A sketch is a sorted ``array<bigint>``, of about one hash for every ``scale`` words. A text of very
-few words may have an empty sketch, which says nothing about it.
+A sketch is a sorted ``array<bigint>``, of about one hash for every ``scale`` words. A text of a few
+words may have no hash in that part of the range, and all such texts would look alike. So a sketch
+always has the text's :data:`FEWEST_HASHES` least hashes too, and two sketches are compared only as
+far up the range as both are complete. Functions of sketches take the ``scale`` that made them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +18,12 @@ from watchgrain.llm.expressions import let
 from watchgrain.llm.words import WORD_BREAK
 from watchgrain.operators.common.skew import join_lookup
 
+SCALE = 4
+FEWEST_HASHES = 8
 _LARGEST_HASH = 2**63 - 1
 
 
-def sketch(text: Column | str = "text", scale: int = 4, words_per_shingle: int = 5) -> Column:
+def sketch(text: Column | str = "text", scale: int = SCALE, words_per_shingle: int = 5) -> Column:
     """The sketch of the whole text, which keeps one hash in ``scale``.
 
     Case and the kind of white space do not matter. With fewer words than a shingle has, they are
@@ -34,35 +38,43 @@ def sketch(text: Column | str = "text", scale: int = 4, words_per_shingle: int =
             starts,
             lambda start: F.shiftrightunsigned(F.xxhash64(F.slice(words, start, words_per_shingle)), 1),
         )
-        low = F.filter(hashes, lambda value: value <= _LARGEST_HASH // scale)
-        return F.when(F.size(words) > 0, F.sort_array(F.array_distinct(low))).otherwise(F.array())
+        return F.when(F.size(words) > 0, coarsen(hashes, scale)).otherwise(F.array())
 
     lower_case = F.lower(F.coalesce(text, F.lit("")))
     return let(F.array_remove(F.split(lower_case, WORD_BREAK), ""), retained)
 
 
-def merge(a: Column | str, b: Column | str) -> Column:
+def merge(a: Column | str, b: Column | str, scale: int = SCALE) -> Column:
     """The sketch of two texts' shingles together."""
-    return F.sort_array(F.array_union(a, b))
+    return coarsen(F.concat(a, b), scale)
 
 
 def coarsen(hashes: Column | str, scale: int) -> Column:
-    """The sketch that a larger ``scale`` would have given."""
-    return F.filter(hashes, lambda value: value <= _LARGEST_HASH // scale)
+    """The sketch at ``scale``, from a finer sketch or from all hashes in any order."""
 
+    def retained(every: Column) -> Column:
+        least = F.slice(F.sort_array(F.array_distinct(every)), 1, FEWEST_HASHES)
+        low = F.sort_array(F.array_distinct(_up_to(every, _threshold(scale))))
+        return let(low, lambda kept: F.when(F.size(kept) >= FEWEST_HASHES, kept).otherwise(least))
 
-def containment(part: Column | str, whole: Column | str) -> Column:
+    return let(hashes, retained)
+
+
+def containment(part: Column | str, whole: Column | str, scale: int = SCALE) -> Column:
     """The estimated share of the shingles of ``part`` that ``whole`` has too.
 
-    An empty sketch is contained in another empty one, which it equals, and in nothing else.
+    An empty sketch is contained in another empty one, which it equals, and in nothing else. The
+    share is also 0 if no hash of ``part`` lies where the sketch of ``whole`` is complete.
     """
-    share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
+    comparable = _up_to(part, _complete_to(whole, scale))
+    share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(comparable))
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))
 
 
-def jaccard(a: Column | str, b: Column | str) -> Column:
+def jaccard(a: Column | str, b: Column | str, scale: int = SCALE) -> Column:
     """The estimated share of all their shingles that both have. Equal sketches give 1."""
-    share = F.try_divide(F.size(F.array_intersect(a, b)), F.size(F.array_union(a, b)))
+    comparable = _up_to(F.array_union(a, b), F.least(_complete_to(a, scale), _complete_to(b, scale)))
+    share = F.try_divide(F.size(F.array_intersect(a, b)), F.size(comparable))
     return F.coalesce(share, F.lit(1.0))
 
 
@@ -77,16 +89,33 @@ def from_text(fingerprint: Column | str) -> Column:
     return F.transform(hashes, lambda value: F.conv(value, 16, 10).cast("bigint"))
 
 
-def containment_in_collection(sketches: DataFrame, collection: DataFrame) -> DataFrame:
+def containment_in_collection(
+    sketches: DataFrame, collection: DataFrame, scale: int = SCALE
+) -> DataFrame:
     """For each doc_id: n_hashes, and the ``containment`` of its ``sketch`` in a whole collection.
 
     This tells how much of a benchmark item, say, occurs anywhere in a corpus. The collection's
     merged sketch stays a table of hashes, so it may have any size. Rows that share an id are
-    merged, and an empty or null sketch has containment 0.
+    merged. Only hashes below the threshold count, and a sketch without any has containment 0.
     """
-    merged = collection.select(F.explode("sketch").alias("hash")).distinct()
-    hashes = sketches.select("doc_id", F.explode_outer("sketch").alias("hash")).distinct()
+    sampled = _up_to("sketch", _threshold(scale))
+    merged = collection.select(F.explode(sampled).alias("hash")).distinct()
+    hashes = sketches.select("doc_id", F.explode_outer(sampled).alias("hash")).distinct()
     matched = join_lookup(hashes, merged.withColumn("found", F.lit(1)), "hash")
     return matched.groupBy("doc_id").agg(
         F.count("hash").alias("n_hashes"), F.avg(F.coalesce("found", F.lit(0))).alias("containment")
     )
+
+
+def _threshold(scale: int) -> Column:
+    return F.lit(_LARGEST_HASH // scale)
+
+
+def _complete_to(hashes: Column | str, scale: int) -> Column:
+    """The hash up to which a sketch lists every hash of its text."""
+    listed_to = F.greatest(F.array_max(hashes), _threshold(scale))
+    return F.when(F.size(hashes) < FEWEST_HASHES, _LARGEST_HASH).otherwise(listed_to)
+
+
+def _up_to(hashes: Column | str, highest: Column) -> Column:
+    return let(highest, lambda bound: F.filter(hashes, lambda value: value <= bound))
