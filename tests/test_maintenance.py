@@ -1,12 +1,14 @@
 """Stored tables stay small however many loads they take."""
 
 import json
+import math
 
 import pytest
 
 from tests.support import assert_rows, data_files
 from watchgrain import cli
 from watchgrain.jobs import maintenance
+from watchgrain.sources import filesystem
 from watchgrain.sources.merged_table import MergedTable
 
 ROWS = [("pieces", 0), ("pieces", 1), ("pieces", 2), ("whole", 8)]
@@ -44,6 +46,28 @@ def test_small_files_are_combined_and_only_rows_in_use_remain(spark, table, tmp_
     assert set(tmp_path.rglob("*")) == everything
 
 
+def test_every_combined_file_has_a_task_of_its_own(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "day bigint, value bigint", "day")
+    loaded = spark.range(60_000, numPartitions=8).selectExpr("id % 6 AS day", "xxhash64(id) AS value")
+    table.append("pieces", loaded)
+    day_bytes = max(filesystem.usage(spark, paths).bytes for paths in table.partitions().values())
+
+    maintenance.run(table, target_file_bytes=math.ceil(day_bytes / 3))
+    tasks = sorted(int(file.name.split("-")[1]) for file in data_files(tmp_path))
+    assert tasks == list(range(6 * 3))
+    assert_rows(table.read(), loaded.collect())
+
+
+def test_null_and_escaped_partitions_are_combined_too(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "day string, value int", "day")
+    values = [(day, n) for n in range(3) for day in (None, "a/b", "12:30", "plain")]
+    for name in ("first", "second"):
+        table.append(name, spark.createDataFrame(values, table.schema))
+
+    assert len(maintenance.run(table).combined) == len(data_files(tmp_path)) == 4
+    assert_rows(table.read(), values * 2)
+
+
 def test_a_stop_leaves_the_same_rows(table, stop_at_commit):
     with stop_at_commit(1):
         maintenance.run(table)

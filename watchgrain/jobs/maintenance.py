@@ -3,9 +3,11 @@
 import logging
 import math
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 
+from watchgrain.session import settings
 from watchgrain.sources import filesystem
 from watchgrain.sources.filesystem import Usage
 from watchgrain.sources.merged_table import MergedTable
@@ -14,6 +16,9 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 << 20
 
+# A task then sorts its rows by partition only once it meets a second one, instead of always.
+_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 @dataclass(frozen=True)
 class Report:
@@ -47,9 +52,17 @@ def run(table: MergedTable, target_file_bytes: int = TARGET_FILE_BYTES, keep: in
 
 
 def _rewrite(table: MergedTable, files: dict[str, int]) -> None:
-    """Write the partitions again, each in at most the given number of files."""
+    """Write the partitions again, each in at most the given number of files.
+
+    Every file gets a task of its own, which passes its rows on without holding them.
+    """
     value = F.col(table.partition_by).cast("string") if table.partition_by else F.lit("all")
-    n_files = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[value]
+    task_ranges = list(map(list, zip(accumulate(files.values(), initial=0), files.values())))
+    tasks = F.map_from_arrays(F.lit(list(files)), F.lit(task_ranges))[value]
+    first_task, n_files = tasks[0], tasks[1]
     rows = table.read(files)
-    slot = F.pmod(F.xxhash64(*rows.columns), n_files)
-    table.commit(None, rows.repartition(sum(files.values()), value, slot))
+    slot = F.pmod(F.xxhash64(*rows.columns), n_files).cast("int")
+    # Null, and values that a folder's name spells with escapes, are not found among the names.
+    task = F.coalesce(first_task + slot, F.hash(value))
+    with settings(table.spark, _WRITE_WITHOUT_SORTING):
+        table.commit(None, rows.repartitionById(sum(files.values()), task))
