@@ -4,7 +4,14 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import assert_rows, data_files, rows_scanned, search_frame, viewing_frame
+from tests.support import (
+    assert_rows,
+    data_files,
+    plan_of,
+    rows_scanned,
+    search_frame,
+    viewing_frame,
+)
 from watchgrain.jobs import incremental
 from watchgrain.operators.common.id_ranges import near_ids
 from watchgrain.operators.viewing.profile import contract_profiles
@@ -70,6 +77,30 @@ def test_settling_drops_replaced_versions_and_changes_no_record(spark, tmp_path,
     assert MergedTable.open(spark, f"{tmp_path}/repeats").read().isEmpty()
 
 
+def test_stored_records_are_scanned_and_shuffled_once(spark, tmp_path, like_a_cluster):
+    table = incremental.RecordTable(spark, str(tmp_path))
+    table.load("first", records(spark, (1, 1, 7), (1, 2, 3), (2, 2, 1)))
+    stored = table.read()
+    assert len(stored.collect()) == 2
+    plan = plan_of(stored)
+    assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (2, 2)
+
+
+@pytest.mark.parametrize("broadcast_up_to", ["-1", "10m"])
+def test_null_ids_stay_apart_and_empty_loads_change_nothing(
+    spark, tmp_path, configure, broadcast_up_to
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_up_to})
+    table = incremental.RecordTable(spark, str(tmp_path))
+    assert_rows(table.read(), [])
+    unnamed = (None, 1, 4)
+    loads = [[], [unnamed], [(1, 1, 7), (1, 1, 7)], [unnamed], [], [(1, 2, None), (0, 2, 1)]]
+    for number, rows in enumerate(loads):
+        table.load(str(number), records(spark, *rows))
+    stored = table.read().selectExpr("record_id", "total_duration", "day(first_day)", "deliveries")
+    assert_rows(stored, [(None, 4, 1, 1), (None, 4, 1, 1), (1, None, 1, 3), (0, 1, 2, 1)])
+
+
 def test_one_old_repeat_does_not_read_the_days_in_between(spark, tmp_path):
     thirty_days = spark.range(30_000, numPartitions=30)
     thirty_days.write.parquet(f"{tmp_path}/ids")

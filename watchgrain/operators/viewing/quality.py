Scan the stored records once in content_record_upsert

Symptom: Once the repeated ids were too many to broadcast, reading a record table scanned and shuffled all its rows twice.
Evidence: On 5.5 million rows content_record_upsert ran two stages that each read 5,548,557 rows and wrote 226 MB; a null filter that Spark adds to a semi join kept them from being shared.
Fix: Split single from repeated records with EXISTS, so that both branches reuse one scan and one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 834 -> 863 s, shuffle 2.63 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.21 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 7139 -> 6872 s, shuffle 42.93 -> 29.23 GB, spill 2.90 -> 2.90 GB, read 24.84 -> 16.82 GB, longest task 50 -> 55 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 905 -> 825 s, shuffle 2.63 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.21 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -82,5 +82,9 @@ def merge_repeats(records: DataFrame, repeats: DataFrame) -> DataFrame:
 
     Nearly all records come once, and those pass through without their versions being compared.
     """
-    single = records.join(repeats, "record_id", "left_anti")
-    return single.unionByName(latest_versions(records.join(repeats, "record_id", "left_semi")))
+    # A semi join would filter null ids out of one branch only. With EXISTS both have the same
+    # input, and so share one scan and one shuffle where the ids are too many to broadcast.
+    records, repeats = records.alias("records"), repeats.alias("repeats")
+    same_id = F.col("repeats.record_id") == F.col("records.record_id").outer()
+    is_repeated = repeats.where(same_id).exists()
+    return records.where(~is_repeated).unionByName(latest_versions(records.where(is_repeated)))
