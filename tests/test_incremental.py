@@ -86,6 +86,24 @@ def test_stored_records_are_scanned_and_shuffled_once(spark, tmp_path, like_a_cl
     assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (2, 2)
 
 
+def test_a_load_reads_its_input_once(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+    table = incremental.RecordTable(spark, str(tmp_path))
+    for day in (1, 2):
+        arrival = records(spark, (1, day, 1), (10 * day, day, 1)).coalesce(1)
+        counted = arrival.rdd.map(lambda row: rows_read.add(1) or row)
+        table.load(str(day), counted.toDF(arrival.schema))
+    assert rows_read.value == 4
+    assert_rows(table.read().select("record_id", "deliveries"), [(1, 2), (10, 1), (20, 1)])
+
+
+def test_an_empty_table_is_not_searched_for_nearby_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "near_ids", lambda *_: pytest.fail("nothing is stored"))
+    table = incremental.RecordTable(spark, str(tmp_path))
+    table.load("first", records(spark, (1, 1, 7), (1, 2, 3)))
+    assert_rows(table.read().select("record_id", "total_duration", "deliveries"), [(1, 3, 2)])
+
+
 @pytest.mark.parametrize("broadcast_up_to", ["-1", "10m"])
 def test_null_ids_stay_apart_and_empty_loads_change_nothing(
     spark, tmp_path, configure, broadcast_up_to

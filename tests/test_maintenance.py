@@ -74,6 +74,17 @@ def test_a_stop_leaves_the_same_rows(table, stop_at_commit):
     assert_rows(table.read(), ROWS)
 
 
+def test_appended_rows_can_be_read_before_they_take_effect(spark, table):
+    new = ("whole", 10)
+    with table.appending("fourth", rows(spark, new)) as written:
+        assert_rows(written, [new])
+        assert_rows(table.read(), ROWS)
+    with table.appending("fourth", rows(spark, new)) as written:
+        assert_rows(written, [])
+    assert_rows(table.read(), [*ROWS, new])
+    assert table.loads().count("fourth") == 1
+
+
 def test_what_an_earlier_run_wrote_is_listed_but_not_removed(spark, table, tmp_path, capsys):
     before = data_files(tmp_path)
     assert cli.main(["maintain", "--input", str(tmp_path), "--keep", "1"], spark) == 0

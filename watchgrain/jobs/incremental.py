Read each load's input once in content_record_upsert

Symptom: Every load of a record table evaluated its input four times: twice for the id ranges, once for the repeats and once to write it.
Evidence: On 5.5 million rows the three loads of content_record_upsert scanned the log 12 times, and the first worked out id ranges for a table that was still empty.
Fix: Write the rows first and look for repeats among the ids in those files, with id ranges only if something is stored; the load still takes effect last.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 834 -> 863 s, shuffle 2.63 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.21 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 268 MB; at 6 GB of input CPU 7139 -> 6872 s, shuffle 42.93 -> 29.23 GB, spill 2.90 -> 2.90 GB, read 24.84 -> 16.82 GB, longest task 50 -> 55 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 905 -> 825 s, shuffle 2.63 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.21 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -68,14 +68,19 @@ class RecordTable:
         self._repeats = MergedTable(spark, f"{folder}/repeats", "record_id bigint")
 
     def load(self, load_id: str, viewing: DataFrame) -> None:
-        """Insert the new records of ``viewing`` and update those that were sent again."""
+        """Insert the new records of ``viewing`` and update those that were sent again.
+
+        ``viewing`` is read once. Repeats are looked for among the ids in the files just written.
+        """
         if load_id in self._deliveries.loads():
             return
-        # An id that is listed too early does no harm, so the list is written first.
-        nearby = self._deliveries.read().where(near_ids(viewing, "record_id"))
-        self._repeats.append(load_id, quality.repeated_records(nearby, viewing))
-        arrived = quality.as_deliveries(viewing)
-        self._deliveries.append(load_id, arrived.hint("rebalance", "log_date"))
+        by_day = quality.as_deliveries(viewing).hint("rebalance", "log_date")
+        with self._deliveries.appending(load_id, by_day) as arrived:
+            stored = self._deliveries.read()
+            if self._deliveries.partitions():
+                stored = stored.where(near_ids(arrived, "record_id"))
+            # An id that is listed too early does no harm, so the list takes effect first.
+            self._repeats.append(load_id, quality.repeated_records(stored, arrived))
 
     def settle(self) -> None:
         """Rewrite the days that hold several versions of a record, and empty the list of those."""

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,10 +78,7 @@ class MergedTable:
         """The whole table, or only the given partitions of it."""
         folders = self.partitions()
         wanted = folders.keys() if partitions is None else folders.keys() & map(str, partitions)
-        if not wanted:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(path for value in sorted(wanted) for path in folders[value]))
+        return self._scan([path for value in sorted(wanted) for path in folders[value]])
 
     def commit(self, load_id: LoadId, rows: DataFrame, cleared: Iterable = ()) -> list[str]:
         """Make ``rows`` the new content of the partitions they fall in, unless the load is in.
@@ -103,9 +101,19 @@ class MergedTable:
         """Add ``rows`` to their partitions, unless the load is in. No stored row is read."""
         before = self._newest()
         if not before.holds(load_id):
-            written = self.stage(rows).items()
-            grown = {value: before.folders.get(value, []) + paths for value, paths in written}
-            self._record(before, load_id, [], before.folders | grown)
+            self._record_added(before, load_id, self.stage(rows))
+
+    @contextmanager
+    def appending(self, load_id: LoadId, rows: DataFrame) -> Iterator[DataFrame]:
+        """An :meth:`append` that takes effect only when the block ends without an error.
+
+        Yields the rows as read back from their new files; none if the load is in already.
+        """
+        before = self._newest()
+        written = {} if before.holds(load_id) else self.stage(rows)
+        yield self._scan([f"{self.folder}/{path}" for paths in written.values() for path in paths])
+        if not before.holds(load_id):
+            self._record_added(before, load_id, written)
 
     def stage(self, rows: DataFrame) -> dict[str, list[str]]:
         """The first half of a load: write the rows where no reader looks yet."""
@@ -144,6 +152,15 @@ class MergedTable:
         self._made.difference_update(own, [p for p in self._made if p.partition("/")[0] in own])
         return [f"{self.folder}/{path}" for path in obsolete if path not in own]
 
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _record_added(self, before: _Commit, load_id: LoadId, written: dict) -> None:
+        grown = {value: before.folders.get(value, []) + paths for value, paths in written.items()}
+        self._record(before, load_id, [], before.folders | grown)
+
     def _record(self, before: _Commit, load_id: LoadId, replaced: list[str], folders: dict) -> None:
         after = _Commit(
             before.number + 1,
