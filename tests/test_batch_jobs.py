@@ -11,13 +11,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import write_tables
-from tests.support import assert_rows, data_files, dictionary_frame, search_frame, tables_folder
+from tests.support import (
+    assert_rows,
+    data_files,
+    dictionary_frame,
+    plan_of,
+    search_frame,
+    tables_folder,
+)
 from watchgrain import cli
 from watchgrain.jobs import ingest, keyword_genre, search_ingest, search_to_trend
 from watchgrain.jobs.incremental import GenreCache, ProfileTable
 from watchgrain.jobs.trend_correction import StoredTrend
 from watchgrain.learning.keyword_genre import KeywordGenreModel
 from watchgrain.operators.search.classifiers import RemoteClassifier
+from watchgrain.operators.search.replies import answer_tallies, latest_answers
 from watchgrain.sources import schemas
 
 TREND_HEADER = [
@@ -316,6 +324,49 @@ def test_a_stopped_search_flow_publishes_nothing_and_resumes(
     assert read_csv(tmp_path / "out" / "202206_202207") == (TREND_HEADER, [row])
 
 
+@pytest.mark.parametrize(
+    ("keyword", "shuffles"), [("id", 1), ("if(id % 3 = 0, 0, id)", 2), ("id % 100", 2)]
+)
+def test_answers_take_one_shuffle_unless_keywords_repeat(
+    spark, tmp_path, monkeypatch, keyword, shuffles
+):
+    # Calls made up for the test.
+    asked = spark.range(3000, numPartitions=2).withColumn("keyword", F.expr(keyword).cast("string"))
+    calls = asked.selectExpr(
+        "id AS request_id",
+        "TIMESTAMP_NTZ '2022-08-01' AS requested_at",
+        "array(keyword) AS keywords",
+        "to_json(map(keyword, 'News')) AS reply",
+    )
+    stage, plans = search_to_trend._stage, {}
+
+    def note_plan(rows, folder):
+        plans[folder.rpartition("/")[2]] = plan_of(rows)
+        return stage(rows, folder)
+
+    monkeypatch.setattr(search_to_trend, "_stage", note_plan)
+    searches = search_frame(spark, [("1", "0", "2022-06-01"), ("1", "b", "2022-07-01")])
+    arguments = ["202206", "202207"], f"{tmp_path}/stages", f"{tmp_path}/out"
+    expected = [("1", "0", "News", "b", "Other", "Changed", "News - Other")]
+    assert_rows(search_to_trend.run(searches, calls, *arguments), expected)
+    assert plans["genres"].count("Exchange") == shuffles
+
+    unreadable = calls.where(F.raise_error("the calls were read again").isNull())
+    assert_rows(search_to_trend.run(searches, unreadable, *arguments), expected)
+
+
+@pytest.mark.parametrize("by_keyword", [False, True])
+def test_odd_calls_give_the_same_answers_in_one_shuffle_or_two(spark, by_keyword):
+    # Calls made up for the test: a repeated one, a tie in time, a failed one and an empty one.
+    at = datetime(2022, 8, 1)
+    repeated = (1, at, ["a", "a", None, ""], '{"a": "News", "": "Unlisted"}')
+    rows = [repeated, repeated, (2, at, ["a"], '{"a": "Drama"}'), (3, at, ["a", "b"], None)]
+    calls = spark.createDataFrame([*rows, (4, at, [], "{}")], schemas.CLASSIFIER_REPLIES)
+    answers = latest_answers(answer_tallies(calls, by_keyword=by_keyword))
+    assert_rows(answers, [("a", "Drama", 2, 3, 2), ("", "Unlisted", 1, 2, 1)])
+    assert_rows(latest_answers(answer_tallies(calls.limit(0), by_keyword=by_keyword)), [])
+
+
 def test_a_ready_made_query_takes_its_options_from_the_command_line(run, tmp_path):
     tables = tables_folder("sf0.001")
     assert run(f"query trend_classify --tables {tables} --months 202205 202206 --csv @out") == 0

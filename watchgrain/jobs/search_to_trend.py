@@ -4,10 +4,12 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from watchgrain.functions.dates import in_months
 from watchgrain.jobs import interest_trend
 from watchgrain.jobs.publishing import publish
+from watchgrain.operators.common.skew import repeats_often
 from watchgrain.operators.search.genres import with_genre
 from watchgrain.operators.search.keywords import top_keywords
 from watchgrain.operators.search.replies import answer_tallies, latest_answers
@@ -38,7 +40,7 @@ def run(
     folder = f"{stage_folder}/{'_'.join(months)}"
     chosen = searches.where(in_months("log_date", months))
     top = _stage(top_keywords(chosen), f"{folder}/top_keywords")
-    genres = _stage(latest_answers(answer_tallies(calls)), f"{folder}/genres")
+    genres = _genre_stage(calls, f"{folder}/genres")
     interests = with_genre(top, genres, "most_search")
     trend = _stage(compare_months(interests, months), f"{folder}/trend")
 
@@ -47,6 +49,18 @@ def run(
     return publish(trend, header, destination, database, table, mode, single_file)
 
 
+def _genre_stage(calls: DataFrame, folder: str) -> DataFrame:
+    """The :func:`_stage` of every keyword's latest answer.
+
+    A classifier run asks for each keyword once, so counting ahead of a shuffle seldom pays for the
+    second shuffle that it entails. It is done only where keywords do repeat, or one is hot.
+    """
+    asked = calls.select(F.explode("keywords").alias("keyword"))
+    is_due = not filesystem.is_finished(calls.sparkSession, folder)
+    by_keyword = is_due and not repeats_often(asked, "keyword")
+    return _stage(latest_answers(answer_tallies(calls, by_keyword=by_keyword)), folder)
+
+
 def _stage(rows: DataFrame, folder: str) -> DataFrame:
     """Store the rows unless an earlier run finished doing so, and read them back."""
     spark = rows.sparkSession

@@ -28,6 +28,21 @@ def has_hot_group(rows: DataFrame, *keys: Column | str) -> bool:
     return largest > max(_FEWEST_HOT_ROWS * _PROBED_SHARE, total / _shuffle_tasks(rows))
 
 
+def repeats_often(rows: DataFrame, key: str) -> bool:
+    """Whether one shuffle of the rows by ``key`` gives some task more than two reducing ones do.
+
+    The first of those two carries a key once per task that reads it, and the second once in all.
+    Like :func:`has_hot_group` this is an estimate, for choosing between two plans only.
+    """
+    target = F.pmod(F.hash(key), F.lit(_shuffle_tasks(rows))).alias("target")
+    routes = rows.select(key, target, F.spark_partition_id().alias("source"))
+    sizes = routes.groupingSets([["target", "source"], ["target"]], "target", "source").agg(
+        F.count("*").alias("rows"), F.approx_count_distinct(key).alias("keys")
+    )
+    tasks = sizes.groupBy("target").agg((F.max("rows") > F.sum("keys")).alias("gets_more"))
+    return any(task.gets_more for task in tasks.collect())
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Total
 ) -> DataFrame:

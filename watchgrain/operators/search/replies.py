@@ -72,9 +72,15 @@ def answered_keywords(calls: DataFrame) -> DataFrame:
     return decode_replies(calls).where(F.col("status") == ANSWERED)
 
 
-def answer_tallies(calls: DataFrame) -> DataFrame:
-    """How often, and when last, each keyword was given each genre."""
+def answer_tallies(calls: DataFrame, *, by_keyword: bool = False) -> DataFrame:
+    """How often, and when last, each keyword was given each genre.
+
+    ``by_keyword`` sends all answers of a keyword to one task before they are counted, so that
+    :func:`latest_answers` needs no shuffle of its own. It is for keywords that seldom repeat.
+    """
     answered = answered_keywords(calls)
+    if by_keyword:
+        answered = answered.repartition("keyword")
     when = F.struct("requested_at", "request_id").alias("latest")
     return merge_tallies(answered.select("keyword", "genre", when, F.lit(1).alias("answers")))
 
