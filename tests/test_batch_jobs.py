@@ -274,6 +274,19 @@ def test_a_trend_correction_can_be_stopped_and_repeated(spark, run, tmp_path, st
     assert_rows(stored, [("1", "a", "News", "b", "News", "Unchanged", "Unchanged"), trend[1]])
 
 
+def test_repeated_labels_count_and_no_labels_correct_nobody(spark, tmp_path):
+    user = ("1", "a", "Drama", None, "Other", "Changed", "Drama - Other")
+    trend = StoredTrend(spark, str(tmp_path), ["202206", "202207"])
+    trend.start(spark.createDataFrame([user] * 2, ", ".join(f"{n} string" for n in TREND_HEADER)))
+    given = [("a", "Action"), ("a", "News"), ("a", "News"), ("a", None), (None, "Sports")]
+    labels = spark.createDataFrame(given, "keyword string, genre string")
+
+    corrected = ("1", "Drama", "Other", "Changed", "News", "Other", "Changed", "News - Other")
+    assert_rows(trend.correct(labels), [corrected] * 2)
+    assert_rows(trend.correct(labels.limit(0)), [])
+    assert_rows(trend.read(), [user] * 2)
+
+
 def test_a_stopped_genre_job_keeps_the_answers_it_paid_for(
     spark, tmp_path, monkeypatch, stop_at_commit
 ):

@@ -16,6 +16,7 @@ from tests.support import (
 )
 from watchgrain.functions.categories import Category, ProfileRules
 from watchgrain.functions.dates import DayRange
+from watchgrain.jobs.trend_correction import StoredTrend
 from watchgrain.operators.common.skew import join_lookup
 from watchgrain.operators.search import related
 from watchgrain.operators.search.genres import with_genre
@@ -24,6 +25,7 @@ from watchgrain.operators.viewing.profile import contract_profiles, range_profil
 from watchgrain.operators.viewing.raw_lines import usable_viewing
 from watchgrain.plans.catalog import QUERIES
 from watchgrain.plans.keywords import RELATED_TITLES_SQL
+from watchgrain.sources.merged_table import MergedTable
 from watchgrain.sources.tables import Tables
 
 
@@ -46,6 +48,30 @@ def hot_rows(spark, like_a_cluster, configure):
     return spark.range(30_000, numPartitions=8).select(keyword.alias("keyword"), F.xxhash64("id"))
 
 
+@pytest.fixture
+def correction_plan(spark, tmp_path, hot_rows, monkeypatch):
+    """The plan that applies a verdict on the hot keyword to a stored trend."""
+    months = "keyword AS most_searched_t6", "string(NULL) AS most_searched_t7"
+    categories = "'News' AS category_t6", "'News' AS category_t7"
+    change = "'Unchanged' AS trending_type", "'Unchanged' AS previous"
+    users = hot_rows.toDF("keyword", "user")
+    trend = StoredTrend(spark, str(tmp_path), ["202206", "202207"])
+    trend.start(users.selectExpr("string(user) AS user_id", *months, *categories, *change))
+    stage, written = MergedTable.stage, []
+
+    def note_rows(table, rows):
+        written.append(rows)
+        return stage(table, rows)
+
+    def correct() -> str:
+        assert trend.correct(dictionary_frame(spark, {"hot": "Drama"})).count() == 10_000
+        assert len(written[0].collect()) == 30_000
+        return plan_of(written[0])
+
+    monkeypatch.setattr(MergedTable, "stage", note_rows)
+    return correct
+
+
 def test_monthly_profiles_take_one_narrow_scan_and_one_shuffle(plan, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     text = plan("content_profile_monthly")
@@ -127,6 +153,16 @@ def test_a_hot_keyword_is_split_when_the_dictionary_is_too_large_to_broadcast(sp
     assert "skew=true" in plan_of(joined)
 
 
+def test_few_verdicts_correct_a_trend_without_shuffling_it(correction_plan, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    assert "ShuffleQueryStage" not in correction_plan()
+
+
+def test_many_verdicts_are_shuffled_once_and_a_hot_keyword_is_split(correction_plan):
+    text = correction_plan()
+    assert "skew=true" in text and "ReusedExchange" in text and "REBALANCE" not in text
+
+
 def test_a_hot_title_is_split_when_audiences_are_gathered(spark, hot_rows):
     searches = hot_rows.toDF("keyword", "user_id")
     audiences = related.title_audiences(searches, dictionary_frame(spark, {"hot": "Drama"}))

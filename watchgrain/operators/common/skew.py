@@ -64,15 +64,16 @@ def with_group_totals(
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left"
+    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "left", stored: bool = False
 ) -> DataFrame:
     """Join rows with hot keys to a computed table that has one row per key.
 
     Adaptive execution splits a hot key only when both sides of the join are plain shuffles. A
     lookup fresh from a ``groupBy`` on the key is not, so it is given a stage of its own here. Spark
-    then knows its size: it is broadcast if it fits, and otherwise the hot key is split.
+    then knows its size: it is broadcast if it fits, and otherwise the hot key is split. A lookup
+    that is ``stored`` in files needs no such stage, and its size is known before any row moves.
     """
-    return rows.join(lookup.hint("rebalance"), on, how)
+    return rows.join(lookup if stored else lookup.hint("rebalance"), on, how)
 
 
 def fan_out(rows: DataFrame, *spread_by: str) -> DataFrame:
